@@ -3,3 +3,22 @@
 A plan only wires inputs to library code and supplies the team's standard parameters. Plans that
 write do so in a temporary warehouse, so they never change the data folder.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.plans import business, exports, meetings, orders, projects, syncs, usage, web
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Find every plan by name: the public functions of the modules in this package."""
+    return {
+        name: function
+        for module in (usage, business, projects, orders, web, meetings, syncs, exports)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

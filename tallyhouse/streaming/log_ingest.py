@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -39,17 +39,13 @@ def start_log_ingest(
     warehouse.create(LOG_TABLE, requests.schema, partitioning("timestamp"))
     warehouse.create(BATCH_TABLE, StructType.fromDDL(_BATCH_SCHEMA), "batch_id")
     on_time = F.col("landed_at") <= F.col("timestamp") + F.lit(max_delay)
+    destination = F.when(on_time, warehouse.partition_of(LOG_TABLE))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        counted = batch.observe(
-            seen, F.count("*").alias("received"), F.count_if(~on_time).alias("too_late")
-        )
-        partitions = warehouse.partitions_for(LOG_TABLE, counted.filter(on_time))
+        per_partition = dict(batch.groupBy(destination).count().collect())
+        counts = (batch_id, sum(per_partition.values()), per_partition.pop(None, 0))
         unique = first_per_group(batch.filter(on_time), ["id"], ["landed_at"])
-        added = append_missing(warehouse, LOG_TABLE, unique, ["id"], partitions)
-
-        counts = (batch_id, seen.get["received"], seen.get["too_late"])
+        added = append_missing(warehouse, LOG_TABLE, unique, ["id"], list(per_partition))
         report = literal_frame(warehouse.spark, [counts], _BATCH_SCHEMA)
         warehouse.replace_partitions(BATCH_TABLE, report)
         log.info("Log batch %d: %d rows received, %d too late, %d stored", *counts, added)

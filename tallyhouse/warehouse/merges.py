@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
@@ -79,7 +79,7 @@ def upsert(
     """
     order = [*map(F.desc, version), F.desc(_STORED)] if version else [F.asc(_STORED)]
     winners = first_per_group(_with_stored(warehouse, table, rows), keys, order)
-    return _write_merged(warehouse, table, winners)
+    return warehouse.replace_partitions(table, winners, counted=~F.col(_STORED))
 
 
 def upsert_groups(
@@ -92,7 +92,7 @@ def upsert_groups(
     both = _with_stored(warehouse, table, rows).withColumn("_edition", F.struct(version, _STORED))
     newest = both.groupBy(*keys).agg(F.max("_edition").alias("_edition"))
     winners = join_groups(both, newest, [*keys, "_edition"], "left_semi")
-    return _write_merged(warehouse, table, winners)
+    return warehouse.replace_partitions(table, winners, counted=~F.col(_STORED))
 
 
 def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: DataFrame) -> None:
@@ -122,9 +122,3 @@ def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame
     stored = _stored_beside(warehouse, table, rows)
     rows = rows.withColumn(_STORED, F.lit(False))
     return rows if stored is None else rows.unionByName(stored.withColumn(_STORED, F.lit(True)))
-
-
-def _write_merged(warehouse: Warehouse, table: str, merged: DataFrame) -> int:
-    taken = Observation()
-    merged = merged.observe(taken, F.count_if(~F.col(_STORED)).alias("rows"))
-    return taken.get["rows"] if warehouse.replace_partitions(table, merged) else 0

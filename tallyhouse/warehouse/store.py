@@ -111,10 +111,13 @@ class Warehouse:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def partition_of(self, name: str) -> Column:
+        """Give the partition of a table that a row belongs in."""
+        return self._definition(name).partition()
+
     def partitions_for(self, name: str, rows: DataFrame) -> list[str]:
         """List the partitions of a table that the rows belong in."""
-        partition = self._definition(name).partition()
-        return [row[0] for row in rows.select(partition).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition_of(name)).distinct().collect()]
 
     def create(
         self, name: str, schema: StructType, partition_by: str = UNPARTITIONED, anew: bool = False
@@ -135,14 +138,14 @@ class Warehouse:
         Turn `regroup` off for input that is already clustered by the partition, as logs are by
         time, to save the shuffle that otherwise keeps the number of files down.
         """
-        definition = self._definition(name)
-        return self._write(name, rows.to(definition.schema), definition, "append", regroup=regroup)
+        return self._write(name, rows, self._definition(name), "append", regroup=regroup)
+
+    def replace_partitions(self, name: str, rows: DataFrame, counted: Column | None = None) -> int:
+        """Replace exactly the partitions that the rows belong in.
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> int:
-        """Replace exactly the partitions that the rows belong in; return the rows written."""
-        definition = self._definition(name)
-        rows = rows.to(definition.schema)
-        return self._write(name, rows, definition, "overwrite", regroup=True)
+        Returns the number of rows written, or of those among them for which `counted` holds.
+        """
+        return self._write(name, rows, self._definition(name), "overwrite", counted=counted)
 
     def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
         """Make the rows a table's whole content and return their number.
@@ -208,15 +211,19 @@ class Warehouse:
         definition: _Definition,
         mode: str,
         overwrite: str = "dynamic",
-        regroup: bool = False,
+        regroup: bool = True,
+        counted: Column | None = None,
     ) -> int:
         rows = rows.withColumn(_PARTITION, definition.partition())
         if regroup and definition.partition_by != UNPARTITIONED:
             # Unlike repartition, rebalance splits a large partition over several tasks.
             rows = rows.hint("rebalance", _PARTITION)
+        # Counting in the writing stage stays exact when earlier stages have to be recomputed.
         written = Observation()
+        count = F.count("*") if counted is None else F.count_if(counted)
         (
-            rows.observe(written, F.count("*").alias("rows"))
+            rows.observe(written, count.alias("rows"))
+            .to(StructType([*definition.schema]).add(_PARTITION, "string"))
             .write.mode(mode)
             .option("partitionOverwriteMode", overwrite)
             .partitionBy(_PARTITION)

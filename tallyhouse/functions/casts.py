@@ -48,9 +48,9 @@ def compact_date(text: Column) -> Column:
 
 def epoch_seconds(text: Column) -> Column:
     """Read epoch seconds as a time. The billing system writes 0 for "never"."""
-    seconds = as_double(text)
+    seconds = text.try_cast("double")
     is_set = (seconds != 0) & seconds.between(_EARLIEST_SECOND, _LATEST_SECOND)
-    return F.timestamp_seconds(F.when(is_set, seconds.try_cast("decimal(18,6)")))
+    return F.timestamp_seconds(F.when(is_set, seconds))
 
 
 def epoch_millis(text: Column) -> Column:

@@ -26,14 +26,13 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     return F.get(F.from_json(_enclosed(text), envelope, _STRICT), 0)["value"]
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON of any shape into a variant."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", "variant")
-
-
 def parse_as(text: Column, data_type: str, path: str = "$") -> Column:
-    """Parse nested JSON as a type. A part of another shape is null and spoils nothing else."""
-    return F.try_variant_get(parse(text), path, data_type)
+    """Read JSON, or its part at a path, as any type, `variant` included.
+
+    A nested part of another shape than expected is null and spoils nothing else.
+    """
+    inside_envelope = "$[0].value" + path.removeprefix("$")
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), inside_envelope, data_type)
 
 
 def type_name(value: Column) -> Column:

@@ -31,7 +31,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def union_labelled(frames: Mapping[str | bool, DataFrame], label: str) -> DataFrame:
     """Stack frames, naming each row's origin in a first column."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 

@@ -9,28 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
 
 
 def with_previous(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, value: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    segment: Column,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Add `previous`: the value in the row before, within the group. The order must be total."""
+    """Add `previous_<column>`: its value in the group's row before. The order must be total."""
+
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in columns}
+
     inside = Window.partitionBy(*keys, "_segment").orderBy(*order)
     marked = frame.withColumn("_segment", segment).withColumns(
         {
-            "previous": F.lag(value).over(inside),
+            **lagged(inside),
             "_opens": F.lag(F.lit(False), default=True).over(inside),
             "_closes": F.lead(F.lit(False), default=True).over(inside),
         }
     )
-    across = Window.partitionBy(*keys).orderBy(*order)
     openers = (
         marked.filter(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", F.lag(value).over(across))
+        .withColumns(lagged(Window.partitionBy(*keys).orderBy(*order)))
         .filter("_opens")
     )
     followers = marked.filter(~F.col("_opens"))

@@ -27,7 +27,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in COLLECTIONS:
         return typed_table(landing.read("app_documents"), COLLECTIONS[name])
     if name in ux.TABLES:
-        return ux.table_rows(landing.read("report_payloads"), name)
+        return ux.table_rows(ux.parse(landing.read("report_payloads")), name)
     if name == TASKS:
         return current_tasks(landing.read("task_payloads"))
     return landing.read(name)

@@ -25,14 +25,14 @@ def changes(history: DataFrame) -> DataFrame:
         keys=["domain", "metric"],
         order=["observed_at"],
         segment=F.to_date("observed_at"),
-        value=F.struct("observed_at", "value"),
+        columns=["observed_at", "value"],
     )
-    old, new = F.col("previous.value"), F.col("value")
+    old, new = F.col("previous_value"), F.col("value")
     return in_sequence.filter(old != new).select(
         "domain",
         "metric",
         F.col("observed_at").alias("changed_at"),
-        F.col("previous.observed_at").alias("previous_at"),
+        F.col("previous_observed_at").alias("previous_at"),
         old.alias("old_value"),
         new.alias("new_value"),
         percentage(new - old, old).alias("change_pct"),

@@ -65,11 +65,11 @@ def export_attribution(
         keys=["email", "date"],
         order=["timestamp", "id"],
         segment=F.floor(F.unix_seconds("timestamp") / 600),
-        value=F.col("origin"),
+        columns=["origin"],
     )
     credits = F.stack(
         F.lit(2),
-        *(F.coalesce("previous", F.lit(OTHER)), F.lit(1).cast("bigint")),
+        *(F.coalesce("previous_origin", F.lit(OTHER)), F.lit(1).cast("bigint")),
         *(F.col("origin"), F.col("copies") - 1),
     )
     return (

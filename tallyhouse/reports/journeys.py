@@ -148,9 +148,9 @@ def identity_groups(events: DataFrame) -> DataFrame:
 
 
 def page_moves(events: DataFrame, goal: str = SIGNUP_PAGE) -> DataFrame:
-    """Count how often `page_path` follows `previous` within a session, up to the goal page.
+    """Count how often each page follows each other within a session, up to the goal page.
 
-    A session's first view has a null `previous`.
+    A session's first view has a null `previous_page_path`.
     """
     session, order = [VISITOR, "session_id"], ["event_timestamp", "page_path"]
     views = _page_views(events).filter(F.col("session_id").isNotNull()).select(*session, *order)
@@ -166,8 +166,8 @@ def page_moves(events: DataFrame, goal: str = SIGNUP_PAGE) -> DataFrame:
         .filter(goal_time.isNull() | ~is_after_goal)
         .drop("goal_time")
     )
-    in_sequence = with_previous(steps, session, order, _hour(at), F.col("page_path"))
-    return in_sequence.groupBy("previous", "page_path").agg(F.count("*").alias("moves"))
+    in_sequence = with_previous(steps, session, order, _hour(at), ["page_path"])
+    return in_sequence.groupBy("previous_page_path", "page_path").agg(F.count("*").alias("moves"))
 
 
 def signup_probability(events: DataFrame, goal: str = SIGNUP_PAGE) -> DataFrame:

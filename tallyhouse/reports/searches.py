@@ -71,29 +71,42 @@ def users_over_limits(logs: DataFrame, per_request: int = 50, per_day: int = 200
 def volume_histograms(
     logs: DataFrame, edges: Mapping[str, Sequence[int]] = HISTOGRAM_EDGES
 ) -> DataFrame:
-    """Spread each plan's searches by size, and its users by domains a day and by days active."""
+    """Spread each plan's searches by size, and its users by domains a day and by days active.
 
-    def bucket(histogram: str, value: Column) -> Column:
-        edge = upper_edge(value, edges[histogram])
-        return F.struct(F.lit(histogram).alias("histogram"), edge.alias("upper_edge"))
+    The bodies are read once: searches fold into user-days, then users, and each user finally
+    lists what they add to all three histograms.
+    """
+
+    def adds(histogram: str, edge: Column, amount: Column | int = 1) -> Column:
+        fields = {"histogram": histogram, "upper_edge": edge.cast("int"), "amount": amount}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
-    searches = _sized(logs)
-    per_search = searches.select("plan", F.array(bucket("batch_size", F.col("size"))))
+    def falls_in(histogram: str, value: Column) -> Column:
+        return adds(histogram, upper_edge(value, edges[histogram]))
+
+    sizes = {f"up_to_{edge}": F.lit(edge) for edge in (*edges["batch_size"], None)}
     per_user = (
-        signed_in(searches)
+        _sized(logs)
+        .withColumn("edge", upper_edge(F.col("size"), edges["batch_size"]))
         .groupBy("plan", "email", "date")
-        .agg(bucket("daily_domains", F.sum("size")).alias("daily"))
+        .agg(
+            falls_in("daily_domains", F.sum("size")).alias("daily"),
+            *[F.count_if(F.col("edge").eqNullSafe(edge)).alias(name) for name, edge in sizes.items()],
+        )
         .groupBy("plan", "email")
-        .agg(F.array_append(F.collect_set("daily"), bucket("active_days", F.count("*"))))
-        .drop("email")
+        .agg(
+            F.collect_set("daily").alias("daily"),
+            falls_in("active_days", F.count("*")).alias("active"),
+            *[adds("batch_size", edge, F.sum(name)).alias(name) for name, edge in sizes.items()],
+        )
     )
+    as_user = F.when(F.col("email").isNotNull(), F.array_append("daily", F.col("active")))
     in_histogram = F.sum("total").over(Window.partitionBy("histogram", "plan"))
     return (
-        per_search.union(per_user)
-        .toDF("plan", "buckets")
-        .select("plan", F.inline("buckets"))
+        per_user.select("plan", F.inline(F.concat(F.array(*sizes), as_user.otherwise(F.array()))))
+        .filter(F.col("amount") > 0)
         .groupBy("histogram", "plan", "upper_edge")
-        .agg(F.count("*").alias("total"))
+        .agg(F.sum("amount").alias("total"))
         .withColumn("pct", percentage(F.col("total"), in_histogram))
     )
 

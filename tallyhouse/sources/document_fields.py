@@ -6,32 +6,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.functions import json_text
-from tallyhouse.operators.frames import empty_frame, evaluate_once, literal_frame, union_all
+from tallyhouse.functions.json_text import parse_as, type_name
+from tallyhouse.operators.frames import evaluate_once, literal_frame, union_all
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import files
 
 ID_FIELD = "_id"
 # A spreadsheet's width. A collection with more fields uses its keys as data and fits no CSV.
 MAX_CSV_COLUMNS = 16_384
 
-_RECORD = "map<string, string>"
-
 
 def profile(documents: DataFrame) -> DataFrame:
     """Count, per collection, the documents that hold each top-level field with each JSON type."""
-    values = _with_id(F.parse_json(F.lit('""')), "variant")
-    counts = (
-        documents.select("collection", F.explode(values).alias("field", "value"))
-        .groupBy("collection", "field", json_text.type_name(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("documents"))
-    )
-    # Every document has an id, so no field is more frequent than the collection is large.
-    sizes = counts.groupBy("collection").agg(F.max("documents").alias("collection_documents"))
+    fields = _with_entries(documents, "variant").select("collection", F.inline("entries"))
+    counts = fields.groupBy(
+        "collection", F.col("key").alias("field"), type_name(F.col("value")).alias("json_type")
+    ).agg(F.count("*").alias("documents"))
+    sizes = documents.groupBy("collection").agg(F.count("*").alias("collection_documents"))
     return join_groups(counts, sizes, ["collection"])
 
 
@@ -45,50 +40,42 @@ def export_collections(
     """
     if limit is not None:
         documents = top_per_group(documents, ["collection"], ["doc_id"], limit)
-    records = evaluate_once(documents, "record", _with_id(F.col("doc_id"), "string"))
+    record = F.map_from_entries("entries").alias("record")
+    records = materialize(_with_entries(documents, "string").select("collection", record), "export")
     layout = _field_layout(records)
 
-    def write_csv(collection: str, rows: DataFrame) -> None:
+    def write(collection: str) -> None:
+        rows = records.filter(F.col("collection") == collection)
         columns = [F.col("record")[name].alias(name) for name in layout[collection]]
         files.write_csv(rows.select(*columns), export_path(root, "csv", collection))
-
-    def write_both(collection: str) -> None:
-        rows = records.filter(F.col("collection") == collection)
-        write_csv(collection, rows)
         rows.select(F.to_json("record")).write.text(export_path(root, "json", collection))
 
-    for_each(documents.sparkSession, layout, write_both)
+    for_each(documents.sparkSession, layout, write)
     return layout
 
 
 def audit_export(spark: SparkSession, root: str, layout: Mapping[str, Sequence[str]]) -> DataFrame:
     """Read an export back and count, per format and field, the records and the filled values."""
-    schema = StructType.fromDDL(f"format string, collection string, record {_RECORD}")
-    records = union_all(
-        [empty_frame(spark, schema)]
-        + [
-            _read_records(spark, root, file_format, collection, fields)
-            for file_format in ("csv", "json")
-            for collection, fields in layout.items()
-        ]
-    )
+    nothing = literal_frame(spark, [], "format string, collection string, values array<string>")
+    exported = [
+        _read_values(spark, root, file_format, collection, fields)
+        for file_format in ("csv", "json")
+        for collection, fields in layout.items()
+    ]
     counts = (
-        records.select("format", "collection", F.explode("record").alias("field", "value"))
-        .groupBy("format", "collection", "field")
-        .agg(F.count("*").alias("present"), F.count_if(F.col("value") != "").alias("filled"))
-    )
-    positions = literal_frame(
-        spark,
-        [
-            (collection, name, position)
-            for collection, fields in layout.items()
-            for position, name in enumerate(fields, start=1)
-        ],
-        "collection string, field string, position int",
+        union_all([nothing, *exported])
+        .select("format", "collection", F.posexplode("values").alias("index", "value"))
+        .groupBy("format", "collection", (F.col("index") + 1).alias("position"))
+        .agg(F.count("*").alias("records"), F.count_if(F.col("value") != "").alias("filled"))
     )
-    records_in_export = F.expr("max(present) OVER (PARTITION BY format, collection)")
-    return counts.join(positions, ["collection", "field"]).select(
-        "format", "collection", "field", "position", records_in_export.alias("records"), "filled"
+    columns = [
+        (collection, position, name)
+        for collection, fields in layout.items()
+        for position, name in enumerate(fields, start=1)
+    ]
+    named = literal_frame(spark, columns, "collection string, position int, field string")
+    return counts.join(named, ["collection", "position"]).select(
+        "format", "collection", "field", "position", "records", "filled"
     )
 
 
@@ -98,12 +85,12 @@ def export_path(root: str, file_format: str, collection: str) -> str:
     return f"{root}/{file_format}/{safe or '-'}"
 
 
-def _with_id(doc_id: Column, value_type: str) -> Column:
-    """Map a document's top-level fields to their values, the id first."""
-    own = F.create_map(F.lit(ID_FIELD), doc_id)
-    fields = json_text.parse_as(F.col("doc"), f"map<string, {value_type}>")
-    others = F.map_filter(fields, lambda name, _: name != ID_FIELD)
-    return F.coalesce(F.map_concat(own, others), own)
+def _with_entries(documents: DataFrame, value_type: str) -> DataFrame:
+    """Add `entries`, the key and value of each top-level field, the id first."""
+    own = F.struct(F.lit(ID_FIELD).alias("key"), F.col("doc_id").cast(value_type).alias("value"))
+    fields = F.map_entries(parse_as(F.col("doc"), f"map<string, {value_type}>"))
+    others = F.coalesce(F.filter(fields, lambda entry: entry["key"] != ID_FIELD), F.array())
+    return evaluate_once(documents, "entries", F.concat(F.array(own), others))
 
 
 def _field_layout(records: DataFrame) -> dict[str, list[str]]:
@@ -118,19 +105,17 @@ def _field_layout(records: DataFrame) -> dict[str, list[str]]:
     return layout
 
 
-def _read_records(
+def _read_values(
     spark: SparkSession, root: str, file_format: str, collection: str, fields: Sequence[str]
 ) -> DataFrame:
+    """Read an export by position: field names may differ only in case, but column names may not."""
     path = export_path(root, file_format, collection)
     if file_format == "json":
-        rows, record = spark.read.text(path), F.from_json("value", _RECORD)
+        rows = spark.read.text(path).select(F.json_tuple("value", *fields))
     else:
-        # Read by position: field names may differ only in case, which column names may not.
-        by_position = ", ".join(f"c{position} string" for position in range(len(fields)))
-        rows = files.read_csv(spark, path, by_position)
-        record = F.map_from_arrays(F.lit(list(fields)), F.array(*rows.columns))
+        rows = files.read_csv(spark, path, ", ".join(f"c{n} string" for n in range(len(fields))))
     return rows.select(
         F.lit(file_format).alias("format"),
         F.lit(collection).alias("collection"),
-        record.alias("record"),
+        F.array(*rows.columns).alias("values"),
     )

@@ -43,7 +43,6 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def write_json(frame: DataFrame, path: str, append: bool = False) -> None:
-    """Write UTF-8 JSON Lines files that keep null fields."""
-    mode = "append" if append else "errorifexists"
-    frame.write.options(**JSON_DIALECT).json(path, mode=mode)
+def write_json(frame: DataFrame, path: str) -> None:
+    """Write UTF-8 JSON Lines files that keep null fields into a new folder."""
+    frame.write.options(**JSON_DIALECT).json(path)

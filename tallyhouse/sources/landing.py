@@ -1,13 +1,29 @@
-"""The landing folder, where extractors leave raw inputs as `<name>.parquet` or `<name>.jsonl`."""
+"""The landing folder, where extractors leave raw inputs as `<name>.parquet` or `<name>.jsonl`.
+
+JSON has no statistics to skip files by. An extractor should therefore sort a log's files into
+subfolders like `event_month=2025-05-01`, and an incremental sync will not open the old ones.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.session import configure
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 
+EVENT_MONTH = "event_month"
+
+
+def from_month_of(rows: DataFrame, moment: datetime) -> DataFrame:
+    """Skip the month folders before a moment, if the rows were landed in such folders."""
+    if EVENT_MONTH not in rows.columns:
+        return rows
+    return rows.filter(F.col(EVENT_MONTH) >= F.lit(moment.date().replace(day=1)))
+
 
 class Landing:
     """Reads raw inputs under their declared schemas. Each may be a file or a folder of files."""

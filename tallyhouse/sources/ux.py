@@ -9,7 +9,6 @@ from tallyhouse.functions.casts import as_double, as_long
 from tallyhouse.functions.json_text import parse_as
 from tallyhouse.operators.frames import evaluate_once
 
-REPORT = "ux"
 # The service reports on the last one to three days.
 MIN_DAYS, MAX_DAYS = 1, 3
 
@@ -45,18 +44,21 @@ TABLES = (SNAPSHOTS, *BREAKDOWNS)
 PAYLOAD_COLUMNS = ("payload_id", "site", "snapshot_time")
 
 
-def ux_payloads(payloads: DataFrame) -> DataFrame:
-    """Keep the user-experience answers among all report payloads."""
-    answers = payloads.filter(F.col("report") == REPORT)
-    return answers.withColumnRenamed("fetched_at", "snapshot_time")
-
-
-def table_rows(payloads: DataFrame, table: str) -> DataFrame:
-    """Give the rows that the payloads add to one of the six tables."""
+def parse(payloads: DataFrame) -> DataFrame:
+    """Keep the user-experience answers among the report payloads, with their metric `groups`."""
+    answers = payloads.filter(F.col("report") == "ux")
     groups = parse_as(
         F.col("body"), "array<struct<metricName: string, information: array<map<string, string>>>>"
     )
-    parsed = evaluate_once(ux_payloads(payloads), "groups", groups)
+    return (
+        evaluate_once(answers, "groups", groups)
+        .withColumnRenamed("fetched_at", "snapshot_time")
+        .select(*PAYLOAD_COLUMNS, "num_days", "groups")
+    )
+
+
+def table_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """Give the rows that parsed payloads add to one of the six tables."""
     return _snapshots(parsed) if table == SNAPSHOTS else _breakdown(parsed, *BREAKDOWNS[table])
 
 

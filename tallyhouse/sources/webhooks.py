@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import json_text
+from tallyhouse.functions.json_text import parse_as
 from tallyhouse.functions.signatures import signature_check
 from tallyhouse.operators.frames import evaluate_once
 
@@ -23,7 +23,7 @@ def verify_deliveries(deliveries: DataFrame, secret: str | None) -> DataFrame:
 def meeting_notices(deliveries: DataFrame, secret: str | None) -> DataFrame:
     """Give one row per valid delivery that names a recording; pings and forgeries drop out."""
     valid = verify_deliveries(deliveries, secret).filter("is_valid")
-    notices = evaluate_once(valid, "notice", json_text.parse(F.col("payload").cast("string")))
+    notices = evaluate_once(valid, "notice", parse_as(F.col("payload").cast("string"), "variant"))
     recording = F.try_variant_get("notice", "$.recording_id", "variant")
     return notices.filter(F.schema_of_variant(recording) == "BIGINT").select(
         "delivery_id",

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.streaming import runner
-from tallyhouse.warehouse.merges import append_missing
+from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse, by_day
 
 log = logging.getLogger(__name__)
@@ -44,8 +43,7 @@ def start_log_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         per_partition = dict(batch.groupBy(destination).count().collect())
         counts = (batch_id, sum(per_partition.values()), per_partition.pop(None, 0))
-        unique = first_per_group(batch.filter(on_time), ["id"], ["landed_at"])
-        added = append_missing(warehouse, LOG_TABLE, unique, ["id"], list(per_partition))
+        added = append_distinct(warehouse, LOG_TABLE, batch.filter(on_time), ["id"], [*per_partition])
         report = literal_frame(warehouse.spark, [counts], _BATCH_SCHEMA)
         warehouse.replace_partitions(BATCH_TABLE, report)
         log.info("Log batch %d: %d rows received, %d too late, %d stored", *counts, added)

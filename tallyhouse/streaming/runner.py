@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.scratch import cached
 from tallyhouse.session import configure
-from tallyhouse.warehouse.merges import append_missing
+from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse
 
 
@@ -70,6 +70,5 @@ class MaintainedTable:
             touched = warehouse.partitions_for(self.facts, batch)
             if not touched:
                 return
-            facts = batch.dropDuplicates(list(self.fact_keys))
-            append_missing(warehouse, self.facts, facts, self.fact_keys, touched)
+            append_distinct(warehouse, self.facts, batch, self.fact_keys, touched)
         warehouse.replace_partitions(self.name, self.derive(warehouse.read(self.facts, touched)))

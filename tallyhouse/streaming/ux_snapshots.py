@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.scratch import cached
-from tallyhouse.sources.ux import REPORT, SNAPSHOTS
+from tallyhouse.sources.ux import SNAPSHOTS
 from tallyhouse.streaming import runner
 from tallyhouse.sync.ux import create_ux_tables, sync_ux
 from tallyhouse.warehouse.store import Warehouse
@@ -17,11 +15,7 @@ def start_ux_snapshots(
     warehouse: Warehouse, payloads: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append payloads as they arrive. A table skips any payload that it already holds."""
-
-    def fan_out(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            sync_ux(warehouse, batch)
-
     create_ux_tables(warehouse, payloads)
-    wanted = payloads.filter(F.col("report") == REPORT)
-    return runner.start(warehouse, SNAPSHOTS, wanted, fan_out, interval)
+    return runner.start(
+        warehouse, SNAPSHOTS, payloads, lambda batch, _: sync_ux(warehouse, batch), interval
+    )

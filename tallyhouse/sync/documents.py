@@ -44,6 +44,7 @@ def _require_unique_ids(documents: DataFrame, collections: list[str]) -> None:
         .groupBy("collection", "doc_id")
         .count()
         .filter(F.col("count") > 1)
+        .orderBy("collection", "doc_id")
         .first()
     )
     if repeated:

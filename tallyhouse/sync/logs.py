@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import union_labelled
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import EVENT_MONTH, Landing
 from tallyhouse.warehouse.merges import append_newer
 from tallyhouse.warehouse.store import Warehouse, by_month
 
@@ -33,7 +33,7 @@ def sync_log(
 
     The cursor is the table's own greatest event time, so there is no other state to lose.
     """
-    warehouse.create(name, rows.schema, by_month(LOGS[name]), anew=full)
+    warehouse.create(name, rows.drop(EVENT_MONTH).schema, by_month(LOGS[name]), anew=full)
     return append_newer(warehouse, name, rows, LOGS[name], lookback)
 
 

@@ -16,7 +16,12 @@ from tallyhouse.warehouse.store import Warehouse
 
 TASKS, COMMENTS, ATTACHMENTS = "order_tasks", "task_comments", "task_attachments"
 
-_KEYS = {TASKS: "task_id", COMMENTS: "comment_id", ATTACHMENTS: "attachment_id"}
+# Each table with its key and the rows that fetches give it.
+_TABLES = {
+    TASKS: ("task_id", lambda fetches: with_order_fields(tasks.flat_tasks(fetches))),
+    COMMENTS: ("comment_id", tasks.comments),
+    ATTACHMENTS: ("attachment_id", tasks.attachments),
+}
 _VERSION_COLUMNS = list(tasks.VERSIONING.values())
 _OUTCOMES = (NEW, UPDATED, UNCHANGED)
 
@@ -27,27 +32,26 @@ def sync_tasks(warehouse: Warehouse, fetches: DataFrame, full: bool = False) ->
     Only accepted fetches contribute comments and attachments, and nothing is ever deleted unless
     `full` starts the three tables over.
     """
-    for table, rows in _table_rows(fetches).items():
-        warehouse.create(table, rows.schema, warehouse.by_hash(_KEYS[table]), anew=full)
-
-    outcome = F.col("outcome")
-    changes = Observation()
-    taken = (
-        _outcomes(fetches, warehouse.read(TASKS))
-        .filter(outcome != UNCHANGED)
-        .observe(changes, *[F.count_if(outcome == name).alias(name) for name in (NEW, UPDATED)])
-        .select("fetch_id")
+    for table, (key, rows_of) in _TABLES.items():
+        if full or not warehouse.exists(table):
+            warehouse.create(table, rows_of(fetches).schema, warehouse.by_hash(key), anew=full)
+
+    outcome = F.coalesce("outcome", F.lit(UNCHANGED))
+    counts = Observation()
+    judged = fetches.join(_outcomes(fetches, warehouse.read(TASKS)), "fetch_id", "left").observe(
+        counts, *[F.count_if(outcome == name).alias(name) for name in _OUTCOMES]
     )
-    accepted = _table_rows(fetches.join(materialize(taken, "tasks"), "fetch_id", "left_semi"))
+    accepted = materialize(judged.filter(outcome != UNCHANGED), "tasks")
 
     def merge(table: str) -> None:
+        key, rows_of = _TABLES[table]
         version = ["fetch_id"] if table == TASKS else ["fetch_id", "list_position"]
-        upsert(warehouse, table, accepted[table], [_KEYS[table]], version)
+        upsert(warehouse, table, rows_of(accepted), [key], version)
 
     # The task table decides what a later run accepts, so it changes only after the children.
     for_each(warehouse.spark, [COMMENTS, ATTACHMENTS], merge)
     merge(TASKS)
-    return {**changes.get, UNCHANGED: fetches.count() - sum(changes.get.values())}
+    return counts.get
 
 
 def run_counts(fetches: DataFrame) -> DataFrame:
@@ -64,14 +68,6 @@ def run_counts(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _table_rows(fetches: DataFrame) -> dict[str, DataFrame]:
-    return {
-        TASKS: with_order_fields(tasks.flat_tasks(fetches)),
-        COMMENTS: tasks.comments(fetches),
-        ATTACHMENTS: tasks.attachments(fetches),
-    }
-
-
 def _outcomes(fetches: DataFrame, stored: DataFrame) -> DataFrame:
     """Judge the fetches that follow each task's stored row, which opens the task's history."""
     incoming = tasks.flat_tasks(fetches).select(*_VERSION_COLUMNS)
@@ -81,4 +77,5 @@ def _outcomes(fetches: DataFrame, stored: DataFrame) -> DataFrame:
     )
     openers = fresh.filter(F.col("held").isNotNull()).select("task_id", "held.*").distinct()
     history = union_labelled({"fetched": fresh.drop("held"), "stored": openers}, "origin")
-    return with_outcome(history, **tasks.VERSIONING).filter(F.col("origin") == "fetched")
+    judged = with_outcome(history, **tasks.VERSIONING)
+    return judged.filter(F.col("origin") == "fetched").select("fetch_id", "outcome")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import for_each
+from tallyhouse.scratch import cached
 from tallyhouse.sources import ux
 from tallyhouse.warehouse.merges import append_missing
 from tallyhouse.warehouse.store import Warehouse, by_month
@@ -16,9 +17,10 @@ def create_ux_tables(
     warehouse: Warehouse, payloads: DataFrame, tables: Sequence[str] = ux.TABLES
 ) -> None:
     """Create those of the tables that are missing."""
+    parsed = ux.parse(payloads)
     for table in tables:
         if not warehouse.exists(table):
-            warehouse.create(table, ux.table_rows(payloads, table).schema, by_month("snapshot_time"))
+            warehouse.create(table, ux.table_rows(parsed, table).schema, by_month("snapshot_time"))
 
 
 def sync_ux(
@@ -26,21 +28,18 @@ def sync_ux(
 ) -> dict[str, int]:
     """Append the payloads that each table doesn't hold yet; return the rows added to each.
 
-    A table that gets no rows gets no files either.
+    Each payload is parsed once. A table that gets no rows gets no files either.
     """
     create_ux_tables(warehouse, payloads, tables)
-    # Payload times tell the partitions without parsing a body, once for tables laid out alike.
     layouts = {warehouse.partitioning(table): table for table in tables}
-    touched = {
-        layout: warehouse.partitions_for(table, ux.ux_payloads(payloads))
-        for layout, table in layouts.items()
-    }
+    with cached(ux.parse(payloads)) as parsed:
+        touched = {key: warehouse.partitions_for(table, parsed) for key, table in layouts.items()}
 
-    def append(table: str) -> int:
-        rows, partitions = ux.table_rows(payloads, table), touched[warehouse.partitioning(table)]
-        return append_missing(warehouse, table, rows, ["payload_id"], partitions)
+        def append(table: str) -> int:
+            rows, partitions = ux.table_rows(parsed, table), touched[warehouse.partitioning(table)]
+            return append_missing(warehouse, table, rows, "payload_id", partitions)
 
-    return for_each(warehouse.spark, tables, append)
+        return for_each(warehouse.spark, tables, append)
 
 
 def copy_ux_tables(collector: Warehouse, warehouse: Warehouse) -> dict[str, int]:

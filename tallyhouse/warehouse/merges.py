@@ -11,8 +11,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_labelled
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.landing import from_month_of
 from tallyhouse.warehouse.store import NULL_PARTITION, Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -42,27 +44,37 @@ def append_newer(
     compared with the table, and whatever the table lacks is appended too.
     """
     cursor = latest_time(warehouse, table, time_column)
-    if cursor is not None and lookback is None:
-        rows = rows.filter(F.col(time_column) > F.lit(cursor))
-    elif cursor is not None:
+    if cursor is None:
+        return warehouse.append(table, rows, regroup=False)
+    if lookback is None:
+        rows = from_month_of(rows, cursor).filter(F.col(time_column) > F.lit(cursor))
+    else:
         in_reach = F.col(time_column) >= F.lit(cursor - lookback)
         stored = warehouse.read(table).filter(in_reach)
-        rows = rows.filter(in_reach).to(stored.schema).exceptAll(stored)
+        rows = from_month_of(rows, cursor - lookback).filter(in_reach)
+        rows = rows.to(stored.schema).exceptAll(stored)
     return warehouse.append(table, rows, regroup=False)
 
 
+def append_distinct(
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str]
+) -> int:
+    """Append one row for each key that the rows' `partitions` don't hold yet.
+
+    Stored keys and copies compete in the same window, so the rows are shuffled only once.
+    """
+    stored = warehouse.read(table, partitions).select(*keys)
+    contenders = union_labelled({False: rows, True: stored}, _STORED)
+    firsts = first_per_group(contenders, keys, [F.desc(_STORED)])
+    return warehouse.append(table, firsts.filter(~F.col(_STORED)), regroup=False)
+
+
 def append_missing(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    partitions: Sequence[str] | None = None,
+    warehouse: Warehouse, table: str, rows: DataFrame, key: str, partitions: Sequence[str]
 ) -> int:
-    """Append the rows whose key is not stored yet. Pass their `partitions` if already known."""
-    stored = _stored_beside(warehouse, table, rows, partitions)
-    if stored is not None:
-        rows = join_groups(rows, stored.select(*keys), keys, "left_anti")
-    return warehouse.append(table, rows)
+    """Append all rows of each key that the rows' `partitions` don't hold yet."""
+    stored = warehouse.read(table, partitions).select(key)
+    return warehouse.append(table, rows.join(stored, key, "left_anti"))
 
 
 def upsert(
@@ -108,17 +120,14 @@ def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: Da
         warehouse.replace_partitions(table, others.unionByName(rows))
 
 
-def _stored_beside(
-    warehouse: Warehouse, table: str, rows: DataFrame, partitions: Sequence[str] | None = None
-) -> DataFrame | None:
+def _stored_beside(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame | None:
     """Read the stored partitions that the rows belong in; None if there are none."""
     shared = set(warehouse.partitions(table))
     if shared:
-        shared &= set(warehouse.partitions_for(table, rows) if partitions is None else partitions)
+        shared &= set(warehouse.partitions_for(table, rows))
     return warehouse.read(table, sorted(shared)) if shared else None
 
 
 def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     stored = _stored_beside(warehouse, table, rows)
-    rows = rows.withColumn(_STORED, F.lit(False))
-    return rows if stored is None else rows.unionByName(stored.withColumn(_STORED, F.lit(True)))
+    return union_labelled({False: rows} if stored is None else {False: rows, True: stored}, _STORED)

@@ -102,10 +102,10 @@ class Warehouse:
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Read a table, or only the named partitions of it."""
         schema = self._definition(name).schema
+        folders = self._partition_folders(name)
         if partitions is None:
-            paths = [path for path in [self._path(name)] if filesystem.exists(self.spark, path)]
+            paths = [self._path(name)] if folders else []
         else:
-            folders = self._partition_folders(name)
             paths = [folders[partition] for partition in partitions if partition in folders]
         if not paths:
             return empty_frame(self.spark, schema)

@@ -11,7 +11,6 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +80,7 @@ def _happens_within(horizon: int) -> Column:
 
 def _fit_and_score(examples: DataFrame, features: Sequence[str], cutoff: date) -> DataFrame:
     """Fit a logistic regression on the earlier cutoffs and add `chance` to the last one's rows."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(materialize(examples, "examples"))
+    examples = materialize(examples, "examples")
     is_current = F.col("cutoff") == F.lit(cutoff)
     training = examples.filter(~is_current).withColumn("label", F.col("outcome").cast("double"))
     current = examples.filter(is_current)
@@ -91,5 +89,11 @@ def _fit_and_score(examples: DataFrame, features: Sequence[str], cutoff: date) -
     if positives in (0, rows):
         # With one kind of outcome there is nothing to tell apart; give the smoothed base rate.
         return current.withColumn("chance", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=REGULARIZATION).fit(training)
-    return model.transform(current).withColumn("chance", vector_to_array("probability")[1])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = LogisticRegression(regParam=REGULARIZATION).fit(assembler.transform(training))
+
+    # As a plain formula, scoring stays in generated code. `transform` would also ship the model's
+    # session to the tasks, which Spark 4.1 cannot serialize once it has observed any metrics.
+    weights = zip(features, model.coefficients.toArray())
+    log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+    return current.withColumn("chance", 1 / (1 + F.exp(-log_odds)))

@@ -50,7 +50,10 @@ def usage_features(logs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .groupBy("user_id", F.to_date("timestamp").alias("day"))
         .agg(
             F.count("*").alias("requests"),
-            *[F.count_if(urls.matches(F.col("url"))).alias(name) for name, urls in INTERESTS.items()],
+            *[
+                F.count_if(urls.matches(F.col("url"))).alias(name)
+                for name, urls in INTERESTS.items()
+            ],
         )
     )
     age, requests = F.datediff("cutoff", "day"), F.col("requests")

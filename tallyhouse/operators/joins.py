@@ -24,6 +24,16 @@ def join_groups(
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def left_join_to_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Left-join a side in which one key may hold a large share of the rows.
+
+    Spark cannot split a hot key on the right of an outer join, but it can in an inner join. The
+    rows without a partner are added separately.
+    """
+    alone = join_groups(rows, many.select(key).dropna().distinct(), [key], "left_anti")
+    return union_all([rows.join(many, key), alone])
+
+
 def join_as_of(
     rows: DataFrame, points: DataFrame, keys: Sequence[str], at: str, point_time: str
 ) -> DataFrame:

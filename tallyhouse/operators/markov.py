@@ -34,7 +34,7 @@ def reach_probability(
 
 
 def _solve_by_joins(moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    """Look one step further per join. `undecided`, the chance of still walking, bounds the error."""
+    """Look a step further per join. `undecided`, the chance of still walking, bounds the error."""
     source, target, weight = F.col("source"), F.col("target"), F.col("weight")
     states = moves.groupBy(target.alias("state")).agg(
         F.sum(weight).alias("visits"),

@@ -25,4 +25,5 @@ SELECT table_name, id,
        TRY_CAST(doc ->> 'createdAt' AS TIMESTAMP) AS created_at
 FROM {{parsed_documents}}
 JOIN targets USING (collection)
-LEFT JOIN (SELECT * RENAME (id AS billed) FROM {{subscriptions}}) ON billed = id AND 'billing' IN has
+LEFT JOIN (SELECT * RENAME (id AS billed) FROM {{subscriptions}})
+       ON billed = id AND 'billing' IN has

@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT * FROM {{list_requests}} WHERE starts_with(url, '/api/domains/list?')
 ), shares AS (
     SELECT filter_key, count(url) AS requests, count(DISTINCT email) AS users,
-           coalesce(floor(0.5 + 1000 * requests / (SELECT nullif(count(*), 0) FROM listed)), 0) AS r,
+           coalesce(floor(0.5 + 1000 * requests
+                          / (SELECT nullif(count(*), 0) FROM listed)), 0) AS r,
            coalesce(floor(0.5 + 1000 * users
                           / (SELECT nullif(count(DISTINCT email), 0) FROM listed)), 0) AS u
     FROM {{filter_keys}} LEFT JOIN listed ON list_contains(used, filter_key)

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT payload_id, place, site, report, start_date, end_date, entry ->> '$.keys[0]' AS dimension,
+    SELECT payload_id, place, site, report, start_date, end_date,
+           entry ->> '$.keys[0]' AS dimension,
            coalesce(TRY_CAST(entry ->> 'clicks' AS BIGINT), 0) AS clicks,
            coalesce(TRY_CAST(entry ->> 'impressions' AS BIGINT), 0) AS impressions,
            coalesce(TRY_CAST(entry ->> 'ctr' AS DOUBLE), 0) AS ctr,

@@ -18,7 +18,8 @@ WITH matched AS (
         FOR part IN CASE parse_form
             WHEN 1 THEN [one.number, one.type, one.domain, one.amount, one.email]
             WHEN 2 THEN [two.number, NULL, two.domain, two.amount, two.email]
-            ELSE [nullif(regexp_extract(name, replace(pattern, '\s', blank), 1), '') FOR pattern IN [
+            ELSE [nullif(regexp_extract(name, replace(pattern, '\s', blank), 1), '')
+                  FOR pattern IN [
                 '^(?:ACTION REQUIRED!\s*)?(?:ID\s*)?(\d+)',
                 NULL,
                 '([a-zA-Z0-9][-a-zA-Z0-9]*\.[a-zA-Z]{2,}(?:\.[a-zA-Z]{2,})?)',

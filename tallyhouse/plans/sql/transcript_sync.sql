@@ -3,7 +3,8 @@ SELECT recording_id, name AS title,
               trim(left(regexp_replace(name, '[^\pL\pN -]', '_', 'g'), 50))) AS file_name,
        format(E'MEETING: {}\nDATE: {}\nRECORDING_ID: {}\nURL: {}\nINVITEES: {}\n{}\n\n{}',
               name, created_at, recording_id, coalesce(url, ''),
-              coalesce(array_to_string([coalesce(i.email, '') FOR i IN calendar_invitees], ', '), ''),
+              coalesce(array_to_string([coalesce(i.email, '') FOR i IN calendar_invitees], ', '),
+                       ''),
               repeat('=', 80),
               array_to_string([format('[{}] {}: {}', t.timestamp, t.speaker.display_name, t.text)
                                FOR t IN transcript], E'\n')) AS content,

@@ -18,7 +18,8 @@ WITH stored(source, table_name) AS (
     ('order_tasks', 23), ('task_comments', 10), ('task_attachments', 11),
     ('search_date', 9), ('search_query', 11), ('search_page', 11), ('search_country', 11),
     ('search_device', 11),
-    ('traffic_daily', 12), ('traffic_pages', 12), ('traffic_sources', 13), ('traffic_countries', 11),
+    ('traffic_daily', 12), ('traffic_pages', 12), ('traffic_sources', 13),
+    ('traffic_countries', 11),
     ('ux_snapshots', 18), ('ux_devices', 5), ('ux_countries', 5), ('ux_browsers', 5), ('ux_os', 5),
     ('ux_pages', 5)
 )

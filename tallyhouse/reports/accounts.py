@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.rules import Like
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import left_join_to_many
 from tallyhouse.reports.activity import plan, requests_to
 from tallyhouse.reports.revenue import is_active
 
@@ -21,7 +22,7 @@ def low_balance_users(users: DataFrame, subscriptions: DataFrame, below: float =
         "stripe_status",
         "canceled_at",
     )
-    return _accounts(users).filter(F.col("balance") < below).join(held, "user_id", "left")
+    return left_join_to_many(_accounts(users).filter(F.col("balance") < below), held, "user_id")
 
 
 def paid_users(

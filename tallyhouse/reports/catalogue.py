@@ -45,7 +45,10 @@ def price_staleness(orders: DataFrame, history: DataFrame) -> DataFrame:
         "domain", F.col("observed_at").alias("listed_at"), F.col("value").alias("listed_price")
     )
     placed = orders.select(
-        F.col("id").alias("order_doc_id"), "domain", F.col("created_at").alias("ordered_at"), "price"
+        F.col("id").alias("order_doc_id"),
+        "domain",
+        F.col("created_at").alias("ordered_at"),
+        "price",
     )
     age = F.unix_micros("ordered_at") - F.unix_micros("listed_at")
     return join_as_of(placed, listings, ["domain"], "ordered_at", "listed_at").select(

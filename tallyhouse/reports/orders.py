@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.rules import labels_where, lookup
 from tallyhouse.operators.frames import union_labelled
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.joins import join_groups, left_join_to_many
 from tallyhouse.reports.funnels import status_shares
 
 ABANDONED_CART = "created"
@@ -57,7 +57,7 @@ def look_up(
     """
     found_by = {"order": F.col("order_id") == order_id, "buyer": F.col("buyer_email") == buyer}
     found = orders.withColumn("lookup", F.explode(labels_where(found_by)))
-    return found.join(_board(tasks), "order_id", "left").select(
+    return left_join_to_many(found, _board(tasks), "order_id").select(
         "lookup",
         F.col("id").alias("order_doc_id"),
         "order_id",

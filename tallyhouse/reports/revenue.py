@@ -86,7 +86,9 @@ def monthly_churn(subscriptions: DataFrame, as_of: date) -> DataFrame:
     net = F.col("started") - F.col("churned")
     mean = F.avg(F.when(~F.col("is_partial"), F.col("churn_pct"))).over(whole_report())
     return (
-        calendar.select(month, (F.sum(net).over(in_order) - net).alias("active_at_start"), "churned")
+        calendar.select(
+            month, (F.sum(net).over(in_order) - net).alias("active_at_start"), "churned"
+        )
         .withColumn("churn_pct", percentage(F.col("churned"), F.col("active_at_start")))
         .withColumn("is_partial", month == this_month)
         .withColumn("mean_churn_pct", mean)

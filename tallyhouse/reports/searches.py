@@ -91,7 +91,10 @@ def volume_histograms(
         .groupBy("plan", "email", "date")
         .agg(
             falls_in("daily_domains", F.sum("size")).alias("daily"),
-            *[F.count_if(F.col("edge").eqNullSafe(edge)).alias(name) for name, edge in sizes.items()],
+            *[
+                F.count_if(F.col("edge").eqNullSafe(edge)).alias(name)
+                for name, edge in sizes.items()
+            ],
         )
         .groupBy("plan", "email")
         .agg(

@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a key is still readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Broken JSON is null as a whole, instead of yielding the fields before the damage.
+    "spark.sql.json.enablePartialResults": "false",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot join key is split over tasks even where that costs a further shuffle.
@@ -24,6 +26,8 @@ _OWN_SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A sync repeats a few hundred generated classes on every run; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.web_events import VISITOR
 from tallyhouse.streaming.runner import MaintainedTable
-from tallyhouse.warehouse.store import Warehouse, by_day
+from tallyhouse.warehouse.store import Warehouse, by_hour
 
 ACTIVE_VISITORS = "active_visitors"
 WINDOW, SLIDE = "30 minutes", "10 minutes"
@@ -23,7 +23,7 @@ def start_active_visitors(
     events: DataFrame,
     window: str = WINDOW,
     slide: str = SLIDE,
-    partitioning: Callable[[str], str] = by_day,
+    partitioning: Callable[[str], str] = by_hour,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep exact counts in `active_visitors`. An event corrects its windows however late it is."""

@@ -40,7 +40,8 @@ def start_cap_alerts(
 
 def cap_alerts(unlocks: DataFrame, cap: int) -> DataFrame:
     """Name, among distinct unlocks, the one with which each user-day reached the cap."""
-    reached = top_per_group(unlocks, _USER_DAY, ["timestamp", "id"], cap).filter(F.col("rank") == cap)
+    earliest = top_per_group(unlocks, _USER_DAY, ["timestamp", "id"], cap)
+    reached = earliest.filter(F.col("rank") == cap)
     totals = unlocks.groupBy(*_USER_DAY).agg(F.count("*").alias("unlocks"))
     return reached.join(totals, _USER_DAY).select(
         *_USER_DAY,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.streaming import runner
 from tallyhouse.warehouse.merges import append_distinct
-from tallyhouse.warehouse.store import Warehouse, by_day
+from tallyhouse.warehouse.store import Warehouse, by_hour
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def start_log_ingest(
     warehouse: Warehouse,
     requests: DataFrame,
     max_delay: timedelta = timedelta(hours=24),
-    partitioning: Callable[[str], str] = by_day,
+    partitioning: Callable[[str], str] = by_hour,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store each request that landed at most `max_delay` after it was made.
@@ -43,7 +43,9 @@ def start_log_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         per_partition = dict(batch.groupBy(destination).count().collect())
         counts = (batch_id, sum(per_partition.values()), per_partition.pop(None, 0))
-        added = append_distinct(warehouse, LOG_TABLE, batch.filter(on_time), ["id"], [*per_partition])
+        added = append_distinct(
+            warehouse, LOG_TABLE, batch.filter(on_time), ["id"], [*per_partition]
+        )
         report = literal_frame(warehouse.spark, [counts], _BATCH_SCHEMA)
         warehouse.replace_partitions(BATCH_TABLE, report)
         log.info("Log batch %d: %d rows received, %d too late, %d stored", *counts, added)

@@ -69,7 +69,9 @@ def quote_answers(questions: DataFrame, hits: DataFrame, max_quotes: int = 3) ->
     cited = (
         top_per_group(turns, ["question_id"], best_first, max_quotes)
         .groupBy("question_id")
-        .agg(in_rank_order(citation).alias("quotes"), in_rank_order("recording_id").alias("sources"))
+        .agg(
+            in_rank_order(citation).alias("quotes"), in_rank_order("recording_id").alias("sources")
+        )
     )
     language, answered = F.col("language"), F.col("quotes").isNotNull()
     answer = F.when(answered, F.concat_ws("\n", lookup(language, LEAD_INS), "quotes"))

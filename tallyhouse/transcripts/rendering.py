@@ -78,14 +78,15 @@ def outcome_counts(listings: DataFrame, *keys: str, ledger: DataFrame | None = N
         is_skipped |= F.col("is_known")
     outcome = F.when(is_skipped, SKIPPED).otherwise(F.coalesce("defect", F.lit(NEW)))
     return judged.groupBy(*keys).agg(
-        F.count("*").alias("listed"), *[F.count_if(outcome == name).alias(name) for name in OUTCOMES]
+        F.count("*").alias("listed"),
+        *[F.count_if(outcome == name).alias(name) for name in OUTCOMES],
     )
 
 
 def run_counts(listings: DataFrame) -> DataFrame:
     """Work out from the whole listing history what each sync run found."""
-    so_far = whole_report().orderBy("fetched_at")
-    return outcome_counts(listings, "fetched_at").withColumn("ledger_total", F.sum(NEW).over(so_far))
+    so_far = F.sum(NEW).over(whole_report().orderBy("fetched_at"))
+    return outcome_counts(listings, "fetched_at").withColumn("ledger_total", so_far)
 
 
 def _turn_parts(turn: Column) -> tuple[Column, Column, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,7 @@ class TranscriptStore:
         """
         house = self.warehouse
         if force:
-            house.replace_partitions(LEDGER, house.read(LEDGER).withColumn("embedded", F.lit(False)))
+            house.replace_partitions(LEDGER, _marked(house.read(LEDGER), embedded=False))
             self._create(INDEX, anew=True)
         texts = house.read(TRANSCRIPTS)
         pending = house.read(LEDGER).filter(~F.col("embedded")).join(texts, KEY, "left_semi")
@@ -76,7 +76,7 @@ class TranscriptStore:
         if count:
             chunks = chunk(texts.join(pending, KEY, "left_semi"))
             replace_groups(house, INDEX, pending.select(KEY), self._with_vectors(chunks, "text"))
-            upsert(house, LEDGER, pending.withColumn("embedded", F.lit(True)), [KEY])
+            upsert(house, LEDGER, _marked(pending, embedded=True), [KEY])
         return count
 
     def search(self, questions: DataFrame, limit: int = 5) -> DataFrame:
@@ -117,12 +117,16 @@ class TranscriptStore:
         self.warehouse.create(table, schema, self.warehouse.by_hash(KEY), anew)
 
     def _pending_entries(self) -> DataFrame:
-        return self.warehouse.read(TRANSCRIPTS).drop("content").withColumn("embedded", F.lit(False))
+        return _marked(self.warehouse.read(TRANSCRIPTS).drop("content"), embedded=False)
 
     def _with_vectors(self, rows: DataFrame, text: str) -> DataFrame:
         rows = rows.withColumn("embedder", F.lit(self.embedder.name))
         return evaluate_once(rows, "vector", self.embedder.embed(F.col(text)))
 
 
-def _index_sizes() -> list:
+def _marked(entries: DataFrame, embedded: bool) -> DataFrame:
+    return entries.withColumn("embedded", F.lit(embedded))
+
+
+def _index_sizes() -> list[Column]:
     return [F.count("*").alias("chunks"), F.max(F.array_size("vector")).alias("vector_size")]

@@ -37,7 +37,10 @@ def topic_clusters(
         meetings = meetings.withColumn("topic", F.lit(0))
     # There is one row of terms per topic, so broadcasting them is safe.
     return meetings.join(F.broadcast(_top_terms(meetings, terms)), "topic").select(
-        "recording_id", F.array_size("words").cast("bigint").alias("word_count"), "topic", "top_terms"
+        "recording_id",
+        F.array_size("words").cast("bigint").alias("word_count"),
+        "topic",
+        "top_terms",
     )
 
 

@@ -27,7 +27,9 @@ def load_frame(
     if not isinstance(frame, DataFrame):
         frame = warehouse.spark.createDataFrame(frame)
     if not frame.columns:
-        raise ValueError(f"The input for {table!r} has no rows to infer columns from; give a schema.")
+        raise ValueError(
+            f"The input for {table!r} has no rows to infer columns from; give a schema."
+        )
     return warehouse.replace(table, frame)
 
 

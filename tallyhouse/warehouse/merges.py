@@ -57,7 +57,11 @@ def append_newer(
 
 
 def append_distinct(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str]
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partitions: Sequence[str],
 ) -> int:
     """Append one row for each key that the rows' `partitions` don't hold yet.
 
@@ -117,7 +121,7 @@ def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: Da
         warehouse.append(table, rows)
     else:
         others = join_groups(stored, groups, groups.columns, "left_anti")
-        warehouse.replace_partitions(table, others.unionByName(rows))
+        warehouse.replace_partitions(table, others.union(rows.to(stored.schema)))
 
 
 def _stored_beside(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame | None:

@@ -33,6 +33,11 @@ class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
+def by_hour(column: str) -> str:
+    """Partition a table by the UTC hour of a time."""
+    return f"date_format({column}, 'yyyy-MM-dd-HH')"
+
+
 def by_day(column: str) -> str:
     """Partition a table by the UTC day of a date or time."""
     return f"to_date({column})"

@@ -75,6 +75,7 @@ TURNS = [
 def awkward_inputs(seed: int = 0) -> dict[str, list[dict]]:
     """Draw every raw input."""
     draw = _Draw(seed)
+    collections = {"odd/name": {}, **{spec.name: spec.fields for spec in COLLECTIONS.values()}}
     return {
         "activity_logs": draw.with_copies([draw.request(number) for number in range(1500)]),
         "modal_opens": draw.with_copies([draw.logged(number) for number in range(600)]),
@@ -82,7 +83,7 @@ def awkward_inputs(seed: int = 0) -> dict[str, list[dict]]:
         "domain_history": [draw.observation() for _ in range(200)],
         "app_documents": [
             draw.document(name, fields, doc_id)
-            for name, fields in [("odd/name", {}), *((c.name, c.fields) for c in COLLECTIONS.values())]
+            for name, fields in collections.items()
             for doc_id in [*IDS, *(f"more{number}" for number in range(30))]
         ],
         "task_payloads": [draw.task(number) for number in range(150)],
@@ -144,14 +145,18 @@ class _Draw(Random):
 
     def request(self, number: int) -> dict:
         listed = [{"name": "rename.example"}] * self.one(0, 1, 25, 26, 101)
-        search = self.one(json.dumps(listed), json.dumps(listed), listed, "{}", "[1, ", "[] x", None)
+        search = self.one(
+            json.dumps(listed), json.dumps(listed), listed, "{}", "[1, ", "[] x", None
+        )
         keys = self.sample(["categories", "languages", "minDr", "maxDr", "mindr", "createdAtTo"], 3)
         params = {key: self.one(None, "", "x", 0, [], {"tags": 1}) for key in keys}
         return {
             **self.logged(number),
             "subscription_type": self.choice(PLANS),
             "url": self.choice(URLS),
-            "request_body": self.one(None, self.choice(TEXTS), *[self.as_json({"search": search})] * 3),
+            "request_body": self.one(
+                None, self.choice(TEXTS), *[self.as_json({"search": search})] * 3
+            ),
             "query_params": self.one(None, '{"tags":1}', *[self.as_json(params)] * 4),
             "response_time_ms": self.one(None, 0, 5, 70, 2_000_000_000),
         }
@@ -180,14 +185,20 @@ class _Draw(Random):
             "double": self.fraction,
             "flag": lambda: self.one(True, False, None),
             "time": lambda: self.one(None, "soon", *[f"{self.moment():%Y-%m-%dT%H:%M:%S.%fZ}"] * 4),
-            "epoch": lambda: self.one(None, 0, 1_756_000_000, *[int(self.moment().timestamp())] * 3),
+            "epoch": lambda: self.one(
+                None, 0, 1_756_000_000, *[int(self.moment().timestamp())] * 3
+            ),
         }
         pools = {"email": EMAILS, "status": statuses, "type": PLANS, "link": DOMAINS}
         values = {self.one("Note", "note", "a.b", "ключ"): self.one(None, [1], {}, *TEXTS)}
         for key, kind in fields.items():
             pool = next((pools[end] for end in pools if key.lower().endswith(end)), TEXTS)
             values[key] = by_kind[kind]() if kind in by_kind else self.choice(pool)
-        return {"doc_id": doc_id, "collection": collection, "doc": self.as_json(self.partly(values))}
+        return {
+            "doc_id": doc_id,
+            "collection": collection,
+            "doc": self.as_json(self.partly(values)),
+        }
 
     def task(self, number: int) -> dict:
         def millis():
@@ -227,7 +238,9 @@ class _Draw(Random):
             "session_id": self.one(None, 1, 1, 2),
             "page_path": self.one(None, "", "/", "/b", "/z", "/auth/google-success"),
             "page_title": self.one(None, "Home"),
-            "traffic_source": self.one(None, self.partly({"source": self.one("a", "B"), "medium": ""})),
+            "traffic_source": self.one(
+                None, self.partly({"source": self.one("a", "B"), "medium": ""})
+            ),
             "country": self.one(None, "", "Türkiye"),
             "event_params": self.some(parameter),
         }
@@ -289,7 +302,9 @@ class _Draw(Random):
 
         def invitee():
             email = self.one("a@b@AGENCY.example", "a@sub.agency.example", "agency.example")
-            return self.one(None, self.partly({"email": email, "is_external": self.one(True, False)}))
+            return self.one(
+                None, self.partly({"email": email, "is_external": self.one(True, False)})
+            )
 
         pool = self.one(TURNS, TURNS[:4])
         turns = [turn(pool) for _ in range(self.one(0, 1, 14, 15, 16, 31))]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.warehouse import Warehouse
 
 
 def sample_dir(name: str) -> str:
@@ -99,6 +103,24 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stop_before_write(warehouse: Warehouse, table: str, after: int = 0) -> Iterator[None]:
+    """Make writes to one table fail, once `after` of them have gone through."""
+    write, attempts = warehouse._write, itertools.count()
+
+    def interrupted(name, *args, **options):
+        if name == table and next(attempts) >= after:
+            raise Stopped(table)
+        return write(name, *args, **options)
+
+    with mock.patch.object(warehouse, "_write", interrupted):
+        yield
+
+
 def _from_records(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -> DataFrame:
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)

@@ -23,7 +23,9 @@ def test_rolling_active_users_are_within_five_percent(spark, data_dir):
 
     estimates = rows(usage.approx_rolling_active_users(spark, data_dir))
 
-    assert [(d.toordinal(), w) for d, w, _ in estimates] == [(d, w) for d in days for w in (7, 30, 90)]
+    assert [(d.toordinal(), w) for d, w, _ in estimates] == [
+        (d, w) for d in days for w in (7, 30, 90)
+    ]
     for day, window, users in estimates:
         seen = set().union(*(by_day[day.toordinal() - back] for back in range(window))) - {None}
         assert abs(users - len(seen)) <= 0.05 * len(seen)
@@ -101,7 +103,9 @@ def check_topics(spark, folder):
         vectors = np.array([[counts[row[0]][word] for word in vocabulary] for row in found], float)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         topics = np.array([row[2] for row in found])
-        within = sum(vectors[topics == t].var(axis=0).sum() * (topics == t).sum() for t in set(topics))
+        within = sum(
+            vectors[topics == t].var(axis=0).sum() * (topics == t).sum() for t in set(topics)
+        )
         assert within <= 0.7 * vectors.var(axis=0).sum() * len(found)
 
 

@@ -24,6 +24,7 @@ from tallyhouse.streaming.ux_snapshots import start_ux_snapshots
 from tallyhouse.sync import daily, logs, web_exports
 from tallyhouse.sync.history import HISTORY, backfill_by_day
 from tallyhouse.transcripts.answers import quote_answers
+from tallyhouse.transcripts.index import ChunkIndex
 from tallyhouse.transcripts.store import TranscriptStore
 from tallyhouse.warehouse import exports, loads
 from tallyhouse.warehouse.store import MissingTableError, Warehouse
@@ -164,7 +165,7 @@ def _transcripts(call: _Call) -> DataFrame:
 def _ask(call: _Call) -> str:
     """Answer a question from the indexed transcripts."""
     asked = literal_frame(call.spark, [(1, call.question)], "question_id bigint, question string")
-    return quote_answers(asked, TranscriptStore(call.warehouse).search(asked)).first().answer
+    return quote_answers(asked, ChunkIndex(call.warehouse).search(asked)).first().answer
 
 
 def _stream(call: _Call) -> None:

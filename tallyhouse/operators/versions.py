@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_group
 
 BLOCK_BITS = 20
@@ -38,8 +39,21 @@ def current_versions(fetches: DataFrame, key: str, order: str, version: str) ->
     return winners(winners(marked, [key, "_block"]), [key]).drop("_block", "_reset")
 
 
-def with_outcome(fetches: DataFrame, key: str, order: str, version: str) -> DataFrame:
-    """Add `outcome`: `new` for a record's first fetch, then `updated` or `unchanged`."""
+def with_outcome(
+    fetches: DataFrame, key: str, order: str, version: str, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add `outcome`: `new` for a record's first fetch, then `updated` or `unchanged`.
+
+    `stored` holds the fetch that each record starts from. Fetches up to that one were applied
+    before, and are left out.
+    """
+    columns = fetches.columns
+    if stored is None:
+        stored = fetches.limit(0)
+    held = stored.select(key, F.struct(order, version).alias("_held"))
+    fetches = join_groups(fetches, held, [key], "left").filter(
+        F.col("_held").isNull() | (F.col(order) > F.col("_held")[order])
+    )
     rows = _with_state(
         fetches.withColumn("_block", F.shiftright(order, BLOCK_BITS)),
         Window.partitionBy(key, "_block").orderBy(order),
@@ -53,16 +67,20 @@ def with_outcome(fetches: DataFrame, key: str, order: str, version: str) -> Data
         version=F.col("_end.version"),
     ).select(key, "_block", F.col("_before").alias("_carried"))
 
-    before, carried = F.col("_before"), F.col("_carried")
-    on_record = F.when(before["resets"] > 0, before["version"]).otherwise(
-        F.greatest(before["version"], carried["version"])
-    )
+    before, carried, start = F.col("_before"), F.col("_carried"), F.col("_held")
+    on_record = _continued(_continued(start[version], carried), before)
     outcome = (
-        F.when(before.isNull() & carried.isNull(), NEW)
+        F.when(before.isNull() & carried.isNull() & start.isNull(), NEW)
         .when(on_record >= F.col(version), UNCHANGED)
         .otherwise(UPDATED)
     )
-    return rows.join(blocks, [key, "_block"]).select(*fetches.columns, outcome.alias("outcome"))
+    return rows.join(blocks, [key, "_block"]).select(*columns, outcome.alias("outcome"))
+
+
+def _continued(version: Column, stretch: Column) -> Column:
+    """Give the version on record after a stretch of fetches, from the one before it."""
+    newest = stretch["version"]
+    return F.when(stretch["resets"] > 0, newest).otherwise(F.greatest(version, newest))
 
 
 def _with_state(rows: DataFrame, ordered: WindowSpec, resets: Column, version: Column) -> DataFrame:

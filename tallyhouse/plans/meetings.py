@@ -15,8 +15,9 @@ from tallyhouse.sources.webhooks import verify_deliveries
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.transcripts import answers, rendering
 from tallyhouse.transcripts.chunking import chunk
+from tallyhouse.transcripts.index import INDEX, ChunkIndex
 from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
-from tallyhouse.transcripts.store import INDEX, TRANSCRIPTS, TranscriptStore
+from tallyhouse.transcripts.store import TRANSCRIPTS, TranscriptStore
 from tallyhouse.transcripts.summaries import summarize
 from tallyhouse.transcripts.topics import topic_clusters
 from tallyhouse.warehouse.store import Warehouse
@@ -74,8 +75,7 @@ def transcript_sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcript cut into labelled chunks of up to 15 turn lines."""
-    listings = rendering.usable_listings(table(spark, data_dir, "meetings"))
-    return chunk(rendering.render(listings)).drop("source_file")
+    return chunk(_rendered(spark, data_dir)).drop("source_file")
 
 
 def transcript_index(
@@ -94,12 +94,15 @@ def transcript_index(
 
 def transcript_index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sync, the recordings in each state, and the size of the index."""
-    return _indexed(spark, data_dir).status()
+    store = TranscriptStore(Warehouse.temporary(spark))
+    store.sync(table(spark, data_dir, "meetings"))
+    store.embed()
+    return store.status()
 
 
 def transcript_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five chunks closest to each question."""
-    return _indexed(spark, data_dir).search(table(spark, data_dir, "transcript_questions"))
+    return _chunk_index(spark, data_dir).search(table(spark, data_dir, "transcript_questions"))
 
 
 def transcript_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +134,15 @@ def approx_vector_neighbours(spark: SparkSession, data_dir: str, size: int = 64)
     return neighbours.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "score")
 
 
-def _indexed(spark: SparkSession, data_dir: str) -> TranscriptStore:
+def _chunk_index(spark: SparkSession, data_dir: str) -> ChunkIndex:
     """Open the folder's own index, or else build a temporary one from its meetings."""
-    if Warehouse(spark, data_dir).exists(INDEX):
-        return TranscriptStore(Warehouse(spark, data_dir))
-    store = TranscriptStore(Warehouse.temporary(spark))
-    store.sync(table(spark, data_dir, "meetings"))
-    store.embed()
-    return store
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(INDEX):
+        return ChunkIndex(warehouse)
+    index = ChunkIndex(Warehouse.temporary(spark))
+    index.put(_rendered(spark, data_dir))
+    return index
+
+
+def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rendering.render(rendering.usable_listings(table(spark, data_dir, "meetings")))

@@ -5,7 +5,7 @@ They are dry runs: the way to see what a sync makes of some input without touchi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,11 @@ from tallyhouse.sync.web_reports import sync_search, sync_traffic
 from tallyhouse.warehouse.store import Warehouse
 
 _FETCH_ORDER = {"task_payloads": "fetch_id", "report_payloads": "payload_id"}
+_MAIN_COLUMNS = """
+    id user_id company_id project_id email domain order_id amount price balance
+    cancel_at_period_end start_date canceled_at created_at
+""".split()
+_DEFAULTED_COLUMNS = "id balance is_publisher amount currency cancel_at_period_end price".split()
 
 
 def warehouse_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +43,7 @@ def document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten document collections as typed tables, stacked on their main columns."""
     warehouse = Warehouse.temporary(spark)
     synced = sync_documents(warehouse, Landing(spark, data_dir).read("app_documents"))
-    return union_labelled({name: warehouse.read(name) for name in synced}, "table_name").select(
-        *("table_name", "id", "user_id", "company_id", "project_id", "email", "domain"),
-        *("order_id", "amount", "price", "balance", "cancel_at_period_end"),
-        *("start_date", "canceled_at", "created_at"),
-    )
+    return _stacked({name: warehouse.read(name) for name in synced}, "table_name", _MAIN_COLUMNS)
 
 
 def document_sync_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +58,13 @@ def document_sync_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame
         )
         for name, spec in defaulted.items()
     }
-    return union_labelled(stored, "collection").select(
-        *("collection", "id", "balance", "is_publisher"),
-        *("amount", "currency", "cancel_at_period_end", "price"),
-    )
+    return _stacked(stored, "collection", _DEFAULTED_COLUMNS)
 
 
 def task_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fulfilment tasks after all their fetches are merged."""
-    tasks = _synced_in_runs(spark, data_dir, "task_payloads", sync_tasks).read(TASKS)
+    sync = partial(sync_tasks, with_children=False)
+    tasks = _synced_in_runs(spark, data_dir, "task_payloads", sync).read(TASKS)
     leading = ["task_id", "name", *ORDER_FIELDS]
     return tasks.select(*leading, *tasks.drop(*leading, "fetch_id", "parse_form").columns)
 
@@ -103,10 +102,8 @@ def traffic_range_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         name: _renamed(warehouse.read(name), report.dimensions, slots)
         for name, report in reports.items()
     }
-    return union_labelled(stored, "report").select(
-        *("site", "report", *RANGE, *slots),
-        *("sessions", "users", "new_users", "pageviews", "avg_session_duration", "bounce_rate"),
-    )
+    metrics = ("sessions", "users", "new_users", "pageviews", "avg_session_duration", "bounce_rate")
+    return union_labelled(stored, "report").select("site", "report", *RANGE, *slots, *metrics)
 
 
 def search_report_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +147,14 @@ def _synced_in_runs(
     return warehouse
 
 
+def _stacked(tables: Mapping[str, DataFrame], label: str, columns: Sequence[str]) -> DataFrame:
+    """Stack tables on some columns, each null where a table lacks it."""
+    narrowed = {
+        name: rows.select([column for column in columns if column in rows.columns])
+        for name, rows in tables.items()
+    }
+    return union_labelled(narrowed, label).select(label, *columns)
+
+
 def _renamed(rows: DataFrame, old: Iterable[str], new: Iterable[str]) -> DataFrame:
     return rows.withColumnsRenamed(dict(zip(old, new)))

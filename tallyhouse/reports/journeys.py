@@ -58,8 +58,7 @@ def signup_journeys(events: DataFrame, page: str = SIGNUP_PAGE) -> DataFrame:
     signups = materialize(first_touches(events, page).dropna(subset="signed_up"), "signups")
     at = F.col("event_timestamp")
     steps = (
-        _page_views(events)
-        .join(signups.select(VISITOR, "signed_up"), VISITOR)
+        join_groups(_page_views(events), signups.select(VISITOR, "signed_up"), [VISITOR])
         .filter(at < F.col("signed_up"))
         .select(VISITOR, at, "page_path")
         .distinct()

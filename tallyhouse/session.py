@@ -28,6 +28,8 @@ _OWN_SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sync repeats a few hundred generated classes on every run; the default keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task that writes to only a few partitions, as a log append does, need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

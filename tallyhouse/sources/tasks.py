@@ -13,15 +13,22 @@ from tallyhouse.sources.task_titles import with_order_fields
 VERSIONING = {"key": "task_id", "order": "fetch_id", "version": "date_updated"}
 
 
+def versioned(fetches: DataFrame) -> DataFrame:
+    """Name each fetch's task and read its version, which is all that `VERSIONING` needs."""
+    version = epoch_millis(F.col("date_updated"))
+    return fetches.withColumnRenamed("id", "task_id").withColumn("date_updated", version)
+
+
 def flat_tasks(fetches: DataFrame) -> DataFrame:
-    """Give one flat row per fetch, with its title still unparsed."""
-    dates = ("date_created", "date_updated", "date_done")
-    return fetches.select(
-        F.col("id").alias("task_id"),
+    """Give one flat row per versioned fetch, with the order details from its title."""
+    flat = fetches.select(
+        "task_id",
         "name",
         F.col("status.status").alias("status"),
         F.col("status.type").alias("status_type"),
-        *[epoch_millis(F.col(name)).alias(name) for name in dates],
+        epoch_millis(F.col("date_created")).alias("date_created"),
+        "date_updated",
+        epoch_millis(F.col("date_done")).alias("date_done"),
         *_person(F.col("creator"), "creator"),
         F.concat_ws(", ", "assignees.username").alias("assignee_names"),
         F.concat_ws(", ", "assignees.email").alias("assignee_emails"),
@@ -31,21 +38,22 @@ def flat_tasks(fetches: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("synced_at"),
         "fetch_id",
     )
+    return with_order_fields(flat)
 
 
 def current_tasks(fetches: DataFrame) -> DataFrame:
-    """Give each task as it stands after all fetches, with the order details from its title."""
-    return with_order_fields(current_versions(flat_tasks(fetches), **VERSIONING))
+    """Give each task as it stands after all its raw fetches."""
+    return flat_tasks(current_versions(versioned(fetches), **VERSIONING))
 
 
 def comments(fetches: DataFrame) -> DataFrame:
-    """Give one row per comment of every fetch."""
+    """Give one row per comment of every versioned fetch."""
     author = _person(F.col("child.user"), "user")
     return _children(fetches, "comments", "comment_id", [F.col("child.comment_text"), *author])
 
 
 def attachments(fetches: DataFrame) -> DataFrame:
-    """Give one row per attachment of every fetch."""
+    """Give one row per attachment of every versioned fetch."""
     details = [F.col(f"child.{name}") for name in ("title", "extension", "mimetype")]
     details += [F.col("child.size").alias("size_bytes"), F.col("child.url")]
     return _children(fetches, "attachments", "attachment_id", details)
@@ -61,13 +69,11 @@ def _person(person: Column, role: str) -> list[Column]:
 
 def _children(fetches: DataFrame, listed_in: str, key: str, details: list[Column]) -> DataFrame:
     return (
-        fetches.select(
-            "id", "fetch_id", "fetched_at", F.posexplode(listed_in).alias("list_position", "child")
-        )
+        fetches.select("*", F.posexplode(listed_in).alias("list_position", "child"))
         .filter(F.col("child.id").isNotNull())
         .select(
             F.col("child.id").alias(key),
-            F.col("id").alias("task_id"),
+            "task_id",
             epoch_millis(F.col("child.date")).alias("posted_at"),
             *details,
             F.col("fetched_at").alias("synced_at"),

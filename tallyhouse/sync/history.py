@@ -19,16 +19,17 @@ def backfill_by_day(
     warehouse: Warehouse,
     source: DataFrame,
     table: str = HISTORY,
+    key: str = "domain",
     time_column: str = "observed_at",
     days_per_commit: int = 128,
 ) -> DataFrame:
     """Load every day from that of the table's latest row on; earlier days stay untouched.
 
     Days are replaced whole, oldest first, so the day on which a load stopped is neither doubled
-    nor left short. Returns, per day, the rows planned, those newer than the table was, and those
-    that are stored now.
+    nor left short. Files are sorted by `key` for lookups. Returns, per day, the rows planned, those
+    newer than the table was, and those that are stored now.
     """
-    warehouse.create(table, source.schema, by_day(time_column))
+    warehouse.create(table, source.schema, by_day(time_column), sort_by=[key])
     time = F.col(time_column)
     day = F.to_date(time).alias("day")
     cursor = latest_time(warehouse, table, time_column)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.operators.frames import union_labelled, whole_report
+from tallyhouse.operators.frames import whole_report
 from tallyhouse.operators.versions import NEW, UNCHANGED, UPDATED, with_outcome
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import tasks
-from tallyhouse.sources.task_titles import with_order_fields
 from tallyhouse.warehouse.merges import upsert
 from tallyhouse.warehouse.store import Warehouse
 
@@ -18,64 +17,54 @@ TASKS, COMMENTS, ATTACHMENTS = "order_tasks", "task_comments", "task_attachments
 
 # Each table with its key and the rows that fetches give it.
 _TABLES = {
-    TASKS: ("task_id", lambda fetches: with_order_fields(tasks.flat_tasks(fetches))),
+    TASKS: ("task_id", tasks.flat_tasks),
     COMMENTS: ("comment_id", tasks.comments),
     ATTACHMENTS: ("attachment_id", tasks.attachments),
 }
-_VERSION_COLUMNS = list(tasks.VERSIONING.values())
-_OUTCOMES = (NEW, UPDATED, UNCHANGED)
 
 
-def sync_tasks(warehouse: Warehouse, fetches: DataFrame, full: bool = False) -> dict[str, int]:
+def sync_tasks(
+    warehouse: Warehouse, fetches: DataFrame, full: bool = False, with_children: bool = True
+) -> dict[str, int]:
     """Merge one run's fetches; return how many were new, updated and unchanged.
 
     Only accepted fetches contribute comments and attachments, and nothing is ever deleted unless
-    `full` starts the three tables over.
+    `full` starts the tables over.
     """
-    for table, (key, rows_of) in _TABLES.items():
+    fetches = tasks.versioned(fetches)
+    children = [COMMENTS, ATTACHMENTS] if with_children else []
+    for table in (TASKS, *children):
         if full or not warehouse.exists(table):
+            key, rows_of = _TABLES[table]
             warehouse.create(table, rows_of(fetches).schema, warehouse.by_hash(key), anew=full)
 
-    outcome = F.coalesce("outcome", F.lit(UNCHANGED))
-    counts = Observation()
-    judged = fetches.join(_outcomes(fetches, warehouse.read(TASKS)), "fetch_id", "left").observe(
-        counts, *[F.count_if(outcome == name).alias(name) for name in _OUTCOMES]
+    outcome, taken = F.col("outcome"), Observation()
+    accepted = materialize(
+        with_outcome(fetches, **tasks.VERSIONING, stored=warehouse.read(TASKS))
+        .filter(outcome != UNCHANGED)
+        .observe(taken, *[F.count_if(outcome == name).alias(name) for name in (NEW, UPDATED)]),
+        "tasks",
     )
-    accepted = materialize(judged.filter(outcome != UNCHANGED), "tasks")
 
-    def merge(table: str) -> None:
+    def merge_children(table: str) -> None:
         key, rows_of = _TABLES[table]
-        version = ["fetch_id"] if table == TASKS else ["fetch_id", "list_position"]
-        upsert(warehouse, table, rows_of(accepted), [key], version)
+        upsert(warehouse, table, rows_of(accepted), [key], ["fetch_id", "list_position"])
 
     # The task table decides what a later run accepts, so it changes only after the children.
-    for_each(warehouse.spark, [COMMENTS, ATTACHMENTS], merge)
-    merge(TASKS)
-    return counts.get
+    for_each(warehouse.spark, children, merge_children)
+    upsert(warehouse, TASKS, tasks.flat_tasks(accepted), ["task_id"], ["fetch_id"])
+    return {**taken.get, UNCHANGED: fetches.count() - sum(taken.get.values())}
 
 
 def run_counts(fetches: DataFrame) -> DataFrame:
     """Work out from the whole fetch history what each sync run found."""
-    versions = tasks.flat_tasks(fetches).select(*_VERSION_COLUMNS, "synced_at")
+    counts = [
+        F.count_if(F.col("outcome") == name).alias(f"{name}_tasks")
+        for name in (NEW, UPDATED, UNCHANGED)
+    ]
     return (
-        with_outcome(versions, **tasks.VERSIONING)
-        .groupBy(F.col("synced_at").alias("fetched_at"))
-        .agg(
-            F.count("*").alias("fetched"),
-            *[F.count_if(F.col("outcome") == name).alias(f"{name}_tasks") for name in _OUTCOMES],
-        )
+        with_outcome(tasks.versioned(fetches), **tasks.VERSIONING)
+        .groupBy("fetched_at")
+        .agg(F.count("*").alias("fetched"), *counts)
         .withColumn("stored_tasks", F.sum("new_tasks").over(whole_report().orderBy("fetched_at")))
     )
-
-
-def _outcomes(fetches: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge the fetches that follow each task's stored row, which opens the task's history."""
-    incoming = tasks.flat_tasks(fetches).select(*_VERSION_COLUMNS)
-    held = stored.select("task_id", F.struct("fetch_id", "date_updated").alias("held"))
-    fresh = incoming.join(held, "task_id", "left").filter(
-        F.col("held").isNull() | (F.col("fetch_id") > F.col("held.fetch_id"))
-    )
-    openers = fresh.filter(F.col("held").isNotNull()).select("task_id", "held.*").distinct()
-    history = union_labelled({"fetched": fresh.drop("held"), "stored": openers}, "origin")
-    judged = with_outcome(history, **tasks.VERSIONING)
-    return judged.filter(F.col("origin") == "fetched").select("fetch_id", "outcome")

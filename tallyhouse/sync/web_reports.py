@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import for_each
+from tallyhouse.scratch import cached
 from tallyhouse.sources.web_reports import (
     RANGE,
     SEARCH_REPORTS,
@@ -47,8 +48,9 @@ def sync_search(
 
 
 def _store(warehouse: Warehouse, table: str, report: Report, rows: DataFrame) -> int:
-    if report.is_daily:
-        warehouse.create(table, rows.schema, by_month("try_cast(date AS date)"))
-        return upsert(warehouse, table, rows, ["site", "date"], ["payload_id", "list_position"])
-    warehouse.create(table, rows.schema, by_month("end_date"))
-    return upsert_groups(warehouse, table, rows, ["site", *RANGE], "payload_id")
+    day = "try_cast(date AS date)" if report.is_daily else "end_date"
+    warehouse.create(table, rows.schema, by_month(day))
+    with cached(rows):
+        if report.is_daily:
+            return upsert(warehouse, table, rows, ["site", "date"], ["payload_id", "list_position"])
+        return upsert_groups(warehouse, table, rows, ["site", *RANGE], "payload_id")

@@ -1,34 +1,26 @@
-"""Stored transcripts, the ledger that tracks them, and the vector index of their chunks."""
+"""Stored transcripts, and the ledger that tracks which of them are indexed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import evaluate_once
-from tallyhouse.operators.neighbours import nearest_exact
-from tallyhouse.scratch import materialize_counted
 from tallyhouse.transcripts import rendering
-from tallyhouse.transcripts.chunking import chunk
-from tallyhouse.transcripts.embedding import Embedder, hashing_embedder
-from tallyhouse.warehouse.merges import replace_groups, upsert
+from tallyhouse.transcripts.embedding import Embedder
+from tallyhouse.transcripts.index import ChunkIndex
+from tallyhouse.warehouse.merges import upsert
 from tallyhouse.warehouse.store import Warehouse
 
-TRANSCRIPTS, LEDGER, INDEX = "transcripts", "transcript_ledger", "transcript_index"
+TRANSCRIPTS, LEDGER = "transcripts", "transcript_ledger"
 KEY = "recording_id"
 
 _ENTRY = "recording_id bigint, title string, date string, file_name string, synced_at timestamp"
-_SCHEMAS = {
-    TRANSCRIPTS: f"{_ENTRY}, content string",
-    LEDGER: f"{_ENTRY}, embedded boolean",
-    INDEX: """recording_id bigint, chunk_no int, text string, meeting string, date string,
-        source_file string, embedder string, vector array<float>""",
-}
+_SCHEMAS = {TRANSCRIPTS: f"{_ENTRY}, content string", LEDGER: f"{_ENTRY}, embedded boolean"}
 
 
 class TranscriptStore:
-    """Syncs, embeds and searches the transcripts in a warehouse.
+    """Syncs transcripts into a warehouse and keeps their `index` up to date.
 
     The ledger is always written last. After a stop it may lag behind the texts or the index, but
     it never claims work that wasn't done, and the next run catches up.
@@ -36,9 +28,19 @@ class TranscriptStore:
 
     def __init__(self, warehouse: Warehouse, embedder: Embedder | None = None):
         self.warehouse = warehouse
-        self.embedder = embedder or hashing_embedder()
-        for table in _SCHEMAS:
-            self._create(table)
+        self.index = ChunkIndex(warehouse, embedder)
+        for table, ddl in _SCHEMAS.items():
+            warehouse.create(table, StructType.fromDDL(ddl), warehouse.by_hash(KEY))
+
+    @property
+    def texts(self) -> DataFrame:
+        """Every stored transcript under its file name."""
+        return self.warehouse.read(TRANSCRIPTS)
+
+    @property
+    def ledger(self) -> DataFrame:
+        """Every synced recording, and whether it is `embedded`."""
+        return self.warehouse.read(LEDGER)
 
     def sync(self, listings: DataFrame, force: bool = False) -> dict[str, int]:
         """Store the transcripts of recordings that the ledger lacks; return the outcome counts.
@@ -46,65 +48,39 @@ class TranscriptStore:
         With `force`, every listed recording is stored again from its latest usable listing, and
         goes back to pending.
         """
-        house = self.warehouse
-        ledger = house.read(LEDGER)
-        counts = rendering.outcome_counts(listings, ledger=None if force else ledger).first()
+        counts = rendering.outcome_counts(listings, ledger=None if force else self.ledger).first()
         if counts[rendering.NEW]:
-            if force:
-                chosen = rendering.usable_listings(listings, latest=True)
-                upsert(house, TRANSCRIPTS, rendering.render(chosen), [KEY])
-                upsert(house, LEDGER, self._pending_entries().join(chosen, KEY, "left_semi"), [KEY])
-            else:
-                unseen = listings.join(ledger, KEY, "left_anti")
-                unseen = unseen.join(house.read(TRANSCRIPTS), KEY, "left_anti")
-                house.append(TRANSCRIPTS, rendering.render(rendering.usable_listings(unseen)))
-                house.append(LEDGER, self._pending_entries().join(ledger, KEY, "left_anti"))
-        return {**counts.asDict(), "ledger_total": house.read(LEDGER).count()}
+            store = self._store_again if force else self._store_new
+            store(rendering.usable_listings(listings, latest=force))
+        return {**counts.asDict(), "ledger_total": self.ledger.count()}
 
     def embed(self, force: bool = False) -> int:
         """Index the pending recordings and return their number; `force` rebuilds the index.
 
         A recording whose text is missing stays pending.
         """
-        house = self.warehouse
         if force:
-            house.replace_partitions(LEDGER, _marked(house.read(LEDGER), embedded=False))
-            self._create(INDEX, anew=True)
-        texts = house.read(TRANSCRIPTS)
-        pending = house.read(LEDGER).filter(~F.col("embedded")).join(texts, KEY, "left_semi")
-        pending, count = materialize_counted(pending, "pending")
-        if count:
-            chunks = chunk(texts.join(pending, KEY, "left_semi"))
-            replace_groups(house, INDEX, pending.select(KEY), self._with_vectors(chunks, "text"))
-            upsert(house, LEDGER, _marked(pending, embedded=True), [KEY])
-        return count
-
-    def search(self, questions: DataFrame, limit: int = 5) -> DataFrame:
-        """Find for each `question_id` the chunks closest to its `question`, exactly."""
-        index = self.warehouse.read(INDEX)
-        foreign = index.filter(F.col("embedder") != self.embedder.name).select("embedder").first()
-        if foreign:
-            raise ValueError(f"The index holds {foreign.embedder} vectors; rebuild it first.")
-        chunk_key = [KEY, "chunk_no"]
-        hits = nearest_exact(
-            self._with_vectors(questions, "question"),
-            index.select(*chunk_key, "meeting", "date", "text", "vector"),
-            "question_id",
-            chunk_key,
-            limit,
-        )
-        return hits.select("question_id", "rank", *chunk_key, "meeting", "date", "text", "score")
+            self.warehouse.replace_partitions(LEDGER, _entries(self.ledger, embedded=False))
+            self.index.clear()
+        pending = self.ledger.filter(~F.col("embedded"))
+        oldest = pending.agg(F.unix_micros(F.min("synced_at"))).first()[0]
+        if oldest is None:
+            return 0
+        # Each sync writes files of its own, so this bound skips the texts of earlier runs unread.
+        recent = self.texts.filter(F.col("synced_at") >= F.timestamp_micros(F.lit(oldest)))
+        texts = recent.join(pending, KEY, "left_semi")
+        self.index.put(texts)
+        return upsert(self.warehouse, LEDGER, _entries(texts, embedded=True), [KEY])
 
     def listing(self) -> DataFrame:
         """List the recordings in the ledger with their state in the index."""
-        indexed = self.warehouse.read(INDEX).groupBy(KEY).agg(*_index_sizes())
-        entries = self.warehouse.read(LEDGER).select(KEY, "title", "date", "embedded")
-        return entries.join(indexed, KEY, "left").fillna(0, "chunks")
+        entries = self.ledger.select(KEY, "title", "date", "embedded")
+        return entries.join(self.index.sizes(KEY), KEY, "left").fillna(0, "chunks")
 
     def status(self) -> DataFrame:
         """Give one row: the last sync, the recordings in each state, and the index's size."""
-        index_size = self.warehouse.read(INDEX).agg(F.struct(*_index_sizes())).scalar()
-        recordings = self.warehouse.read(LEDGER).agg(
+        index_size = self.index.sizes().select(F.struct("*")).scalar()
+        recordings = self.ledger.agg(
             F.max("synced_at").alias("last_sync"),
             F.count("*").alias("synced"),
             F.count_if("embedded").alias("embedded"),
@@ -112,21 +88,17 @@ class TranscriptStore:
         )
         return recordings.withColumn("index", index_size).select(*recordings.columns, "index.*")
 
-    def _create(self, table: str, anew: bool = False) -> None:
-        schema = StructType.fromDDL(_SCHEMAS[table])
-        self.warehouse.create(table, schema, self.warehouse.by_hash(KEY), anew)
-
-    def _pending_entries(self) -> DataFrame:
-        return _marked(self.warehouse.read(TRANSCRIPTS).drop("content"), embedded=False)
-
-    def _with_vectors(self, rows: DataFrame, text: str) -> DataFrame:
-        rows = rows.withColumn("embedder", F.lit(self.embedder.name))
-        return evaluate_once(rows, "vector", self.embedder.embed(F.col(text)))
-
+    def _store_new(self, listings: DataFrame) -> None:
+        known = self.ledger.select(KEY).union(self.texts.select(KEY))
+        self.warehouse.append(TRANSCRIPTS, rendering.render(listings.join(known, KEY, "left_anti")))
+        unrecorded = self.texts.join(self.ledger, KEY, "left_anti")
+        self.warehouse.append(LEDGER, _entries(unrecorded, embedded=False))
 
-def _marked(entries: DataFrame, embedded: bool) -> DataFrame:
-    return entries.withColumn("embedded", F.lit(embedded))
+    def _store_again(self, listings: DataFrame) -> None:
+        rendered = rendering.render(listings)
+        upsert(self.warehouse, TRANSCRIPTS, rendered, [KEY])
+        upsert(self.warehouse, LEDGER, _entries(rendered, embedded=False), [KEY])
 
 
-def _index_sizes() -> list[Column]:
-    return [F.count("*").alias("chunks"), F.max(F.array_size("vector")).alias("vector_size")]
+def _entries(recordings: DataFrame, embedded: bool) -> DataFrame:
+    return recordings.drop("content").withColumn("embedded", F.lit(embedded))

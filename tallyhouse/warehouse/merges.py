@@ -114,11 +114,12 @@ def upsert_groups(
 def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: DataFrame) -> None:
     """Swap all stored rows of the keys in `groups` for `rows`, which are computed only once.
 
-    Every group must bring at least one row. If none is stored yet, no file is rewritten.
+    Every group must bring at least one row. If none is stored yet, the rows are appended as they
+    are, so they should come grouped by partition.
     """
     stored = _stored_beside(warehouse, table, groups)
     if stored is None or join_groups(stored, groups, groups.columns, "left_semi").isEmpty():
-        warehouse.append(table, rows)
+        warehouse.append(table, rows, regroup=False)
     else:
         others = join_groups(stored, groups, groups.columns, "left_anti")
         warehouse.replace_partitions(table, others.union(rows.to(stored.schema)))

@@ -52,17 +52,19 @@ def by_month(column: str) -> str:
 class _Definition:
     schema: StructType
     partition_by: str
+    sort_by: tuple[str, ...] = ()
 
     def partition(self) -> Column:
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> _Definition:
         saved = json.loads(text)
-        return cls(StructType.fromJson(saved["schema"]), saved["partition_by"])
+        schema = StructType.fromJson(saved["schema"])
+        return cls(schema, saved["partition_by"], tuple(saved["sort_by"]))
 
 
 class Warehouse:
@@ -124,11 +126,26 @@ class Warehouse:
         """List the partitions of a table that the rows belong in."""
         return [row[0] for row in rows.select(self.partition_of(name)).distinct().collect()]
 
+    def regroup(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into a table's partitions, splitting large ones over several tasks."""
+        if self.partitioning(name) == UNPARTITIONED:
+            return rows
+        placed = rows.withColumn(_PARTITION, self.partition_of(name))
+        return placed.hint("rebalance", _PARTITION).drop(_PARTITION)
+
     def create(
-        self, name: str, schema: StructType, partition_by: str = UNPARTITIONED, anew: bool = False
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: str = UNPARTITIONED,
+        sort_by: Iterable[str] = (),
+        anew: bool = False,
     ) -> None:
-        """Create an empty table if it is missing. With `anew`, an existing one starts over."""
-        definition = _Definition(schema.toNullable(), partition_by)
+        """Create an empty table if it is missing. With `anew`, an existing one starts over.
+
+        Files are sorted by the `sort_by` columns, so that lookups on them skip most of each file.
+        """
+        definition = _Definition(schema.toNullable(), partition_by, tuple(sort_by))
         if self.exists(name):
             if not anew:
                 return
@@ -138,18 +155,20 @@ class Warehouse:
         self._define(name, definition)
 
     def append(self, name: str, rows: DataFrame, regroup: bool = True) -> int:
-        """Add rows to a table and return their number.
+        """Add rows to a table, matching columns by name, and return their number.
 
         Turn `regroup` off for input that is already clustered by the partition, as logs are by
         time, to save the shuffle that otherwise keeps the number of files down.
         """
-        return self._write(name, rows, self._definition(name), "append", regroup=regroup)
+        rows = self.regroup(name, rows) if regroup else rows
+        return self._write(name, rows, self._definition(name), "append")
 
     def replace_partitions(self, name: str, rows: DataFrame, counted: Column | None = None) -> int:
         """Replace exactly the partitions that the rows belong in.
 
         Returns the number of rows written, or of those among them for which `counted` holds.
         """
+        rows = self.regroup(name, rows)
         return self._write(name, rows, self._definition(name), "overwrite", counted=counted)
 
     def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
@@ -216,24 +235,17 @@ class Warehouse:
         definition: _Definition,
         mode: str,
         overwrite: str = "dynamic",
-        regroup: bool = True,
         counted: Column | None = None,
     ) -> int:
-        rows = rows.withColumn(_PARTITION, definition.partition())
-        if regroup and definition.partition_by != UNPARTITIONED:
-            # Unlike repartition, rebalance splits a large partition over several tasks.
-            rows = rows.hint("rebalance", _PARTITION)
         # Counting in the writing stage stays exact when earlier stages have to be recomputed.
         written = Observation()
         count = F.count("*") if counted is None else F.count_if(counted)
-        (
-            rows.observe(written, count.alias("rows"))
-            .to(StructType([*definition.schema]).add(_PARTITION, "string"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", overwrite)
-            .partitionBy(_PARTITION)
-            .parquet(self._path(name))
-        )
+        rows = rows.observe(written, count.alias("rows")).to(definition.schema)
+        rows = rows.withColumn(_PARTITION, definition.partition())
+        if definition.sort_by:
+            rows = rows.sortWithinPartitions(_PARTITION, *definition.sort_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self._path(name), mode=mode, partitionBy=_PARTITION)
         return written.get["rows"]
 
     def _path(self, name: str) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.transcripts import answers
 from tallyhouse.transcripts.chunking import chunk
 from tallyhouse.transcripts.embedding import model_embedder
+from tallyhouse.transcripts.index import INDEX
 from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.rendering import render
-from tallyhouse.transcripts.store import INDEX, LEDGER, TRANSCRIPTS, TranscriptStore
+from tallyhouse.transcripts.store import LEDGER, TRANSCRIPTS, TranscriptStore
 from tallyhouse.transcripts.summaries import summarize
 from tests.support import Stopped, column, data_files, frame, raw, rows, stop_before_write, utc
 
@@ -134,9 +135,9 @@ class TestStore:
 
         semantic = TranscriptStore(warehouse, model_embedder("money", lambda: about_money))
         with pytest.raises(ValueError, match="hashing-1536"):
-            semantic.search(questions("price"))
+            semantic.index.search(questions("price"))
         assert semantic.embed(force=True) == 2
-        hits = semantic.search(questions("price", "", None))
+        hits = semantic.index.search(questions("price", "", None))
         assert rows(hits, "question_id", "recording_id", "score") == [(0, 7, 1.0), (0, 8, 0.0)]
 
 
@@ -150,7 +151,7 @@ class TestAnswers:
             )
         )
         store.embed()
-        return lambda *texts: (questions(*texts), store.search(questions(*texts)))
+        return lambda *texts: (questions(*texts), store.index.search(questions(*texts)))
 
     def test_quotes_cite_their_meeting_in_the_language_asked(self, ask):
         asked = ask("What was said of the discount?", "Яка ціна?", "What was the weather?", None)

@@ -54,6 +54,13 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, warehouse, numbers):
     assert column(warehouse.read("t"), "n") == [1, 2]
 
 
+def test_files_are_sorted_for_lookups(warehouse, numbers):
+    warehouse.create("t", numbers().schema, "n % 2", sort_by=["n"])
+    warehouse.append("t", numbers(5, 2, 3, 4, 1, 0))
+    files = [pd.read_parquet(file)["n"].tolist() for file in data_files(warehouse.root)]
+    assert sorted(files) == [[0, 2, 4], [1, 3, 5]]
+
+
 def test_no_rows_empty_a_table_unless_it_is_to_be_kept(warehouse, numbers):
     warehouse.replace("t", numbers(1))
     assert warehouse.replace("t", numbers(), keep_if_empty=True) == 0

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.concurrency import for_each
 from tallyhouse.session import build_session
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.warehouse import Warehouse
@@ -49,16 +50,26 @@ def settings(spark) -> Iterator:
         spark.conf.set(key, value)
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward", "empty"])
-def data_dir(request, spark, tmp_path_factory) -> str:
-    """Each landing folder that every plan must get right."""
-    if request.param in ("sf0.01", "odd"):
-        folder = sample_dir(request.param)
-        if request.param == "odd" and not Path(folder).exists():
-            pytest.skip("the sample data has no copy with extra nulls and repeats")
-        return folder
-    folder = tmp_path_factory.mktemp(request.param)
-    inputs = awkward_inputs() if request.param == "awkward" else {}
-    for name in RAW_SCHEMAS:
-        land(folder, name, inputs.get(name, []))
-    return str(folder)
+@pytest.fixture(scope="session")
+def on_every_input(spark, tmp_path_factory) -> Callable:
+    """Run a check on sample, awkward and empty landing folders, side by side to save time."""
+    folders = [sample_dir("sf0.01")]
+    # Some sample sets come with a copy that has extra nulls and repeats.
+    if Path(sample_dir("odd")).exists():
+        folders.append(sample_dir("odd"))
+    for label, inputs in {"awkward": awkward_inputs(), "empty": {}}.items():
+        folder = tmp_path_factory.mktemp(label)
+        for name in RAW_SCHEMAS:
+            land(folder, name, inputs.get(name, []))
+        folders.append(str(folder))
+
+    def run(check: Callable[[str], None]) -> None:
+        def naming_the_folder(folder: str) -> None:
+            try:
+                check(folder)
+            except Exception as failure:
+                raise AssertionError(f"Failed on {folder}") from failure
+
+        for_each(spark, folders, naming_the_folder)
+
+    return run

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,14 +15,14 @@ from tallyhouse.reports.journeys import SIGNUP_PAGE
 from tests.support import rows, run_sql, sample_dir
 
 
-def test_rolling_active_users_are_within_five_percent(spark, data_dir):
-    log = pq.read_table(f"{data_dir}/activity_logs.parquet", columns=["date", "email"]).to_pylist()
+def check_rolling_users(spark, folder):
+    log = pq.read_table(f"{folder}/activity_logs.parquet", columns=["date", "email"]).to_pylist()
     by_day = defaultdict(set)
     for request in log:
         by_day[request["date"].toordinal()].add(request["email"])
     days = range(min(by_day), max(by_day) + 1) if by_day else []
 
-    estimates = rows(usage.approx_rolling_active_users(spark, data_dir))
+    estimates = rows(usage.approx_rolling_active_users(spark, folder))
 
     assert [(d.toordinal(), w) for d, w, _ in estimates] == [
         (d, w) for d in days for w in (7, 30, 90)
@@ -31,9 +32,13 @@ def test_rolling_active_users_are_within_five_percent(spark, data_dir):
         assert abs(users - len(seen)) <= 0.05 * len(seen)
 
 
-def test_response_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
+def test_rolling_active_users_are_within_five_percent(spark, on_every_input):
+    on_every_input(partial(check_rolling_users, spark))
+
+
+def check_percentiles(spark, folder):
     exact = run_sql(
-        data_dir,
+        folder,
         """SELECT array_to_string([if(part SIMILAR TO '[0-9a-f]{24}', ':id', part)
                                    FOR part IN string_split(split_part(url, '?', 1), '/')], '/'),
                   list(response_time_ms ORDER BY response_time_ms)
@@ -41,7 +46,7 @@ def test_response_percentiles_are_within_half_a_percent_in_rank(spark, data_dir)
     )
     times = dict(zip(*exact.to_pydict().values()))
 
-    estimates = rows(usage.approx_response_percentiles(spark, data_dir))
+    estimates = rows(usage.approx_response_percentiles(spark, folder))
 
     assert {row[0]: row[1] for row in estimates} == {name: len(ms) for name, ms in times.items()}
     for endpoint, count, *percentiles in estimates:
@@ -52,6 +57,10 @@ def test_response_percentiles_are_within_half_a_percent_in_rank(spark, data_dir)
             assert times[endpoint][lowest - 1] <= estimate <= times[endpoint][highest - 1]
 
 
+def test_response_percentiles_are_within_half_a_percent_in_rank(spark, on_every_input):
+    on_every_input(partial(check_percentiles, spark))
+
+
 def check_neighbours(spark, folder):
     units = {
         row["vec_id"]: vector / np.linalg.norm(vector)
@@ -72,8 +81,8 @@ def check_neighbours(spark, folder):
         assert np.mean([row[3] for row in found]) >= 0.85 * exact.mean()
 
 
-def test_approximate_neighbours_are_nearly_as_close_as_exact_ones(spark, data_dir):
-    check_neighbours(spark, data_dir)
+def test_approximate_neighbours_are_nearly_as_close_as_exact_ones(spark, on_every_input):
+    on_every_input(partial(check_neighbours, spark))
 
 
 def test_approximate_neighbours_stay_close_once_vectors_are_hashed(spark):
@@ -109,17 +118,17 @@ def check_topics(spark, folder):
         assert within <= 0.7 * vectors.var(axis=0).sum() * len(found)
 
 
-def test_topics_are_tight_and_well_formed(spark, data_dir):
-    check_topics(spark, data_dir)
+def test_topics_are_tight_and_well_formed(spark, on_every_input):
+    on_every_input(partial(check_topics, spark))
 
 
 def test_topics_are_tight_for_many_meetings(spark):
     check_topics(spark, sample_dir("sf0.1"))
 
 
-def test_signup_probabilities_solve_the_observed_chain(spark, data_dir):
+def check_signup_probabilities(spark, folder):
     sessions = run_sql(
-        data_dir,
+        folder,
         """SELECT list(page_path ORDER BY event_timestamp, page_path) AS pages
            FROM (SELECT DISTINCT user_pseudo_id, session_id, event_timestamp, page_path
                  FROM web_events WHERE event_name = 'page_view')
@@ -133,7 +142,11 @@ def test_signup_probabilities_solve_the_observed_chain(spark, data_dir):
         system[pages.index(here), pages.index(there)] -= moves / views[here]
     exact = np.linalg.solve(system, [float(page == SIGNUP_PAGE) for page in pages])
 
-    found = rows(web.page_signup_probability(spark, data_dir))
+    found = rows(web.page_signup_probability(spark, folder))
 
     assert [row[:2] for row in found] == sorted(views.items())
     assert [row[2] for row in found] == pytest.approx(list(exact), abs=1e-10)
+
+
+def test_signup_probabilities_solve_the_observed_chain(spark, on_every_input):
+    on_every_input(partial(check_signup_probabilities, spark))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,29 +23,37 @@ def test_both_forecasts_beat_chance_on_later_outcomes(spark):
     assert auc["churn"] >= 0.6 and auc["upgrade"] >= 0.68
 
 
-def test_every_running_subscription_gets_a_risk(spark, data_dir):
-    scored = business.churn_risk_model(spark, data_dir)
+def check_churn_cases(spark, folder):
+    scored = business.churn_risk_model(spark, folder)
     expected = f"""
         SELECT id AS subscription_doc_id, user_id,
                coalesce(churned_at < DATE '2025-06-15', false) AS churned
         FROM ({cross_check_sql("subscriptions")})
         WHERE started_at < DATE '2025-05-01' AND coalesce(churned_at >= DATE '2025-05-01', true)"""
-    assert_matches_sql(scored.drop("risk"), data_dir, expected)
+    assert_matches_sql(scored.drop("risk"), folder, expected)
     assert all(0 < risk < 1 for risk in column(scored, "risk"))
 
 
-def test_every_active_non_subscriber_gets_a_propensity(spark, data_dir):
-    scored = business.upgrade_propensity_model(spark, data_dir)
+def test_every_running_subscription_gets_a_risk(spark, on_every_input):
+    on_every_input(partial(check_churn_cases, spark))
+
+
+def check_upgrade_cases(spark, folder):
+    scored = business.upgrade_propensity_model(spark, folder)
     expected = f"""
         SELECT user_id, coalesce(min(started_at) < DATE '2025-06-15', false) AS upgraded
         FROM activity_logs LEFT JOIN ({cross_check_sql("subscriptions")}) USING (user_id)
         WHERE user_id IS NOT NULL AND timestamp < TIMESTAMPTZ '2025-05-01 00:00:00+00'
         GROUP BY user_id
         HAVING coalesce(min(started_at) >= DATE '2025-05-01', true)"""
-    assert_matches_sql(scored.drop("propensity"), data_dir, expected)
+    assert_matches_sql(scored.drop("propensity"), folder, expected)
     assert all(0 < propensity < 1 for propensity in column(scored, "propensity"))
 
 
+def test_every_active_non_subscriber_gets_a_propensity(spark, on_every_input):
+    on_every_input(partial(check_upgrade_cases, spark))
+
+
 @pytest.mark.parametrize("forecast", [forecasts.churn_risk, forecasts.upgrade_propensity])
 def test_scores_are_the_same_without_anything_after_the_cutoff(spark, forecast):
     logs, subscriptions = tables(spark, sample_dir("sf0.01"), "activity_logs", "subscriptions")

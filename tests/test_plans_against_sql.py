@@ -10,5 +10,6 @@ from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", cross_checked_names())
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_plans()[name](spark, data_dir), data_dir, cross_check_sql(name))
+def test_plan_matches_its_sql(spark, on_every_input, name):
+    plan, statement = all_plans()[name], cross_check_sql(name)
+    on_every_input(lambda folder: assert_matches_sql(plan(spark, folder), folder, statement))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import lookup
 from tallyhouse.operators.frames import whole_report
 
 
@@ -37,6 +38,14 @@ def top_per_group(
     return frame.withColumn("rank", rank).filter(F.col("rank") <= limit)
 
 
+def top_per_report(
+    frame: DataFrame, order: Sequence[Column], limits: Mapping[str, int]
+) -> DataFrame:
+    """Keep the first rows of each of several stacked reports, which `report` tells apart."""
+    leaders = top_per_group(frame, ["report"], order, max(limits.values()))
+    return leaders.filter(F.col("rank") <= lookup(F.col("report"), limits)).drop("rank")
+
+
 def in_rank_order(value: Column | str) -> Column:
     """Aggregate a group that `top_per_group` has bounded into the list of its values."""
     value = F.col(value) if isinstance(value, str) else value

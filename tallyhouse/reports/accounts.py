@@ -31,7 +31,8 @@ def paid_users(
     """List the emails with a completed payment, a paid order or an active subscription."""
     payers = payments.filter(F.col("payment_status") == "completed")
     buyers = orders.filter(F.col("status").isin("completed", "paid"))
-    subscribers = _accounts(users).join(subscriptions.filter(is_active()), "user_id", "left_semi")
+    active = subscriptions.filter(is_active()).select("user_id").distinct()
+    subscribers = _accounts(users).join(active, "user_id")
     return union_all(
         [
             payers.select("email"),

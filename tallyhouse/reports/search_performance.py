@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null, total
 from tallyhouse.functions.rules import all_of
-from tallyhouse.operators.frames import union_labelled
-from tallyhouse.operators.ranking import largest_first, top
+from tallyhouse.operators.ranking import largest_first, top, top_per_report
 
-# The standard reports, one per dimension, with how many rows each keeps.
-STANDARD_LIMITS = {"date": None, "query": 25, "page": 25, "country": 15, "device": 25}
+# How many rows the overview keeps of each dimension.
+TOP_LIMITS = {"query": 25, "page": 25, "country": 15, "device": 25}
 
 
 def contains(dimension: str, text: str) -> Column:
@@ -54,15 +53,21 @@ def search_report(
 
 
 def overview(impressions: DataFrame, start: date, end: date, query_text: str) -> DataFrame:
-    """Stack the standard reports and one of the queries that contain `query_text`."""
+    """Report every day, the top of each dimension, and the top queries that contain a text.
 
-    def by(dimension: str, *filters: Column) -> DataFrame:
-        limit = STANDARD_LIMITS[dimension]
-        report = search_report(impressions, [dimension], start, end, filters, limit)
-        return report.withColumn(dimension, F.col(dimension).cast("string")).withColumnRenamed(
-            dimension, "dimension"
-        )
-
-    reports = {dimension: by(dimension) for dimension in STANDARD_LIMITS}
-    reports["query_contains"] = by("query", contains("query", query_text))
-    return union_labelled(reports, "report")
+    Each row is offered to all six reports at once, so the impressions are read a single time.
+    """
+    values = {
+        "date": F.col("data_date").cast("string"),
+        **{name: F.col(name) for name in TOP_LIMITS},
+        "query_contains": F.when(contains("query", query_text), F.col("query")),
+    }
+    limits = {"date": (end - start).days + 1, **TOP_LIMITS, "query_contains": TOP_LIMITS["query"]}
+    offered = impressions.unpivot(
+        ["data_date", "clicks", "impressions", "position"],
+        [value.alias(report) for report, value in values.items()],
+        "report",
+        "dimension",
+    )
+    totals = search_report(offered, ["report", "dimension"], start, end)
+    return top_per_report(totals, largest_first("clicks", "dimension"), limits)

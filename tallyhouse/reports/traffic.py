@@ -8,17 +8,16 @@ in every report row in which it has an event.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_labelled
-from tallyhouse.operators.ranking import largest_first, top
+from tallyhouse.operators.ranking import largest_first, top, top_per_report
 from tallyhouse.sources.web_events import VISITOR, dated, is_page_view
 
-ENGAGED_SECONDS, ENGAGED_VIEWS = 10, 2
-
 METRICS = (
     "sessions",
     "users",
@@ -40,6 +39,16 @@ BREAKDOWNS = {
 }
 BREAKDOWN_METRICS = ("sessions", "users", "new_users", "pageviews", "bounce_rate")
 
+_SESSION = [VISITOR, "session_id"]
+
+
+@dataclass(frozen=True)
+class Engagement:
+    """A session is engaged if it lasts more than `seconds` or has at least `views` page views."""
+
+    seconds: float = 10
+    views: int = 2
+
 
 def traffic_report(
     events: DataFrame,
@@ -48,45 +57,11 @@ def traffic_report(
     start: date | None = None,
     end: date | None = None,
     limit: int | None = None,
-    engaged_seconds: float = ENGAGED_SECONDS,
-    engaged_views: int = ENGAGED_VIEWS,
+    engagement: Engagement = Engagement(),
 ) -> DataFrame:
-    """Compute any of `METRICS` by any dimensions; a limit keeps the leaders in the first metric.
-
-    Events are folded into visits, then visitors, then report rows. Each step only adds up the
-    one before, so no distinct count is needed and a crawler shrinks before the first shuffle.
-    """
-    keys = [F.col(NESTED_DIMENSIONS.get(name, name)).alias(name) for name in dimensions]
-    visits = (
-        dated(events, start, end)
-        .groupBy(VISITOR, "session_id", *keys)
-        .agg(
-            F.min("event_timestamp").alias("first"),
-            F.max("event_timestamp").alias("last"),
-            F.count_if(is_page_view()).alias("views"),
-            F.bool_or(F.col("event_name") == "first_visit").alias("is_new"),
-        )
-    )
-    # A session has at most one visit per report row, however many events it has.
-    session = Window.partitionBy(VISITOR, "session_id")
-    in_session = F.col(VISITOR).isNotNull() & F.col("session_id").isNotNull()
-    seconds = (F.max("last").over(session) - F.min("first").over(session)) / 1_000_000
-    is_engaged = (seconds > engaged_seconds) | (F.sum("views").over(session) >= engaged_views)
-    visitors = (
-        visits.withColumns(
-            {"seconds": F.when(in_session, seconds), "is_engaged": in_session & is_engaged}
-        )
-        .groupBy(VISITOR, *dimensions)
-        .agg(
-            F.count("seconds").alias("visits"),
-            F.count_if("is_engaged").alias("engaged"),
-            F.sum("seconds").alias("seconds"),
-            F.sum("views").alias("views"),
-            F.bool_or("is_new").alias("is_new"),
-        )
-    )
-    formulas = _metrics()
-    report = visitors.groupBy(*dimensions).agg(*[formulas[name].alias(name) for name in metrics])
+    """Compute any of `METRICS` by any dimensions; a limit keeps the leaders in the first metric."""
+    keyed = dated(events, start, end).withColumns({name: _dimension(name) for name in dimensions})
+    report = _measured(keyed, _SESSION, dimensions, metrics, engagement)
     return top(report, largest_first(metrics[0], *dimensions), limit)
 
 
@@ -94,17 +69,24 @@ def breakdowns(
     events: DataFrame,
     start: date | None = None,
     end: date | None = None,
-    reports: Mapping[str, tuple[Sequence[str], int | None]] = BREAKDOWNS,
+    reports: Mapping[str, tuple[Sequence[str], int]] = BREAKDOWNS,
+    engagement: Engagement = Engagement(),
 ) -> DataFrame:
-    """Stack several traffic reports, with their dimensions in `dim_1`, `dim_2` and so on."""
+    """Compute several reports in one pass, with their dimensions in `dim_1`, `dim_2` and so on."""
     slots = [f"dim_{n + 1}" for n in range(max(len(names) for names, _ in reports.values()))]
-    parts = {
-        report: traffic_report(
-            events, names, BREAKDOWN_METRICS, start, end, limit
-        ).withColumnsRenamed(dict(zip(names, slots)))
-        for report, (names, limit) in reports.items()
-    }
-    return union_labelled(parts, "report").select("report", *slots, *BREAKDOWN_METRICS)
+
+    def row_key(report: str, names: Sequence[str]) -> Column:
+        values = zip_longest(map(_dimension, names), slots, fillvalue=F.lit(None))
+        filled = [value.cast("string").alias(slot) for value, slot in values]
+        return F.struct(F.lit(report).alias("report"), *filled)
+
+    row_keys = F.array(*[row_key(report, names) for report, (names, _) in reports.items()])
+    keyed = dated(events, start, end).select("*", F.inline(row_keys))
+    rows = _measured(
+        keyed, [*_SESSION, "report"], ["report", *slots], BREAKDOWN_METRICS, engagement
+    )
+    limits = {report: limit for report, (_, limit) in reports.items()}
+    return top_per_report(rows, largest_first("sessions", *slots), limits)
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
@@ -122,9 +104,48 @@ def daily_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def _metrics() -> dict[str, Column]:
+def _dimension(name: str) -> Column:
+    return F.col(NESTED_DIMENSIONS.get(name, name))
+
+
+def _measured(
+    events: DataFrame,
+    session_keys: Sequence[str],
+    row_keys: Sequence[str],
+    metrics: Sequence[str],
+    engagement: Engagement,
+) -> DataFrame:
+    """Fold events into visits, then visitors, then report rows.
+
+    Each step only adds up the one before, so no distinct count is needed, and a crawler shrinks
+    before the first shuffle.
+    """
+    visits = events.groupBy(*dict.fromkeys([*session_keys, *row_keys])).agg(
+        F.min("event_timestamp").alias("first"),
+        F.max("event_timestamp").alias("last"),
+        F.count_if(is_page_view()).alias("views"),
+        F.bool_or(F.col("event_name") == "first_visit").alias("is_new"),
+    )
+    # A session has at most one visit per report row, however many events it has.
+    session = Window.partitionBy(*session_keys)
+    in_session = F.col(VISITOR).isNotNull() & F.col("session_id").isNotNull()
+    seconds = (F.max("last").over(session) - F.min("first").over(session)) / 1_000_000
+    is_engaged = (seconds > engagement.seconds) | (F.sum("views").over(session) >= engagement.views)
+    visitors = (
+        visits.withColumns(
+            {"seconds": F.when(in_session, seconds), "is_engaged": in_session & is_engaged}
+        )
+        .groupBy(VISITOR, *row_keys)
+        .agg(
+            F.count("seconds").alias("visits"),
+            F.count_if("is_engaged").alias("engaged"),
+            F.sum("seconds").alias("seconds"),
+            F.sum("views").alias("views"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+    )
     sessions = F.sum("visits")
-    return {
+    formulas = {
         "sessions": sessions,
         "users": F.count(VISITOR),
         "new_users": F.count(F.when(F.col("is_new"), F.col(VISITOR))),
@@ -133,3 +154,4 @@ def _metrics() -> dict[str, Column]:
         "avg_session_duration": F.try_divide(F.sum("seconds"), sessions),
         "bounce_rate": 1 - F.try_divide(F.sum("engaged"), sessions),
     }
+    return visitors.groupBy(*row_keys).agg(*[formulas[name].alias(name) for name in metrics])

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.json.enablePartialResults": "false",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A top k per group is cut before the shuffle for every k in use, not only up to 1,000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # A hot join key is split over tasks even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

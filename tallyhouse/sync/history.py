@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.warehouse.merges import latest_time
+from tallyhouse.warehouse.cursors import loading_from, read_cursor
 from tallyhouse.warehouse.store import Warehouse, by_day
 
 HISTORY = "domain_history"
@@ -32,7 +32,7 @@ def backfill_by_day(
     warehouse.create(table, source.schema, by_day(time_column), sort_by=[key])
     time = F.col(time_column)
     day = F.to_date(time).alias("day")
-    cursor = latest_time(warehouse, table, time_column)
+    cursor = read_cursor(warehouse, table, time_column).time
     if cursor:
         source = source.filter(time >= F.lit(cursor.date()))
     is_new = time > F.lit(cursor) if cursor else F.lit(True)
@@ -42,7 +42,8 @@ def backfill_by_day(
     days = [row.day for row in plan]
     for first in range(0, len(days), days_per_commit):
         step = days[first : first + days_per_commit]
-        warehouse.replace_partitions(table, _on_days(source, time_column, step))
+        with loading_from(warehouse, table, read_cursor(warehouse, table, time_column).time):
+            warehouse.replace_partitions(table, _on_days(source, time_column, step))
 
     stored = warehouse.read(table, map(str, days)).groupBy(day).agg(F.count("*").alias("stored"))
     planned = literal_frame(warehouse.spark, plan, "day date, planned_rows long, added_rows long")

@@ -29,10 +29,7 @@ def sync_log(
     full: bool = False,
     lookback: timedelta | None = None,
 ) -> int:
-    """Append a log's new rows, or reload it in `full`; return the rows added.
-
-    The cursor is the table's own greatest event time, so there is no other state to lose.
-    """
+    """Append the rows after the stored maximum time, or reload in `full`; return the rows added."""
     warehouse.create(name, rows.drop(EVENT_MONTH).schema, by_month(LOGS[name]), anew=full)
     return append_newer(warehouse, name, rows, LOGS[name], lookback)
 

@@ -6,7 +6,7 @@ The keyed merges expect a table whose partition follows from its key columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +15,12 @@ from tallyhouse.operators.frames import union_labelled
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.landing import from_month_of
-from tallyhouse.warehouse.store import NULL_PARTITION, Warehouse
+from tallyhouse.warehouse.cursors import loading_from, read_cursor
+from tallyhouse.warehouse.store import Warehouse
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _STORED = "_stored"
 
 
-def latest_time(warehouse: Warehouse, table: str, time_column: str) -> datetime | None:
-    """Return the greatest time in a table that is partitioned by it, or None if it is empty."""
-    dated = [name for name in warehouse.partitions(table) if name != NULL_PARTITION]
-    for partition in reversed(dated):
-        newest = warehouse.read(table, [partition]).agg(F.unix_micros(F.max(time_column))).first()
-        if newest[0] is not None:
-            return _EPOCH + timedelta(microseconds=newest[0])
-    return None
-
-
 def append_newer(
     warehouse: Warehouse,
     table: str,
@@ -43,17 +33,18 @@ def append_newer(
     Rows that arrive late are missed, unless `lookback` reaches back to them: that stretch is then
     compared with the table, and whatever the table lacks is appended too.
     """
-    cursor = latest_time(warehouse, table, time_column)
-    if cursor is None:
-        return warehouse.append(table, rows, regroup=False)
-    if lookback is None:
-        rows = from_month_of(rows, cursor).filter(F.col(time_column) > F.lit(cursor))
-    else:
-        in_reach = F.col(time_column) >= F.lit(cursor - lookback)
-        stored = warehouse.read(table).filter(in_reach)
-        rows = from_month_of(rows, cursor - lookback).filter(in_reach)
+    cursor, interrupted = read_cursor(warehouse, table, time_column)
+    time, is_due = F.col(time_column), F.lit(True)
+    if cursor:
+        start = cursor - (lookback or timedelta())
+        is_due = time >= start if lookback else time > start
+        rows = from_month_of(rows, start)
+    rows = rows.filter(is_due)
+    if interrupted or (cursor and lookback):
+        stored = warehouse.read(table).filter(is_due)
         rows = rows.to(stored.schema).exceptAll(stored)
-    return warehouse.append(table, rows, regroup=False)
+    with loading_from(warehouse, table, cursor):
+        return warehouse.append(table, rows, regroup=False)
 
 
 def append_distinct(

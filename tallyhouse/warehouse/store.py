@@ -3,14 +3,19 @@
 Every table is partitioned by one SQL expression, which is saved with its schema when the table
 is created. Spark stages each write and shows it only when the job commits, so a job that fails
 leaves the table as it was. A table takes one writer at a time.
+
+A table that starts over moves to a new folder. The old one is left for its owner to remove.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import re
+import threading
+import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -19,14 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem, scratch
-from tallyhouse.operators.frames import empty_frame, literal_frame, union_labelled
+from tallyhouse.operators.frames import empty_frame, literal_frame, union_all
 from tallyhouse.session import configure
 
+log = logging.getLogger(__name__)
+
 UNPARTITIONED = "'all'"
 NULL_PARTITION = "none"
 
 _PARTITION = "table_part"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+# Views belong to the session, so two warehouses must not bind the same name at once.
+_VIEWS_IN_USE = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -50,9 +59,10 @@ def by_month(column: str) -> str:
 
 @dataclass(frozen=True)
 class _Definition:
+    folder: str = field(compare=False)
     schema: StructType
     partition_by: str
-    sort_by: tuple[str, ...] = ()
+    sort_by: list[str]
 
     def partition(self) -> Column:
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
@@ -63,8 +73,7 @@ class _Definition:
     @classmethod
     def from_json(cls, text: str) -> _Definition:
         saved = json.loads(text)
-        schema = StructType.fromJson(saved["schema"])
-        return cls(schema, saved["partition_by"], tuple(saved["sort_by"]))
+        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
 
 class Warehouse:
@@ -98,25 +107,17 @@ class Warehouse:
         """Tell whether a table has been created."""
         return self._find(name) is not None
 
+    def location(self, name: str) -> str:
+        """Give the folder that holds a table's files."""
+        return f"{self.root}/{self._definition(name).folder}"
+
     def partitioning(self, name: str) -> str:
         """Give the expression that a table is partitioned by."""
         return self._definition(name).partition_by
 
     def partitions(self, name: str) -> list[str]:
         """List a table's stored partitions in ascending order."""
-        return list(self._partition_folders(name))
-
-    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Read a table, or only the named partitions of it."""
-        schema = self._definition(name).schema
-        folders = self._partition_folders(name)
-        if partitions is None:
-            paths = [self._path(name)] if folders else []
-        else:
-            paths = [folders[partition] for partition in partitions if partition in folders]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return list(self._partition_folders(self._definition(name)))
 
     def partition_of(self, name: str) -> Column:
         """Give the partition of a table that a row belongs in."""
@@ -128,11 +129,22 @@ class Warehouse:
 
     def regroup(self, name: str, rows: DataFrame) -> DataFrame:
         """Shuffle rows into a table's partitions, splitting large ones over several tasks."""
-        if self.partitioning(name) == UNPARTITIONED:
+        definition = self._definition(name)
+        if definition.partition_by == UNPARTITIONED:
             return rows
-        placed = rows.withColumn(_PARTITION, self.partition_of(name))
+        placed = rows.withColumn(_PARTITION, definition.partition())
         return placed.hint("rebalance", _PARTITION).drop(_PARTITION)
 
+    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Read a table, or only the named partitions of it."""
+        definition = self._definition(name)
+        folders = self._partition_folders(definition)
+        wanted = folders if partitions is None else partitions
+        paths = [folders[partition] for partition in wanted if partition in folders]
+        if not paths:
+            return empty_frame(self.spark, definition.schema)
+        return self.spark.read.schema(definition.schema).parquet(*paths)
+
     def create(
         self,
         name: str,
@@ -145,14 +157,8 @@ class Warehouse:
 
         Files are sorted by the `sort_by` columns, so that lookups on them skip most of each file.
         """
-        definition = _Definition(schema.toNullable(), partition_by, tuple(sort_by))
-        if self.exists(name):
-            if not anew:
-                return
-            self._write(name, empty_frame(self.spark, schema), definition, "overwrite", "static")
-        else:
-            self._require_no_foreign_files(name)
-        self._define(name, definition)
+        if anew or not self.exists(name):
+            self._define(name, self._blank(name, schema, partition_by, sort_by))
 
     def append(self, name: str, rows: DataFrame, regroup: bool = True) -> int:
         """Add rows to a table, matching columns by name, and return their number.
@@ -161,15 +167,14 @@ class Warehouse:
         time, to save the shuffle that otherwise keeps the number of files down.
         """
         rows = self.regroup(name, rows) if regroup else rows
-        return self._write(name, rows, self._definition(name), "append")
+        return self._write(name, rows, "append")
 
     def replace_partitions(self, name: str, rows: DataFrame, counted: Column | None = None) -> int:
         """Replace exactly the partitions that the rows belong in.
 
         Returns the number of rows written, or of those among them for which `counted` holds.
         """
-        rows = self.regroup(name, rows)
-        return self._write(name, rows, self._definition(name), "overwrite", counted=counted)
+        return self._write(name, self.regroup(name, rows), "overwrite", counted)
 
     def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
         """Make the rows a table's whole content and return their number.
@@ -177,53 +182,49 @@ class Warehouse:
         The old content stays until the new one is complete, so the rows may be computed from it.
         With `keep_if_empty`, no rows at all leave the table as it was.
         """
-        definition = _Definition(rows.schema.toNullable(), UNPARTITIONED)
-        current = self._find(name)
-        if current is None:
-            self._require_no_foreign_files(name)
-        elif current.partition_by != UNPARTITIONED:
-            rows, count = scratch.materialize_counted(rows, "replacement")
-            if count:
-                self.create(name, rows.schema, anew=True)
-        written = self._write(name, rows, definition, "overwrite")
-        if written:
-            self._define(name, definition)
-        else:
+        current, blank = self._find(name), self._blank(name, rows.schema)
+        target = current if current == blank else blank
+        written = self._write(name, rows, "overwrite", definition=target)
+        if not written:
             self.create(name, rows.schema, anew=not keep_if_empty)
+        elif target is blank:
+            self._define(name, blank)
         return written
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the tables, binding `:name` parameters from `args`."""
         mentioned = set(re.findall(r"\w+", text.lower()))
-        for name in self.names():
-            if name.lower() in mentioned:
-                self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(text, args=dict(args or {}))
+        with _VIEWS_IN_USE:
+            for name in self.names():
+                if name.lower() in mentioned:
+                    self.read(name).createOrReplaceTempView(name)
+            return self.spark.sql(text, args=dict(args or {}))
 
     def describe(self, *names: str) -> DataFrame:
         """List the columns and types of the named tables, or of all tables."""
         columns = [
-            (name, position, field.name, field.dataType.simpleString())
+            (name, position, column.name, column.dataType.simpleString())
             for name in names or self.names()
-            for position, field in enumerate(self._definition(name).schema, start=1)
+            for position, column in enumerate(self._definition(name).schema, start=1)
         ]
         return literal_frame(
             self.spark, columns, "table_name string, position int, column_name string, type string"
         )
 
     def sizes(self) -> DataFrame:
-        """List every table with its numbers of rows and columns."""
+        """List every table with its numbers of rows and columns, counted in one job."""
         tables = {name: self.read(name) for name in self.names()}
         shapes = literal_frame(
             self.spark,
             [(name, 0, len(table.columns)) for name, table in tables.items()],
             "table_name string, row_count bigint, column_count int",
         )
-        if not tables:
-            return shapes
-        ones = {name: table.select(F.lit(1).alias("row_count")) for name, table in tables.items()}
+        tallies = [
+            table.select(F.lit(name).alias("table_name"), F.lit(1).alias("row_count"))
+            for name, table in tables.items()
+        ]
         return (
-            shapes.unionByName(union_labelled(ones, "table_name"), allowMissingColumns=True)
+            union_all([shapes, *tallies])
             .groupBy("table_name")
             .agg(F.sum("row_count").alias("row_count"), F.max("column_count").alias("column_count"))
         )
@@ -232,11 +233,11 @@ class Warehouse:
         self,
         name: str,
         rows: DataFrame,
-        definition: _Definition,
         mode: str,
-        overwrite: str = "dynamic",
         counted: Column | None = None,
+        definition: _Definition | None = None,
     ) -> int:
+        definition = definition or self._definition(name)
         # Counting in the writing stage stays exact when earlier stages have to be recomputed.
         written = Observation()
         count = F.count("*") if counted is None else F.count_if(counted)
@@ -244,28 +245,34 @@ class Warehouse:
         rows = rows.withColumn(_PARTITION, definition.partition())
         if definition.sort_by:
             rows = rows.sortWithinPartitions(_PARTITION, *definition.sort_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self._path(name), mode=mode, partitionBy=_PARTITION)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=_PARTITION)
         return written.get["rows"]
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{_checked(name)}"
-
-    def _definition_path(self, name: str) -> str:
-        return f"{self.root}/_tables/{_checked(name)}.json"
-
-    def _partition_folders(self, name: str) -> dict[str, str]:
-        prefix = f"{_PARTITION}="
+    def _partition_folders(self, definition: _Definition) -> dict[str, str]:
+        location, prefix = f"{self.root}/{definition.folder}", f"{_PARTITION}="
         return {
-            unquote(folder.removeprefix(prefix)): f"{self._path(name)}/{folder}"
-            for folder in filesystem.list_names(self.spark, self._path(name))
+            unquote(folder.removeprefix(prefix)): f"{location}/{folder}"
+            for folder in filesystem.list_names(self.spark, location)
             if folder.startswith(prefix)
         }
 
-    def _require_no_foreign_files(self, name: str) -> None:
-        entries = filesystem.list_names(self.spark, self._path(name))
-        if any(not entry.startswith((f"{_PARTITION}=", "_", ".")) for entry in entries):
-            raise FileExistsError(f"{self._path(name)} holds files but is no warehouse table.")
+    def _blank(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: str = UNPARTITIONED,
+        sort_by: Iterable[str] = (),
+    ) -> _Definition:
+        """Lay a table out in a folder that nothing has used yet."""
+        is_taken = self.exists(name) or filesystem.exists(self.spark, f"{self.root}/{name}")
+        folder = f"{name}-{uuid.uuid4().hex[:8]}" if is_taken else name
+        return _Definition(folder, schema.toNullable(), partition_by, list(sort_by))
+
+    def _definition_path(self, name: str) -> str:
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"A table name is a letter followed by letters, digits or _: {name!r}")
+        return f"{self.root}/_tables/{name}.json"
 
     def _find(self, name: str) -> _Definition | None:
         text = filesystem.read_text(self.spark, self._definition_path(name))
@@ -278,11 +285,6 @@ class Warehouse:
         return definition
 
     def _define(self, name: str, definition: _Definition) -> None:
-        if definition != self._find(name):
-            filesystem.write_text(self.spark, self._definition_path(name), definition.to_json())
-
-
-def _checked(name: str) -> str:
-    if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"A table name is a letter followed by letters, digits or _: {name!r}")
-    return name
+        if self.exists(name):
+            log.info("Table %s starts over; its old files stay in %s", name, self.location(name))
+        filesystem.write_text(self.spark, self._definition_path(name), definition.to_json())

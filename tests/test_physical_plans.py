@@ -70,6 +70,12 @@ def test_the_log_is_scanned_once_and_narrowly(plan_of, name, columns):
     assert re.findall(r"(\w+):", scan) == columns.split()
 
 
+@pytest.mark.parametrize("name", ["traffic_breakdowns", "search_performance_report"])
+def test_stacked_reports_share_one_scan_and_are_cut_before_the_last_shuffle(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("FileScan") == 1 and re.search("WindowGroupLimit.*Partial", plan)
+
+
 @pytest.mark.parametrize("name", ["monthly_churn", "filter_usage_by_segment"])
 def test_json_is_parsed_once_per_row(plan_of, name):
     assert plan_of(name).count("from_json") == 1

@@ -136,7 +136,8 @@ def test_a_session_across_midnight_counts_whole_on_both_days(spark):
         (date(2025, 1, 1), 1, 12.0, 0.0),
         (date(2025, 1, 2), 2, 6.0, 0.5),
     ]
-    assert rows(traffic.traffic_report(given, [], metrics, engaged_seconds=12)) == [(2, 6.0, 1.0)]
+    stricter = traffic.Engagement(seconds=12)
+    assert rows(traffic.traffic_report(given, [], metrics, engagement=stricter)) == [(2, 6.0, 1.0)]
 
 
 def test_search_position_is_weighted_by_the_impressions_that_have_one(spark):

@@ -16,7 +16,7 @@ from tallyhouse import scratch
 from tallyhouse.warehouse import loads, merges
 from tallyhouse.warehouse.exports import FORMATS, export, read_export
 from tallyhouse.warehouse.store import MissingTableError, Warehouse, by_day
-from tests.support import column, data_files, frame, rows, utc
+from tests.support import Stopped, column, data_files, frame, rows, stop_before_write, utc
 
 TRICKY_TEXT = ['a "b", c', "back\\slash\\", " padded ", "line\r\nbreak\n", "#Привіт 😀", None]
 
@@ -77,9 +77,15 @@ def test_tables_stay_inside_their_own_folders(warehouse, numbers):
     notes = Path(warehouse.root, "notes", "keep.txt")
     notes.parent.mkdir(parents=True)
     notes.write_text("mine")
-    with pytest.raises(FileExistsError):
-        warehouse.replace("notes", numbers())
-    assert notes.exists()
+    warehouse.replace("notes", numbers(1))
+    assert list(notes.parent.iterdir()) == [notes]
+
+
+def test_a_table_that_starts_over_leaves_its_old_files(warehouse, numbers):
+    warehouse.replace("t", numbers(1))
+    old_files = data_files(warehouse.location("t"))
+    warehouse.create("t", numbers().schema, anew=True)
+    assert rows(warehouse.read("t")) == [] and data_files(warehouse.root) == old_files
 
 
 class TestMerges:
@@ -105,6 +111,18 @@ class TestMerges:
         assert merges.append_newer(warehouse, "log", later, "at") == 2
         assert merges.append_newer(warehouse, "log", later, "at") == 0
 
+    @pytest.mark.parametrize("loaded_before", [[], ["01T00:00"]])
+    def test_a_commit_that_died_half_way_is_completed(self, warehouse, events, loaded_before):
+        merges.append_newer(warehouse, "log", events(*loaded_before), "at")
+        source = events("01T00:00", "02T00:00", "03T00:00", "03T00:00")
+        with stop_before_write(warehouse, "log"), pytest.raises(Stopped):
+            merges.append_newer(warehouse, "log", source, "at")
+        warehouse.append("log", events("03T00:00"))
+
+        merges.append_newer(warehouse, "log", source, "at")
+
+        assert rows(warehouse.read("log")) == rows(source)
+
     def test_a_lookback_recovers_late_rows_and_late_copies(self, warehouse, events):
         merges.append_newer(warehouse, "log", events("05T10:00"), "at")
         source = events("01T00:00", "04T10:00", "05T10:00", "05T10:00", "06T00:00")

@@ -31,7 +31,8 @@ def topic_clusters(
     meetings, count = materialize_counted(meetings, "meeting-words")
 
     if count:
-        model = KMeans(k=topics, seed=seed, predictionCol="topic").fit(meetings)
+        # Only the row solver copes with fewer distinct meetings than topics.
+        model = KMeans(k=topics, seed=seed, solver="row", predictionCol="topic").fit(meetings)
         meetings = model.transform(meetings)
     else:
         meetings = meetings.withColumn("topic", F.lit(0))

@@ -13,6 +13,7 @@ from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.rendering import render
 from tallyhouse.transcripts.store import LEDGER, TRANSCRIPTS, TranscriptStore
 from tallyhouse.transcripts.summaries import summarize
+from tallyhouse.transcripts.topics import topic_clusters
 from tests.support import Stopped, column, data_files, frame, raw, rows, stop_before_write, utc
 
 
@@ -194,3 +195,13 @@ def test_a_summary_quotes_the_subject_and_lists_commitments(listings):
         ),
         (8, ["hello"], "Ann: Hello\nAnn: 42", []),
     ]
+
+
+@pytest.mark.parametrize(
+    ("talks", "terms"),
+    [(["the"], ["the"]), (["Tax, tax!", "tax TAX", "hiring", "42"], ["tax", "tax", "hiring"])],
+)
+def test_there_may_be_fewer_distinct_meetings_than_topics(listings, talks, terms):
+    topics = topic_clusters(listings(*[listing(n, n, talk) for n, talk in enumerate(talks, 1)]))
+    expected = [(number, [term]) for number, term in enumerate(terms, start=1)]
+    assert rows(topics, "recording_id", "top_terms") == expected

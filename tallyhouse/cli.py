@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -62,6 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     call.spark = build_session(call.master)
+    call.spark.sparkContext.setLogLevel(call.spark_log_level)
     try:
         result = call.run(call)
     except (daily.SyncError, MissingTableError, ValueError) as failure:
@@ -143,10 +144,22 @@ def _export_documents(call: _Call) -> str:
 def _report(call: _Call) -> DataFrame | None:
     """Run a plan on a landing folder or a warehouse."""
     plan = all_plans()[call.plan]
-    if call.as_of and "as_of" not in inspect.signature(plan).parameters:
-        raise ValueError(f"The plan {call.plan} takes no --as-of.")
-    result = plan(call.spark, call.data_dir, **({"as_of": call.as_of} if call.as_of else {}))
-    return result.write.parquet(call.output) if call.output else result
+    given = dict(setting.split("=", 1) for setting in call.set)
+    if call.as_of:
+        given["as_of"] = call.as_of.isoformat()
+    result = plan(call.spark, call.data_dir, **_typed_like_defaults(plan, given))
+    if call.output:
+        return result.write.parquet(call.output)
+    return result.orderBy(result.columns[:3])
+
+
+def _typed_like_defaults(plan: Callable, given: Mapping[str, str]) -> dict[str, object]:
+    parameters = list(inspect.signature(plan).parameters.values())[2:]
+    kinds = {parameter.name: type(parameter.default) for parameter in parameters}
+    if unknown := given.keys() - kinds.keys():
+        raise ValueError(f"{plan.__name__} takes {sorted(kinds)}, not {sorted(unknown)}.")
+    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}
+    return {name: readers[name](text) for name, text in given.items()}
 
 
 def _plans(_: _Call) -> str:
@@ -182,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; by default spark-submit decides")
     parser.add_argument("--rows", type=int, default=50, help="rows of a result to print")
+    parser.add_argument("--spark-log-level", default="ERROR")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     flag, day = {"action": "store_true"}, {"type": date.fromisoformat}
@@ -191,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         "plan": {"choices": all_plans(), "metavar": "plan"},
         "as_of": day,
         "--as-of": {**day, "help": "the day to take for today"},
+        "--set": {"action": "append", "default": [], "help": "a plan parameter, as name=value"},
         "--source": {"choices": daily.SOURCES, "action": "append"},
         "--format": {"choices": exports.FORMATS, "default": "parquet"},
         "--full": {**flag, "help": "reload from scratch"},
@@ -225,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "warehouse_dir table_or_sql path --format")
     command(_export_documents, "landing_dir path --limit")
     command(_plans, "")
-    command(_report, "plan data_dir --as-of --output")
+    command(_report, "plan data_dir --as-of --set --output")
     command(_transcripts, "landing_dir warehouse_dir --force")
     command(_ask, "warehouse_dir question")
     command(_stream, "job landing_dir warehouse_dir --interval --files-per-batch --secret-file")

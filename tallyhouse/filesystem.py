@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,10 +48,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A newly made folder. It goes away after a `with` block, or else with the process."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._made, True)

@@ -48,6 +48,6 @@ def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
 def whole_report() -> WindowSpec:
     """Window over all rows of a finished report, for its totals and shares.
 
-    Only for results whose size does not follow the input's: plans, statuses, months, a top k.
+    Only for results whose size does not follow the input's: plans, months, sync runs, a top k.
     """
     return Window.partitionBy()

@@ -3,15 +3,11 @@
 The rule: a fetch replaces the stored record unless both have a version and the stored one is not
 older. A fetch without a version is therefore always taken, and wipes the stored version. So the
 version on record at any moment is the greatest one since the last such reset.
-
-Fetches are ordered by a unique integer. Its high bits cut every record's history into blocks of
-at most 2**20 rows, which are resolved separately and then combined from one row per block.
+Fetches are ordered by a unique integer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,19 +20,12 @@ NEW, UPDATED, UNCHANGED = "new", "updated", "unchanged"
 
 def current_versions(fetches: DataFrame, key: str, order: str, version: str) -> DataFrame:
     """Keep the fetch that each record holds once all fetches are applied."""
-
-    def winners(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        rows = rows.withColumn("_reset", F.max("_reset").over(Window.partitionBy(*group)))
-        since_reset = rows.filter(F.col("_reset").isNull() | (F.col(order) >= F.col("_reset")))
-        return first_per_group(since_reset, group, [F.desc_nulls_last(version), order])
-
-    marked = fetches.withColumns(
-        {
-            "_block": F.shiftright(order, BLOCK_BITS),
-            "_reset": F.when(F.col(version).isNull(), F.col(order)),
-        }
+    unversioned = fetches.filter(F.col(version).isNull())
+    resets = unversioned.groupBy(key).agg(F.max(order).alias("_reset"))
+    since_reset = join_groups(fetches, resets, [key], "left").filter(
+        F.col("_reset").isNull() | (F.col(order) >= F.col("_reset"))
     )
-    return winners(winners(marked, [key, "_block"]), [key]).drop("_block", "_reset")
+    return first_per_group(since_reset.drop("_reset"), [key], [F.desc_nulls_last(version), order])
 
 
 def with_outcome(
@@ -46,6 +35,9 @@ def with_outcome(
 
     `stored` holds the fetch that each record starts from. Fetches up to that one were applied
     before, and are left out.
+
+    The high bits of the order cut each record's history into blocks of at most 2**20 rows. They
+    are resolved separately, and then chained through one row per block.
     """
     columns = fetches.columns
     if stored is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,5 +41,10 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def recent_logs(
     spark: SparkSession, data_dir: str, as_of: date, days: int = DEFAULT_DAYS
 ) -> DataFrame:
-    """Read the last days of the activity log."""
-    return recent(table(spark, data_dir, "activity_logs"), as_of, days)
+    """Read the last days of the activity log; a warehouse's older months are not even listed."""
+    warehouse, name = Warehouse(spark, data_dir), "activity_logs"
+    if not warehouse.exists(name):
+        return recent(Landing(spark, data_dir).read(name), as_of, days)
+    first_month = f"{as_of - timedelta(days):%Y-%m}"
+    partitions = [partition for partition in warehouse.partitions(name) if partition >= first_month]
+    return recent(warehouse.read(name, partitions), as_of, days)

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percentage_to_tenths
-from tallyhouse.operators.frames import whole_report
 
 
 def status_shares(items: DataFrame, count_name: str) -> DataFrame:
     """Count the items per `status`, with their percentage of all items in `pct`."""
-    everything = F.sum(count_name).over(whole_report())
-    return (
-        items.groupBy("status")
-        .agg(F.count("*").alias(count_name))
-        .withColumn("pct", percentage_to_tenths(F.col(count_name), everything))
-    )
+    counts = items.groupBy("status").agg(F.count("*").alias(count_name))
+    # Users name their own statuses, so there may be too many for a window over all of them.
+    everything = counts.agg(F.sum(count_name)).scalar()
+    return counts.withColumn("pct", percentage_to_tenths(F.col(count_name), everything))

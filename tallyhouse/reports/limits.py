@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from tallyhouse.reports.activity import requests_to, signed_in
 
 @dataclass(frozen=True)
 class Cap:
-    """At most `limit` requests to these URLs per `day` or `month`; 0 removes the feature."""
+    """At most `limit` requests to these URLs per calendar period; 0 removes the feature."""
 
     urls: Like
     limit: int
-    period: str
+    period: Literal["day", "week", "month"]
 
     def period_start(self, day: Column) -> Column:
         """Give the first day of the period that a day falls in."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,17 +10,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import filesystem
+from tallyhouse.filesystem import TransientFolder
 from tallyhouse.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def work_folder(spark: SparkSession, label: str) -> TransientFolder:
+    """Create an empty folder in the cluster's shared checkpoint folder, for a `with` block."""
+    return TransientFolder(spark, _shared_folder(spark), label)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty folder for this run inside the cluster's shared checkpoint folder."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}"
-    filesystem.make_transient_folder(spark, path)
-    return path
+    """Create such a folder for results that are read later. It lasts until the application ends."""
+    return work_folder(spark, label).path
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,10 +40,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
     This cuts lineage, and gives the optimizer the true size of the result for later joins.
     """
-    spark = frame.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_table(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize a frame only for a block of actions."""
+    with work_folder(frame.sparkSession, label) as folder:
+        yield _through_table(frame, folder)
+
+
+def _through_table(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from tallyhouse.functions.json_text import parse_as, type_name
 from tallyhouse.operators.frames import evaluate_once, literal_frame, union_all
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialized
 from tallyhouse.sources import files
 
 ID_FIELD = "_id"
@@ -41,16 +41,17 @@ def export_collections(
     if limit is not None:
         documents = top_per_group(documents, ["collection"], ["doc_id"], limit)
     record = F.map_from_entries("entries").alias("record")
-    records = materialize(_with_entries(documents, "string").select("collection", record), "export")
-    layout = _field_layout(records)
+    parsed = _with_entries(documents, "string").select("collection", record)
+    with materialized(parsed, "export") as records:
+        layout = _field_layout(records)
 
-    def write(collection: str) -> None:
-        rows = records.filter(F.col("collection") == collection)
-        columns = [F.col("record")[name].alias(name) for name in layout[collection]]
-        files.write_csv(rows.select(*columns), export_path(root, "csv", collection))
-        rows.select(F.to_json("record")).write.text(export_path(root, "json", collection))
+        def write(collection: str) -> None:
+            rows = records.filter(F.col("collection") == collection)
+            columns = [F.col("record")[name].alias(name) for name in layout[collection]]
+            files.write_csv(rows.select(*columns), export_path(root, "csv", collection))
+            rows.select(F.to_json("record")).write.text(export_path(root, "json", collection))
 
-    for_each(documents.sparkSession, layout, write)
+        for_each(documents.sparkSession, layout, write)
     return layout
 
 

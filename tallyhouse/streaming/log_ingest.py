@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_frame
+from tallyhouse.sources.landing import EVENT_MONTH
 from tallyhouse.streaming import runner
 from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse, by_hour
@@ -35,19 +36,20 @@ def start_log_ingest(
     batch looks for them only in its own partitions. The rows that each batch received and
     refused are recorded in `activity_log_batches`.
     """
-    warehouse.create(LOG_TABLE, requests.schema, partitioning("timestamp"))
+    warehouse.create(LOG_TABLE, requests.drop(EVENT_MONTH).schema, partitioning("timestamp"))
     warehouse.create(BATCH_TABLE, StructType.fromDDL(_BATCH_SCHEMA), "batch_id")
     on_time = F.col("landed_at") <= F.col("timestamp") + F.lit(max_delay)
+    # Rows that are too late belong in no partition.
     destination = F.when(on_time, warehouse.partition_of(LOG_TABLE))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         per_partition = dict(batch.groupBy(destination).count().collect())
-        counts = (batch_id, sum(per_partition.values()), per_partition.pop(None, 0))
-        added = append_distinct(
-            warehouse, LOG_TABLE, batch.filter(on_time), ["id"], [*per_partition]
-        )
-        report = literal_frame(warehouse.spark, [counts], _BATCH_SCHEMA)
+        received = sum(per_partition.values())
+        too_late = per_partition.pop(None, 0)
+        timely = batch.filter(on_time)
+        added = append_distinct(warehouse, LOG_TABLE, timely, ["id"], list(per_partition))
+        report = literal_frame(warehouse.spark, [(batch_id, received, too_late)], _BATCH_SCHEMA)
         warehouse.replace_partitions(BATCH_TABLE, report)
-        log.info("Log batch %d: %d rows received, %d too late, %d stored", *counts, added)
+        log.info("Batch %d: %d received, %d too late, %d new", batch_id, received, too_late, added)
 
     return runner.start(warehouse, LOG_TABLE, requests, ingest, interval)

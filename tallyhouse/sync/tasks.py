@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import whole_report
 from tallyhouse.operators.versions import NEW, UNCHANGED, UPDATED, with_outcome
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialized
 from tallyhouse.sources import tasks
 from tallyhouse.warehouse.merges import upsert
 from tallyhouse.warehouse.store import Warehouse
@@ -39,20 +39,20 @@ def sync_tasks(
             warehouse.create(table, rows_of(fetches).schema, warehouse.by_hash(key), anew=full)
 
     outcome, taken = F.col("outcome"), Observation()
-    accepted = materialize(
+    changes = (
         with_outcome(fetches, **tasks.VERSIONING, stored=warehouse.read(TASKS))
         .filter(outcome != UNCHANGED)
-        .observe(taken, *[F.count_if(outcome == name).alias(name) for name in (NEW, UPDATED)]),
-        "tasks",
+        .observe(taken, *[F.count_if(outcome == name).alias(name) for name in (NEW, UPDATED)])
     )
+    with materialized(changes, "tasks") as accepted:
 
-    def merge_children(table: str) -> None:
-        key, rows_of = _TABLES[table]
-        upsert(warehouse, table, rows_of(accepted), [key], ["fetch_id", "list_position"])
+        def merge_children(table: str) -> None:
+            key, rows_of = _TABLES[table]
+            upsert(warehouse, table, rows_of(accepted), [key], ["fetch_id", "list_position"])
 
-    # The task table decides what a later run accepts, so it changes only after the children.
-    for_each(warehouse.spark, children, merge_children)
-    upsert(warehouse, TASKS, tasks.flat_tasks(accepted), ["task_id"], ["fetch_id"])
+        # The task table decides what a later run accepts, so it changes only after the children.
+        for_each(warehouse.spark, children, merge_children)
+        upsert(warehouse, TASKS, tasks.flat_tasks(accepted), ["task_id"], ["fetch_id"])
     return {**taken.get, UNCHANGED: fetches.count() - sum(taken.get.values())}
 
 

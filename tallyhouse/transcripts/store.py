@@ -72,6 +72,10 @@ class TranscriptStore:
         self.index.put(texts)
         return upsert(self.warehouse, LEDGER, _entries(texts, embedded=True), [KEY])
 
+    def export_texts(self, path: str) -> None:
+        """Write each transcript as plain text into a new folder, under `file_name=<its name>`."""
+        self.texts.select("file_name", "content").write.partitionBy("file_name").text(path)
+
     def listing(self) -> DataFrame:
         """List the recordings in the ledger with their state in the index."""
         entries = self.ledger.select(KEY, "title", "date", "embedded")

@@ -27,7 +27,7 @@ def summarize(listings: DataFrame, terms: int = 8, sentences: int = 3) -> DataFr
 
     `key_terms` are its words of the highest TF-IDF weight. `summary` quotes, in spoken order, the
     sentences that cover most of them for their length. `action_items` are all statements in which
-    somebody commits to something.
+    somebody commits to something; `noted_items` are those that the recorder itself listed.
     """
     meetings, count = materialize_counted(
         latest_transcripts(listings).select(
@@ -36,6 +36,7 @@ def summarize(listings: DataFrame, terms: int = 8, sentences: int = 3) -> DataFr
             F.col("created_at").alias("date"),
             F.array_size("transcript").alias("turns"),
             _sentences().alias("sentences"),
+            F.coalesce(F.array_compact("action_items"), F.array()).alias("noted_items"),
         ),
         "meetings",
     )
@@ -60,6 +61,7 @@ def summarize(listings: DataFrame, terms: int = 8, sentences: int = 3) -> DataFr
         "key_terms",
         F.array_join(F.sort_array(best["at"])["text"], "\n").alias("summary"),
         F.array_distinct(F.transform(commitments, _attributed)).alias("action_items"),
+        "noted_items",
     )
 
 

@@ -33,6 +33,7 @@ UNPARTITIONED = "'all'"
 NULL_PARTITION = "none"
 
 _PARTITION = "table_part"
+_LEAST_SLOTS = 512
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 # Views belong to the session, so two warehouses must not bind the same name at once.
 _VIEWS_IN_USE = threading.Lock()
@@ -133,7 +134,9 @@ class Warehouse:
         if definition.partition_by == UNPARTITIONED:
             return rows
         placed = rows.withColumn(_PARTITION, definition.partition())
-        return placed.hint("rebalance", _PARTITION).drop(_PARTITION)
+        # With spare slots few partitions collide in one task, and empty slots cost no task.
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SLOTS)
+        return placed.hint("rebalance", slots, _PARTITION).drop(_PARTITION)
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Read a table, or only the named partitions of it."""
@@ -247,7 +250,9 @@ class Warehouse:
             rows = rows.sortWithinPartitions(_PARTITION, *definition.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=_PARTITION)
-        return written.get["rows"]
+        rows_taken = written.get["rows"]
+        log.info("Table %s took %d rows", name, rows_taken)
+        return rows_taken
 
     def _partition_folders(self, definition: _Definition) -> dict[str, str]:
         location, prefix = f"{self.root}/{definition.folder}", f"{_PARTITION}="

@@ -52,6 +52,12 @@ def test_transcripts_and_streams(run, tmp_path):
     assert "notified_meetings" in run("tables", house)
 
 
+def test_plan_parameters_can_be_set(run):
+    landing = sample_dir("sf0.001")
+    assert "frontpage" in run("report", "history_lookup", landing)
+    assert "frontpage" not in run("report", "history_lookup", landing, "--set", "domain=no.example")
+
+
 def test_failures_end_in_an_exit_code(run, tmp_path):
     run("sync", tmp_path / "nothing", tmp_path / "house", exit_code=1)
     run("describe", tmp_path / "house", "absent", exit_code=1)

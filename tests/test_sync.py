@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import all_plans
+from tallyhouse.plans.inputs import recent_logs
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sync import daily, logs, tasks, web_exports
 from tallyhouse.sync.backlog import split_into_runs
@@ -64,6 +65,10 @@ class TestDailySync:
         assert not any(count for source in counts.values() for count in source.values())
         assert contents(synced) == before
 
+    def test_recent_requests_come_from_recent_partitions_only(self, spark, synced):
+        files = recent_logs(spark, synced.root, date(2025, 6, 16), days=7).inputFiles()
+        assert files and all("=2025-06-01/" in file for file in files)
+
     @pytest.mark.parametrize("name", ["plan_segments", "unified_orders", "ux_top_lists"])
     def test_plans_give_the_same_on_the_warehouse(self, spark, landing, synced, name):
         plan = all_plans()[name]

@@ -92,6 +92,12 @@ class TestStore:
         assert [first[name] for name in names] == [1, 0, 1, 1, 1]
         assert [second[name] for name in names] == [2, 1, 0, 0, 3]
 
+    def test_texts_can_be_exported_under_their_file_names(self, store, listings, tmp_path):
+        store.sync(listings(listing(1, 7, "Hi")))
+        store.export_texts(str(tmp_path / "texts"))
+        (file,) = tmp_path.glob("texts/file_name=2025-01-01_7_Call.txt/part-*")
+        assert file.read_text() == store.texts.first().content + "\n"
+
     def test_a_further_pass_writes_nothing(self, store, warehouse, listings):
         given = listings(listing(1, 7, *["word"] * 16))
         store.sync(given)

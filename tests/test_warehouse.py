@@ -212,6 +212,13 @@ class TestScratch:
         assert count == 2
         assert {Path(file.removeprefix("file://")) for file in stored.inputFiles()} <= shared
 
+    def test_a_block_removes_only_its_own_table(self, spark, numbers):
+        kept = scratch.materialize(numbers(1), "test")
+        with scratch.materialized(numbers(2), "test") as brief:
+            files = [Path(file.removeprefix("file://")) for file in brief.inputFiles()]
+            assert column(brief, "n") == [2]
+        assert not any(map(Path.exists, files)) and column(kept, "n") == [1]
+
     def test_a_cluster_must_name_its_shared_folder(self, spark, monkeypatch):
         monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

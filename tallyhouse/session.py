@@ -63,9 +63,11 @@ def build_session(
 def _size_for_one_machine(spark: SparkSession) -> None:
     cores = str(spark.sparkContext.defaultParallelism)
     chosen = spark.sparkContext.getConf()
-    for key in (
-        "spark.sql.shuffle.partitions",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-    ):
+    defaults = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for key, value in defaults.items():
         if not chosen.contains(key):
-            spark.conf.set(key, cores)
+            spark.conf.set(key, value)

@@ -249,6 +249,8 @@ class Warehouse:
         if definition.sort_by:
             rows = rows.sortWithinPartitions(_PARTITION, *definition.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        # Writes would otherwise share a staging folder, and commit a killed job's files as well.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=_PARTITION)
         rows_taken = written.get["rows"]
         log.info("Table %s took %d rows", name, rows_taken)

@@ -54,6 +54,14 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, warehouse, numbers):
     assert column(warehouse.read("t"), "n") == [1, 2]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(warehouse, numbers):
+    warehouse.replace("t", numbers(1))
+    finished_task = Path(warehouse.location("t"), "_temporary/0/task_1_0001_m_000000")
+    numbers(2).write.parquet(f"{finished_task}/table_part=all")
+    warehouse.append("t", numbers(2))
+    assert column(warehouse.read("t"), "n") == [1, 2]
+
+
 def test_files_are_sorted_for_lookups(warehouse, numbers):
     warehouse.create("t", numbers().schema, "n % 2", sort_by=["n"])
     warehouse.append("t", numbers(5, 2, 3, 4, 1, 0))

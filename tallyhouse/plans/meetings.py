@@ -92,6 +92,15 @@ def transcript_index(
     return store.listing()
 
 
+def transcript_forced_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's state after a forced sync has brought its later edits into the index."""
+    store = TranscriptStore(Warehouse.temporary(spark))
+    for force in (False, True):
+        store.sync(table(spark, data_dir, "meetings"), force)
+        store.embed()
+    return store.listing()
+
+
 def transcript_index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sync, the recordings in each state, and the size of the index."""
     store = TranscriptStore(Warehouse.temporary(spark))

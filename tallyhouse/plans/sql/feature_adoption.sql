@@ -1,20 +1,6 @@
-WITH features(feature, prefix) AS (VALUES
-    ('price_search', 'domains/search'),
-    ('catalogue', 'domains/list'),
-    ('details', 'tracking/resources-modal-open'),
-    ('csv_export', 'domains/download-csv'),
-    ('sheet_export', 'domains/google-sheet'),
-    ('projects', 'projects'),
-    ('favorites', 'favorite'),
-    ('unlock_view', 'user-unlocks/my-unlocks'),
-    ('unlock_action', 'user-unlocks/unlock'),
-    ('web_scan_view', 'google-search/config/'),
-    ('web_scan_action', 'google-search/search'),
-    ('link_scan_view', 'referring-domains/list'),
-    ('link_scan_action', 'referring-domains/check')
-), logs AS {{recent_requests}}, used AS (
+WITH logs AS {{recent_requests}}, used AS (
     SELECT feature, plan, count(*) AS requests, count(DISTINCT email) AS users
-    FROM logs JOIN features ON starts_with(url, '/api/' || prefix)
+    FROM logs JOIN {{features}} ON starts_with(url, '/api/' || prefix)
     GROUP BY ALL
 ), plans AS (
     SELECT plan, count(DISTINCT email) AS actives FROM logs GROUP BY plan

@@ -1,5 +1,5 @@
-SELECT recording_id, coalesce(nullif(meeting_title, ''), title, 'Untitled') AS title,
-       created_at AS date, true AS embedded, count(*) AS chunks, 1536 AS vector_size
-FROM {{judged_listings}} JOIN {{transcript_chunks}} USING (recording_id)
+SELECT recording_id, title, created_at AS date, true AS embedded, count(*) AS chunks,
+       1536 AS vector_size
+FROM {{rendered_listings}} JOIN {{listing_chunks}} USING (fetch_id)
 WHERE outcome = 'new'
 GROUP BY ALL

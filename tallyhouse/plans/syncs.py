@@ -6,10 +6,13 @@ They are dry runs: the way to see what a sync makes of some input without touchi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.sources import ux
 from tallyhouse.sources.documents import COLLECTIONS
@@ -19,11 +22,14 @@ from tallyhouse.sources.web_reports import RANGE, SEARCH_METRICS, SEARCH_REPORTS
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.sync.daily import inventory, sync_sources
 from tallyhouse.sync.documents import sync_documents
+from tallyhouse.sync.logs import LOGS, stored_days, sync_log
 from tallyhouse.sync.tasks import ATTACHMENTS, COMMENTS, TASKS, run_counts, sync_tasks
 from tallyhouse.sync.ux import copy_ux_tables, sync_ux
 from tallyhouse.sync.web_reports import sync_search, sync_traffic
 from tallyhouse.warehouse.store import Warehouse
 
+PAST_LOG_SYNCS = [datetime(2025, month, 1, tzinfo=timezone.utc) for month in (5, 6)]
+
 _FETCH_ORDER = {"task_payloads": "fetch_id", "report_payloads": "payload_id"}
 _MAIN_COLUMNS = """
     id user_id company_id project_id email domain order_id amount price balance
@@ -39,6 +45,19 @@ def warehouse_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(warehouse)
 
 
+def log_sync_with_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """The stored logs per day, had each past sync also looked back for rows that landed late."""
+    warehouse, landing = Warehouse.temporary(spark), Landing(spark, data_dir)
+
+    def replay(name: str) -> None:
+        log = landing.read(name)
+        for landed in (*(log.filter(F.col("landed_at") < run) for run in PAST_LOG_SYNCS), log):
+            sync_log(warehouse, name, landed, lookback=timedelta(days))
+
+    for_each(spark, LOGS, replay)
+    return stored_days(warehouse)
+
+
 def document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten document collections as typed tables, stacked on their main columns."""
     warehouse = Warehouse.temporary(spark)

@@ -48,6 +48,11 @@ def power_users(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return usage.power_users(on_plan(recent_logs(spark, data_dir, as_of), FREE))
 
 
+def usage_before_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that users tried in the 30 days before they first subscribed."""
+    return usage.usage_before_upgrade(*tables(spark, data_dir, "activity_logs", "subscriptions"))
+
+
 def usage_with_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's use of the web scan tool next to their billing status."""
     inputs = tables(spark, data_dir, "activity_logs", "users", "subscriptions")

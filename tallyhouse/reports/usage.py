@@ -158,6 +158,41 @@ def feature_adoption(logs: DataFrame, features: Mapping[str, Like] = product.FEA
     )
 
 
+def usage_before_upgrade(
+    logs: DataFrame,
+    subscriptions: DataFrame,
+    days: int = 30,
+    features: Mapping[str, Like] = product.FEATURES,
+) -> DataFrame:
+    """Show which features users tried in the `days` before the day they first subscribed.
+
+    `user_pct` is a share of the subscribers who used any feature in that time.
+    """
+    upgrades = subscriptions.groupBy("user_id").agg(F.min("start_date").alias("upgraded_at"))
+    requests, days_before = F.col("count"), F.datediff("upgraded_at", "date")
+    # Marking one row per user lets the same pass count the users overall.
+    is_first = F.row_number().over(Window.partitionBy("user_id").orderBy("feature")) == 1
+    return (
+        logs.withColumn("feature", F.explode(tag(F.col("url"), features)))
+        .groupBy("user_id", "feature", "date")
+        .count()
+        .join(upgrades, "user_id")
+        .filter(days_before.between(1, days))
+        .groupBy("user_id", "feature")
+        .agg(F.sum(requests).alias("count"), F.sum(requests * days_before).alias("days"))
+        .withColumn("is_first", is_first)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("users"),
+            F.sum(requests).alias("requests"),
+            (F.sum("days") / F.sum(requests)).alias("mean_days_before"),
+            F.count_if("is_first").alias("firsts"),
+        )
+        .withColumn("user_pct", percentage(F.col("users"), F.sum("firsts").over(whole_report())))
+        .drop("firsts")
+    )
+
+
 def power_users(
     logs: DataFrame, actions: Mapping[str, Like] = REAL_ACTIONS, limit: int = 20
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.scratch import materialized
 from tallyhouse.transcripts import rendering
 from tallyhouse.transcripts.embedding import Embedder
 from tallyhouse.transcripts.index import ChunkIndex
@@ -99,9 +100,9 @@ class TranscriptStore:
         self.warehouse.append(LEDGER, _entries(unrecorded, embedded=False))
 
     def _store_again(self, listings: DataFrame) -> None:
-        rendered = rendering.render(listings)
-        upsert(self.warehouse, TRANSCRIPTS, rendered, [KEY])
-        upsert(self.warehouse, LEDGER, _entries(rendered, embedded=False), [KEY])
+        with materialized(rendering.render(listings), "transcripts") as rendered:
+            upsert(self.warehouse, TRANSCRIPTS, rendered, [KEY])
+            upsert(self.warehouse, LEDGER, _entries(rendered, embedded=False), [KEY])
 
 
 def _entries(recordings: DataFrame, embedded: bool) -> DataFrame:

@@ -42,7 +42,9 @@ def append_newer(
     rows = rows.filter(is_due)
     if interrupted or (cursor and lookback):
         stored = warehouse.read(table).filter(is_due)
-        rows = rows.to(stored.schema).exceptAll(stored)
+        rows = rows.to(stored.schema)
+        may_be_stored = F.lit(True) if interrupted else time <= cursor
+        rows = rows.filter(may_be_stored).exceptAll(stored).union(rows.filter(~may_be_stored))
     with loading_from(warehouse, table, cursor):
         return warehouse.append(table, rows, regroup=False)
 

@@ -15,6 +15,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -197,10 +198,11 @@ class Warehouse:
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the tables, binding `:name` parameters from `args`."""
         mentioned = set(re.findall(r"\w+", text.lower()))
-        with _VIEWS_IN_USE:
+        with _VIEWS_IN_USE, ExitStack() as views:
             for name in self.names():
                 if name.lower() in mentioned:
                     self.read(name).createOrReplaceTempView(name)
+                    views.callback(self.spark.catalog.dropTempView, name)
             return self.spark.sql(text, args=dict(args or {}))
 
     def describe(self, *names: str) -> DataFrame:
@@ -272,6 +274,8 @@ class Warehouse:
         sort_by: Iterable[str] = (),
     ) -> _Definition:
         """Lay a table out in a folder that nothing has used yet."""
+        if _PARTITION in map(str.lower, schema.names):
+            raise ValueError(f"The column name {_PARTITION} is reserved for the partition folders.")
         is_taken = self.exists(name) or filesystem.exists(self.spark, f"{self.root}/{name}")
         folder = f"{name}-{uuid.uuid4().hex[:8]}" if is_taken else name
         return _Definition(folder, schema.toNullable(), partition_by, list(sort_by))

@@ -42,6 +42,13 @@ def test_a_table_may_be_replaced_by_a_query_on_itself(warehouse, numbers, partit
     assert rows(warehouse.read("t")) == [("10",), ("20",)]
 
 
+def test_sql_never_sees_the_tables_of_another_warehouse(spark, warehouse, numbers):
+    warehouse.replace("t", numbers(1))
+    assert column(warehouse.sql("SELECT n FROM t"), "n") == [1]
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        Warehouse.temporary(spark).sql("SELECT n FROM t")
+
+
 def test_a_failing_write_leaves_the_table_as_it_was(spark, warehouse, numbers):
     warehouse.replace("t", numbers(1))
     value = F.when(F.col("id") == 7, F.raise_error("broken row")).otherwise(F.col("id"))
@@ -177,6 +184,13 @@ class TestLoads:
         assert loads.load_json(warehouse, "t", str(tmp_path / "in.json")) == 2
         assert column(warehouse.read("t"), "n") == [[1], [2]]
 
+    def test_any_header_loads_except_the_reserved_one(self, warehouse, numbers, tmp_path):
+        (tmp_path / "in.csv").write_text("page.path,price ($)\n/,2\n")
+        loads.load_csv(warehouse, "t", str(tmp_path / "in.csv"))
+        assert warehouse.read("t").first().asDict() == {"page.path": "/", "price ($)": 2}
+        with pytest.raises(ValueError, match="reserved"):
+            loads.load_frame(warehouse, "t", numbers(1).toDF("table_part"))
+
     def test_without_replace_an_existing_table_is_an_error(self, warehouse, numbers):
         assert loads.load_frame(warehouse, "t", pd.DataFrame({"n": [1]}), replace=False) == 1
         with pytest.raises(loads.TableExistsError):

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import largest_first, top, top_per_report
 from tallyhouse.sources.web_events import VISITOR, dated, is_page_view
 
@@ -60,8 +61,9 @@ def traffic_report(
     engagement: Engagement = Engagement(),
 ) -> DataFrame:
     """Compute any of `METRICS` by any dimensions; a limit keeps the leaders in the first metric."""
-    keyed = dated(events, start, end).withColumns({name: _dimension(name) for name in dimensions})
-    report = _measured(keyed, _SESSION, dimensions, metrics, engagement)
+    events = dated(events, start, end)
+    keyed = events.withColumns({name: _dimension(name) for name in dimensions})
+    report = _measured(keyed, _sessions(events, engagement), dimensions, metrics)
     return top(report, largest_first(metrics[0], *dimensions), limit)
 
 
@@ -72,7 +74,7 @@ def breakdowns(
     reports: Mapping[str, tuple[Sequence[str], int]] = BREAKDOWNS,
     engagement: Engagement = Engagement(),
 ) -> DataFrame:
-    """Compute several reports in one pass, with their dimensions in `dim_1`, `dim_2` and so on."""
+    """Compute several reports together, with their dimensions in `dim_1`, `dim_2` and so on."""
     slots = [f"dim_{n + 1}" for n in range(max(len(names) for names, _ in reports.values()))]
 
     def row_key(report: str, names: Sequence[str]) -> Column:
@@ -81,10 +83,9 @@ def breakdowns(
         return F.struct(F.lit(report).alias("report"), *filled)
 
     row_keys = F.array(*[row_key(report, names) for report, (names, _) in reports.items()])
-    keyed = dated(events, start, end).select("*", F.inline(row_keys))
-    rows = _measured(
-        keyed, [*_SESSION, "report"], ["report", *slots], BREAKDOWN_METRICS, engagement
-    )
+    events = dated(events, start, end)
+    keyed = events.select("*", F.inline(row_keys))
+    rows = _measured(keyed, _sessions(events, engagement), ["report", *slots], BREAKDOWN_METRICS)
     limits = {report: limit for report, (_, limit) in reports.items()}
     return top_per_report(rows, largest_first("sessions", *slots), limits)
 
@@ -108,33 +109,30 @@ def _dimension(name: str) -> Column:
     return F.col(NESTED_DIMENSIONS.get(name, name))
 
 
+def _sessions(events: DataFrame, engagement: Engagement) -> DataFrame:
+    seconds = (F.max("event_timestamp") - F.min("event_timestamp")) / 1_000_000
+    is_engaged = (seconds > engagement.seconds) | (F.count_if(is_page_view()) >= engagement.views)
+    return (
+        events.dropna(subset=_SESSION)
+        .groupBy(*_SESSION)
+        .agg(seconds.alias("seconds"), is_engaged.alias("is_engaged"))
+    )
+
+
 def _measured(
-    events: DataFrame,
-    session_keys: Sequence[str],
-    row_keys: Sequence[str],
-    metrics: Sequence[str],
-    engagement: Engagement,
+    events: DataFrame, sessions: DataFrame, row_keys: Sequence[str], metrics: Sequence[str]
 ) -> DataFrame:
-    """Fold events into visits, then visitors, then report rows.
+    """Fold events into a visit per session and report row, then into visitors, then into rows.
 
-    Each step only adds up the one before, so no distinct count is needed, and a crawler shrinks
-    before the first shuffle.
+    Each step only adds up the one before, so no distinct count is needed. A crawler's session
+    shrinks before the first shuffle, and is split in the join if it spans very many rows.
     """
-    visits = events.groupBy(*dict.fromkeys([*session_keys, *row_keys])).agg(
-        F.min("event_timestamp").alias("first"),
-        F.max("event_timestamp").alias("last"),
+    visits = events.groupBy(*_SESSION, *row_keys).agg(
         F.count_if(is_page_view()).alias("views"),
         F.bool_or(F.col("event_name") == "first_visit").alias("is_new"),
     )
-    # A session has at most one visit per report row, however many events it has.
-    session = Window.partitionBy(*session_keys)
-    in_session = F.col(VISITOR).isNotNull() & F.col("session_id").isNotNull()
-    seconds = (F.max("last").over(session) - F.min("first").over(session)) / 1_000_000
-    is_engaged = (seconds > engagement.seconds) | (F.sum("views").over(session) >= engagement.views)
     visitors = (
-        visits.withColumns(
-            {"seconds": F.when(in_session, seconds), "is_engaged": in_session & is_engaged}
-        )
+        join_groups(visits, sessions, _SESSION, "left")
         .groupBy(VISITOR, *row_keys)
         .agg(
             F.count("seconds").alias("visits"),
@@ -144,14 +142,13 @@ def _measured(
             F.bool_or("is_new").alias("is_new"),
         )
     )
-    sessions = F.sum("visits")
     formulas = {
-        "sessions": sessions,
+        "sessions": F.sum("visits"),
         "users": F.count(VISITOR),
         "new_users": F.count(F.when(F.col("is_new"), F.col(VISITOR))),
         "pageviews": F.sum("views"),
         "engaged_sessions": F.sum("engaged"),
-        "avg_session_duration": F.try_divide(F.sum("seconds"), sessions),
-        "bounce_rate": 1 - F.try_divide(F.sum("engaged"), sessions),
+        "avg_session_duration": F.try_divide(F.sum("seconds"), F.sum("visits")),
+        "bounce_rate": 1 - F.try_divide(F.sum("engaged"), F.sum("visits")),
     }
     return visitors.groupBy(*row_keys).agg(*[formulas[name].alias(name) for name in metrics])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_groups, left_join_to_many
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans import all_plans, business, orders, projects, usage, web
+from tallyhouse.reports.traffic import traffic_report
 from tests.support import executed_plan, sample_dir
 
 REPORT_MODULES = {module.__name__ for module in (usage, business, projects, orders, web)}
@@ -70,10 +71,13 @@ def test_the_log_is_scanned_once_and_narrowly(plan_of, name, columns):
     assert re.findall(r"(\w+):", scan) == columns.split()
 
 
-@pytest.mark.parametrize("name", ["traffic_breakdowns", "search_performance_report"])
-def test_stacked_reports_share_one_scan_and_are_cut_before_the_last_shuffle(plan_of, name):
+@pytest.mark.parametrize(
+    ("name", "scans"), [("search_performance_report", 1), ("traffic_breakdowns", 2)]
+)
+def test_stacked_reports_share_their_scans_and_are_cut_early(plan_of, name, scans):
+    """Traffic needs a second, narrow scan for its sessions."""
     plan = plan_of(name)
-    assert plan.count("FileScan") == 1 and re.search("WindowGroupLimit.*Partial", plan)
+    assert plan.count("FileScan") == scans and re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["monthly_churn", "filter_usage_by_segment"])
@@ -106,6 +110,18 @@ class TestHotKey:
         keys = spark.range(-1, 60_000).toDF("key")
         assert "skew=true" in executed_plan(left_join_to_many(keys, lopsided, "key"))
 
+    def test_it_is_split_when_it_is_a_session_that_crawls_every_page(self, lopsided):
+        events = lopsided.select(
+            F.col("key").cast("string").alias("user_pseudo_id"),
+            F.col("key").alias("session_id"),
+            F.md5(F.col("x").cast("string")).alias("page_path"),
+            F.col("x").cast("bigint").alias("event_timestamp"),
+            F.lit("20250101").alias("event_date"),
+            F.lit("page_view").alias("event_name"),
+        )
+        report = traffic_report(events, ["page_path"], ["bounce_rate"], limit=1)
+        assert "skew=true" in executed_plan(report)
+
     def test_it_is_cut_to_one_row_per_task_before_the_shuffle(self, lopsided):
         plan = executed_plan(first_per_group(lopsided, ["key"], ["x"]))
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -1,79 +1,61 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the neighbour with the smallest hash. That shrinks any graph by a
-constant factor on average, so even a long chain takes only logarithmically many passes.
+Each pass merges every node into the one with the smallest hash within two steps of it. That takes a
+hub with all its spokes at once, and shrinks any graph by a constant factor on average, so even a
+long chain needs only logarithmically many passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.scratch import materialize, materialize_counted
+from tallyhouse.scratch import materialize, materialized
 
-# Once this few edges are left, one task finishes faster than further shuffles would.
-MAX_TASK_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has a neighbour with its `component`, named after one member.
 
     `edges` has two non-null columns of one type.
     """
-    edges, remaining = _store(edges)
-    merges = []
-    while remaining > max_task_edges:
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "contraction")
-        merges.append(merged)
-        edges, remaining = _store(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .select("new_a", "new_b")
-        )
-
-    schema = edges.toDF("node", "component").schema
-    labels = materialize(edges.coalesce(1).mapInPandas(_label_remainder, schema), "components")
-    for merged in reversed(merges):
-        resolved = join_groups(merged, labels.toDF("into", "component"), ["into"], "left")
-        component = F.coalesce("component", "into").alias("component")
-        labels = materialize(resolved.select("node", component), "components")
-    return labels
-
-
-def _store(edges: DataFrame) -> tuple[DataFrame, int]:
+    with ExitStack() as tables:
+
+        def store(frame: DataFrame) -> DataFrame:
+            return tables.enter_context(materialized(frame, "contraction"))
+
+        edges, merges = store(_without_repeats(edges)), []
+        while not edges.isEmpty():
+            merges.append(store(_merge_into_neighbours(edges, seed=len(merges))))
+            moved = edges.join(merges[-1].toDF("a", "new_a"), "a")
+            moved = moved.join(merges[-1].toDF("b", "new_b"), "b")
+            edges = store(_without_repeats(moved.select("new_a", "new_b")))
+
+        labels = merges.pop() if merges else edges
+        for merged in reversed(merges):
+            resolved = join_groups(merged, labels.toDF("into", "component"), ["into"], "left")
+            labels = resolved.select("node", F.coalesce("component", "into"))
+        return materialize(labels.toDF("node", "component"), "components")
+
+
+def _without_repeats(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return materialize_counted(ordered.filter(F.col("a") != F.col("b")).distinct(), "edges")
+    return ordered.filter(F.col("a") != F.col("b")).distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    steps = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    near = steps.groupBy("neighbour").agg(
+        F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best")
+    )
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+        join_groups(steps, near, ["neighbour"])
         .groupBy("node")
         .agg(F.min("best")["node"].alias("into"))
     )
-
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = [batch.to_numpy() for batch in batches]
-    if not parts:
-        return
-    codes, nodes = pd.factorize(np.concatenate(parts).ravel())
-    ends = codes.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -107,14 +107,13 @@ def test_versions_match_a_replay_one_by_one(spark, draw, per_block):
     assert rows(current_versions(history, "key", "n", "version")) == in_order(stored.values())
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 20, 1000])
-def test_components_join_long_chains_and_hubs(spark, draw, max_task_edges):
+def test_components_join_long_chains_and_hubs(spark, draw):
     chain = [f"c{n}" for n in draw.sample(range(80), 80)]
     spokes = [f"s{n}" for n in range(40)]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes)]
     edges += [("x", "y"), ("y", "x"), ("self", "self")]
 
-    labels = connected_components(frame(spark, "a string, b string", edges), max_task_edges)
+    labels = connected_components(frame(spark, "a string, b string", edges))
 
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(members for _, members in rows(groups)) == [

@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same outside Spark."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _resolve(spark, path)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tallyhouse.functions.bindings import bind
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no input can know, and so cannot imitate.
+_SENTINEL = f"end_{secrets.token_hex(8)}"
 
 
 def _enclosed(text: Column) -> Column:
-    # Spark stops reading after the first value. Inside an envelope, trailing text is an error.
-    return F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    """Make the text the first element of a list, and the sentinel the second.
+
+    Spark stops reading after one value. The sentinel is found in second place only if the text was
+    exactly one value too.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SENTINEL}":1}}]'))
 
 
 def object_fields(text: Column, names: Iterable[str]) -> Column:
@@ -21,9 +30,12 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
 
     Null unless the text is an object. This is the fast way when the keys are known.
     """
-    fields = StructType([StructField(name, StringType()) for name in names])
-    envelope = ArrayType(StructType([StructField("value", fields)]))
-    return F.get(F.from_json(_enclosed(text), envelope, _STRICT), 0)["value"]
+    fields = StructType([StructField(name, StringType()) for name in (*names, _SENTINEL)])
+
+    def if_whole(listed: Column) -> Column:
+        return F.when(F.get(listed, 1)[_SENTINEL].isNotNull(), listed[0].dropFields(_SENTINEL))
+
+    return bind(F.from_json(_enclosed(text), ArrayType(fields), _STRICT), if_whole)
 
 
 def parse_as(text: Column, data_type: str, path: str = "$") -> Column:
@@ -31,8 +43,12 @@ def parse_as(text: Column, data_type: str, path: str = "$") -> Column:
 
     A nested part of another shape than expected is null and spoils nothing else.
     """
-    inside_envelope = "$[0].value" + path.removeprefix("$")
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), inside_envelope, data_type)
+
+    def if_whole(listed: Column) -> Column:
+        return F.when(F.try_variant_get(listed, f"$[1].{_SENTINEL}", "int").isNotNull(), listed)
+
+    whole = bind(F.try_parse_json(_enclosed(text)), if_whole)
+    return F.try_variant_get(whole, "$[0]" + path.removeprefix("$"), data_type)
 
 
 def type_name(value: Column) -> Column:

@@ -59,6 +59,7 @@ def test_json_readers_agree_with_a_strict_parser_on_damaged_text(spark, read_fie
     draw = Random(0)
     damaged = [sound[:cut] for cut in range(len(sound) + 1)]
     damaged += [sound + tail for tail in ("}", "]", " x", ",", sound, " \n")]
+    damaged += [sound + tail for tail in (',"page":"2"', "}] junk", "] junk", f",{sound}", ",{}]")]
     for _ in range(400):
         at = draw.randrange(len(sound))
         damaged.append(

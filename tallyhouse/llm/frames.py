@@ -57,11 +57,6 @@ def spare_name(frame: DataFrame) -> str:
     return next(name for n in itertools.count() if (name := f"_work{n}") not in taken)
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `use` mentions it, even inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def window_starts(values: Column, size: int) -> Column:
     """List the positions, from 0, at which `size` consecutive elements of an array begin."""
     last = F.size(values) - size

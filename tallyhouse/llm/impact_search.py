@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bindings import bind
 from tallyhouse.llm.batches import as_lists, offsets_of, owners, ranges
-from tallyhouse.llm.frames import bind, spread
+from tallyhouse.llm.frames import spread
 from tallyhouse.operators.frames import evaluate_once
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize_counted

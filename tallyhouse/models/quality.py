@@ -6,32 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.frames import whole_report
-
-# Probabilities closer than one part in this many count as tied.
-RESOLUTION = 100_000
+from tallyhouse.operators.sequences import with_position
 
 
 def prediction_quality(scored: DataFrame, chance: str, outcome: str) -> DataFrame:
-    """Give one row: `cases`, `positives`, the area under the ROC curve and the Brier score.
+    """Give one row: `cases`, `positives`, the exact area under the ROC curve and the Brier score.
 
-    Cases are counted into a fixed number of probability bins, so nothing is sorted row by row.
+    The distinct probabilities are ranked in segments that each span about 0.1% of their odds.
     """
     error = F.col(chance) - F.col(outcome).cast("double")
     yes, no = F.col("yes"), F.col("no")
-    beaten = F.sum(no).over(whole_report().orderBy("bin")) - no / 2
-    return (
-        scored.groupBy(F.floor(F.col(chance) * RESOLUTION).alias("bin"))
-        .agg(
-            F.count_if(outcome).alias("yes"),
-            F.count_if(~F.col(outcome)).alias("no"),
-            F.sum(error * error).alias("squared_error"),
-        )
-        .withColumn("beaten", beaten)
-        .agg(
-            total(yes + no).alias("cases"),
-            total(yes).alias("positives"),
-            F.try_divide(F.sum(yes * F.col("beaten")), F.sum(yes * 1.0) * F.sum(no)).alias("auc"),
-            F.try_divide(F.sum("squared_error"), F.sum(yes + no)).alias("brier_score"),
-        )
+    distinct = scored.groupBy(chance).agg(
+        F.count_if(outcome).alias("yes"),
+        F.count_if(~F.col(outcome)).alias("no"),
+        F.sum(error * error).alias("squared_error"),
+    )
+    log_odds = F.log(F.col(chance) + 1e-30) - F.log(1 - F.col(chance) + 1e-30)
+    beaten = F.col("position") - no / 2
+    return with_position(distinct, [], [chance], F.floor(log_odds * 1000), weight=no).agg(
+        total(yes + no).alias("cases"),
+        total(yes).alias("positives"),
+        F.try_divide(F.sum(yes * beaten), F.sum(yes * 1.0) * F.sum(no)).alias("auc"),
+        F.try_divide(F.sum("squared_error"), F.sum(yes + no)).alias("brier_score"),
     )

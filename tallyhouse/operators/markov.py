@@ -1,94 +1,137 @@
-"""The chance of ever reaching a goal state in a Markov chain estimated from counted moves."""
+"""The chance of ever reaching a goal state in a Markov chain estimated from counted moves.
 
-from __future__ import annotations
+The chances solve a sparse linear system, which is worked on by joins alone:
+
+- States with one way on form corridors. Those are bridged by doubling, in logarithmic passes.
+- The other states are solved by generalised conjugate residuals (Eisenstat, Elman and Schultz,
+  1983). Each pass takes the best step in a new direction, so a loop costs a pass or two however
+  heavy it is. Weighting states by their visits makes the system positive definite, because no
+  state is left more often than it is entered; every pass then lowers the residual.
+"""
 
-from collections.abc import Iterator
-from functools import partial
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize, materialize_counted
+from tallyhouse.functions.numbers import total
+from tallyhouse.scratch import materialize, succession
 
-# A chain with no more distinct moves than this is solved within one task.
-MAX_TASK_MOVES = 2_000_000
-# Up to this many states, elimination beats iteration however slowly the chain mixes.
-_MAX_DENSE_STATES = 2_000
+# A new direction is kept orthogonal to so many earlier ones, which bounds the width of a row.
+_KEPT_DIRECTIONS = 32
 
 
-def reach_probability(
-    moves: DataFrame, goal: str, tolerance: float = 1e-12, max_task_moves: int = MAX_TASK_MOVES
-) -> DataFrame:
+def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) -> DataFrame:
     """Give each `state` its `visits` and the `probability` of getting from it to the goal.
 
     `moves` has one row per `source` and `target` with its `weight`; a null source is the start of
-    a walk. Visits that no move follows are exits. Walks end at the goal.
+    a walk. Visits that no move follows are exits. Walks end at the goal. The result satisfies
+    every state's equation to within `tolerance`, and is exactly 0 where the goal is out of reach.
     """
-    moves, size = materialize_counted(moves, "moves")
-    if size <= max_task_moves:
-        solve = partial(_solve_in_task, goal=goal, tolerance=tolerance)
-        return moves.coalesce(1).mapInPandas(solve, "state string, visits long, probability double")
-    return _solve_by_joins(moves, goal, tolerance)
-
-
-def _solve_by_joins(moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    """Look a step further per join. `undecided`, the chance of still walking, bounds the error."""
     source, target, weight = F.col("source"), F.col("target"), F.col("weight")
+    moves = materialize(moves, "moves")
+    # Moves from a state to itself only delay the outcome, so a run of them is one stay.
     states = moves.groupBy(target.alias("state")).agg(
         F.sum(weight).alias("visits"),
         F.sum(F.when(~source.eqNullSafe(target), weight)).alias("stays"),
     )
-    states = materialize(states, "states")
-    # Moves from a state to itself only delay the outcome, so a run of them is one stay.
-    steps = moves.filter(source != target).join(states, source == F.col("state"))
-    steps = materialize(steps.select(source, target, (weight / F.col("stays")).alias("p")), "steps")
-
-    is_goal = (F.col("state") == goal).cast("double")
-    values = states.select("state", is_goal.alias("probability"), (1 - is_goal).alias("undecided"))
-    at_goal = values.filter(F.col("state") == goal)
-    while not values.filter(F.col("undecided") > tolerance).isEmpty():
-        one_step_earlier = (
-            steps.join(values, target == F.col("state"))
-            .groupBy(source.alias("state"))
-            .agg(*[F.sum(F.col("p") * F.col(name)).alias(name) for name in values.columns[1:]])
-        )
-        values = materialize(one_step_earlier.unionByName(at_goal), "reach")
-    return states.join(values, "state", "left").select(
-        "state", "visits", F.coalesce("probability", F.lit(0.0)).alias("probability")
+    onward = moves.filter(source != target).withColumnRenamed("source", "state")
+    ways = onward.groupBy("state").agg(F.count("*").alias("ways"))
+    states = materialize(states.join(ways, "state", "left"), "states")
+    steps = onward.join(states, "state").withColumn("p", weight / F.col("stays"))
+
+    is_corridor, step = F.col("ways") == 1, ["state", "target", "p"]
+    bridges = _bridge(steps.filter(is_corridor).select(step))
+    forks = materialize(_across(steps.filter(~is_corridor).select(step), bridges), "steps")
+    solved = _solve(states.filter(~is_corridor), forks, goal, tolerance)
+
+    known = solved.union(states.filter(F.col("state") == goal).select("state", F.lit(1.0)))
+    in_corridors = bridges.join(known.toDF("target", "chance"), "target")
+    chances = known.union(in_corridors.select("state", F.col("p") * F.col("chance")))
+    probability = F.least(F.greatest(F.zeroifnull("chance"), F.lit(0.0)), F.lit(1.0))
+    return states.join(chances, "state", "left").select(
+        "state", "visits", probability.alias("probability")
+    )
+
+
+def _across(steps: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Continue each step over the bridge that begins where it ends, if there is one."""
+    return steps.join(bridges.toDF("target", "beyond", "share"), "target", "left").select(
+        "state",
+        F.coalesce("beyond", "target").alias("target"),
+        (F.col("p") * F.coalesce("share", F.lit(1.0))).alias("p"),
+        F.col("beyond").isNotNull().alias("went_on"),
     )
 
 
-def _solve_in_task(
-    batches: Iterator[pd.DataFrame], goal: str, tolerance: float
-) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if not parts:
-        return
-    moves = pd.concat(parts)
-    target, states = pd.factorize(moves["target"])
-    source, weight = states.get_indexer(moves["source"]), moves["weight"].to_numpy()
-    size = len(states)
-    stays = np.bincount(target, weight * (source != target), size)
-    is_step = (source >= 0) & (source != target)
-    start, end = source[is_step], target[is_step]
-    p = weight[is_step] / stays[start]
-
-    def step_back(values: np.ndarray) -> np.ndarray:
-        return np.bincount(start, p * values[end], size)
-
-    is_goal = np.asarray(states == goal, dtype=float)
-    reaches = is_goal > 0
-    while (newly_found := (step_back(reaches) > 0) & ~reaches).any():
-        reaches |= newly_found
-    if size <= _MAX_DENSE_STATES:
-        system = np.eye(size)
-        system[start, end] = -p
-        probability = np.where(reaches, np.linalg.solve(system, is_goal), 0).clip(is_goal, 1)
-    else:
-        probability, undecided = is_goal, reaches - is_goal
-        while undecided.max() > tolerance:
-            probability, undecided = step_back(probability) + is_goal, step_back(undecided)
-    visits = np.bincount(target, weight, size).astype("int64")
-    yield pd.DataFrame({"state": states, "visits": visits, "probability": probability})
+def _bridge(corridors: DataFrame) -> DataFrame:
+    """Lead every corridor state to the corridor's end. Only rings go on for ever, all alike."""
+    with succession("bridges") as store:
+        bridges, still_going = store(corridors), None
+        while True:
+            longer = store(_across(bridges, bridges))
+            before, still_going = still_going, longer.filter("went_on").count()
+            bridges = longer.drop("went_on")
+            if still_going in (0, before):
+                return materialize(bridges, "bridges")
+
+
+def _solve(states: DataFrame, steps: DataFrame, goal: str, tolerance: float) -> DataFrame:
+    """Give each state its `chance`. Rows carry their part of every direction and of its image."""
+    stays, residual, image, images = map(F.col, ("stays", "residual", "image", "images"))
+    at_once = steps.groupBy("state").agg(
+        total(F.when(F.col("target") == goal, F.col("p"))).alias("residual")
+    )
+    nothing = F.array().cast("array<double>")
+    rows = states.select("state", stays).join(at_once, "state")
+    rows = rows.withColumns({"chance": F.lit(0.0), "directions": nothing, "images": nothing})
+    kept = 0
+    with succession("solver") as store:
+        while True:
+            seen = Observation()
+            overlaps = [total(stays * image * images[n]).alias(f"{n}") for n in range(kept)]
+            largest = F.zeroifnull(F.max(F.abs(residual))).alias("largest")
+            rows = store(_with_image(rows, steps).observe(seen, largest, *overlaps))
+            if seen.get["largest"] <= tolerance:
+                return materialize(rows.select("state", "chance"), "chances")
+            rows = _advance(rows, [seen.get[f"{n}"] for n in range(kept)])
+            kept = min(kept + 1, _KEPT_DIRECTIONS)
+
+
+def _with_image(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Apply the system's matrix to the residual."""
+    ahead = (
+        steps.join(rows.select(F.col("state").alias("target"), "residual"), "target")
+        .groupBy("state")
+        .agg(F.sum(F.col("p") * F.col("residual")).alias("ahead"))
+    )
+    image = F.col("residual") - F.zeroifnull("ahead")
+    return rows.join(ahead, "state", "left").withColumn("image", image).drop("ahead")
+
+
+def _advance(rows: DataFrame, overlaps: list[float]) -> DataFrame:
+    """Take what is new in the residual as a direction, and go as far along it as helps most."""
+    amounts = F.lit(overlaps).cast("array<double>")
+
+    def new_part(name: str, earlier: str) -> Column:
+        parts = F.zip_with(earlier, amounts, lambda value, amount: value * amount)
+        return F.aggregate(parts, F.col(name), lambda rest, part: rest - part)
+
+    def remembered(name: str) -> Column:
+        return F.slice(F.array_prepend(f"{name}s", F.col(name) / square**0.5), 1, _KEPT_DIRECTIONS)
+
+    stays, residual, image = F.col("stays"), F.col("residual"), F.col("image")
+    rows = rows.withColumns(
+        {"direction": new_part("residual", "directions"), "image": new_part("image", "images")}
+    )
+    square, along = rows.agg(F.sum(stays * image * image), F.sum(stays * image * residual)).first()
+    if not along:
+        raise ValueError("The moves are not those of walks that begin and end.")
+    return rows.withColumns(
+        {
+            "chance": F.col("chance") + F.col("direction") * (along / square),
+            "residual": residual - image * (along / square),
+            "directions": remembered("direction"),
+            "images": remembered("image"),
+        }
+    ).drop("direction", "image")

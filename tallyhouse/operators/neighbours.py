@@ -9,12 +9,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.ranking import first_per_group, top_per_group
 
 # Scores are compared to nine decimals, so that float noise never decides between equal ones.
 SCORE_STEPS = 10**9
@@ -24,6 +24,10 @@ QUERY_BLOCK, ITEM_BLOCK = 1_024, 8_192
 BUCKET_SIZE = 256
 # A bucket is split once it holds this many times the intended number of vectors.
 _OVERFULL = 4
+# The further bits of a hash, each the side of a hyperplane, by which a full bucket is split.
+_FINE_BITS = 20
+# Vectors are also dealt out by id, in groups so large that each finds enough candidates.
+_SPARE_CANDIDATES = 64
 
 
 def nearest_exact(
@@ -32,32 +36,43 @@ def nearest_exact(
     query_key: str,
     item_keys: Sequence[str],
     limit: int,
+    one_per_first_key: bool = False,
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
 ) -> DataFrame:
     """Give each query its `limit` closest items, with their columns, `score` and `rank`.
 
     Both frames have a `vector`; null and zero vectors take no part, and `item_keys` break ties.
+    With `one_per_first_key`, only the best of the items that share their first key counts.
+
     Queries that fit one block are broadcast, and the items are then scanned without a shuffle.
-    More queries than that meet the items block by block.
+    More queries than that meet the items' keys and vectors block by block.
     """
     queries = queries.select(query_key, "vector").filter(F.col("vector").isNotNull())
     items = items.filter(F.col("vector").isNotNull())
-    payload = items.drop("vector").schema
-    schema = StructType([queries.schema[query_key], *payload]).toNullable()
-    schema = schema.add("score", "double").add("_steps", "long")
+
+    def scored_schema(offered: DataFrame) -> StructType:
+        columns = StructType([queries.schema[query_key], *offered.drop("vector").schema])
+        return columns.toNullable().add("score", "double").add("_steps", "long")
 
     def best_in_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by([(key, "ascending") for key in item_keys])
-        rows, columns, scores = _best_matches(_matrix(asked), _matrix(stored), limit)
+        rivals = stored[item_keys[0]].to_numpy() if one_per_first_key else None
+        rows, columns, scores = _best_matches(_matrix(asked), _matrix(stored), limit, rivals=rivals)
         return (
-            stored.select(payload.names)
+            stored.drop_columns("vector")
             .take(columns)
             .add_column(0, query_key, asked[query_key].take(rows))
             .append_column("score", pa.array(scores))
             .append_column("_steps", pa.array(_steps(scores)))
         )
 
+    def best_overall(candidates: DataFrame) -> DataFrame:
+        order = [F.desc("_steps"), *item_keys]
+        if one_per_first_key:
+            candidates = first_per_group(candidates, [query_key, item_keys[0]], order)
+        return top_per_group(candidates, [query_key], order, limit).drop("_steps")
+
     first_block = queries.limit(query_block + 1).toArrow()
     if first_block.num_rows <= query_block:
         shared = items.sparkSession.sparkContext.broadcast(first_block)
@@ -66,19 +81,19 @@ def nearest_exact(
             for batch in batches:
                 yield from best_in_block(shared.value, pa.table(batch)).to_batches()
 
-        candidates = items.mapInArrow(scan, schema)
-    else:
-        query_side = ("_query_block", math.ceil(queries.count() / query_block))
-        item_side = ("_item_block", max(1, math.ceil(items.count() / item_block)))
-        grid = (query_side[0], item_side[0])
-        candidates = (
-            _tiled(queries, [query_key], query_side, item_side)
-            .groupBy(*grid)
-            .cogroup(_tiled(items, item_keys, item_side, query_side).groupBy(*grid))
-            .applyInArrow(best_in_block, schema)
-        )
-    order = [F.desc("_steps"), *item_keys]
-    return top_per_group(candidates, [query_key], order, limit).drop("_steps")
+        return best_overall(items.mapInArrow(scan, scored_schema(items)))
+
+    query_side = ("_query_block", math.ceil(queries.count() / query_block))
+    item_side = ("_item_block", max(1, math.ceil(items.count() / item_block)))
+    grid = (query_side[0], item_side[0])
+    tiles = _tiled(items.select(*item_keys, "vector"), item_keys, item_side, query_side)
+    candidates = (
+        _tiled(queries, [query_key], query_side, item_side)
+        .groupBy(*grid)
+        .cogroup(tiles.groupBy(*grid))
+        .applyInArrow(best_in_block, scored_schema(tiles))
+    )
+    return join_groups(best_overall(candidates.drop(*grid)), items.drop("vector"), item_keys)
 
 
 def nearest_approximate(
@@ -93,20 +108,27 @@ def nearest_approximate(
     squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
     is_usable = (F.array_size("vector") == size) & (F.log(squares) < math.inf)
     usable = vectors.select("id", "vector").filter(is_usable)
-    buckets = max(1, usable.count() // bucket_size)
-    bits = math.ceil(math.log2(buckets))
-
-    # One table deals vectors out by id. Its even buckets give everyone enough candidates.
-    hashes = F.array(F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    if bits:
-        hashes = F.concat(hashes, _polytope_hashes(size, bits, 3 + bits // 2, seed))
-    placed = usable.select("*", F.posexplode(hashes).alias("table", "bucket"))
+    count = usable.count()
+    bits = math.ceil(math.log2(max(2, count // bucket_size)))
+
+    groups = max(1, count // (_SPARE_CANDIDATES + limit))
+    by_id = F.shiftleft(F.pmod(F.xxhash64("id"), F.lit(groups)), _FINE_BITS)
+    hashes = F.array_prepend(_polytope_hashes(size, bits, 3 + bits // 2, seed), by_id)
+    placed = usable.select("*", F.posexplode(hashes).alias("table", "hash"))
+    placed = placed.withColumn("bucket", F.shiftright("hash", _FINE_BITS))
+
+    # A full bucket is cut into runs of neighbouring hashes. Only equal hashes are cut by id.
+    bucket, alike = Window.partitionBy("table", "bucket"), F.col("count")
     overfull = (
-        placed.groupBy("table", "bucket")
-        .agg(F.floor(F.count("*") / bucket_size).alias("shards"))
-        .filter(F.col("shards") >= _OVERFULL)
+        placed.groupBy("table", "bucket", "hash")
+        .count()
+        .withColumn("before", F.sum(alike).over(bucket.orderBy("hash")) - alike)
+        .withColumn("size", F.sum(alike).over(bucket))
+        .filter(F.col("size") >= _OVERFULL * bucket_size)
+        .drop("bucket")
     )
-    shard = F.pmod(F.xxhash64("id", "table"), F.coalesce("shards", F.lit(1)))
+    place = F.col("before") + F.pmod(F.xxhash64("id", "table"), alike)
+    shard = F.floor(place / F.col("size") * F.floor(F.col("size") / bucket_size))
 
     def best_in_bucket(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
@@ -118,7 +140,7 @@ def nearest_approximate(
 
     id_type = usable.schema["id"].dataType.simpleString()
     candidates = (
-        join_groups(placed, overfull, ["table", "bucket"], "left")
+        join_groups(placed, overfull, ["table", "hash"], "left")
         .withColumn("shard", shard)
         .groupBy("table", "bucket", "shard")
         .applyInArrow(best_in_bucket, f"id {id_type}, neighbour_id {id_type}, score double")
@@ -139,9 +161,12 @@ def _tiled(
 
 
 def _polytope_hashes(size: int, bits: int, tables: int, seed: int) -> Column:
-    """Hash `vector` once per table. Each digit names the closest of some random axes."""
+    """Hash `vector` once per table, to `bits` and the fine bits after them.
+
+    Each digit names the closest of some random axes.
+    """
     digits = math.ceil(bits / min(7, size.bit_length()))
-    widths = [len(part) for part in np.array_split(range(bits), digits)]
+    widths = [len(part) for part in np.array_split(range(bits), digits)] + [1] * _FINE_BITS
     random = np.random.default_rng(seed)
     axes = [
         [np.linalg.qr(random.normal(size=(size, 2 ** (width - 1))))[0] for width in widths]
@@ -172,9 +197,16 @@ def _steps(scores: np.ndarray) -> np.ndarray:
 
 
 def _best_matches(
-    queries: np.ndarray, items: np.ndarray, limit: int, skip_diagonal: bool = False
+    queries: np.ndarray,
+    items: np.ndarray,
+    limit: int,
+    skip_diagonal: bool = False,
+    rivals: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return (query row, item row, cosine) of each query's best items; earlier items win ties."""
+    """Return (query row, item row, cosine) of each query's best items; earlier items win ties.
+
+    Of consecutive items that are equal in `rivals`, only the best counts.
+    """
     query_norms, item_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
     asking, offered = np.flatnonzero(query_norms > 0), np.flatnonzero(item_norms > 0)
     kept = min(limit, len(offered) - skip_diagonal)
@@ -185,6 +217,10 @@ def _best_matches(
     order = np.arange(len(offered)) - _steps(scores) * len(offered)
     if skip_diagonal:
         np.fill_diagonal(order, np.iinfo(np.int64).max)
-    best = np.argpartition(order, kept - 1, axis=1)[:, :kept]
+    if rivals is not None:
+        changes = np.flatnonzero(rivals[offered][1:] != rivals[offered][:-1]) + 1
+        order = np.minimum.reduceat(order, np.append(0, changes), axis=1)
+        kept = min(kept, order.shape[1])
+    best = np.partition(order, kept - 1, axis=1)[:, :kept] % len(offered)
     best_scores = np.take_along_axis(scores, best, axis=1)
     return np.repeat(asking, kept), offered[best].ravel(), best_scores.ravel()

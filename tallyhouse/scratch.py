@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +50,18 @@ def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _through_table(frame, folder)
 
 
+@contextmanager
+def succession(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a function that materializes each pass of a loop, and then frees the one before."""
+    with ExitStack() as latest:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(materialized(frame, label))
+
+        yield store
+
+
 def _through_table(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

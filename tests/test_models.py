@@ -78,3 +78,9 @@ def test_quality_counts_a_tie_as_half(spark):
     cases = [(0.1, False), (0.5, False), (0.5, True), (0.9, True)]
     quality = prediction_quality(frame(spark, "p double, y boolean", cases), "p", "y")
     assert rows(quality) == [(4, 2, 0.875, pytest.approx(0.13))]
+
+
+def test_quality_tells_the_scores_of_rare_events_apart(spark):
+    cases = [(0.0, False), (1e-9, False), (1.0001e-9, True), (2e-9, False), (1.0, True)]
+    quality = prediction_quality(frame(spark, "p double, y boolean", cases), "p", "y")
+    assert rows(quality, "auc") == [(pytest.approx(5 / 6),)]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import statistics
+from itertools import pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.operators import markov
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_as_of, left_join_to_many
@@ -17,7 +20,7 @@ from tallyhouse.operators.neighbours import nearest_approximate, nearest_exact
 from tallyhouse.operators.ranking import count_standings
 from tallyhouse.operators.sequences import exact_median, with_position, with_previous
 from tallyhouse.operators.versions import BLOCK_BITS, current_versions, with_outcome
-from tests.support import frame, in_order, rows, utc
+from tests.support import column, frame, in_order, rows, utc
 
 KEYS = [None, "hot", "hot", "hot", "a", "b"]
 
@@ -123,21 +126,42 @@ def test_components_join_long_chains_and_hubs(spark, draw):
     ]
 
 
-@pytest.mark.parametrize("method", ["dense", "iterated", "joined"])
-def test_reach_probability_with_loops_and_dead_ends(spark, monkeypatch, method):
+@pytest.fixture
+def solve(spark, monkeypatch):
+    """Solve a chain, and count the passes that it takes."""
+    passes = mock.Mock(wraps=scratch.materialized)
+    monkeypatch.setattr(scratch, "materialized", passes)
+
+    def run(moves):
+        given = frame(spark, "source string, target string, weight long", moves)
+        return markov.reach_probability(given, "goal"), passes.call_count
+
+    return run
+
+
+def test_a_very_heavy_loop_takes_few_passes(solve):
+    moves = [(None, "a", 2), ("a", "b", 1_000_000), ("b", "a", 999_999)]
+    solved, passes = solve([*moves, ("b", "goal", 1), ("a", "away", 1)])
+    half = pytest.approx(0.5, abs=1e-6)
+    assert column(solved.orderBy("state").limit(3), "probability") == [0, half, half]
+    assert passes <= 7
+
+
+def test_long_corridors_and_rings_take_few_passes(solve):
+    pages = [None, *(f"page{n}" for n in range(500)), "goal"]
+    ring = [(None, "x", 1), ("x", "y", 1_000_000), ("y", "x", 999_999)]
+    solved, passes = solve([*((here, there, 1) for here, there in pairwise(pages)), *ring])
+    assert column(solved, "probability") == [0, 0, *[1] * 501]
+    assert passes <= 13
+
+
+def test_reach_probability_with_loops_and_dead_ends(solve):
     moves = [
         *[(None, "home", 95), ("home", "plans", 10), ("home", "blog", 20)],
         *[("plans", "plans", 1000), ("plans", "home", 5), ("plans", "goal", 4)],
         *[("blog", "blog", 3)],
     ]
-    if method == "iterated":
-        monkeypatch.setattr(markov, "_MAX_DENSE_STATES", 0)
-    solved = markov.reach_probability(
-        frame(spark, "source string, target string, weight long", moves),
-        "goal",
-        tolerance=1e-9,
-        max_task_moves=0 if method == "joined" else 100,
-    )
+    solved, _ = solve(moves)
     assert rows(solved) == [
         ("blog", 23, 0.0),
         ("goal", 4, 1.0),
@@ -175,6 +199,21 @@ def test_exact_neighbours_whether_broadcast_or_tiled(spark, draw, query_block):
     assert rows(found, "query", "rank", "item", "score") == expected
 
 
+@pytest.mark.parametrize("query_block", [1, 100])
+def test_only_the_best_item_of_each_first_key_may_count(spark, query_block):
+    items = [("a", 1, "x", [1.0, 0.0]), ("a", 2, "y", [1.0, 0.1]), ("b", 1, "z", [1.0, 1.0])]
+    found = nearest_exact(
+        frame(spark, "query int, vector array<float>", [(0, [1.0, 0.0]), (1, [0.0, 1.0])]),
+        frame(spark, "owner string, n int, text string, vector array<float>", items).coalesce(1),
+        "query",
+        ["owner", "n"],
+        limit=2,
+        one_per_first_key=True,
+        query_block=query_block,
+    )
+    assert [row[2] for row in rows(found, "query", "rank", "text")] == ["x", "z", "z", "y"]
+
+
 def test_approximate_neighbours_when_a_third_of_the_vectors_are_copies(spark):
     matrix = np.random.default_rng(0).normal(size=(1500, 16))
     matrix[:500] = matrix[0]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder that end in one suffix to end in another."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            system, file = _resolve(spark, f"{folder}/{name}")
+            system.rename(file, _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")[1])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the text of a small UTF-8 file; a missing file reads as empty."""
     system, location = _resolve(spark, path)
@@ -45,13 +53,28 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder."""
-    system, location = _resolve(spark, path)
-    stream = system.create(location, True)
+    """Write a small UTF-8 file beside its place and rename it there, so none is seen in part."""
+    system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    _, location = _resolve(spark, path)
+    if system.getUri().getScheme() == "file":
+        # A checksum file could not be renamed in the same step.
+        system = system.getRawFileSystem()
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        _rename_over(spark, system, draft, location)
+
+
+def _rename_over(spark: SparkSession, system, source, target) -> None:
+    """HDFS renames onto an existing file only through its newer interface."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 class TransientFolder:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
@@ -12,12 +13,11 @@ from tallyhouse.functions.json_text import parse_as, type_name
 from tallyhouse.operators.frames import evaluate_once, literal_frame, union_all
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import work_folder
 from tallyhouse.sources import files
 
 ID_FIELD = "_id"
-# A spreadsheet's width. A collection with more fields uses its keys as data and fits no CSV.
-MAX_CSV_COLUMNS = 16_384
+FORMATS = ("csv", "json")
 
 
 def profile(documents: DataFrame) -> DataFrame:
@@ -31,28 +31,43 @@ def profile(documents: DataFrame) -> DataFrame:
 
 
 def export_collections(
-    documents: DataFrame, root: str, limit: int | None = None
+    documents: DataFrame,
+    root: str,
+    limit: int | None = None,
+    collections: Sequence[str] = (),
+    formats: Sequence[str] = FORMATS,
 ) -> dict[str, list[str]]:
-    """Write each collection to `<root>/csv` and `<root>/json`, with all values as text.
+    """Write the named collections, or all, to `<root>/csv` and `<root>/json`, all values as text.
 
     Returns each collection's fields in column order: the id, then all others that occur, sorted.
     With `limit`, only that many documents per collection are exported, lowest ids first.
     """
+    if unknown := set(formats) - set(FORMATS):
+        raise ValueError(f"Documents are exported as {' or '.join(FORMATS)}, not {min(unknown)}.")
+    if collections:
+        documents = documents.filter(F.col("collection").isin(*collections))
     if limit is not None:
         documents = top_per_group(documents, ["collection"], ["doc_id"], limit)
-    record = F.map_from_entries("entries").alias("record")
+    spark, record = documents.sparkSession, F.map_from_entries("entries").alias("record")
     parsed = _with_entries(documents, "string").select("collection", record)
-    with materialized(parsed, "export") as records:
-        layout = _field_layout(records)
-
-        def write(collection: str) -> None:
-            rows = records.filter(F.col("collection") == collection)
-            columns = [F.col("record")[name].alias(name) for name in layout[collection]]
-            files.write_csv(rows.select(*columns), export_path(root, "csv", collection))
-            rows.select(F.to_json("record")).write.text(export_path(root, "json", collection))
-
-        for_each(documents.sparkSession, layout, write)
-    return layout
+    parsed = parsed.withColumn("part", F.xxhash64("collection"))
+    with work_folder(spark, "export") as folder:
+        parsed.write.partitionBy("part").parquet(f"{folder}/records")
+        records = spark.read.schema(parsed.schema).parquet(f"{folder}/records")
+
+        def write(collection: str) -> list[str]:
+            in_part = records.filter(F.col("part") == F.xxhash64(F.lit(collection)))
+            rows = in_part.filter(F.col("collection") == collection)
+            fields = _fields_of(rows)
+            if "csv" in formats:
+                cells = rows.select(_values_of(F.col("record"), fields))
+                files.write_csv_arrays(cells, fields, export_path(root, "csv", collection))
+            if "json" in formats:
+                rows.select(F.to_json("record")).write.text(export_path(root, "json", collection))
+            return fields
+
+        names = records.select("collection").distinct().collect()
+        return for_each(spark, sorted(row.collection for row in names), write)
 
 
 def audit_export(spark: SparkSession, root: str, layout: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -60,7 +75,7 @@ def audit_export(spark: SparkSession, root: str, layout: Mapping[str, Sequence[s
     nothing = literal_frame(spark, [], "format string, collection string, values array<string>")
     exported = [
         _read_values(spark, root, file_format, collection, fields)
-        for file_format in ("csv", "json")
+        for file_format in FORMATS
         for collection, fields in layout.items()
     ]
     counts = (
@@ -94,16 +109,16 @@ def _with_entries(documents: DataFrame, value_type: str) -> DataFrame:
     return evaluate_once(documents, "entries", F.concat(F.array(own), others))
 
 
-def _field_layout(records: DataFrame) -> dict[str, list[str]]:
-    fields = records.select("collection", F.explode(F.map_keys("record")).alias("field")).distinct()
-    in_column_order = [F.col("field") != ID_FIELD, "field"]
-    leading = top_per_group(fields, ["collection"], in_column_order, MAX_CSV_COLUMNS + 1)
-    layout: dict[str, list[str]] = {}
-    for row in sorted(leading.collect(), key=lambda row: (row.collection, row.rank)):
-        if row.rank > MAX_CSV_COLUMNS:
-            raise ValueError(f"Collection {row.collection!r} has over {MAX_CSV_COLUMNS} fields.")
-        layout.setdefault(row.collection, []).append(row.field)
-    return layout
+def _fields_of(records: DataFrame) -> list[str]:
+    """Fetch one collection's header."""
+    keys = records.select(F.explode(F.map_keys("record"))).distinct().collect()
+    return sorted((row[0] for row in keys), key=lambda name: (name != ID_FIELD, name))
+
+
+def _values_of(record: Column, fields: Sequence[str]) -> Column:
+    """List a record's values in the order of the fields, through a hash table of its keys."""
+    names = F.from_json(F.lit(json.dumps(fields)), "array<string>")
+    return F.map_values(F.map_zip_with(F.map_from_arrays(names, names), record, lambda k, n, v: v))
 
 
 def _read_values(
@@ -112,11 +127,9 @@ def _read_values(
     """Read an export by position: field names may differ only in case, but column names may not."""
     path = export_path(root, file_format, collection)
     if file_format == "json":
-        rows = spark.read.text(path).select(F.json_tuple("value", *fields))
+        record = F.from_json("value", "map<string, string>")
+        rows = spark.read.text(path).select(_values_of(record, fields))
     else:
-        rows = files.read_csv(spark, path, ", ".join(f"c{n} string" for n in range(len(fields))))
-    return rows.select(
-        F.lit(file_format).alias("format"),
-        F.lit(collection).alias("collection"),
-        F.array(*rows.columns).alias("values"),
-    )
+        rows = files.read_csv_arrays(spark, path, len(fields))
+    labels = {"format": F.lit(file_format), "collection": F.lit(collection)}
+    return rows.toDF("values").withColumns(labels)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyhouse import filesystem
 
 # RFC 4180 quoting. Spark's default escapes with backslashes, which other tools misread.
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_NEEDS_QUOTES = r'[",\r\n]|^\s*$'
+# The low bits of `monotonically_increasing_id` count the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
 # Spark's default format stops at milliseconds.
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_DIALECT = {"ignoreNullFields": "false", "timestampFormat": _EXACT_TIME}
@@ -43,6 +51,29 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
+def write_csv_arrays(frame: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write CSV files from one column of text arrays, so that the plan does not grow with them."""
+
+    def cell(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+    def title(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"' if re.search(_NEEDS_QUOTES, name) else name
+
+    line = F.array_join(F.transform("cells", cell), ",", null_replacement="")
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    lines = F.concat_ws("\n", F.when(opens_file, ",".join(map(title, header))), line)
+    frame.toDF("cells").select(lines).write.option("maxRecordsPerFile", 0).text(path)
+    filesystem.change_suffixes(frame.sparkSession, path, ".txt", ".csv")
+
+
+def read_csv_arrays(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Read CSV files with a header as one column of text arrays."""
+    columns = StructType([StructField(f"c{n}", StringType()) for n in range(width)])
+    return read_csv(spark, path, columns, maxColumns=width + 1).select(F.array("*"))
+
+
 def write_json(frame: DataFrame, path: str) -> None:
     """Write UTF-8 JSON Lines files that keep null fields into a new folder."""
     frame.write.options(**JSON_DIALECT).json(path)

@@ -90,6 +90,24 @@ def test_documents_export_under_the_union_of_their_keys(spark, tmp_path):
         ]
 
 
+def test_a_collection_of_any_width_is_exported(spark, tmp_path):
+    wide = {f"key{n:05}": f'"{n}",' for n in range(16_400)}
+    source = documents(spark, json.dumps(wide), "{}", collection="wide")
+
+    document_fields.export_collections(source, str(tmp_path))
+
+    exported = []
+    for path in tmp_path.glob("csv/wide/*.csv"):
+        with path.open(newline="") as file:
+            exported += csv.DictReader(file)
+    assert sorted(exported, key=lambda record: record["_id"]) == [
+        {"_id": "d0", **wide},
+        {"_id": "d1", **dict.fromkeys(wide, "")},
+    ]
+    lines = "".join(path.read_text() for path in tmp_path.glob("json/wide/part-*")).splitlines()
+    assert list(map(json.loads, sorted(lines))) == [{"_id": "d0", **wide}, {"_id": "d1"}]
+
+
 def test_a_snapshot_reads_the_first_entry_of_the_last_filled_group(spark):
     def traffic(*counts):
         return {"metricName": "Traffic", "information": [{"totalSessionCount": n} for n in counts]}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match, lookup
@@ -14,8 +14,24 @@ from tallyhouse.transcripts.stop_words import content_words
 
 EXCERPT_SEPARATOR = "\n\n---\n\n"
 
-# Letters that give a language away, tried in this order; anything else is taken for English.
-LANGUAGE_LETTERS = {"uk": "(?iu)[ґєії]", "ru": r"\p{IsCyrillic}"}
+# What gives a language away, tried in this order; anything else is taken for English. First come
+# letters that only one of the two alphabets has, then common words that only one language has.
+LANGUAGE_SIGNS = (
+    ("uk", "[ґєії]"),
+    ("ru", "[ёъыэ]"),
+    ("ru", r"\b(и|или|с|что|кто|как|какая|какой|где|когда|почему|сколько|будет|нужно)\b"),
+    ("uk", r"\b(й|з|та|але|або|чи|що|щодо|це|цей|хто|як|яка|яке|який|де|коли|чому|ми|ви|вони)\b"),
+    ("uk", r"\b(буде|було|був|була|були|треба|ще|вже|також)\b"),
+    ("ru", r"\p{IsCyrillic}"),
+)
+# Words with which a question refers to the conversation itself rather than to its subject.
+FRAMING = """
+    say says said tell told mention mentioned discuss discussed talk talked
+    сказал сказала сказали говорили обсуждали сказав обговорювали
+""".split()
+# The time and the speaker that open a turn line.
+_TURN_OPENING = r"^\[[^\]]*\] (.*?): "
+
 LEAD_INS = {
     "en": "From the transcripts:",
     "ru": "Из расшифровок:",
@@ -51,20 +67,15 @@ def generate_answers(
 
 
 def quote_answers(questions: DataFrame, hits: DataFrame, max_quotes: int = 3) -> DataFrame:
-    """Answer without a model, by quoting the turns that cover most of the question's words.
+    """Answer without a model, by quoting the retrieved turns that cover most of the question.
 
-    Every quote cites its meeting and date, and the wording around them is in the question's
-    language. If no retrieved turn shares a meaningful word with the question, the answer says so.
+    Only what was spoken counts, and rare words count more than common ones. Every quote cites its
+    meeting and date, and the wording around them is in the question's language. If no turn covers
+    more than half of the question, the answer says so.
     """
     asked = questions.select("question_id", "question")
-    turns = (
-        hits.withColumnRenamed("rank", "hit")
-        .join(asked.withColumn("wanted", content_words(F.col("question"))), "question_id")
-        .select("*", F.posexplode(F.split("text", "\n")).alias("line", "quote"))
-        .withColumn("shared", F.array_size(F.array_intersect("wanted", words(F.col("quote")))))
-        .filter(F.col("shared") > 0)
-    )
-    best_first = [F.desc("shared"), F.length("quote"), "hit", "line"]
+    turns = _with_coverage(asked, hits.withColumnRenamed("rank", "hit")).filter("coverage > 0.5")
+    best_first = [F.desc("coverage"), F.length("quote"), "hit", "line"]
     citation = F.format_string("%s (%s, %s)", "quote", "meeting", "date")
     cited = (
         top_per_group(turns, ["question_id"], best_first, max_quotes)
@@ -88,6 +99,32 @@ def quote_answers(questions: DataFrame, hits: DataFrame, max_quotes: int = 3) ->
     )
 
 
+def _with_coverage(asked: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each turn of the hits its `coverage`, the weighted share of its question's words.
+
+    A word weighs more the fewer of the question's turns have it. Names of their speakers do not
+    count as words of the question.
+    """
+    retrieved, word = Window.partitionBy("question_id"), F.col("word")
+    speaker = F.regexp_extract("quote", _TURN_OPENING, 1)
+    names = F.flatten(F.collect_set(words(speaker)).over(retrieved))
+    wanted = F.array_except(content_words(F.col("question")), F.lit(FRAMING))
+    is_spoken = F.array_contains("spoken", word)
+    same_word = Window.partitionBy("question_id", "word")
+    weight = F.log1p(F.count("*").over(same_word) / (1 + F.count_if(is_spoken).over(same_word)))
+    coverage = F.sum(F.when(is_spoken, F.col("weight"))) / F.sum("weight")
+    return (
+        hits.join(asked.withColumn("wanted", wanted), "question_id")
+        .select("*", F.posexplode(F.split("text", "\n")).alias("line", "quote"))
+        .withColumn("spoken", words(F.regexp_replace("quote", _TURN_OPENING, "")))
+        .withColumn("wanted", F.array_except("wanted", names))
+        .withColumn("word", F.explode("wanted"))
+        .withColumn("weight", weight)
+        .groupBy("question_id", "hit", "line", "quote", "meeting", "date", "recording_id")
+        .agg(F.round(coverage, 9).alias("coverage"))
+    )
+
+
 def _language(question: Column) -> Column:
-    cases = ((question.rlike(letters), name) for name, letters in LANGUAGE_LETTERS.items())
+    cases = ((question.rlike(f"(?iuU){sign}"), name) for name, sign in LANGUAGE_SIGNS)
     return first_match(cases, "en")

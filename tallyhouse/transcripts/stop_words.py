@@ -10,10 +10,13 @@ from tallyhouse.functions.text import words
 
 LANGUAGES = ("english", "russian")
 
-# Spoken fillers, which lists for written text leave out.
-FILLERS = "yes yeah okay ok maybe really think see try need less today week next well like".split()
+# Interjections and hedges of speech, which lists for written text leave out.
+FILLERS = "yes yeah okay ok um uh hmm maybe really".split()
 # The commonest Ukrainian function words; Spark ships no list for that language.
-UKRAINIAN = "і й та але що це як так ні ми ви він вона вони у з із до для про чи хто де".split()
+UKRAINIAN = """
+    і й та але або що це цей ця ці як який яка яке які так ні ми ви він вона вони у з із до для про
+    щодо чи хто де коли чому скільки є буде було був була були ще вже також
+""".split()
 
 
 def is_content_word(word: Column) -> Column:

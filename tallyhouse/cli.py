@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -14,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.plans import all_plans
 from tallyhouse.session import build_session
-from tallyhouse.sources.document_fields import export_collections
+from tallyhouse.sources import document_fields
 from tallyhouse.sources.landing import Landing
-from tallyhouse.streaming.active_visitors import start_active_visitors
+from tallyhouse.streaming.active_visitors import start_active_visitors, start_live_visitors
 from tallyhouse.streaming.cap_alerts import start_cap_alerts
 from tallyhouse.streaming.log_ingest import start_log_ingest
 from tallyhouse.streaming.meeting_notices import start_meeting_notices
 from tallyhouse.streaming.ux_snapshots import start_ux_snapshots
 from tallyhouse.sync import daily, logs, web_exports
-from tallyhouse.sync.history import HISTORY, backfill_by_day
-from tallyhouse.transcripts.answers import quote_answers
-from tallyhouse.transcripts.index import ChunkIndex
+from tallyhouse.sync.history import HISTORY, backfill_by_day, refresh_monthly_snapshots
+from tallyhouse.transcripts.answers import generate_answers, quote_answers
+from tallyhouse.transcripts.embedding import DEFAULT_EMBEDDER, named_embedder
+from tallyhouse.transcripts.index import SpeakerIndex
+from tallyhouse.transcripts.rendering import usable_listings
 from tallyhouse.transcripts.store import TranscriptStore
-from tallyhouse.warehouse import exports, loads
+from tallyhouse.warehouse import exports, loads, merges
 from tallyhouse.warehouse.store import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,15 +40,17 @@ _STREAMS = {
     "logs": (start_log_ingest, "activity_logs"),
     "cap-alerts": (start_cap_alerts, "activity_logs"),
     "visitors": (start_active_visitors, "web_events"),
+    "live-visitors": (start_live_visitors, "web_event_feed"),
     "ux": (start_ux_snapshots, "report_payloads"),
     "webhooks": (start_meeting_notices, "webhook_deliveries"),
 }
 
 
 class _Call(argparse.Namespace):
-    """A command's arguments, and the folders that they name."""
+    """A command's arguments, and the things that they name."""
 
     spark: SparkSession
+    embedder: str = DEFAULT_EMBEDDER
 
     @property
     def warehouse(self) -> Warehouse:
@@ -55,6 +60,22 @@ class _Call(argparse.Namespace):
     def landing(self) -> Landing:
         return Landing(self.spark, self.landing_dir)
 
+    @property
+    def transcripts(self) -> TranscriptStore:
+        return TranscriptStore(self.warehouse, named_embedder(self.embedder))
+
+    @property
+    def speaker_index(self) -> SpeakerIndex:
+        return SpeakerIndex(self.warehouse, named_embedder(self.embedder))
+
+    @property
+    def asked(self) -> DataFrame:
+        return literal_frame(self.spark, [(1, self.question)], "question_id long, question string")
+
+    @property
+    def secret(self) -> str | None:
+        return self.secret_file and self.secret_file.read_text()
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -97,6 +118,17 @@ def _backfill(call: _Call) -> DataFrame:
     return backfill_by_day(call.warehouse, call.landing.read(HISTORY)).orderBy("day")
 
 
+def _refresh_exports(call: _Call) -> web_exports.Refreshed:
+    """Replace the site and URL search exports, the experience tables and the daily web totals."""
+    sources = call.only or web_exports.SOURCES
+    return web_exports.refresh_exports(call.warehouse, call.landing, call.as_of, call.days, sources)
+
+
+def _refresh_snapshots(call: _Call) -> int:
+    """Condense the domain history into monthly snapshots."""
+    return refresh_monthly_snapshots(call.warehouse, call.landing.read(HISTORY))
+
+
 def _refresh_search(call: _Call) -> int:
     """Replace the stored search export."""
     export = call.landing.read(web_exports.SEARCH_EXPORT)
@@ -118,6 +150,12 @@ def _describe(call: _Call) -> DataFrame:
     return call.warehouse.describe(call.table)
 
 
+def _compact(call: _Call) -> str:
+    """Rewrite a table into few files, without outdated versions."""
+    old = call.warehouse.location(call.table)
+    return f"Kept {merges.compact(call.warehouse, call.table)} rows; {old} is no longer used."
+
+
 def _query(call: _Call) -> DataFrame:
     """Run Spark SQL over the tables."""
     return call.warehouse.sql(call.sql)
@@ -136,8 +174,14 @@ def _export(call: _Call) -> str:
 
 
 def _export_documents(call: _Call) -> str:
-    """Export every landed collection as CSV and JSON."""
-    layout = export_collections(call.landing.read("app_documents"), call.path, call.limit)
+    """Export the landed collections, or some of them, as CSV, JSON or both."""
+    layout = document_fields.export_collections(
+        call.landing.read("app_documents"),
+        call.path,
+        call.limit,
+        call.collection,
+        [call.only_format] if call.only_format else document_fields.FORMATS,
+    )
     return f"Exported {len(layout)} collections to {call.path}."
 
 
@@ -147,19 +191,30 @@ def _report(call: _Call) -> DataFrame | None:
     given = dict(setting.split("=", 1) for setting in call.set)
     if call.as_of:
         given["as_of"] = call.as_of.isoformat()
-    result = plan(call.spark, call.data_dir, **_typed_like_defaults(plan, given))
+    if call.secret:
+        given["secret"] = call.secret
+    result = plan(call.spark, call.data_dir, **_plan_arguments(plan, given))
     if call.output:
         return result.write.parquet(call.output)
     return result.orderBy(result.columns[:3])
 
 
-def _typed_like_defaults(plan: Callable, given: Mapping[str, str]) -> dict[str, object]:
+def _plan_arguments(plan: Callable, given: Mapping[str, str]) -> dict[str, object]:
     parameters = list(inspect.signature(plan).parameters.values())[2:]
-    kinds = {parameter.name: type(parameter.default) for parameter in parameters}
-    if unknown := given.keys() - kinds.keys():
-        raise ValueError(f"{plan.__name__} takes {sorted(kinds)}, not {sorted(unknown)}.")
-    readers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}
-    return {name: readers[name](text) for name, text in given.items()}
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    if unknown := given.keys() - defaults.keys():
+        raise ValueError(f"{plan.__name__} takes {sorted(defaults)}, not {sorted(unknown)}.")
+    if "as_of" in defaults.keys() - given.keys():
+        raise ValueError(f"{plan.__name__} needs --as-of, the day to take for today.")
+    return {name: _typed_like(defaults[name], text) for name, text in given.items()}
+
+
+def _typed_like(default: object, text: str) -> object:
+    if default is None:
+        return text
+    if isinstance(default, tuple):
+        return tuple(filter(None, text.split(",")))
+    return getattr(type(default), "fromisoformat", type(default))(text)
 
 
 def _plans(_: _Call) -> str:
@@ -169,16 +224,43 @@ def _plans(_: _Call) -> str:
 
 def _transcripts(call: _Call) -> DataFrame:
     """Sync and index the meeting transcripts."""
-    store = TranscriptStore(call.warehouse)
+    store = call.transcripts
     log.info("Synced transcripts: %s", store.sync(call.landing.read("meetings"), call.force))
     log.info("Indexed %d recordings", store.embed(call.force))
     return store.status()
 
 
+def _transcript_status(call: _Call) -> DataFrame:
+    """Show the last transcript sync, the recordings in each state and the size of the index."""
+    return call.transcripts.status()
+
+
+def _list_transcripts(call: _Call) -> DataFrame:
+    """List the synced recordings, newest first."""
+    return call.transcripts.listing().orderBy("date", "recording_id", ascending=False)
+
+
+def _search(call: _Call) -> DataFrame:
+    """Find the transcript chunks closest to a question."""
+    return call.transcripts.index.search(call.asked, call.hits).orderBy("rank")
+
+
 def _ask(call: _Call) -> str:
-    """Answer a question from the indexed transcripts."""
-    asked = literal_frame(call.spark, [(1, call.question)], "question_id bigint, question string")
-    return quote_answers(asked, ChunkIndex(call.warehouse).search(asked)).first().answer
+    """Answer a question from the indexed transcripts, in quotes or through a model."""
+    hits = call.transcripts.index.search(call.asked, call.hits)
+    if call.model:
+        return generate_answers(call.asked, hits, pkgutil.resolve_name(call.model)).first().answer
+    return quote_answers(call.asked, hits).first().answer
+
+
+def _index_speakers(call: _Call) -> None:
+    """Build the index of what each speaker said."""
+    call.speaker_index.rebuild(usable_listings(call.landing.read("meetings")))
+
+
+def _who(call: _Call) -> DataFrame:
+    """Find who spoke about a question, and in which passage."""
+    return call.speaker_index.search(call.asked, call.hits, call.speaker).orderBy("rank")
 
 
 def _stream(call: _Call) -> None:
@@ -186,7 +268,7 @@ def _stream(call: _Call) -> None:
     start, raw_input = _STREAMS[call.job]
     options = {"interval": call.interval}
     if start is start_meeting_notices:
-        options["secret"] = call.secret_file and call.secret_file.read_text()
+        options["secret"] = call.secret
     stream = call.landing.stream(raw_input, call.files_per_batch)
     start(call.warehouse, stream, **options).awaitTermination()
 
@@ -199,14 +281,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     flag, day = {"action": "store_true"}, {"type": date.fromisoformat}
+    repeatable = {"action": "append", "default": []}
     settings = {
         "log": {"choices": logs.LOGS},
         "job": {"choices": _STREAMS},
         "plan": {"choices": all_plans(), "metavar": "plan"},
         "as_of": day,
         "--as-of": {**day, "help": "the day to take for today"},
-        "--set": {"action": "append", "default": [], "help": "a plan parameter, as name=value"},
+        "--set": {**repeatable, "help": "a plan parameter, as name=value or name=one,two"},
         "--source": {"choices": daily.SOURCES, "action": "append"},
+        "--only": {"choices": web_exports.SOURCES, "action": "append"},
+        "--collection": {**repeatable, "help": "export only this collection"},
+        "--only-format": {"choices": document_fields.FORMATS},
+        "--speaker": {**repeatable, "help": "search only what this speaker said"},
+        "--hits": {"type": int, "default": 5, "help": "excerpts to retrieve"},
+        "--embedder": {"default": DEFAULT_EMBEDDER, "help": "hashing-SIZE, or module:load_model"},
+        "--model": {"help": "module:function that answers from question and context columns"},
         "--format": {"choices": exports.FORMATS, "default": "parquet"},
         "--full": {**flag, "help": "reload from scratch"},
         "--force": {**flag, "help": "redo what is already done"},
@@ -231,17 +321,25 @@ def _parser() -> argparse.ArgumentParser:
     command(_sync_log, "landing_dir warehouse_dir log --full --lookback-days")
     command(_status, "landing_dir warehouse_dir")
     command(_backfill, "landing_dir warehouse_dir")
+    command(_refresh_snapshots, "landing_dir warehouse_dir")
+    command(_refresh_exports, "landing_dir warehouse_dir as_of --days --only")
     command(_refresh_search, "landing_dir warehouse_dir as_of --days")
     command(_refresh_web, "shard_dir warehouse_dir as_of --days")
     command(_tables, "warehouse_dir")
     command(_describe, "warehouse_dir table")
+    command(_compact, "warehouse_dir table")
     command(_query, "warehouse_dir sql")
     command(_load, "warehouse_dir table path --format --no-replace")
     command(_export, "warehouse_dir table_or_sql path --format")
-    command(_export_documents, "landing_dir path --limit")
+    command(_export_documents, "landing_dir path --limit --collection --only-format")
     command(_plans, "")
-    command(_report, "plan data_dir --as-of --set --output")
-    command(_transcripts, "landing_dir warehouse_dir --force")
-    command(_ask, "warehouse_dir question")
+    command(_report, "plan data_dir --as-of --set --secret-file --output")
+    command(_transcripts, "landing_dir warehouse_dir --force --embedder")
+    command(_transcript_status, "warehouse_dir")
+    command(_list_transcripts, "warehouse_dir")
+    command(_search, "warehouse_dir question --hits --embedder")
+    command(_ask, "warehouse_dir question --hits --embedder --model")
+    command(_index_speakers, "landing_dir warehouse_dir --embedder")
+    command(_who, "warehouse_dir question --hits --speaker --embedder")
     command(_stream, "job landing_dir warehouse_dir --interval --files-per-batch --secret-file")
     return parser

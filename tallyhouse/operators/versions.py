@@ -31,26 +31,25 @@ def current_versions(fetches: DataFrame, key: str, order: str, version: str) ->
 def with_outcome(
     fetches: DataFrame, key: str, order: str, version: str, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add `outcome`: `new` for a record's first fetch, then `updated` or `unchanged`.
+    """Give each fetch its `outcome`: `new` for a record's first, then `updated` or `unchanged`.
 
     `stored` holds the fetch that each record starts from. Fetches up to that one were applied
-    before, and are left out.
+    before, and change nothing.
 
-    The high bits of the order cut each record's history into blocks of at most 2**20 rows. They
-    are resolved separately, and then chained through one row per block.
+    Only key, order and version are kept. The high bits of the order cut each record's history into
+    blocks of at most 2**20 rows, which are resolved separately and chained through one row apiece.
     """
-    columns = fetches.columns
+    fetches = fetches.select(key, order, version)
     if stored is None:
         stored = fetches.limit(0)
     held = stored.select(key, F.struct(order, version).alias("_held"))
-    fetches = join_groups(fetches, held, [key], "left").filter(
-        F.col("_held").isNull() | (F.col(order) > F.col("_held")[order])
-    )
+    fetches = join_groups(fetches, held, [key], "left")
+    is_due = F.col("_held").isNull() | (F.col(order) > F.col("_held")[order])
     rows = _with_state(
         fetches.withColumn("_block", F.shiftright(order, BLOCK_BITS)),
         Window.partitionBy(key, "_block").orderBy(order),
-        resets=F.col(version).isNull().cast("int"),
-        version=F.col(version),
+        resets=(is_due & F.col(version).isNull()).cast("int"),
+        version=F.when(is_due, F.col(version)),
     )
     blocks = _with_state(
         rows.groupBy(key, "_block").agg(F.max("_state").alias("_end")),
@@ -63,10 +62,10 @@ def with_outcome(
     on_record = _continued(_continued(start[version], carried), before)
     outcome = (
         F.when(before.isNull() & carried.isNull() & start.isNull(), NEW)
-        .when(on_record >= F.col(version), UNCHANGED)
+        .when(~is_due | (on_record >= F.col(version)), UNCHANGED)
         .otherwise(UPDATED)
     )
-    return rows.join(blocks, [key, "_block"]).select(*columns, outcome.alias("outcome"))
+    return rows.join(blocks, [key, "_block"]).select(key, order, version, outcome.alias("outcome"))
 
 
 def _continued(version: Column, stretch: Column) -> Column:

@@ -11,7 +11,7 @@ from tallyhouse.models import forecasts
 from tallyhouse.models.quality import prediction_quality
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.plans.inputs import AS_OF, table, tables
-from tallyhouse.reports import accounts, revenue
+from tallyhouse.reports import accounts, retention, revenue
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,22 @@ def churn_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.churn_timing(table(spark, data_dir, "subscriptions"))
 
 
+def subscription_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The share of each plan's subscriptions that outlast each age."""
+    return retention.survival(table(spark, data_dir, "subscriptions"), as_of)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new accounts keep using the product, week by week."""
+    return retention.cohort_retention(*tables(spark, data_dir, "users", "activity_logs"))
+
+
+def stale_price_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether subscribers who left saw outdated prices more often than those who stayed."""
+    names = ("subscriptions", "modal_opens", "domain_history")
+    return retention.stale_price_churn(*tables(spark, data_dir, *names))
+
+
 def unit_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units spent per user and action, and the balance that each must have started with."""
     return accounts.unit_spend(*tables(spark, data_dir, "users", "unit_payments"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from tallyhouse.reports.activity import DEFAULT_DAYS, recent
 from tallyhouse.sources import ux
 from tallyhouse.sources.documents import COLLECTIONS, typed_table
 from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.tasks import current_tasks
+from tallyhouse.sources.tasks import current_statuses, current_tasks
 from tallyhouse.sync.tasks import TASKS
 from tallyhouse.warehouse.store import Warehouse
 
@@ -41,10 +41,13 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def recent_logs(
     spark: SparkSession, data_dir: str, as_of: date, days: int = DEFAULT_DAYS
 ) -> DataFrame:
-    """Read the last days of the activity log; a warehouse's older months are not even listed."""
-    warehouse, name = Warehouse(spark, data_dir), "activity_logs"
-    if not warehouse.exists(name):
-        return recent(Landing(spark, data_dir).read(name), as_of, days)
-    first_month = f"{as_of - timedelta(days):%Y-%m}"
-    partitions = [partition for partition in warehouse.partitions(name) if partition >= first_month]
-    return recent(warehouse.read(name, partitions), as_of, days)
+    """Read the last days of the activity log; a warehouse's older days are not even opened."""
+    return recent(table(spark, data_dir, "activity_logs"), as_of, days)
+
+
+def task_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the status of every fulfilment task."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(TASKS):
+        return warehouse.read(TASKS).select("task_id", "status")
+    return current_statuses(Landing(spark, data_dir).read("task_payloads"))

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import base64
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.signatures import SECRET_PREFIX
 from tallyhouse.operators.neighbours import nearest_approximate
 from tallyhouse.plans.inputs import table
 from tallyhouse.sources.webhooks import verify_deliveries
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.transcripts import answers, rendering
 from tallyhouse.transcripts.chunking import chunk
-from tallyhouse.transcripts.index import INDEX, ChunkIndex
+from tallyhouse.transcripts.embedding import DEFAULT_EMBEDDER, named_embedder
+from tallyhouse.transcripts.index import INDEX, SPEAKER_INDEX, ChunkIndex, SpeakerIndex
 from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.store import TRANSCRIPTS, TranscriptStore
 from tallyhouse.transcripts.summaries import summarize
 from tallyhouse.transcripts.topics import topic_clusters
 from tallyhouse.warehouse.store import Warehouse
 
-# A made-up secret that signs sample deliveries only. Real runs pass their own.
-SAMPLE_WEBHOOK_SECRET = SECRET_PREFIX + base64.b64encode(b"example-test-key").decode()
-
 _SPRING = {
     "after": datetime(2025, 2, 1, tzinfo=timezone.utc),
     "before": datetime(2025, 6, 1, tzinfo=timezone.utc),
@@ -52,9 +49,9 @@ def meeting_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def webhook_verification(
-    spark: SparkSession, data_dir: str, secret: str | None = SAMPLE_WEBHOOK_SECRET
+    spark: SparkSession, data_dir: str, secret: str | None = None
 ) -> DataFrame:
-    """Whether each landed webhook delivery carries a valid signature."""
+    """Whether each landed webhook delivery carries a valid signature; it needs the secret."""
     deliveries = verify_deliveries(table(spark, data_dir, "webhook_deliveries"), secret)
     return deliveries.select("delivery_id", "webhook_id", "is_valid")
 
@@ -109,21 +106,50 @@ def transcript_index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.status()
 
 
-def transcript_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five chunks closest to each question."""
-    return _chunk_index(spark, data_dir).search(table(spark, data_dir, "transcript_questions"))
+def transcript_search(
+    spark: SparkSession, data_dir: str, limit: int = 5, embedder: str = DEFAULT_EMBEDDER
+) -> DataFrame:
+    """The chunks closest to each question, from the folder's index or else a temporary one."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(INDEX):
+        index = ChunkIndex(warehouse, named_embedder(embedder))
+    else:
+        index = ChunkIndex(Warehouse.temporary(spark), named_embedder(embedder))
+        index.put(_rendered(spark, data_dir))
+    return index.search(table(spark, data_dir, "transcript_questions"), limit)
+
+
+def transcript_speaker_search(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 5,
+    embedder: str = "hashing-1024",
+    speakers: Sequence[str] = (),
+) -> DataFrame:
+    """Who spoke about each question, and in which passage."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(SPEAKER_INDEX):
+        index = SpeakerIndex(warehouse, named_embedder(embedder))
+    else:
+        index = SpeakerIndex(Warehouse.temporary(spark), named_embedder(embedder))
+        index.put(rendering.usable_listings(table(spark, data_dir, "meetings")))
+    return index.search(table(spark, data_dir, "transcript_questions"), limit, speakers)
 
 
-def transcript_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def transcript_context(
+    spark: SparkSession, data_dir: str, limit: int = 5, embedder: str = DEFAULT_EMBEDDER
+) -> DataFrame:
     """The excerpts that an answering model would be given for each question."""
     questions = table(spark, data_dir, "transcript_questions")
-    return answers.build_contexts(questions, transcript_search(spark, data_dir))
+    return answers.build_contexts(questions, transcript_search(spark, data_dir, limit, embedder))
 
 
-def transcript_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def transcript_answers(
+    spark: SparkSession, data_dir: str, limit: int = 5, embedder: str = DEFAULT_EMBEDDER
+) -> DataFrame:
     """An answer to each question in quotes from the transcripts, with meeting and date."""
     questions = table(spark, data_dir, "transcript_questions")
-    return answers.quote_answers(questions, transcript_search(spark, data_dir))
+    return answers.quote_answers(questions, transcript_search(spark, data_dir, limit, embedder))
 
 
 def meeting_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +169,5 @@ def approx_vector_neighbours(spark: SparkSession, data_dir: str, size: int = 64)
     return neighbours.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "score")
 
 
-def _chunk_index(spark: SparkSession, data_dir: str) -> ChunkIndex:
-    """Open the folder's own index, or else build a temporary one from its meetings."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists(INDEX):
-        return ChunkIndex(warehouse)
-    index = ChunkIndex(Warehouse.temporary(spark))
-    index.put(_rendered(spark, data_dir))
-    return index
-
-
 def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendering.render(rendering.usable_listings(table(spark, data_dir, "meetings")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.inputs import table, tables
+from tallyhouse.plans.inputs import table, tables, task_statuses
 from tallyhouse.reports import catalogue, orders
 from tallyhouse.sources.task_titles import ORDER_FIELDS, with_order_fields
 
@@ -46,7 +46,7 @@ def orders_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks per stage of the board."""
-    return orders.fulfilment_funnel(table(spark, data_dir, "order_tasks"))
+    return orders.fulfilment_funnel(task_statuses(spark, data_dir))
 
 
 def history_lookup(

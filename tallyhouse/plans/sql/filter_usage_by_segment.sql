@@ -1,12 +1,5 @@
 WITH filters(filter_name, keys) AS (
-    SELECT filter_key, [filter_key] FROM {{single_filters}}
-    UNION ALL
-    SELECT name, ['min' || name, 'max' || name]
-    FROM unnest(['Dr', 'As', 'Price', 'TotalOrganicTraffic', 'MonthlyOrganicTraffic',
-                 'OrganicTraffic', 'TotalTraffic', 'RefDomains',
-                 'AllChannelsTrafficTopCountry']) AS ranges(name)
-    UNION ALL
-    VALUES ('createdAt', ['createdAtFrom', 'createdAtTo']), ('all', [])
+    SELECT * FROM {{filter_groups}} UNION ALL VALUES ('all', [])
 ), requests AS (
     SELECT *, plan IS NOT DISTINCT FROM 'free' AS is_free
     FROM {{list_requests}}

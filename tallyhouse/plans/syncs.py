@@ -22,6 +22,7 @@ from tallyhouse.sources.web_reports import RANGE, SEARCH_METRICS, SEARCH_REPORTS
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.sync.daily import inventory, sync_sources
 from tallyhouse.sync.documents import sync_documents
+from tallyhouse.sync.history import MONTHLY_SNAPSHOTS, refresh_monthly_snapshots
 from tallyhouse.sync.logs import LOGS, stored_days, sync_log
 from tallyhouse.sync.tasks import ATTACHMENTS, COMMENTS, TASKS, run_counts, sync_tasks
 from tallyhouse.sync.ux import copy_ux_tables, sync_ux
@@ -42,7 +43,7 @@ def warehouse_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source synced in order, and the size of each resulting table."""
     warehouse = Warehouse.temporary(spark)
     sync_sources(warehouse, Landing(spark, data_dir))
-    return inventory(warehouse)
+    return inventory(warehouse).dropna(subset="source")
 
 
 def log_sync_with_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
@@ -58,6 +59,13 @@ def log_sync_with_lookback(spark: SparkSession, data_dir: str, days: int = 7) ->
     return stored_days(warehouse)
 
 
+def catalogue_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every domain's price and metrics at the end of each month, condensed from its history."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_monthly_snapshots(warehouse, Landing(spark, data_dir).read("domain_history"))
+    return warehouse.read(MONTHLY_SNAPSHOTS)
+
+
 def document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten document collections as typed tables, stacked on their main columns."""
     warehouse = Warehouse.temporary(spark)
@@ -66,11 +74,11 @@ def document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_sync_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that take a default when a document lacks them, as stored."""
+    """All collections synced with defaults, and the fields that take one as they were stored."""
     defaulted = {name: spec for name, spec in COLLECTIONS.items() if spec.defaults}
     warehouse = Warehouse.temporary(spark)
     documents = Landing(spark, data_dir).read("app_documents")
-    sync_documents(warehouse, documents, defaulted, with_defaults=True)
+    sync_documents(warehouse, documents, with_defaults=True)
     stored = {
         spec.name: warehouse.read(name).select(
             "id", *map(spec.column_name, [*spec.defaults, *spec.fixed])

@@ -2,35 +2,57 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import Like
 from tallyhouse.plans.inputs import AS_OF, recent_logs, table, tables
 from tallyhouse.reports import accounts, active_users, exports, filters, limits, searches, usage
-from tallyhouse.reports.activity import on_plan, recent
+from tallyhouse.reports.activity import DEFAULT_DAYS, on_plan, recent
 from tallyhouse.reports.product import FREE, WEB_SCAN_TOOL
+from tallyhouse.reports.tiers import tier_fit
 
 
-def plan_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Active users and requests per plan over 90 days."""
-    logs = recent_logs(spark, data_dir, as_of)
+def plan_segments(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Active users and requests per plan."""
+    logs = recent_logs(spark, data_dir, as_of, days)
     return usage.plan_segments(logs, table(spark, data_dir, "users"))
 
 
-def views_versus_actions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def views_versus_actions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Page views set apart from unit-consuming actions in each metered tool."""
-    return usage.tool_actions(recent_logs(spark, data_dir, as_of))
+    return usage.tool_actions(recent_logs(spark, data_dir, as_of, days))
 
 
-def feature_adoption(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def feature_adoption(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Reach and intensity of every feature per plan."""
-    return usage.feature_adoption(recent_logs(spark, data_dir, as_of))
+    return usage.feature_adoption(recent_logs(spark, data_dir, as_of, days))
 
 
-def endpoint_usage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def endpoint_usage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Requests and users of every endpoint per plan."""
-    return usage.endpoint_usage(recent_logs(spark, data_dir, as_of))
+    return usage.endpoint_usage(recent_logs(spark, data_dir, as_of, days))
+
+
+def url_usage(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int = DEFAULT_DAYS,
+    urls: str = "%/api/domains/%",
+) -> DataFrame:
+    """Requests and users per plan for the URLs that fit a `LIKE` pattern."""
+    return usage.usage_by_plan(recent_logs(spark, data_dir, as_of, days), Like(urls))
 
 
 def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +65,11 @@ def detail_view_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.detail_view_leaders(table(spark, data_dir, "modal_opens"))
 
 
-def power_users(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def power_users(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """The free users who do the most, as candidates for an upgrade."""
-    return usage.power_users(on_plan(recent_logs(spark, data_dir, as_of), FREE))
+    return usage.power_users(_recent_free_logs(spark, data_dir, as_of, days))
 
 
 def usage_before_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +98,11 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     return active_users.rolling_active_users(table(spark, data_dir, "activity_logs"))
 
 
-def export_usage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def export_usage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Exports per plan and format, overall and by feature."""
-    return exports.export_usage(recent_logs(spark, data_dir, as_of))
+    return exports.export_usage(recent_logs(spark, data_dir, as_of, days))
 
 
 def export_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +115,25 @@ def search_request_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.request_sizes(on_plan(table(spark, data_dir, "activity_logs"), FREE))
 
 
-def users_over_limits(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def users_over_limits(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """The free users whom limits of 50 domains a search and 200 a day would affect."""
-    return searches.users_over_limits(on_plan(recent_logs(spark, data_dir, as_of), FREE))
+    return searches.users_over_limits(_recent_free_logs(spark, data_dir, as_of, days))
 
 
-def search_volume_histograms(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def search_volume_histograms(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Price searches by size, daily volume and days active, per plan."""
-    return searches.volume_histograms(recent_logs(spark, data_dir, as_of))
+    return searches.volume_histograms(recent_logs(spark, data_dir, as_of, days))
 
 
-def plan_gap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def plan_gap(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """How much more a standard user does than a free one."""
-    return searches.plan_gap(recent_logs(spark, data_dir, as_of))
+    return searches.plan_gap(recent_logs(spark, data_dir, as_of, days))
 
 
 def daily_cap_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +141,26 @@ def daily_cap_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.daily_cap_hits(on_plan(table(spark, data_dir, "activity_logs"), FREE))
 
 
-def unlock_demand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def unlock_demand(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """How often free users return to unlock, and how often the cap stops them."""
-    return limits.unlock_demand(on_plan(recent_logs(spark, data_dir, as_of), FREE))
+    return limits.unlock_demand(_recent_free_logs(spark, data_dir, as_of, days))
 
 
-def view_to_unlock_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def view_to_unlock_segments(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Free users by detail views per unlock, to find the frustrated ones."""
-    opens = recent(table(spark, data_dir, "modal_opens"), as_of)
-    return limits.view_to_unlock_segments(opens, on_plan(recent_logs(spark, data_dir, as_of), FREE))
+    opens = recent(table(spark, data_dir, "modal_opens"), as_of, days)
+    return limits.view_to_unlock_segments(opens, _recent_free_logs(spark, data_dir, as_of, days))
 
 
-def paywall_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def paywall_impact(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """The free users and requests that each proposed cap would have stopped."""
-    return limits.paywall_impact(on_plan(recent_logs(spark, data_dir, as_of), FREE))
+    return limits.paywall_impact(_recent_free_logs(spark, data_dir, as_of, days))
 
 
 def monthly_credit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,16 +168,42 @@ def monthly_credit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.monthly_credit_usage(table(spark, data_dir, "activity_logs"))
 
 
-def filter_usage_by_segment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def starter_tier_fit(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Every free user's peak use against all proposed limits, and the cheapest tier that fits."""
+    *owned, payments = tables(spark, data_dir, "projects", "prospects", "unit_payments")
+    spending = payments.filter(F.col("created_at") >= F.lit(as_of - timedelta(days)))
+    return tier_fit(_recent_free_logs(spark, data_dir, as_of, days), *owned, spending)
+
+
+def filter_usage_by_segment(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Free against paid use of each catalogue filter."""
-    return filters.usage_by_segment(recent_logs(spark, data_dir, as_of))
+    return filters.usage_by_segment(recent_logs(spark, data_dir, as_of, days))
 
 
-def filter_adoption_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def filter_adoption_scores(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """A score and a priority tier for each filter key."""
-    return filters.adoption_scores(recent_logs(spark, data_dir, as_of))
+    return filters.adoption_scores(recent_logs(spark, data_dir, as_of, days))
 
 
-def filter_usage_by_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def filter_usage_by_plan(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Requests per filter key and plan."""
-    return filters.usage_by_plan(recent_logs(spark, data_dir, as_of))
+    return filters.usage_by_plan(recent_logs(spark, data_dir, as_of, days))
+
+
+def filter_combinations(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """The sets of catalogue filters that free and paid users apply together."""
+    return filters.combinations(recent_logs(spark, data_dir, as_of, days))
+
+
+def _recent_free_logs(spark: SparkSession, data_dir: str, as_of: date, days: int) -> DataFrame:
+    return on_plan(recent_logs(spark, data_dir, as_of, days), FREE)

@@ -2,43 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import Like
+from tallyhouse.operators.frames import union_labelled
 from tallyhouse.plans.inputs import AS_OF, table, tables
 from tallyhouse.reports import journeys, search_performance, traffic, ux
+from tallyhouse.reports.activity import requests_and_users, requests_to
+from tallyhouse.reports.periods import compare_periods
 
 
-def traffic_daily_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Sessions, users, views and engagement for each of the last 30 days."""
+def traffic_daily_report(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30
+) -> DataFrame:
+    """Sessions, users, views and engagement for each of the last days."""
     events = table(spark, data_dir, "web_events")
-    report = traffic.traffic_report(events, ["date"], traffic.METRICS, *_last_days(as_of, 30))
+    report = traffic.traffic_report(events, ["date"], traffic.METRICS, *_last_days(as_of, days))
     return report.withColumnRenamed("users", "total_users")
 
 
-def traffic_pages_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The 5,000 most viewed pages of the last 30 days."""
-    return traffic.traffic_report(
-        table(spark, data_dir, "web_events"),
-        ["page_path", "page_title"],
-        ["pageviews", "users", "avg_session_duration", "bounce_rate"],
-        *_last_days(as_of, 30),
-        limit=5000,
-    )
+def traffic_pages_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int = 30,
+    dimensions: Sequence[str] = ("page_path", "page_title"),
+    metrics: Sequence[str] = ("pageviews", "users", "avg_session_duration", "bounce_rate"),
+    limit: int = 5000,
+) -> DataFrame:
+    """The most viewed pages of the last days, or the leaders of any other dimensions."""
+    events = table(spark, data_dir, "web_events")
+    return traffic.traffic_report(events, dimensions, metrics, *_last_days(as_of, days), limit)
 
 
-def traffic_breakdowns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The last 30 days' traffic by source, place and device."""
-    return traffic.breakdowns(table(spark, data_dir, "web_events"), *_last_days(as_of, 30))
+def traffic_breakdowns(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30
+) -> DataFrame:
+    """The last days' traffic by source, place and device."""
+    return traffic.breakdowns(table(spark, data_dir, "web_events"), *_last_days(as_of, days))
 
 
 def search_performance_report(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, query_text: str = "free"
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 7, query_text: str = "free"
 ) -> DataFrame:
-    """Last week's web search results by day, query, page, country and device."""
+    """The last days' web search results by day, query, page, country and device."""
     impressions = table(spark, data_dir, "search_impressions")
-    return search_performance.overview(impressions, *_last_days(as_of, 7), query_text)
+    return search_performance.overview(impressions, *_last_days(as_of, days), query_text)
+
+
+def period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int = 60,
+    reports: Sequence[str] = ("traffic", "search", "usage"),
+    traffic_by: Sequence[str] = ("medium", "device"),
+    traffic_metrics: Sequence[str] = ("sessions", "users", "pageviews", "bounce_rate"),
+    search_by: Sequence[str] = ("page", "country"),
+    search_metrics: Sequence[str] = search_performance.METRICS,
+    usage_by: Sequence[str] = ("subscription_type", "method"),
+    usage_metrics: Sequence[str] = ("requests", "users"),
+    urls: str = "%/api/domains/%",
+) -> DataFrame:
+    """Traffic, search and the use of some URLs in the last days, against as many days before."""
+
+    def traffic_in(start: date, end: date) -> DataFrame:
+        events = table(spark, data_dir, "web_events")
+        return traffic.traffic_report(events, traffic_by, traffic_metrics, start, end)
+
+    def search_in(start: date, end: date) -> DataFrame:
+        shown = table(spark, data_dir, "search_impressions")
+        return search_performance.search_report(shown, search_by, start, end, keep_withheld=True)
+
+    def usage_in(start: date, end: date) -> DataFrame:
+        logs = table(spark, data_dir, "activity_logs").filter(F.col("date").between(start, end))
+        return requests_and_users(requests_to(logs, Like(urls)), *usage_by)
+
+    offered = {
+        "traffic": (traffic_in, traffic_by, traffic_metrics),
+        "search": (search_in, search_by, search_metrics),
+        "usage": (usage_in, usage_by, usage_metrics),
+    }
+    if not reports or set(reports) - offered.keys():
+        raise ValueError(f"Choose reports from {', '.join(offered)}.")
+    compared = {name: compare_periods(*offered[name], *_last_days(as_of, days)) for name in reports}
+    return union_labelled(compared, "report")
 
 
 def signup_events(spark: SparkSession, data_dir: str) -> DataFrame:

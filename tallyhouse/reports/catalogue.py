@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null, percentage
@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import join_as_of
 from tallyhouse.operators.sequences import with_previous
 
 MICROS_PER_HOUR = 3_600_000_000
+METRICS = ("price", "dr", "authority", "organic_traffic", "ref_domains")
 
 
 def history_of(history: DataFrame, domain: str) -> DataFrame:
@@ -19,12 +20,17 @@ def history_of(history: DataFrame, domain: str) -> DataFrame:
 
 
 def changes(history: DataFrame) -> DataFrame:
-    """List each observation whose value differs from the previous one of its domain and metric."""
+    """List each observation whose value differs from the previous one of its domain and metric.
+
+    One shuffle, by series and month, serves both to drop repeats and to put the rest in order.
+    """
+    series, month = ["domain", "metric"], F.trunc("observed_at", "month")
+    monthly = history.withColumn("month", month).repartition(*series, "month")
     in_sequence = with_previous(
-        _observations(history),
-        keys=["domain", "metric"],
+        _observations(monthly, "month"),
+        keys=series,
         order=["observed_at"],
-        segment=F.to_date("observed_at"),
+        segment=F.col("month"),
         columns=["observed_at", "value"],
     )
     old, new = F.col("previous_value"), F.col("value")
@@ -39,6 +45,73 @@ def changes(history: DataFrame) -> DataFrame:
     )
 
 
+def monthly_snapshots(history: DataFrame) -> DataFrame:
+    """Give every domain's metrics as they stood at the end of each month, and that month's range.
+
+    Months run without gaps from a domain's first observation to the latest of any domain. Each is
+    reduced to one row first, so the window over a domain holds only as many rows as it has months.
+    """
+    at, value = F.col("observed_at"), F.col("value")
+
+    def of(metric: str, column: Column) -> Column:
+        return F.when(F.col("metric") == metric, column)
+
+    ranges = {
+        "min_price": F.min(of("price", value)),
+        "max_price": F.max(of("price", value)),
+        "min_organic_traffic": F.min(of("organic_traffic", value)),
+    }
+    history = _measured(history).filter(F.col("metric").isin(*METRICS))
+    observed = (
+        _observations(history)
+        .groupBy("domain", F.trunc(at, "month").alias("observed"))
+        .agg(
+            F.min(at).alias("first_seen"),
+            *[F.max(of(metric, F.struct(at, value))).alias(metric) for metric in METRICS],
+            *[column.alias(name) for name, column in ranges.items()],
+        )
+    )
+    so_far = Window.partitionBy("domain").orderBy("observed")
+    carried = {metric: F.max(metric).over(so_far) for metric in METRICS}
+    carried["first_seen"] = F.min("first_seen").over(so_far)
+    carried["quiet_until"] = F.add_months(F.lead("observed").over(so_far), -1)
+    last_month = history.agg(F.trunc(F.max(at), "month")).scalar()
+    months = F.sequence("observed", "quiet_until", F.expr("INTERVAL 1 MONTH"))
+    is_observed = F.col("month") == F.col("observed")
+    return (
+        observed.withColumns(carried)
+        .withColumn("quiet_until", F.coalesce("quiet_until", last_month))
+        .withColumn("month", F.explode(months))
+        .select(
+            "domain",
+            "month",
+            *[F.col(metric)["value"].alias(metric) for metric in METRICS],
+            F.col("price")["observed_at"].alias("price_observed_at"),
+            *[F.when(is_observed, F.col(name)).alias(name) for name in ranges],
+            "first_seen",
+        )
+    )
+
+
+def judged_views(opens: DataFrame, history: DataFrame) -> DataFrame:
+    """Keep the detail views between two prices of a domain; `is_stale` if the next is higher."""
+    prices = with_previous(
+        _observations(history.filter(F.col("metric") == "price")),
+        keys=["domain"],
+        order=["observed_at"],
+        segment=F.trunc("observed_at", "week"),
+        columns=["observed_at", "value"],
+    ).select(
+        "domain",
+        F.col("previous_observed_at").alias("listed_at"),
+        F.col("observed_at").alias("replaced_at"),
+        (F.col("value") > F.col("previous_value")).alias("is_stale"),
+    )
+    views = opens.select("id", "user_id", "domain", "timestamp").dropna().distinct()
+    listed = join_as_of(views, prices, ["domain"], "timestamp", "listed_at")
+    return listed.filter(F.col("timestamp") < F.col("replaced_at"))
+
+
 def price_staleness(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Compare each order's price with the last listed price before it, however old that is."""
     listings = _observations(history.filter(F.col("metric") == "price")).select(
@@ -76,10 +149,14 @@ def missing_demand(not_found: DataFrame, history: DataFrame) -> DataFrame:
     return wanted.join(history.select("domain").distinct(), "domain", "left_anti")
 
 
-def _observations(history: DataFrame) -> DataFrame:
-    """Keep one value per series and time: the greatest."""
+def _measured(history: DataFrame) -> DataFrame:
+    return history.filter(nan_to_null(F.col("value")).isNotNull())
+
+
+def _observations(history: DataFrame, *derived: str) -> DataFrame:
+    """Keep one value per series and time, the greatest, with any columns derived from those."""
     return (
-        history.filter(nan_to_null(F.col("value")).isNotNull())
-        .groupBy("domain", "metric", "observed_at")
+        _measured(history)
+        .groupBy("domain", "metric", "observed_at", *derived)
         .agg(F.max("value").alias("value"))
     )

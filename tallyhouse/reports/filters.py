@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import object_fields
 from tallyhouse.functions.numbers import scaled_share, tier, total
-from tallyhouse.functions.rules import Like, any_of, labels_where
+from tallyhouse.functions.rules import Like, any_of, labels_where, lookup
 from tallyhouse.operators.frames import evaluate_once, literal_frame, whole_report
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.reports import product
 from tallyhouse.reports.activity import plan, requests_and_users, requests_to
+from tallyhouse.scratch import materialized
 
 ALL = "all"
 FILTERED_LIST = Like("/api/domains/list?%")
@@ -147,8 +149,55 @@ def usage_by_plan(logs: DataFrame, keys: Sequence[str] = FILTER_KEYS) -> DataFra
     )
 
 
+def combinations(
+    logs: DataFrame, groups: Mapping[str, Sequence[str]] = FILTER_GROUPS, min_pct: float = 1
+) -> DataFrame:
+    """Find the sets of filters that at least `min_pct` of free or of paid requests use together.
+
+    `lift` is a set's share of the requests over what it would be if its filters were independent.
+    """
+    is_free = F.col("subscription_type").eqNullSafe(product.FREE)
+    segment, requests = F.col("segment"), F.col("requests")
+    habits = (
+        _with_filters(requests_to(logs, FILTERED_LIST), groups)
+        .groupBy(F.when(is_free, "free").otherwise("paid").alias("segment"), "email", "filters")
+        .count()
+    )
+    with materialized(habits, "filters") as habits:
+        # Only one count per segment and known filter is fetched.
+        alone = habits.select(segment, F.explode("filters").alias("filter"), "count")
+        counts = dict(alone.groupBy(F.concat_ws(" ", segment, "filter")).sum("count").collect())
+
+        def requests_with(name: Column) -> Column:
+            return lookup(F.concat_ws(" ", segment, name), counts).cast("bigint")
+
+        everything = requests_with(F.lit(ALL))
+        sets = frequent_itemsets(
+            habits.withColumn("items", F.array_remove("filters", ALL)).drop("filters"),
+            ["segment"],
+            [F.sum("count").alias("requests"), F.count_distinct("email").alias("users")],
+            is_frequent=requests * 100 >= everything * min_pct,
+        )
+    share = requests / everything
+    lift = F.aggregate("itemset", share, lambda rest, name: rest * everything / requests_with(name))
+    return sets.filter(F.size("itemset") > 1).select(
+        segment,
+        F.array_join("itemset", "+").alias("filters"),
+        F.size("itemset").alias("filter_count"),
+        requests,
+        "users",
+        share.alias("share"),
+        lift.alias("lift"),
+    )
+
+
 def _uses(requests: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Give each request one row per `filter` that it uses, and one for `ALL`."""
+    return _with_filters(requests, groups).withColumn("filter", F.explode_outer("filters"))
+
+
+def _with_filters(requests: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add `filters`: `ALL`, and those that the request uses."""
 
     def is_set(key: str) -> Column:
         value = F.col("params")[key]
@@ -161,7 +210,7 @@ def _uses(requests: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame
         object_fields(F.col("query_params"), keys),
     )
     used = {name: any_of(map(is_set, group)) for name, group in groups.items()}
-    return parsed.withColumn("filter", F.explode(labels_where({ALL: F.lit(True), **used})))
+    return parsed.withColumn("filters", labels_where({ALL: F.lit(True), **used}))
 
 
 def _with_unused(counts: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.functions.rules import labels_where, lookup
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.operators.joins import join_groups, left_join_to_many
 from tallyhouse.reports.funnels import status_shares
+from tallyhouse.scratch import materialize
 
 ABANDONED_CART = "created"
 PAID_STATUSES = ("paid", "published")
@@ -53,11 +54,13 @@ def look_up(
 ) -> DataFrame:
     """Look up one order number, one buyer's orders, or both, with their tasks if there are any.
 
-    `lookup` says which of the two found a row.
+    `lookup` says which of the two found a row. Each table is read once, and cut to what was found.
     """
     found_by = {"order": F.col("order_id") == order_id, "buyer": F.col("buyer_email") == buyer}
-    found = orders.withColumn("lookup", F.explode(labels_where(found_by)))
-    return left_join_to_many(found, _board(tasks), "order_id").select(
+    found = materialize(orders.withColumn("lookup", F.explode(labels_where(found_by))), "orders")
+    numbers = found.select("order_id").dropna().distinct()
+    board = materialize(join_groups(_board(tasks), numbers, ["order_id"], "left_semi"), "tasks")
+    return left_join_to_many(found, board, "order_id").select(
         "lookup",
         F.col("id").alias("order_doc_id"),
         "order_id",

@@ -105,7 +105,7 @@ def lifetimes(
     lifetime = F.col("lifetime")
     tenure = F.when(is_active(), F.datediff(F.lit(as_of), "start_date"))
     return (
-        _spans(subscriptions)
+        spans(subscriptions)
         .groupBy("plan")
         .agg(
             F.count(lifetime).alias("churned"),
@@ -128,7 +128,7 @@ def churn_timing(subscriptions: DataFrame, edges: Sequence[int] = LIFETIME_EDGES
     )
     in_plan = F.sum("churned").over(Window.partitionBy("plan"))
     return (
-        _spans(subscriptions)
+        spans(subscriptions)
         .dropna(subset="lifetime")
         .groupBy("plan", bucket.alias("bucket"))
         .agg(F.count("*").alias("churned"))
@@ -136,7 +136,7 @@ def churn_timing(subscriptions: DataFrame, edges: Sequence[int] = LIFETIME_EDGES
     )
 
 
-def _spans(subscriptions: DataFrame) -> DataFrame:
+def spans(subscriptions: DataFrame) -> DataFrame:
     """Keep the subscriptions whose dates make sense, with `plan`, `churned_at` and `lifetime`."""
     start, end = F.col("start_date"), F.col("churned_at")
     return (
@@ -149,7 +149,7 @@ def _spans(subscriptions: DataFrame) -> DataFrame:
 def _movements(subscriptions: DataFrame, *keys: str) -> DataFrame:
     starts = F.col("event") == 0
     return (
-        _spans(subscriptions)
+        spans(subscriptions)
         .select(*keys, F.posexplode(F.array("start_date", "churned_at")).alias("event", "at"))
         .dropna(subset="at")
         .groupBy(F.trunc("at", "month").alias("month"), *keys)

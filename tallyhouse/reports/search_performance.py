@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import nan_to_null, total
 from tallyhouse.functions.rules import all_of
 from tallyhouse.operators.ranking import largest_first, top, top_per_report
 
+METRICS = ("clicks", "impressions", "ctr", "position")
 # How many rows the overview keeps of each dimension.
 TOP_LIMITS = {"query": 25, "page": 25, "country": 15, "device": 25}
 
@@ -28,14 +29,15 @@ def search_report(
     end: date,
     filters: Iterable[Column] = (),
     limit: int | None = None,
+    keep_withheld: bool = False,
 ) -> DataFrame:
     """Total the four metrics by any of `date`, `query`, `page`, `country` and `device`.
 
-    Rows with a withheld dimension are left out. Position is weighted by impressions. A limit
-    keeps the rows with the most clicks.
+    Rows with a withheld dimension are left out, unless `keep_withheld` groups them under null.
+    Position is weighted by impressions. A limit keeps the rows with the most clicks.
     """
     position, shown = nan_to_null(F.col("position")), F.col("impressions")
-    is_reported = [F.col(name).isNotNull() for name in dimensions]
+    is_reported = [] if keep_withheld else [F.col(name).isNotNull() for name in dimensions]
     report = (
         impressions.withColumnRenamed("data_date", "date")
         .filter(all_of([F.col("date").between(start, end), *is_reported, *filters]))

@@ -6,6 +6,7 @@ subfolders like `event_month=2025-05-01`, and an incremental sync will not open
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,15 @@ def from_month_of(rows: DataFrame, moment: datetime) -> DataFrame:
 
 
 class Landing:
-    """Reads raw inputs under their declared schemas. Each may be a file or a folder of files."""
+    """Reads raw inputs under their declared schemas. Each may be a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `elsewhere` names the landing folder of any input whose extractor does not deliver to `root`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: Mapping[str, str] | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
+        self._elsewhere = dict(elsewhere or {})
 
     def read(self, name: str) -> DataFrame:
         """Read everything that has landed of one input."""
@@ -45,8 +50,9 @@ class Landing:
 
     def _load(self, reader, name: str) -> DataFrame:
         reader = reader.schema(RAW_SCHEMAS[name])
-        lines = f"{self.root}/{name}.jsonl"
+        root = self._elsewhere.get(name, self.root)
+        lines = f"{root}/{name}.jsonl"
         if filesystem.exists(self.spark, lines):
             # By default a broken line would be loaded as a row of nulls.
             return reader.option("mode", "FAILFAST").json(lines)
-        return reader.parquet(f"{self.root}/{name}.parquet")
+        return reader.parquet(f"{root}/{name}.parquet")

@@ -64,6 +64,14 @@ RAW_SCHEMAS = {
         event_params array<struct<
             key: string, value: struct<string_value: string, int_value: bigint>>>
     """,
+    "web_event_feed": """
+        receipt_id bigint, landed_at timestamp, event_timestamp bigint, event_name string,
+        user_pseudo_id string, page_path string, country string, device string
+    """,
+    "site_impressions": """
+        data_date date, query string, country string, device string,
+        clicks bigint, impressions bigint
+    """,
     "search_impressions": """
         data_date date, query string, page string, country string, device string,
         clicks bigint, impressions bigint, position double

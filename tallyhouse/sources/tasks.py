@@ -46,6 +46,11 @@ def current_tasks(fetches: DataFrame) -> DataFrame:
     return flat_tasks(current_versions(versioned(fetches), **VERSIONING))
 
 
+def current_statuses(fetches: DataFrame) -> DataFrame:
+    """Give only each task's status, which needs no title parsed."""
+    return current_versions(versioned(fetches), **VERSIONING).select("task_id", "status.status")
+
+
 def comments(fetches: DataFrame) -> DataFrame:
     """Give one row per comment of every versioned fetch."""
     author = _person(F.col("child.user"), "user")

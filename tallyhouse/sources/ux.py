@@ -39,6 +39,7 @@ BREAKDOWNS = {
     "ux_pages": ("PopularPages", "url", "visits"),
 }
 
+REPORT = "ux"
 SNAPSHOTS = "ux_snapshots"
 TABLES = (SNAPSHOTS, *BREAKDOWNS)
 PAYLOAD_COLUMNS = ("payload_id", "site", "snapshot_time")
@@ -46,7 +47,7 @@ PAYLOAD_COLUMNS = ("payload_id", "site", "snapshot_time")
 
 def parse(payloads: DataFrame) -> DataFrame:
     """Keep the user-experience answers among the report payloads, with their metric `groups`."""
-    answers = payloads.filter(F.col("report") == "ux")
+    answers = payloads.filter(F.col("report") == REPORT)
     groups = parse_as(
         F.col("body"), "array<struct<metricName: string, information: array<map<string, string>>>>"
     )

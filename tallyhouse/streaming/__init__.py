@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-Their memory is a partitioned table rather than executor state, so it may grow without bound and
-no row is ever too late to be counted. Every batch is safe to replay, which together with the
-stream's checkpoint makes the tables come out the same after any stop.
+Most remember in a partitioned table rather than in Spark's state, so that no row is ever too late
+to be counted. Every batch is safe to replay, which together with the stream's checkpoint makes the
+tables come out the same after any stop.
 """

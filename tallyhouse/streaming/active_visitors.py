@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.web_events import VISITOR
-from tallyhouse.streaming.runner import MaintainedTable
-from tallyhouse.warehouse.store import Warehouse, by_hour
+from tallyhouse.streaming import runner
+from tallyhouse.warehouse.layouts import Versioning, by_hour
+from tallyhouse.warehouse.store import Warehouse
 
-ACTIVE_VISITORS = "active_visitors"
+ACTIVE_VISITORS, LIVE_VISITORS = "active_visitors", "live_visitors"
 WINDOW, SLIDE = "30 minutes", "10 minutes"
 
 _GROUP = ("window_start", "window_end", "country")
@@ -33,7 +34,7 @@ def start_active_visitors(
         .select("window.start", "window.end", "country", VISITOR)
         .toDF(*_GROUP, VISITOR)
     )
-    table = MaintainedTable(
+    table = runner.MaintainedTable(
         ACTIVE_VISITORS,
         facts="visitor_sightings",
         fact_keys=sightings.columns,
@@ -43,18 +44,53 @@ def start_active_visitors(
     return table.start(warehouse, sightings, interval)
 
 
+def start_live_visitors(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    lateness: str = "1 hour",
+    window: str = WINDOW,
+    slide: str = SLIDE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep `live_visitors` current from a feed in order of `landed_at`, with bounded state.
+
+    A window takes the events that land before it closes, `lateness` after its end.
+    """
+    counts = live_active_visitors(feed, lateness, window, slide, arrival="landed_at")
+    # A window's count only ever grows, so it serves as its own version.
+    warehouse.create(LIVE_VISITORS, counts.schema, versioning=Versioning(_GROUP, ["active_users"]))
+
+    def store(changed: DataFrame, _: int) -> None:
+        warehouse.append(LIVE_VISITORS, changed)
+
+    return runner.start(warehouse, LIVE_VISITORS, counts, store, interval, output_mode="update")
+
+
 def live_active_visitors(
-    events: DataFrame, lateness: str, window: str = WINDOW, slide: str = SLIDE
+    events: DataFrame,
+    lateness: str,
+    window: str = WINDOW,
+    slide: str = SLIDE,
+    arrival: str | None = None,
 ) -> DataFrame:
-    """Give the same counts as a stream for any update-mode sink, such as a dashboard.
+    """Give the counts as a stream for any update-mode sink, such as a dashboard.
 
     This form keeps its state in Spark and answers faster, at the price of a watermark: a window
     is forgotten, and takes no more events, once it is more than `lateness` behind.
+
+    Which events miss their window then depends on the batches, unless `arrival` names the time at
+    which each came in. An event is then judged by that, and ignored if its clock ran ahead of it.
+    The watermark never passes the arrival time, so it only releases windows that are closed.
     """
+    events, is_in_time = _timed(events), F.lit(True)
+    if arrival:
+        events = events.filter(F.col("event_time") <= F.col(arrival))
+        is_in_time = F.col("window.end") > F.col(arrival) - F.lit(lateness).cast("interval")
     return (
-        _timed(events)
-        .withWatermark("event_time", lateness)
-        .select(F.window("event_time", window, slide), "country", VISITOR)
+        events.withWatermark("event_time", lateness)
+        .withColumn("window", F.window("event_time", window, slide))
+        .filter(is_in_time)
+        .select("window", "country", VISITOR)
         .dropDuplicates()
         .groupBy("window", "country")
         .count()

@@ -12,7 +12,8 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.reports import product
 from tallyhouse.reports.activity import on_plan, requests_to, signed_in
 from tallyhouse.streaming.runner import MaintainedTable
-from tallyhouse.warehouse.store import Warehouse, by_day
+from tallyhouse.warehouse.layouts import by_day
+from tallyhouse.warehouse.store import Warehouse
 
 CAP_ALERTS = "unlock_cap_alerts"
 

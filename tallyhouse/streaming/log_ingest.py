@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,42 +13,50 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources.landing import EVENT_MONTH
 from tallyhouse.streaming import runner
+from tallyhouse.sync.logs import DAY
+from tallyhouse.warehouse.layouts import Versioning
 from tallyhouse.warehouse.merges import append_distinct
-from tallyhouse.warehouse.store import Warehouse, by_hour
+from tallyhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 LOG_TABLE, BATCH_TABLE = "activity_logs", "activity_log_batches"
 _BATCH_SCHEMA = "batch_id bigint, received bigint, too_late bigint"
+# The counts of a day of one-minute batches share a folder.
+_BATCH_PARTITION = "batch_id div 1440"
 
 
 def start_log_ingest(
     warehouse: Warehouse,
     requests: DataFrame,
     max_delay: timedelta = timedelta(hours=24),
-    partitioning: Callable[[str], str] = by_hour,
+    partition_by: str = DAY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store each request that landed at most `max_delay` after it was made.
 
     Lateness is a property of the row, not of the order of arrival. Copies share their time, so a
-    batch looks for them only in its own partitions. The rows that each batch received and
-    refused are recorded in `activity_log_batches`.
+    batch looks for them only in its own partitions and span of time. The rows that each batch
+    received and refused are recorded in `activity_log_batches`.
     """
-    warehouse.create(LOG_TABLE, requests.drop(EVENT_MONTH).schema, partitioning("timestamp"))
-    warehouse.create(BATCH_TABLE, StructType.fromDDL(_BATCH_SCHEMA), "batch_id")
-    on_time = F.col("landed_at") <= F.col("timestamp") + F.lit(max_delay)
-    # Rows that are too late belong in no partition.
-    destination = F.when(on_time, warehouse.partition_of(LOG_TABLE))
+    warehouse.create(LOG_TABLE, requests.drop(EVENT_MONTH).schema, partition_by)
+    counts, once = StructType.fromDDL(_BATCH_SCHEMA), Versioning(["batch_id"], ["received"])
+    warehouse.create(BATCH_TABLE, counts, _BATCH_PARTITION, versioning=once)
+    time = F.col("timestamp")
+    on_time = F.col("landed_at") <= time + F.lit(max_delay)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        per_partition = dict(batch.groupBy(destination).count().collect())
-        received = sum(per_partition.values())
-        too_late = per_partition.pop(None, 0)
-        timely = batch.filter(on_time)
-        added = append_distinct(warehouse, LOG_TABLE, timely, ["id"], list(per_partition))
+        received, too_late, touched, *span = batch.agg(
+            F.count("*"),
+            F.count("*") - F.count_if(on_time),
+            F.collect_set(F.when(on_time, warehouse.partition_of(LOG_TABLE))),
+            *[F.unix_micros(end(F.when(on_time, time))) for end in (F.min, F.max)],
+        ).first()
+        in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+        stored = warehouse.read(LOG_TABLE, touched).filter(in_span)
+        added = append_distinct(warehouse, LOG_TABLE, batch.filter(on_time), ["id"], stored)
         report = literal_frame(warehouse.spark, [(batch_id, received, too_late)], _BATCH_SCHEMA)
-        warehouse.replace_partitions(BATCH_TABLE, report)
+        warehouse.append(BATCH_TABLE, report, regroup=False)
         log.info("Batch %d: %d received, %d too late, %d new", batch_id, received, too_late, added)
 
     return runner.start(warehouse, LOG_TABLE, requests, ingest, interval)

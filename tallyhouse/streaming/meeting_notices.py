@@ -6,32 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.scratch import cached
 from tallyhouse.sources.webhooks import NOTICE_TEXTS, meeting_notices
-from tallyhouse.streaming.runner import MaintainedTable
+from tallyhouse.streaming import runner
+from tallyhouse.warehouse.layouts import Versioning
+from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse
 
-NOTIFIED_MEETINGS = "notified_meetings"
+NOTIFIED_MEETINGS, NOTICES = "notified_meetings", "meeting_notices"
+KEY = "recording_id"
 
 
 def start_meeting_notices(
     warehouse: Warehouse, deliveries: DataFrame, secret: str | None, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `notified_meetings` current. A rejected delivery never blocks a valid retry."""
-    table = MaintainedTable(
-        NOTIFIED_MEETINGS,
-        facts="meeting_notices",
-        fact_keys=["delivery_id"],
-        partition_by=warehouse.by_hash("recording_id"),
-        derive=notified_meetings,
-    )
-    return table.start(warehouse, meeting_notices(deliveries, secret), interval)
+    """Keep `notified_meetings` current. A rejected delivery never blocks a valid retry.
+
+    A batch describes only its own recordings anew. Notices are stored in order of their recording,
+    so the search for theirs skips everything outside the batch's range of ids.
+    """
+    notices = meeting_notices(deliveries, secret)
+    warehouse.create(NOTICES, notices.schema, warehouse.by_hash(KEY), sort_by=[KEY])
+    described = notified_meetings(warehouse.read(NOTICES, partitions=[])).schema
+    warehouse.create(NOTIFIED_MEETINGS, described, versioning=Versioning([KEY], ["deliveries"]))
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            touched = F.collect_set(warehouse.partition_of(NOTICES))
+            partitions, *ids = batch.agg(touched, F.min(KEY), F.max(KEY)).first()
+
+            def of_its_recordings() -> DataFrame:
+                near = warehouse.read(NOTICES, partitions).filter(F.col(KEY).between(*ids))
+                return join_groups(near, batch.select(KEY).distinct(), [KEY], "left_semi")
+
+            if partitions:
+                append_distinct(warehouse, NOTICES, batch, ["delivery_id"], of_its_recordings())
+                warehouse.append(NOTIFIED_MEETINGS, notified_meetings(of_its_recordings()))
+
+    return runner.start(warehouse, NOTIFIED_MEETINGS, notices, ingest, interval)
 
 
 def notified_meetings(notices: DataFrame) -> DataFrame:
     """Describe each recording by its latest notice, with when and how often it was announced."""
     latest = F.max_by(F.struct(*NOTICE_TEXTS), "delivery_id")
-    return notices.groupBy("recording_id").agg(
+    return notices.groupBy(KEY).agg(
         *[latest[name].alias(name) for name in NOTICE_TEXTS],
         F.min("received_at").alias("first_received_at"),
         F.count_distinct("webhook_id").alias("messages"),
+        F.count("*").alias("deliveries"),
     )

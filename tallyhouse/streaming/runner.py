@@ -20,6 +20,7 @@ def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream of that name, whose checkpoint lies beside its tables.
 
@@ -33,6 +34,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run_batch)
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
@@ -70,5 +72,6 @@ class MaintainedTable:
             touched = warehouse.partitions_for(self.facts, batch)
             if not touched:
                 return
-            append_distinct(warehouse, self.facts, batch, self.fact_keys, touched)
+            stored = warehouse.read(self.facts, touched)
+            append_distinct(warehouse, self.facts, batch, self.fact_keys, stored)
         warehouse.replace_partitions(self.name, self.derive(warehouse.read(self.facts, touched)))

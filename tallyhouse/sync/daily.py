@@ -17,7 +17,7 @@ from tallyhouse.sources.web_reports import SEARCH_REPORTS, TRAFFIC_REPORTS
 from tallyhouse.sync.documents import sync_documents
 from tallyhouse.sync.logs import LOGS, sync_logs
 from tallyhouse.sync.tasks import ATTACHMENTS, COMMENTS, TASKS, sync_tasks
-from tallyhouse.sync.ux import sync_ux
+from tallyhouse.sync.ux import sync_new_ux
 from tallyhouse.sync.web_reports import sync_search, sync_traffic
 from tallyhouse.warehouse.store import Warehouse
 
@@ -48,7 +48,7 @@ SOURCES = {
         tuple(TRAFFIC_REPORTS),
         lambda house, raw, _: sync_traffic(house, raw.read("report_payloads")),
     ),
-    "ux": Source(ux.TABLES, lambda house, raw, _: sync_ux(house, raw.read("report_payloads"))),
+    "ux": Source(ux.TABLES, lambda house, raw, _: sync_new_ux(house, raw.read("report_payloads"))),
 }
 
 
@@ -69,7 +69,7 @@ def sync_sources(
     """Sync the named sources, by default all, and return the counts that each reports.
 
     Stops at the first failure. Every sync resumes from its own tables, so the remedy is simply to
-    run again. With `full`, logs and tasks are reloaded from scratch.
+    run again. With `full`, logs and tasks are rebuilt, and replaced once that is complete.
     """
     chosen = {name: SOURCES[name] for name in names}
     counts = {}

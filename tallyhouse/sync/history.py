@@ -1,4 +1,4 @@
-"""Backfill a very large history table day by day."""
+"""Backfill a very large history table day by day, or keep only its monthly snapshots."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_frame
+from tallyhouse.reports.catalogue import monthly_snapshots
 from tallyhouse.warehouse.cursors import loading_from, read_cursor
-from tallyhouse.warehouse.store import Warehouse, by_day
+from tallyhouse.warehouse.layouts import by_day
+from tallyhouse.warehouse.store import Warehouse
 
-HISTORY = "domain_history"
+HISTORY, MONTHLY_SNAPSHOTS = "domain_history", "catalogue_monthly_snapshots"
 
 
 def backfill_by_day(
@@ -52,6 +54,11 @@ def backfill_by_day(
     )
 
 
+def refresh_monthly_snapshots(warehouse: Warehouse, history: DataFrame) -> int:
+    """Replace the snapshots and return their number; an empty history leaves them alone."""
+    return warehouse.replace(MONTHLY_SNAPSHOTS, monthly_snapshots(history), keep_if_empty=True)
+
+
 def _on_days(rows: DataFrame, time_column: str, days: Sequence[date]) -> DataFrame:
     time = F.col(time_column)
     return rows.filter((time >= F.lit(days[0])) & (time < F.lit(days[-1] + timedelta(days=1))))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import union_labelled
 from tallyhouse.sources.landing import EVENT_MONTH, Landing
+from tallyhouse.warehouse.layouts import by_month
 from tallyhouse.warehouse.merges import append_newer
-from tallyhouse.warehouse.store import Warehouse, by_month
+from tallyhouse.warehouse.store import Warehouse
 
 # Each log with the column that holds its event time.
 LOGS = {
@@ -20,6 +21,7 @@ LOGS = {
     "modal_opens": "timestamp",
     "not_found_domains": "created_at",
 }
+DAY = "date"
 
 
 def sync_log(
@@ -29,9 +31,14 @@ def sync_log(
     full: bool = False,
     lookback: timedelta | None = None,
 ) -> int:
-    """Append the rows after the stored maximum time, or reload in `full`; return the rows added."""
-    warehouse.create(name, rows.drop(EVENT_MONTH).schema, by_month(LOGS[name]), anew=full)
-    return append_newer(warehouse, name, rows, LOGS[name], lookback)
+    """Append the rows after the stored maximum time, or reload in `full`; return the rows added.
+
+    A log that states the day of its time is partitioned by it. A reload shows only once complete.
+    """
+    partition = DAY if DAY in rows.columns else by_month(LOGS[name])
+    with warehouse.rebuilding([name] if full else []) as target:
+        target.create(name, rows.drop(EVENT_MONTH).schema, partition)
+        return append_newer(target, name, rows, LOGS[name], lookback)
 
 
 def sync_logs(

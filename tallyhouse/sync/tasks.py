@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
@@ -10,17 +10,19 @@ from tallyhouse.operators.frames import whole_report
 from tallyhouse.operators.versions import NEW, UNCHANGED, UPDATED, with_outcome
 from tallyhouse.scratch import materialized
 from tallyhouse.sources import tasks
-from tallyhouse.warehouse.merges import upsert
+from tallyhouse.warehouse.layouts import Versioning
 from tallyhouse.warehouse.store import Warehouse
 
 TASKS, COMMENTS, ATTACHMENTS = "order_tasks", "task_comments", "task_attachments"
 
-# Each table with its key and the rows that fetches give it.
+_CHILD_VERSION = ["fetch_id", "list_position"]
+# Each table with the rows that fetches give it, and which of those are current.
 _TABLES = {
-    TASKS: ("task_id", tasks.flat_tasks),
-    COMMENTS: ("comment_id", tasks.comments),
-    ATTACHMENTS: ("attachment_id", tasks.attachments),
+    TASKS: (tasks.flat_tasks, Versioning(["task_id"], ["fetch_id"])),
+    COMMENTS: (tasks.comments, Versioning(["comment_id"], _CHILD_VERSION)),
+    ATTACHMENTS: (tasks.attachments, Versioning(["attachment_id"], _CHILD_VERSION)),
 }
+_OUTCOMES = (NEW, UPDATED, UNCHANGED)
 
 
 def sync_tasks(
@@ -28,43 +30,48 @@ def sync_tasks(
 ) -> dict[str, int]:
     """Merge one run's fetches; return how many were new, updated and unchanged.
 
-    Only accepted fetches contribute comments and attachments, and nothing is ever deleted unless
-    `full` starts the tables over.
+    Only accepted fetches are read in full and written, and only they contribute comments and
+    attachments. Nothing is ever deleted, unless `full` rebuilds the tables.
     """
-    fetches = tasks.versioned(fetches)
     children = [COMMENTS, ATTACHMENTS] if with_children else []
-    for table in (TASKS, *children):
-        if full or not warehouse.exists(table):
-            key, rows_of = _TABLES[table]
-            warehouse.create(table, rows_of(fetches).schema, warehouse.by_hash(key), anew=full)
-
-    outcome, taken = F.col("outcome"), Observation()
-    changes = (
-        with_outcome(fetches, **tasks.VERSIONING, stored=warehouse.read(TASKS))
-        .filter(outcome != UNCHANGED)
-        .observe(taken, *[F.count_if(outcome == name).alias(name) for name in (NEW, UPDATED)])
-    )
-    with materialized(changes, "tasks") as accepted:
-
-        def merge_children(table: str) -> None:
-            key, rows_of = _TABLES[table]
-            upsert(warehouse, table, rows_of(accepted), [key], ["fetch_id", "list_position"])
-
-        # The task table decides what a later run accepts, so it changes only after the children.
-        for_each(warehouse.spark, children, merge_children)
-        upsert(warehouse, TASKS, tasks.flat_tasks(accepted), ["task_id"], ["fetch_id"])
-    return {**taken.get, UNCHANGED: fetches.count() - sum(taken.get.values())}
+    with warehouse.rebuilding([*children, TASKS] if full else []) as target:
+        return _merge(target, tasks.versioned(fetches), children)
 
 
 def run_counts(fetches: DataFrame) -> DataFrame:
     """Work out from the whole fetch history what each sync run found."""
-    counts = [
-        F.count_if(F.col("outcome") == name).alias(f"{name}_tasks")
-        for name in (NEW, UPDATED, UNCHANGED)
-    ]
     return (
         with_outcome(tasks.versioned(fetches), **tasks.VERSIONING)
+        .join(fetches.select("fetch_id", "fetched_at"), "fetch_id")
         .groupBy("fetched_at")
-        .agg(F.count("*").alias("fetched"), *counts)
+        .agg(F.count("*").alias("fetched"), *_outcome_counts("_tasks"))
         .withColumn("stored_tasks", F.sum("new_tasks").over(whole_report().orderBy("fetched_at")))
     )
+
+
+def _merge(warehouse: Warehouse, fetches: DataFrame, children: list[str]) -> dict[str, int]:
+    for table in (TASKS, *children):
+        if not warehouse.exists(table):
+            rows_of, versioning = _TABLES[table]
+            warehouse.create(table, rows_of(fetches).schema, versioning=versioning)
+
+    is_accepted, seen = F.col("outcome") != UNCHANGED, Observation()
+    first = F.min(F.when(is_accepted, F.col("fetch_id"))).alias("first")
+    outcomes = with_outcome(fetches, **tasks.VERSIONING, stored=warehouse.read(TASKS))
+    changes = outcomes.observe(seen, first, *_outcome_counts()).filter(is_accepted)
+    with materialized(changes.select("fetch_id"), "tasks") as accepted_ids:
+        recent = fetches.filter(F.col("fetch_id") >= seen.get["first"])
+        accepted = recent.join(accepted_ids, "fetch_id", "left_semi")
+
+        def store(table: str) -> int:
+            return warehouse.append(table, _TABLES[table][0](accepted))
+
+        if seen.get["first"] is not None:
+            # The task table decides what a later run accepts, so it changes after the children.
+            for_each(warehouse.spark, children, store)
+            store(TASKS)
+    return {name: seen.get[name] for name in _OUTCOMES}
+
+
+def _outcome_counts(suffix: str = "") -> list[Column]:
+    return [F.count_if(F.col("outcome") == name).alias(name + suffix) for name in _OUTCOMES]

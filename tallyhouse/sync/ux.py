@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame
 from tallyhouse.concurrency import for_each
 from tallyhouse.scratch import cached
 from tallyhouse.sources import ux
+from tallyhouse.sync.payloads import apply_new_payloads
+from tallyhouse.warehouse.layouts import by_month
 from tallyhouse.warehouse.merges import append_missing
-from tallyhouse.warehouse.store import Warehouse, by_month
+from tallyhouse.warehouse.store import Warehouse
 
 
 def create_ux_tables(
     warehouse: Warehouse, payloads: DataFrame, tables: Sequence[str] = ux.TABLES
 ) -> None:
     """Create those of the tables that are missing."""
-    parsed = ux.parse(payloads)
     for table in tables:
         if not warehouse.exists(table):
-            warehouse.create(table, ux.table_rows(parsed, table).schema, by_month("snapshot_time"))
+            schema = ux.table_rows(ux.parse(payloads), table).schema
+            warehouse.create(table, schema, by_month("snapshot_time"))
 
 
 def sync_ux(
@@ -42,6 +44,13 @@ def sync_ux(
         return for_each(warehouse.spark, tables, append)
 
 
+def sync_new_ux(warehouse: Warehouse, landed: DataFrame) -> dict[str, int]:
+    """Sync all six tables from everything that ever landed, parsing only what is new."""
+    create_ux_tables(warehouse, landed)
+    added = apply_new_payloads(warehouse, landed, [ux.REPORT], lambda new: sync_ux(warehouse, new))
+    return dict.fromkeys(ux.TABLES, 0) | added
+
+
 def copy_ux_tables(collector: Warehouse, warehouse: Warehouse) -> dict[str, int]:
     """Copy the tables in full from where they are collected; return the rows of each."""
     return for_each(

@@ -1,29 +1,90 @@
-"""Refresh the warehouse's cuts of the bulk search and web event exports."""
+"""Refresh the warehouse's cuts of the bulk search, user-experience and web event exports."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import for_each
+from tallyhouse.functions.rules import lookup
+from tallyhouse.operators.frames import union_labelled
 from tallyhouse.reports.traffic import daily_totals
-from tallyhouse.sources.web_events import read_shards
+from tallyhouse.scratch import cached
+from tallyhouse.sources import ux
+from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.web_events import dated, read_shards
 from tallyhouse.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 SEARCH_EXPORT, WEB_DAILY = "search_impressions", "web_daily"
+# The search service exports per URL and per site. Each table, with the raw input that it copies.
+SEARCH_EXPORTS = {"url_impressions": SEARCH_EXPORT, "site_impressions": "site_impressions"}
+
+# Each source with its tables, and the column that dates their rows.
+SOURCES = {
+    "search": (tuple(SEARCH_EXPORTS), "data_date"),
+    "ux": (ux.TABLES, "snapshot_time"),
+    "web": ((WEB_DAILY,), "date"),
+}
+_MEASURES = ("clicks", "impressions", "events")
+
+
+class Refreshed(NamedTuple):
+    """The rows saved per table, and the error of each source that failed."""
+
+    saved: dict[str, int]
+    failures: dict[str, str]
+
+
+def refresh_exports(
+    warehouse: Warehouse,
+    landing: Landing,
+    as_of: date,
+    days: int | None = None,
+    sources: Iterable[str] = tuple(SOURCES),
+) -> Refreshed:
+    """Replace the tables of the named sources, by default all; `days` cuts search and web.
+
+    A table for which no rows are selected stays as it was. The web export is often switched on
+    later than the others, so its failure is reported instead of raised.
+    """
+    chosen, result = {name: SOURCES[name] for name in sources}, Refreshed({}, {})
+    if "search" in chosen:
+        result.saved.update(_refresh_search_exports(warehouse, landing, as_of, days))
+    if "ux" in chosen:
+        result.saved.update(_refresh_ux(warehouse, landing.read("report_payloads")))
+    if "web" in chosen:
+        try:
+            totals = daily_totals(dated(landing.read("web_events"), _first_day(as_of, days)))
+            result.saved[WEB_DAILY] = warehouse.replace(WEB_DAILY, totals, keep_if_empty=True)
+        except (PySparkException, Py4JJavaError) as failure:
+            log.error("The web export failed: %s", failure)
+            result.failures["web"] = str(failure)
+    return result
 
 
 def refresh_search_export(
-    warehouse: Warehouse, impressions: DataFrame, as_of: date, days: int | None = None
+    warehouse: Warehouse,
+    impressions: DataFrame,
+    as_of: date,
+    days: int | None = None,
+    table: str = SEARCH_EXPORT,
 ) -> int:
-    """Replace the stored export with its last `days`, or all of it; return the rows saved.
+    """Replace a stored export with its last `days`, or all of it; return the rows saved.
 
     Older rows are lost. A refresh that selects nothing leaves the table as it was.
     """
-    if days is not None:
-        impressions = impressions.filter(F.col("data_date") >= F.lit(as_of - timedelta(days)))
-    return warehouse.replace(SEARCH_EXPORT, impressions, keep_if_empty=True)
+    if first_day := _first_day(as_of, days):
+        impressions = impressions.filter(F.col("data_date") >= F.lit(first_day))
+    return warehouse.replace(table, impressions, keep_if_empty=True)
 
 
 def refresh_web_daily(
@@ -33,6 +94,50 @@ def refresh_web_daily(
 
     Without any such shard the table stays as it was.
     """
-    since = None if days is None else as_of - timedelta(days)
-    events = read_shards(warehouse.spark, shard_root, since)
+    events = read_shards(warehouse.spark, shard_root, _first_day(as_of, days))
     return warehouse.replace(WEB_DAILY, daily_totals(events), keep_if_empty=True)
+
+
+def stored_export_days(warehouse: Warehouse) -> DataFrame:
+    """Give the rows of each stored export table and day, and the totals of the measures it has."""
+
+    def daily(name: str, day: str) -> DataFrame:
+        rows = warehouse.read(name)
+        blank = F.lit(None).cast("bigint")
+        measures = {m: F.zeroifnull(m) if m in rows.columns else blank for m in _MEASURES}
+        return rows.withColumns(measures).select(F.to_date(day).alias("day"), *_MEASURES)
+
+    source_of = {name: source for source, (names, _) in SOURCES.items() for name in names}
+    stored = {
+        name: daily(name, day)
+        for names, day in SOURCES.values()
+        for name in filter(warehouse.exists, names)
+    }
+    return (
+        union_labelled(stored, "table_name")
+        .groupBy(lookup(F.col("table_name"), source_of).alias("source"), "table_name", "day")
+        .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in _MEASURES])
+    )
+
+
+def _first_day(as_of: date, days: int | None) -> date | None:
+    return None if days is None else as_of - timedelta(days)
+
+
+def _refresh_search_exports(
+    warehouse: Warehouse, landing: Landing, as_of: date, days: int | None
+) -> dict[str, int]:
+    def refresh(table: str) -> int:
+        export = landing.read(SEARCH_EXPORTS[table])
+        return refresh_search_export(warehouse, export, as_of, days, table)
+
+    return for_each(warehouse.spark, SEARCH_EXPORTS, refresh)
+
+
+def _refresh_ux(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:
+    with cached(ux.parse(payloads)) as parsed:
+
+        def refresh(table: str) -> int:
+            return warehouse.replace(table, ux.table_rows(parsed, table), keep_if_empty=True)
+
+        return for_each(warehouse.spark, ux.TABLES, refresh)

@@ -2,17 +2,16 @@
 
 A daily report is upserted by site and date. Any other keeps one snapshot per site and exact date
 range, so overlapping ranges coexist. Rows remember their payload, and the latest payload wins
-however the payloads are spread over runs.
+however the payloads are spread over runs. A run parses and appends only what is new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.scratch import cached
 from tallyhouse.sources.web_reports import (
     RANGE,
     SEARCH_REPORTS,
@@ -21,36 +20,44 @@ from tallyhouse.sources.web_reports import (
     search_rows,
     traffic_rows,
 )
-from tallyhouse.warehouse.merges import upsert, upsert_groups
-from tallyhouse.warehouse.store import Warehouse, by_month
+from tallyhouse.sync.payloads import apply_new_payloads
+from tallyhouse.warehouse.layouts import Versioning
+from tallyhouse.warehouse.store import Warehouse
+
+_DAYS = Versioning(["site", "date"], ["payload_id", "list_position"])
+_SNAPSHOTS = Versioning(["site", *RANGE], ["payload_id"], member=["list_position"])
 
 
 def sync_traffic(
     warehouse: Warehouse, payloads: DataFrame, reports: Iterable[str] = tuple(TRAFFIC_REPORTS)
 ) -> dict[str, int]:
     """Apply payloads to the named traffic tables, by default all; return the rows each took."""
-    return for_each(
-        warehouse.spark,
-        reports,
-        lambda name: _store(warehouse, name, TRAFFIC_REPORTS[name], traffic_rows(payloads, name)),
-    )
+    chosen = {name: TRAFFIC_REPORTS[name] for name in reports}
+    return _sync(warehouse, payloads, chosen, traffic_rows)
 
 
 def sync_search(
     warehouse: Warehouse, payloads: DataFrame, reports: Iterable[str] = tuple(SEARCH_REPORTS)
 ) -> dict[str, int]:
     """Apply payloads to the named search tables, by default all; return the rows each took."""
-    return for_each(
-        warehouse.spark,
-        reports,
-        lambda name: _store(warehouse, name, SEARCH_REPORTS[name], search_rows(payloads, name)),
-    )
-
-
-def _store(warehouse: Warehouse, table: str, report: Report, rows: DataFrame) -> int:
-    day = "try_cast(date AS date)" if report.is_daily else "end_date"
-    warehouse.create(table, rows.schema, by_month(day))
-    with cached(rows):
-        if report.is_daily:
-            return upsert(warehouse, table, rows, ["site", "date"], ["payload_id", "list_position"])
-        return upsert_groups(warehouse, table, rows, ["site", *RANGE], "payload_id")
+    chosen = {name: SEARCH_REPORTS[name] for name in reports}
+    return _sync(warehouse, payloads, chosen, search_rows)
+
+
+def _sync(
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    reports: Mapping[str, Report],
+    rows_of: Callable[[DataFrame, str], DataFrame],
+) -> dict[str, int]:
+    def create(name: str) -> None:
+        if not warehouse.exists(name):
+            versioning = _DAYS if reports[name].is_daily else _SNAPSHOTS
+            warehouse.create(name, rows_of(payloads, name).schema, versioning=versioning)
+
+    def apply(new: DataFrame) -> dict[str, int]:
+        return for_each(spark, reports, lambda name: warehouse.append(name, rows_of(new, name)))
+
+    spark = warehouse.spark
+    for_each(spark, reports, create)
+    return dict.fromkeys(reports, 0) | apply_new_payloads(warehouse, payloads, list(reports), apply)

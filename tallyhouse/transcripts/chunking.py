@@ -1,13 +1,13 @@
-"""Cut transcripts into chunks of turns, with array functions alone and so without a shuffle."""
+"""Cut transcripts into the excerpts that are indexed: chunks of turns, and speakers' passages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.frames import evaluate_once
-from tallyhouse.transcripts.rendering import DATE_LABEL, MEETING_LABEL
+from tallyhouse.transcripts.rendering import DATE_LABEL, MEETING_LABEL, display_title
 
 CHUNK_LINES = 15
 
@@ -19,7 +19,7 @@ def chunk(transcripts: DataFrame, max_lines: int = CHUNK_LINES) -> DataFrame:
 
     Turn lines start with `[`, and blank lines separate paragraphs. A chunk is labelled with the
     meeting and date headers last seen where it closes: at its last line if it is full, otherwise
-    at the end of its paragraph.
+    at the end of its paragraph. Array functions do all this without a shuffle.
     """
     numbered = F.transform(
         F.split(strip(F.col("content")), "\n"),
@@ -63,5 +63,22 @@ def chunk(transcripts: DataFrame, max_lines: int = CHUNK_LINES) -> DataFrame:
     )
 
 
+def speaker_passages(listings: DataFrame, max_turns: int = CHUNK_LINES) -> DataFrame:
+    """Give one row per passage: the texts of up to `max_turns` successive turns of one speaker."""
+    turns = listings.select(
+        "recording_id",
+        display_title().alias("meeting"),
+        F.col("created_at").alias("date"),
+        F.posexplode("transcript").alias("place", "turn"),
+    ).withColumn("speaker", F.col("turn.speaker.display_name"))
+    own_turn = F.row_number().over(Window.partitionBy("recording_id", "speaker").orderBy("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "turn.text")))
+    return (
+        turns.withColumn("passage_no", F.ceil(own_turn / max_turns).cast("int"))
+        .groupBy("recording_id", "speaker", "passage_no", "meeting", "date")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+
+
 def _starting_with(lines: Column, prefix: str) -> Column:
     return F.filter(lines, lambda line: line["text"].startswith(prefix))

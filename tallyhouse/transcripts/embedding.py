@@ -1,6 +1,8 @@
 """Embedders turn a text column into a column of float vectors."""
 
 import hashlib
+import pkgutil
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_to_null, or_empty, words
 
 VECTOR_SIZE = 1536
+DEFAULT_EMBEDDER = f"hashing-{VECTOR_SIZE}"
 
 Model = Callable[[list[str]], Sequence[Sequence[float]]]
 
@@ -25,6 +28,13 @@ class Embedder:
     embed: Callable[[Column], Column]
 
 
+def named_embedder(name: str) -> Embedder:
+    """Find `hashing-<size>`, or the model that an importable `package.module:function` loads."""
+    if hashing := re.fullmatch(r"hashing-(\d+)", name):
+        return hashing_embedder(int(hashing[1]))
+    return model_embedder(name, pkgutil.resolve_name(name))
+
+
 def hashing_embedder(size: int = VECTOR_SIZE) -> Embedder:
     """Count words into components chosen by their MD5 (Weinberger et al., ICML 2009).
 

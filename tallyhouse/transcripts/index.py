@@ -1,61 +1,83 @@
-"""The stored index of transcript chunks and their vectors."""
+"""Stored indexes of transcript excerpts and their vectors."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import evaluate_once
 from tallyhouse.operators.neighbours import nearest_exact
-from tallyhouse.transcripts.chunking import chunk
+from tallyhouse.transcripts.chunking import chunk, speaker_passages
 from tallyhouse.transcripts.embedding import Embedder, hashing_embedder
 from tallyhouse.warehouse.merges import replace_groups
 from tallyhouse.warehouse.store import Warehouse
 
-INDEX = "transcript_index"
+INDEX, SPEAKER_INDEX = "transcript_index", "speaker_index"
 
-_CHUNK_KEY = ["recording_id", "chunk_no"]
 _EXCERPT = ["meeting", "date", "text"]
-_SCHEMA = """
-    recording_id bigint, chunk_no int, text string, meeting string, date string,
-    source_file string, embedder string, vector array<float>
-"""
 
 
-class ChunkIndex:
-    """Embeds chunks into a warehouse table, and searches it with the same embedder."""
+class _ExcerptIndex:
+    """Embeds the excerpts of recordings into a table, and searches it with the same embedder."""
+
+    table: ClassVar[str]
+    columns: ClassVar[str]
+    key: ClassVar[list[str]]
+    cut: ClassVar[Callable[[DataFrame], DataFrame]]
 
     def __init__(self, warehouse: Warehouse, embedder: Embedder | None = None):
         self.warehouse = warehouse
         self.embedder = embedder or hashing_embedder()
-        self._create(anew=False)
+        schema = StructType.fromDDL(f"{self.columns}, embedder string, vector array<float>")
+        warehouse.create(self.table, schema, warehouse.by_hash("recording_id"))
 
-    def put(self, transcripts: DataFrame) -> None:
-        """Index rendered transcripts, replacing whatever chunks their recordings had."""
+    def put(self, recordings: DataFrame) -> None:
+        """Index recordings, replacing whatever excerpts they had."""
         # Texts are brought into their partitions before they grow into much larger vectors.
-        chunks = chunk(self.warehouse.regroup(INDEX, transcripts))
-        recordings = transcripts.select("recording_id")
-        replace_groups(self.warehouse, INDEX, recordings, self._with_vectors(chunks, "text"))
+        excerpts = self.warehouse.regroup(self.table, self.cut(recordings))
+        replaced = recordings.select("recording_id")
+        replace_groups(self.warehouse, self.table, replaced, self._with_vectors(excerpts, "text"))
 
-    def clear(self) -> None:
-        """Empty the index."""
-        self._create(anew=True)
+    def rebuild(self, recordings: DataFrame) -> None:
+        """Switch to an index of just these recordings, once it is complete."""
+        with self.warehouse.rebuilding([self.table]) as draft:
+            type(self)(draft, self.embedder).put(recordings)
 
-    def search(self, questions: DataFrame, limit: int = 5) -> DataFrame:
-        """Find for each `question_id` the chunks closest to its `question`, exactly."""
-        stored = self.warehouse.read(INDEX)
+    def _stored(self) -> DataFrame:
+        stored = self.warehouse.read(self.table)
         foreign = stored.select("embedder").filter(F.col("embedder") != self.embedder.name).first()
         if foreign:
-            raise ValueError(f"The index holds {foreign.embedder} vectors; rebuild it first.")
-        hits = nearest_exact(
-            self._with_vectors(questions, "question"),
-            stored.select(*_CHUNK_KEY, *_EXCERPT, "vector"),
-            "question_id",
-            _CHUNK_KEY,
-            limit,
-        )
-        return hits.select("question_id", "rank", *_CHUNK_KEY, *_EXCERPT, "score")
+            raise ValueError(f"The index holds {foreign.embedder} vectors; use that or rebuild it.")
+        return stored.select(*self.key, *_EXCERPT, "vector")
+
+    def _closest(self, questions: DataFrame, stored: DataFrame, limit: int, **options) -> DataFrame:
+        asked = self._with_vectors(questions, "question")
+        hits = nearest_exact(asked, stored, "question_id", self.key, limit, **options)
+        return hits.select("question_id", "rank", *self.key, *_EXCERPT, "score")
+
+    def _with_vectors(self, rows: DataFrame, text: str) -> DataFrame:
+        rows = rows.withColumn("embedder", F.lit(self.embedder.name))
+        return evaluate_once(rows, "vector", self.embedder.embed(F.col(text)))
+
+
+class ChunkIndex(_ExcerptIndex):
+    """The chunks of rendered transcripts."""
+
+    table = INDEX
+    columns = """
+        recording_id bigint, chunk_no int, text string, meeting string, date string,
+        source_file string
+    """
+    key = ["recording_id", "chunk_no"]
+    cut = staticmethod(chunk)
+
+    def search(self, questions: DataFrame, limit: int = 5) -> DataFrame:
+        """Find for each `question_id` the chunks closest to its `question`, exactly."""
+        return self._closest(questions, self._stored(), limit)
 
     def sizes(self, *keys: str) -> DataFrame:
         """Count the `chunks` and give their `vector_size`, overall or per key."""
@@ -65,10 +87,24 @@ class ChunkIndex:
             .agg(F.count("*").alias("chunks"), F.max(F.array_size("vector")).alias("vector_size"))
         )
 
-    def _create(self, anew: bool) -> None:
-        layout = self.warehouse.by_hash("recording_id")
-        self.warehouse.create(INDEX, StructType.fromDDL(_SCHEMA), layout, anew=anew)
 
-    def _with_vectors(self, rows: DataFrame, text: str) -> DataFrame:
-        rows = rows.withColumn("embedder", F.lit(self.embedder.name))
-        return evaluate_once(rows, "vector", self.embedder.embed(F.col(text)))
+class SpeakerIndex(_ExcerptIndex):
+    """What each speaker said, cut from one usable listing per recording."""
+
+    table = SPEAKER_INDEX
+    columns = """
+        speaker string, recording_id bigint, passage_no int, text string, meeting string,
+        date string
+    """
+    key = ["speaker", "recording_id", "passage_no"]
+    cut = staticmethod(speaker_passages)
+
+    def search(
+        self, questions: DataFrame, limit: int = 5, speakers: Sequence[str] = ()
+    ) -> DataFrame:
+        """Find who spoke about each question, of all or some speakers, with their best passage."""
+        stored = self._stored()
+        if speakers:
+            stored = stored.filter(F.col("speaker").isin(*speakers))
+        hits = self._closest(questions, stored, limit, one_per_first_key=True)
+        return hits.filter(F.col("score") > 0)

@@ -10,14 +10,16 @@ from tallyhouse.scratch import materialized
 from tallyhouse.transcripts import rendering
 from tallyhouse.transcripts.embedding import Embedder
 from tallyhouse.transcripts.index import ChunkIndex
-from tallyhouse.warehouse.merges import upsert
+from tallyhouse.warehouse.layouts import Versioning
+from tallyhouse.warehouse.merges import replace_groups
 from tallyhouse.warehouse.store import Warehouse
 
 TRANSCRIPTS, LEDGER = "transcripts", "transcript_ledger"
 KEY = "recording_id"
 
 _ENTRY = "recording_id bigint, title string, date string, file_name string, synced_at timestamp"
-_SCHEMAS = {TRANSCRIPTS: f"{_ENTRY}, content string", LEDGER: f"{_ENTRY}, embedded boolean"}
+_TEXT_SCHEMA = f"{_ENTRY}, content string"
+_LEDGER_SCHEMA = f"{_ENTRY}, embedded boolean, revision int"
 
 
 class TranscriptStore:
@@ -30,8 +32,9 @@ class TranscriptStore:
     def __init__(self, warehouse: Warehouse, embedder: Embedder | None = None):
         self.warehouse = warehouse
         self.index = ChunkIndex(warehouse, embedder)
-        for table, ddl in _SCHEMAS.items():
-            warehouse.create(table, StructType.fromDDL(ddl), warehouse.by_hash(KEY))
+        warehouse.create(TRANSCRIPTS, StructType.fromDDL(_TEXT_SCHEMA), warehouse.by_hash(KEY))
+        revisions = Versioning([KEY], ["revision"])
+        warehouse.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), versioning=revisions)
 
     @property
     def texts(self) -> DataFrame:
@@ -58,11 +61,14 @@ class TranscriptStore:
     def embed(self, force: bool = False) -> int:
         """Index the pending recordings and return their number; `force` rebuilds the index.
 
-        A recording whose text is missing stays pending.
+        A recording whose text is missing stays pending. During a rebuild, and after one that
+        fails, the old index stays in use.
         """
         if force:
-            self.warehouse.replace_partitions(LEDGER, _entries(self.ledger, embedded=False))
-            self.index.clear()
+            texts = self.texts.join(self.ledger, KEY, "left_semi")
+            self._record(self.ledger.join(self.texts, KEY, "left_anti"), embedded=False)
+            self.index.rebuild(texts)
+            return self._record(texts, embedded=True)
         pending = self.ledger.filter(~F.col("embedded"))
         oldest = pending.agg(F.unix_micros(F.min("synced_at"))).first()[0]
         if oldest is None:
@@ -71,7 +77,7 @@ class TranscriptStore:
         recent = self.texts.filter(F.col("synced_at") >= F.timestamp_micros(F.lit(oldest)))
         texts = recent.join(pending, KEY, "left_semi")
         self.index.put(texts)
-        return upsert(self.warehouse, LEDGER, _entries(texts, embedded=True), [KEY])
+        return self._record(texts, embedded=True)
 
     def export_texts(self, path: str) -> None:
         """Write each transcript as plain text into a new folder, under `file_name=<its name>`."""
@@ -96,14 +102,15 @@ class TranscriptStore:
     def _store_new(self, listings: DataFrame) -> None:
         known = self.ledger.select(KEY).union(self.texts.select(KEY))
         self.warehouse.append(TRANSCRIPTS, rendering.render(listings.join(known, KEY, "left_anti")))
-        unrecorded = self.texts.join(self.ledger, KEY, "left_anti")
-        self.warehouse.append(LEDGER, _entries(unrecorded, embedded=False))
+        self._record(self.texts.join(self.ledger, KEY, "left_anti"), embedded=False)
 
     def _store_again(self, listings: DataFrame) -> None:
         with materialized(rendering.render(listings), "transcripts") as rendered:
-            upsert(self.warehouse, TRANSCRIPTS, rendered, [KEY])
-            upsert(self.warehouse, LEDGER, _entries(rendered, embedded=False), [KEY])
-
-
-def _entries(recordings: DataFrame, embedded: bool) -> DataFrame:
-    return recordings.drop("content").withColumn("embedded", F.lit(embedded))
+            replace_groups(self.warehouse, TRANSCRIPTS, rendered.select(KEY), rendered)
+            self._record(rendered, embedded=False)
+
+    def _record(self, recordings: DataFrame, embedded: bool) -> int:
+        """Append the next revision of some recordings' ledger entries."""
+        entries = recordings.drop("revision").join(self.ledger.select(KEY, "revision"), KEY, "left")
+        state = {"embedded": F.lit(embedded), "revision": F.zeroifnull("revision") + 1}
+        return self.warehouse.append(LEDGER, entries.drop("content").withColumns(state))

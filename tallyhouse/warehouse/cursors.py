@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
-from tallyhouse.warehouse.store import NULL_PARTITION, Warehouse
+from tallyhouse.warehouse.layouts import NULL_PARTITION
+from tallyhouse.warehouse.store import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _FROM_SCRATCH = "scratch"
@@ -36,6 +37,11 @@ def read_cursor(warehouse: Warehouse, table: str, time_column: str) -> Cursor:
     return Cursor(None if note == _FROM_SCRATCH else datetime.fromisoformat(note), interrupted=True)
 
 
+def is_interrupted(warehouse: Warehouse, table: str) -> bool:
+    """Tell whether a table's last load has yet to be completed."""
+    return bool(filesystem.read_text(warehouse.spark, _note_path(warehouse, table)))
+
+
 @contextmanager
 def loading_from(warehouse: Warehouse, table: str, time: datetime | None) -> Iterator[None]:
     """Note a load's starting point, and withdraw the note only if the load succeeds."""

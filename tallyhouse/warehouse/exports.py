@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem
 from tallyhouse.operators.frames import empty_frame
+from tallyhouse.scratch import cached
 from tallyhouse.sources import files
 from tallyhouse.warehouse.store import Warehouse
 
@@ -34,9 +35,10 @@ def export(
     if file_format == "parquet":
         result.write.parquet(path)
         return True
-    if result.isEmpty():
-        return False
-    _TEXT_WRITERS[file_format](result, path)
+    with cached(result):
+        if result.isEmpty():
+            return False
+        _TEXT_WRITERS[file_format](result, path)
     return True
 
 

@@ -1,6 +1,6 @@
-"""Incremental writes. Each reads only the partitions it needs and is harmless to repeat.
+"""Incremental writes. Each is harmless to repeat, and none changes or removes a stored file.
 
-The keyed merges expect a table whose partition follows from its key columns.
+An upsert needs no function here: it is an append to a table with `Versioning`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tallyhouse.operators.frames import union_labelled
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.landing import from_month_of
-from tallyhouse.warehouse.cursors import loading_from, read_cursor
+from tallyhouse.warehouse.cursors import is_interrupted, loading_from, read_cursor
 from tallyhouse.warehouse.store import Warehouse
 
 _STORED = "_stored"
@@ -50,20 +50,12 @@ def append_newer(
 
 
 def append_distinct(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    partitions: Sequence[str],
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], stored: DataFrame
 ) -> int:
-    """Append one row for each key that the rows' `partitions` don't hold yet.
-
-    Stored keys and copies compete in the same window, so the rows are shuffled only once.
-    """
-    stored = warehouse.read(table, partitions).select(*keys)
-    contenders = union_labelled({False: rows, True: stored}, _STORED)
+    """Append one row for each key that `stored`, the part of the table where it could be, lacks."""
+    contenders = union_labelled({False: rows, True: stored.select(*keys)}, _STORED)
     firsts = first_per_group(contenders, keys, [F.desc(_STORED)])
-    return warehouse.append(table, firsts.filter(~F.col(_STORED)), regroup=False)
+    return warehouse.append(table, firsts.filter(~F.col(_STORED)))
 
 
 def append_missing(
@@ -74,58 +66,23 @@ def append_missing(
     return warehouse.append(table, rows.join(stored, key, "left_anti"))
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str] = (),
-) -> int:
-    """Insert rows, or replace whole stored rows of the same key; return the rows taken.
-
-    The row with the greatest `version` columns wins and ties keep the stored row, so batches may
-    be repeated in any order. Without a version, `rows` must have unique keys and always win.
-    """
-    order = [*map(F.desc, version), F.desc(_STORED)] if version else [F.asc(_STORED)]
-    winners = first_per_group(_with_stored(warehouse, table, rows), keys, order)
-    return warehouse.replace_partitions(table, winners, counted=~F.col(_STORED))
-
-
-def upsert_groups(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], version: str
-) -> int:
-    """Store, for each key, all rows of its greatest version; return the rows taken.
-
-    Ties keep the stored rows, so batches may be repeated in any order.
-    """
-    both = _with_stored(warehouse, table, rows).withColumn("_edition", F.struct(version, _STORED))
-    newest = both.groupBy(*keys).agg(F.max("_edition").alias("_edition"))
-    winners = join_groups(both, newest, [*keys, "_edition"], "left_semi")
-    return warehouse.replace_partitions(table, winners, counted=~F.col(_STORED))
-
-
 def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: DataFrame) -> None:
     """Swap all stored rows of the keys in `groups` for `rows`, which are computed only once.
 
-    Every group must bring at least one row. If none is stored yet, the rows are appended as they
-    are, so they should come grouped by partition.
+    This is for bulky rows that are often read and rarely replaced. If no group is stored yet, the
+    rows are appended as they are, so they should come grouped by partition. Otherwise the table is
+    rewritten.
     """
-    stored = _stored_beside(warehouse, table, groups)
-    if stored is None or join_groups(stored, groups, groups.columns, "left_semi").isEmpty():
+    stored = warehouse.read(table)
+    if join_groups(stored, groups, groups.columns, "left_semi").isEmpty():
         warehouse.append(table, rows, regroup=False)
     else:
         others = join_groups(stored, groups, groups.columns, "left_anti")
-        warehouse.replace_partitions(table, others.union(rows.to(stored.schema)))
-
-
-def _stored_beside(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame | None:
-    """Read the stored partitions that the rows belong in; None if there are none."""
-    shared = set(warehouse.partitions(table))
-    if shared:
-        shared &= set(warehouse.partitions_for(table, rows))
-    return warehouse.read(table, sorted(shared)) if shared else None
+        warehouse.rewrite(table, others.union(rows.to(stored.schema)))
 
 
-def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    stored = _stored_beside(warehouse, table, rows)
-    return union_labelled({False: rows} if stored is None else {False: rows, True: stored}, _STORED)
+def compact(warehouse: Warehouse, table: str) -> int:
+    """Rewrite a table into few files and without outdated versions; return its rows."""
+    if is_interrupted(warehouse, table):
+        raise ValueError(f"The last load of {table} is incomplete; run it again first.")
+    return warehouse.rewrite(table, warehouse.read(table))

@@ -1,24 +1,24 @@
 """A folder of named Parquet tables.
 
-Every table is partitioned by one SQL expression, which is saved with its schema when the table
-is created. Spark stages each write and shows it only when the job commits, so a job that fails
-leaves the table as it was. A table takes one writer at a time.
+Every table is partitioned by one column or SQL expression, which is saved with its schema when the
+table is created. Spark stages each write and shows it only when the job commits, so a job that
+fails leaves the table as it was. A table takes one writer at a time.
 
-A table that starts over moves to a new folder. The old one is left for its owner to remove.
+A table that is rebuilt moves to a new folder once that is complete. The old one is left for its
+owner to remove.
 """
 
 from __future__ import annotations
 
-import json
+import copy
 import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,10 @@ from pyspark.sql.types import StructType
 from tallyhouse import filesystem, scratch
 from tallyhouse.operators.frames import empty_frame, literal_frame, union_all
 from tallyhouse.session import configure
+from tallyhouse.warehouse.layouts import HIDDEN_PARTITION, UNPARTITIONED, Definition, Versioning
 
 log = logging.getLogger(__name__)
 
-UNPARTITIONED = "'all'"
-NULL_PARTITION = "none"
-
-_PARTITION = "table_part"
 _LEAST_SLOTS = 512
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 # Views belong to the session, so two warehouses must not bind the same name at once.
@@ -44,44 +41,10 @@ class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
-def by_hour(column: str) -> str:
-    """Partition a table by the UTC hour of a time."""
-    return f"date_format({column}, 'yyyy-MM-dd-HH')"
-
-
-def by_day(column: str) -> str:
-    """Partition a table by the UTC day of a date or time."""
-    return f"to_date({column})"
-
-
-def by_month(column: str) -> str:
-    """Partition a table by the UTC month of a date or time."""
-    return f"trunc({column}, 'month')"
-
-
-@dataclass(frozen=True)
-class _Definition:
-    folder: str = field(compare=False)
-    schema: StructType
-    partition_by: str
-    sort_by: list[str]
-
-    def partition(self) -> Column:
-        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
-
-    @classmethod
-    def from_json(cls, text: str) -> _Definition:
-        saved = json.loads(text)
-        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"])})
-
-
 class Warehouse:
     """The tables under one root folder.
 
-    `buckets` is the number of partitions for new tables that are merged by key. It defaults to
+    `buckets` is the number of partitions for new tables that are spread by key. It defaults to
     the session's parallelism; a table keeps the number that it was created with.
     """
 
@@ -89,6 +52,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self._buckets = buckets
+        self._unpublished: dict[str, Definition | None] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -119,7 +83,8 @@ class Warehouse:
 
     def partitions(self, name: str) -> list[str]:
         """List a table's stored partitions in ascending order."""
-        return list(self._partition_folders(self._definition(name)))
+        folders = filesystem.list_names(self.spark, self.location(name))
+        return self._definition(name).partitions_in(folders)
 
     def partition_of(self, name: str) -> Column:
         """Give the partition of a table that a row belongs in."""
@@ -134,20 +99,28 @@ class Warehouse:
         definition = self._definition(name)
         if definition.partition_by == UNPARTITIONED:
             return rows
-        placed = rows.withColumn(_PARTITION, definition.partition())
+        placed = rows.withColumn(HIDDEN_PARTITION, definition.partition())
         # With spare slots few partitions collide in one task, and empty slots cost no task.
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SLOTS)
-        return placed.hint("rebalance", slots, _PARTITION).drop(_PARTITION)
+        return placed.hint("rebalance", slots, HIDDEN_PARTITION).drop(HIDDEN_PARTITION)
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Read a table, or only the named partitions of it."""
+        """Read a table's current rows, or those of some partitions without listing the others.
+
+        Where the partition is a column, a filter on it skips the other partitions' files too.
+        """
         definition = self._definition(name)
-        folders = self._partition_folders(definition)
-        wanted = folders if partitions is None else partitions
-        paths = [folders[partition] for partition in wanted if partition in folders]
+        location = f"{self.root}/{definition.folder}"
+        if partitions is None:
+            paths = [location]
+        else:
+            paths = [f"{location}/{definition.folder_of(partition)}" for partition in partitions]
+        paths = [path for path in paths if filesystem.exists(self.spark, path)]
         if not paths:
             return empty_frame(self.spark, definition.schema)
-        return self.spark.read.schema(definition.schema).parquet(*paths)
+        reader = self.spark.read.schema(definition.schema).option("basePath", location)
+        rows = reader.parquet(*paths).to(definition.schema)
+        return definition.versioning.current(rows) if definition.versioning else rows
 
     def create(
         self,
@@ -155,30 +128,55 @@ class Warehouse:
         schema: StructType,
         partition_by: str = UNPARTITIONED,
         sort_by: Iterable[str] = (),
-        anew: bool = False,
+        versioning: Versioning | None = None,
     ) -> None:
-        """Create an empty table if it is missing. With `anew`, an existing one starts over.
+        """Create an empty table if it is missing.
 
         Files are sorted by the `sort_by` columns, so that lookups on them skip most of each file.
         """
-        if anew or not self.exists(name):
-            self._define(name, self._blank(name, schema, partition_by, sort_by))
+        if not self.exists(name):
+            layout = schema.toNullable(), partition_by, list(sort_by), versioning
+            self._define(name, self._in_new_folder(name, Definition(name, *layout)))
+
+    @contextmanager
+    def rebuilding(self, names: Iterable[str]) -> Iterator[Warehouse]:
+        """Offer a view of the warehouse in which some tables are yet to be created.
+
+        They take the place of the present ones, in the given order, only if the block succeeds.
+        """
+        draft = copy.copy(self)
+        draft._unpublished = dict.fromkeys(names)
+        yield draft if draft._unpublished else self
+        for name, definition in draft._unpublished.items():
+            if definition:
+                self._define(name, definition)
 
     def append(self, name: str, rows: DataFrame, regroup: bool = True) -> int:
         """Add rows to a table, matching columns by name, and return their number.
 
+        In a table with versions this is an upsert that touches no stored file; of several versions
+        among the rows only the greatest is stored.
+
         Turn `regroup` off for input that is already clustered by the partition, as logs are by
         time, to save the shuffle that otherwise keeps the number of files down.
         """
-        rows = self.regroup(name, rows) if regroup else rows
-        return self._write(name, rows, "append")
+        definition = self._definition(name)
+        rows = definition.versioning.current(rows) if definition.versioning else rows
+        return self._write(name, definition, self.regroup(name, rows) if regroup else rows)
 
-    def replace_partitions(self, name: str, rows: DataFrame, counted: Column | None = None) -> int:
-        """Replace exactly the partitions that the rows belong in.
+    def replace_partitions(self, name: str, rows: DataFrame) -> int:
+        """Replace exactly the partitions that the rows belong in, and return the rows' number.
 
-        Returns the number of rows written, or of those among them for which `counted` holds.
+        A stop during the commit can lose such a partition, so a rerun must be able to derive it.
         """
-        return self._write(name, self.regroup(name, rows), "overwrite", counted)
+        return self._write(name, self._definition(name), self.regroup(name, rows), "overwrite")
+
+    def rewrite(self, name: str, rows: DataFrame) -> int:
+        """Switch a table, layout unchanged, to a new folder once that holds the rows."""
+        moved = self._in_new_folder(name, self._definition(name))
+        written = self._write(name, moved, self.regroup(name, rows))
+        self._define(name, moved)
+        return written
 
     def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
         """Make the rows a table's whole content and return their number.
@@ -186,12 +184,12 @@ class Warehouse:
         The old content stays until the new one is complete, so the rows may be computed from it.
         With `keep_if_empty`, no rows at all leave the table as it was.
         """
-        current, blank = self._find(name), self._blank(name, rows.schema)
+        current = self._find(name)
+        blank = self._in_new_folder(name, Definition(name, rows.schema.toNullable()))
         target = current if current == blank else blank
-        written = self._write(name, rows, "overwrite", definition=target)
-        if not written:
-            self.create(name, rows.schema, anew=not keep_if_empty)
-        elif target is blank:
+        written = self._write(name, target, rows, "overwrite")
+        starts_over = target is blank if written else not (current and keep_if_empty)
+        if starts_over:
             self._define(name, blank)
         return written
 
@@ -235,67 +233,52 @@ class Warehouse:
         )
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        mode: str,
-        counted: Column | None = None,
-        definition: _Definition | None = None,
+        self, name: str, definition: Definition, rows: DataFrame, mode: str = "append"
     ) -> int:
-        definition = definition or self._definition(name)
         # Counting in the writing stage stays exact when earlier stages have to be recomputed.
-        written = Observation()
-        count = F.count("*") if counted is None else F.count_if(counted)
-        rows = rows.observe(written, count.alias("rows")).to(definition.schema)
-        rows = rows.withColumn(_PARTITION, definition.partition())
+        written, partition = Observation(), definition.partition_column
+        rows = rows.observe(written, F.count("*").alias("rows")).to(definition.schema)
+        if partition == HIDDEN_PARTITION:
+            rows = rows.withColumn(partition, definition.partition())
         if definition.sort_by:
-            rows = rows.sortWithinPartitions(_PARTITION, *definition.sort_by)
+            rows = rows.sortWithinPartitions(partition, *definition.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         # Writes would otherwise share a staging folder, and commit a killed job's files as well.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=_PARTITION)
+        writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=partition)
         rows_taken = written.get["rows"]
         log.info("Table %s took %d rows", name, rows_taken)
         return rows_taken
 
-    def _partition_folders(self, definition: _Definition) -> dict[str, str]:
-        location, prefix = f"{self.root}/{definition.folder}", f"{_PARTITION}="
-        return {
-            unquote(folder.removeprefix(prefix)): f"{location}/{folder}"
-            for folder in filesystem.list_names(self.spark, location)
-            if folder.startswith(prefix)
-        }
-
-    def _blank(
-        self,
-        name: str,
-        schema: StructType,
-        partition_by: str = UNPARTITIONED,
-        sort_by: Iterable[str] = (),
-    ) -> _Definition:
+    def _in_new_folder(self, name: str, definition: Definition) -> Definition:
         """Lay a table out in a folder that nothing has used yet."""
-        if _PARTITION in map(str.lower, schema.names):
-            raise ValueError(f"The column name {_PARTITION} is reserved for the partition folders.")
-        is_taken = self.exists(name) or filesystem.exists(self.spark, f"{self.root}/{name}")
-        folder = f"{name}-{uuid.uuid4().hex[:8]}" if is_taken else name
-        return _Definition(folder, schema.toNullable(), partition_by, list(sort_by))
+        if HIDDEN_PARTITION in map(str.lower, definition.schema.names):
+            raise ValueError(f"The column name {HIDDEN_PARTITION} is reserved for the partitions.")
+        claims = self._definition_path(name), f"{self.root}/{name}"
+        is_taken = any(filesystem.exists(self.spark, path) for path in claims)
+        return replace(definition, folder=f"{name}-{uuid.uuid4().hex[:8]}" if is_taken else name)
 
     def _definition_path(self, name: str) -> str:
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table name is a letter followed by letters, digits or _: {name!r}")
         return f"{self.root}/_tables/{name}.json"
 
-    def _find(self, name: str) -> _Definition | None:
+    def _find(self, name: str) -> Definition | None:
+        if name in self._unpublished:
+            return self._unpublished[name]
         text = filesystem.read_text(self.spark, self._definition_path(name))
-        return _Definition.from_json(text) if text else None
+        return Definition.from_json(text) if text else None
 
-    def _definition(self, name: str) -> _Definition:
+    def _definition(self, name: str) -> Definition:
         definition = self._find(name)
         if definition is None:
             raise MissingTableError(f"No table {name!r} in {self.root}.")
         return definition
 
-    def _define(self, name: str, definition: _Definition) -> None:
+    def _define(self, name: str, definition: Definition) -> None:
+        if name in self._unpublished:
+            self._unpublished[name] = definition
+            return
         if self.exists(name):
-            log.info("Table %s starts over; its old files stay in %s", name, self.location(name))
+            log.info("Table %s moves; its old files stay in %s", name, self.location(name))
         filesystem.write_text(self.spark, self._definition_path(name), definition.to_json())

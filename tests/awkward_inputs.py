@@ -97,6 +97,7 @@ def awkward_inputs(seed: int = 0) -> dict[str, list[dict]]:
             for number, question in enumerate([None, "", "42?", "PRICING tier", "ціна", "zebra"])
         ],
         "embeddings": [{"vec_id": number, "embedding": draw.vector()} for number in range(40)],
+        "web_event_feed": [draw.receipt(number) for number in range(400)],
     }
 
 
@@ -245,6 +246,17 @@ class _Draw(Random):
             "event_params": self.some(parameter),
         }
 
+    def receipt(self, number: int) -> dict:
+        landed_at = utc("2025-06-01") + timedelta(minutes=10 * self.randrange(60))
+        delay = self.one(-9_000, 0, 1, 60, 70, 80, 90, 9_000) * 60_000_000 + self.one(-1, 0, 0, 1)
+        return {
+            "receipt_id": number,
+            "landed_at": landed_at,
+            "event_timestamp": int(landed_at.timestamp()) * 1_000_000 - delay,
+            "user_pseudo_id": self.one(None, "", "a", "A"),
+            "country": self.one(None, "", "Türkiye"),
+        }
+
     def impression(self) -> dict:
         return {
             "data_date": date(2025, 6, 9) + timedelta(self.one(-24, -23, -1, 0, 6, 7)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import itertools
 import math
 import os
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.warehouse import Warehouse
 
+# The made-up secret that signs the sample deliveries.
+SAMPLE_WEBHOOK_SECRET = "whsec_" + base64.b64encode(b"example-test-key").decode()
+
 
 def sample_dir(name: str) -> str:
     """Locate one of the sample data folders."""
@@ -77,7 +81,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the raw inputs of a folder as views."""
     with duckdb.connect() as database:
         for name in RAW_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            if Path(path := f"{data_dir}/{name}.parquet").exists():
+                database.read_parquet(path).create_view(name)
         return pa.table(database.sql(statement))
 
 
@@ -121,6 +126,21 @@ def stop_before_write(warehouse: Warehouse, table: str, after: int = 0) -> Itera
         yield
 
 
+@contextmanager
+def stop_during_commit(warehouse: Warehouse, table: str) -> Iterator[None]:
+    """Let only about half the rows of a write to one table become visible, and then fail."""
+    write = warehouse._write
+
+    def interrupted(name, definition, written, *args):
+        if name != table:
+            return write(name, definition, written, *args)
+        write(name, definition, written.filter("hash(*) % 2 = 0"), *args)
+        raise Stopped(table)
+
+    with mock.patch.object(warehouse, "_write", interrupted):
+        yield
+
+
 def _from_records(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -> DataFrame:
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)

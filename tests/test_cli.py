@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
-from tallyhouse.plans.meetings import SAMPLE_WEBHOOK_SECRET
-from tests.support import sample_dir
+from tallyhouse.transcripts.answers import EXCERPT_SEPARATOR
+from tests.support import SAMPLE_WEBHOOK_SECRET, land, sample_dir
+
+
+def load_letter_model():
+    """Stand in for an embedding model."""
+    return lambda texts: [[1 + text.count(letter) for letter in "aeiou"] for text in texts]
+
+
+def count_excerpts(_question, context):
+    """Stand in for an answering model."""
+    return F.format_string("%d excerpts", F.size(F.split(context, EXCERPT_SEPARATOR)))
 
 
 @pytest.fixture
@@ -35,6 +48,7 @@ def test_sync_query_export_and_load(run, tmp_path):
         "json",
     )
     run("load", house, "types", tmp_path / "out", "--format", "json")
+    assert "no longer used" in run("compact", house, "types")
     assert "guest_post" in run("query", house, "SELECT * FROM types")
     assert "catalogue" in run("report", "feature_adoption", house, "--as-of", "2025-04-01")
 
@@ -52,6 +66,48 @@ def test_transcripts_and_streams(run, tmp_path):
     assert "notified_meetings" in run("tables", house)
 
 
+def test_transcripts_are_searched_with_the_callers_models(run, tmp_path):
+    landing, house = sample_dir("sf0.001"), tmp_path / "house"
+    embedder = "--embedder", f"{__name__}:load_letter_model"
+    run("transcripts", landing, house, *embedder)
+    assert "|5          |" in run("transcript-status", house)
+    assert "true" in run("list-transcripts", house)
+    assert run("search", house, "pricing", "--hits", 2, *embedder).count("\n|1  ") == 2
+    model = "--model", f"{__name__}:count_excerpts"
+    assert run("ask", house, "pricing", "--hits", 3, *embedder, *model) == "3 excerpts\n"
+    run("search", house, "pricing", exit_code=1)
+    run("index-speakers", landing, house, *embedder)
+    assert run("who", house, "pricing", "--hits", 1, *embedder).count("\n|1  ") == 1
+
+
+def test_one_collection_is_exported_in_one_format(run, tmp_path):
+    chosen = "--collection", "users", "--only-format", "json"
+    run("export-documents", sample_dir("sf0.001"), tmp_path, *chosen)
+    assert list(tmp_path.glob("*/*")) == [tmp_path / "json" / "users"]
+
+
+def test_exports_and_snapshots_are_refreshed(run, tmp_path):
+    for name in ("search_impressions", "site_impressions"):
+        land(tmp_path, name, [{"data_date": date(2025, 6, 1)}])
+    saved = run("refresh-exports", tmp_path, tmp_path / "house", "2025-06-16", "--only", "search")
+    assert "'url_impressions': 1, 'site_impressions': 1" in saved
+    assert int(run("refresh-snapshots", sample_dir("sf0.001"), tmp_path / "house")) > 0
+
+
+def test_a_report_takes_its_period_dimensions_and_urls(run):
+    settings = "days=30", "reports=usage", "usage_by=method,url", "urls=/api/projects"
+    chosen = ["--as-of=2025-04-01", *(f"--set={setting}" for setting in settings)]
+    shown = run("report", "period_comparison", sample_dir("sf0.001"), *chosen)
+    assert "|GET  |/api/projects|requests" in shown and "traffic" not in shown
+
+
+def test_webhooks_are_verified_only_with_a_secret(run, tmp_path):
+    report = "report", "webhook_verification", sample_dir("sf0.001")
+    run(*report, exit_code=1)
+    (tmp_path / "secret").write_text(SAMPLE_WEBHOOK_SECRET)
+    assert "true" in run(*report, "--secret-file", tmp_path / "secret")
+
+
 def test_plan_parameters_can_be_set(run):
     landing = sample_dir("sf0.001")
     assert "frontpage" in run("report", "history_lookup", landing)
@@ -62,3 +118,4 @@ def test_failures_end_in_an_exit_code(run, tmp_path):
     run("sync", tmp_path / "nothing", tmp_path / "house", exit_code=1)
     run("describe", tmp_path / "house", "absent", exit_code=1)
     run("report", "top_urls", sample_dir("sf0.001"), "--as-of", "2025-01-01", exit_code=1)
+    run("report", "plan_segments", sample_dir("sf0.001"), exit_code=1)

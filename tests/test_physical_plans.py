@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups, left_join_to_many
+from tallyhouse.operators.neighbours import nearest_exact
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans import all_plans, business, orders, projects, usage, web
 from tallyhouse.reports.traffic import traffic_report
@@ -85,6 +86,26 @@ def test_json_is_parsed_once_per_row(plan_of, name):
     assert plan_of(name).count("from_json") == 1
 
 
+def test_history_is_shuffled_in_full_only_once(spark):
+    plan = executed_plan(orders.history_changes(spark, sample_dir("sf0.001")))
+    assert plan.count("FileScan") == 1 and len(re.findall(r"\bExchange", plan)) == 2
+
+
+def test_the_funnel_parses_no_title(plan_of):
+    assert "regexp_extract" not in plan_of("fulfilment_funnel")
+
+
+def test_a_lookup_joins_only_what_it_has_already_found(plan_of):
+    assert not re.search("app_documents|task_payloads|regexp", plan_of("buyer_order_lookup"))
+
+
+def test_tiles_of_a_search_carry_no_text(spark):
+    vectors = spark.range(4).select("id", F.array("id").cast("array<float>").alias("vector"))
+    items = vectors.toDF("item", "vector").withColumn("text", F.md5(F.col("item").cast("string")))
+    plan = executed_plan(nearest_exact(vectors, items, "id", ["item"], 1, query_block=2))
+    assert "text" not in re.search("FlatMapCoGroupsInArrow.*", plan)[0]
+
+
 class TestHotKey:
     @pytest.fixture
     def lopsided(self, spark, settings):

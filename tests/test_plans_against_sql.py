@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.plans import all_plans
 from tallyhouse.plans.cross_checks import cross_check_sql, cross_checked_names
-from tests.support import assert_matches_sql
+from tests.support import SAMPLE_WEBHOOK_SECRET, assert_matches_sql
+
+ARGUMENTS = {"webhook_verification": {"secret": SAMPLE_WEBHOOK_SECRET}}
 
 
 @pytest.mark.parametrize("name", cross_checked_names())
 def test_plan_matches_its_sql(spark, on_every_input, name):
-    plan, statement = all_plans()[name], cross_check_sql(name)
+    plan, statement = partial(all_plans()[name], **ARGUMENTS.get(name, {})), cross_check_sql(name)
     on_every_input(lambda folder: assert_matches_sql(plan(spark, folder), folder, statement))

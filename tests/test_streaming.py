@@ -6,14 +6,17 @@ import base64
 import hmac
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import filesystem
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming import active_visitors, cap_alerts, log_ingest, meeting_notices
 from tallyhouse.streaming.ux_snapshots import start_ux_snapshots
-from tests.support import column, land, rows, stop_before_write, utc
+from tests.support import column, data_files, land, rows, stop_before_write, utc
 
 
 @pytest.fixture
@@ -29,7 +32,9 @@ def feed(spark, warehouse, tmp_path):
         if stop_at:
             with stop_before_write(warehouse, stop_at), pytest.raises(StreamingQueryException):
                 start(warehouse, stream, **options).awaitTermination()
-        start(warehouse, stream, **options).awaitTermination()
+        query = start(warehouse, stream, **options)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -62,6 +67,23 @@ def test_the_log_keeps_old_rows_once_and_counts_the_too_late(feed, warehouse):
     assert rows(warehouse.read(log_ingest.BATCH_TABLE)) == [(0, 2, 0), (1, 2, 0), (2, 1, 1)]
 
 
+def test_a_batch_opens_only_its_own_partition_among_thousands(feed, warehouse, monkeypatch):
+    start, table = log_ingest.start_log_ingest, log_ingest.LOG_TABLE
+    feed(start, "activity_logs", [unlock(1, "06-01T00:00")])
+    for age in range(1, 3_000):
+        # Spark refuses to list a table whose folders disagree like these.
+        folder = Path(warehouse.location(table), f"date={date(2025, 6, 1) - timedelta(age)}", "x=1")
+        folder.mkdir(parents=True)
+        (folder / "part.parquet").write_text("deliberately corrupted for the test")
+    monkeypatch.delattr(filesystem, "list_names")
+
+    feed(start, "activity_logs", [unlock(2, "06-01T00:00")])
+
+    assert column(warehouse.read(table, ["2025-06-01"]), "id") == [1, 2]
+    counts = data_files(warehouse.location(log_ingest.BATCH_TABLE))
+    assert len({file.parent for file in counts}) == 1
+
+
 def test_a_late_unlock_corrects_the_alert(feed, warehouse):
     start, alerts = cap_alerts.start_cap_alerts, cap_alerts.CAP_ALERTS
     feed(start, "activity_logs", [unlock(n, f"06-01T1{n}:00") for n in (1, 1, 2)])
@@ -100,6 +122,23 @@ def test_live_counts_ignore_only_what_is_behind_the_watermark(spark, tmp_path):
     assert latest == {0: 2, 600: 1}
 
 
+def test_live_windows_close_by_arrival_and_are_then_released(feed, warehouse):
+    def landed(visitor, minute, arrival):
+        landed_at = utc("1970-01-01") + timedelta(minutes=arrival)
+        return {**visit(visitor, minute), "landed_at": landed_at}
+
+    start, name = active_visitors.start_live_visitors, "web_event_feed"
+    feed(start, name, [landed("a", 100, 100), landed("ahead", 9_000, 100)])
+    second = [landed("a", 101, 101), landed("b", 100, 170), landed("c", 100, 190)]
+    feed(start, name, second, stop_at=active_visitors.LIVE_VISITORS)
+    query = feed(start, name, [landed("a", 1_000, 1_000)])
+
+    counts = rows(warehouse.read(active_visitors.LIVE_VISITORS))
+    by_minute = {row[0].timestamp() / 60: row[3] for row in counts}
+    assert by_minute == {80: 1, 90: 2, 100: 2, 980: 1, 990: 1, 1_000: 1}
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3, 3]
+
+
 def test_a_replayed_payload_doubles_nothing(feed, warehouse):
     groups = [{"metricName": name, "information": [{}, {}]} for name in ("Traffic", "OS", "Device")]
     payload = {"payload_id": 1, "report": "ux", "fetched_at": utc("2025-01-01")}
@@ -113,8 +152,8 @@ def test_a_replayed_payload_doubles_nothing(feed, warehouse):
 
 
 def test_a_forged_notice_neither_counts_nor_blocks_its_retry(feed, warehouse):
-    def notice(number, message, title, key=b"key"):
-        payload = json.dumps({"recording_id": 9, "title": title}).encode()
+    def notice(number, message, title, key=b"key", recording=9):
+        payload = json.dumps({"recording_id": recording, "title": title}).encode()
         digest = hmac.digest(key, f"{message}.1.".encode() + payload, "sha256")
         return {
             "delivery_id": number,
@@ -131,4 +170,9 @@ def test_a_forged_notice_neither_counts_nor_blocks_its_retry(feed, warehouse):
     second = [notice(2, "m1", "original"), notice(3, "m1", "original")]
     feed(start, "webhook_deliveries", first, secret=secret)
     feed(start, "webhook_deliveries", second, stop_at=table, secret=secret)
-    assert rows(warehouse.read(table)) == [(9, "renamed", None, None, utc("2025-01-02"), 2)]
+    assert rows(warehouse.read(table)) == [(9, "renamed", None, None, utc("2025-01-02"), 2, 3)]
+
+    stored = data_files(warehouse.location(table))
+    feed(start, "webhook_deliveries", [notice(5, "m3", "next", recording=10)], secret=secret)
+    (added,) = data_files(warehouse.location(table)) - stored
+    assert pq.read_table(added)["recording_id"].to_pylist() == [10]

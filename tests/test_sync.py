@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import all_plans
 from tallyhouse.plans.inputs import recent_logs
+from tallyhouse.sources import ux, web_reports
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sync import daily, logs, tasks, web_exports
 from tallyhouse.sync.backlog import split_into_runs
@@ -21,11 +23,14 @@ from tests.support import (
     Stopped,
     column,
     data_files,
+    executed_plan,
     frame,
+    land,
     raw,
     rows,
     sample_dir,
     stop_before_write,
+    stop_during_commit,
     utc,
 )
 
@@ -58,16 +63,41 @@ class TestDailySync:
         daily.sync_sources(warehouse, landing)
         assert contents(warehouse) == contents(synced)
 
-    def test_a_second_run_takes_nothing(self, landing, synced):
-        before = contents(synced)
+    def test_a_second_run_parses_and_writes_nothing(self, landing, synced, monkeypatch):
+        before, files = contents(synced), data_files(synced.root)
+        for parser in (ux, web_reports):
+            monkeypatch.delattr(parser, "parse_as")
         counts = daily.sync_sources(synced, landing, ["logs", "tasks", "search", "traffic", "ux"])
         assert counts["tasks"].pop("unchanged") == landing.read("task_payloads").count()
         assert not any(count for source in counts.values() for count in source.values())
-        assert contents(synced) == before
-
-    def test_recent_requests_come_from_recent_partitions_only(self, spark, synced):
-        files = recent_logs(spark, synced.root, date(2025, 6, 16), days=7).inputFiles()
-        assert files and all("=2025-06-01/" in file for file in files)
+        assert contents(synced) == before and data_files(synced.root) == files
+
+    def test_a_filter_on_the_date_prunes_partitions(self, spark, synced):
+        by_plan = recent_logs(spark, synced.root, date(2025, 6, 16), days=7)
+        by_sql = synced.sql("SELECT email FROM activity_logs WHERE date >= DATE '2025-06-16' - 7")
+        for recent in (by_plan, by_sql):
+            assert re.search(r"PartitionFilters: \[[^]]*>= 2025-06-09", executed_plan(recent))
+
+    @pytest.mark.parametrize(("source", "table"), [("logs", "modal_opens"), ("tasks", tasks.TASKS)])
+    def test_a_failing_full_reload_leaves_the_old_rows(self, landing, synced, source, table):
+        before = rows(synced.read(table))
+        with stop_during_commit(synced, table), pytest.raises(daily.SyncError):
+            daily.sync_sources(synced, landing, [source], full=True)
+        assert before and rows(synced.read(table)) == before
+
+    @pytest.mark.parametrize(
+        ("source", "table"),
+        [("tasks", tasks.COMMENTS), ("tasks", tasks.TASKS), ("search", "search_page")],
+    )
+    def test_a_rerun_completes_an_interrupted_commit(
+        self, warehouse, landing, synced, source, table
+    ):
+        with stop_during_commit(warehouse, table), pytest.raises(daily.SyncError):
+            daily.sync_sources(warehouse, landing, [source])
+        assert 0 < warehouse.read(table).count() < synced.read(table).count()
+        daily.sync_sources(warehouse, landing, [source])
+        for name in daily.SOURCES[source].tables:
+            assert rows(warehouse.read(name)) == rows(synced.read(name))
 
     @pytest.mark.parametrize("name", ["plan_segments", "unified_orders", "ux_top_lists"])
     def test_plans_give_the_same_on_the_warehouse(self, spark, landing, synced, name):
@@ -162,6 +192,13 @@ class TestTasks:
         assert column(warehouse.read(tasks.TASKS), "name") == ["d"]
         assert column(warehouse.read(tasks.COMMENTS), "comment_id") == ["a", "c", "d"]
 
+    def test_a_later_run_rewrites_no_stored_file(self, warehouse, fetches):
+        tasks.sync_tasks(warehouse, fetches(a="7"))
+        stored = data_files(warehouse.root)
+        tasks.sync_tasks(warehouse, fetches(b="8"))
+        assert stored < data_files(warehouse.root)
+        assert column(warehouse.read(tasks.TASKS), "name") == ["b"]
+
     def test_a_full_sync_starts_over(self, warehouse, fetches):
         tasks.sync_tasks(warehouse, fetches(a="7"))
         assert tasks.sync_tasks(warehouse, fetches(b="5"), full=True)["new"] == 1
@@ -196,3 +233,21 @@ def test_web_totals_open_only_recent_shards_and_survive_having_none(spark, wareh
         file.write_text("deliberately corrupted for the test")
     assert [refresh(6), refresh(5)] == [1, 0]
     assert column(warehouse.read(web_exports.WEB_DAILY), "date") == [date(2025, 6, 10)]
+
+
+def test_both_search_exports_are_kept_although_the_web_export_fails(spark, warehouse, tmp_path):
+    days = [{"data_date": date(2025, month, 1), "clicks": month} for month in (1, 6)]
+    land(tmp_path, "search_impressions", days)
+    land(tmp_path, "site_impressions", days[:1])
+
+    def refresh(last_days, *sources):
+        landing, today = Landing(spark, str(tmp_path)), date(2025, 6, 16)
+        return web_exports.refresh_exports(warehouse, landing, today, last_days, sources)
+
+    saved, failures = refresh(None, "search", "web")
+    assert saved == {"url_impressions": 2, "site_impressions": 1} and list(failures) == ["web"]
+    assert refresh(30, "search") == ({"url_impressions": 1, "site_impressions": 0}, {})
+    assert rows(web_exports.stored_export_days(warehouse)) == [
+        ("search", "site_impressions", date(2025, 1, 1), 1, 1, 0, None),
+        ("search", "url_impressions", date(2025, 6, 1), 1, 6, 0, None),
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.transcripts import answers
 from tallyhouse.transcripts.chunking import chunk
 from tallyhouse.transcripts.embedding import model_embedder
-from tallyhouse.transcripts.index import INDEX
+from tallyhouse.transcripts.index import INDEX, SpeakerIndex
 from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.rendering import render
 from tallyhouse.transcripts.store import LEDGER, TRANSCRIPTS, TranscriptStore
@@ -133,6 +133,13 @@ class TestStore:
             (8, True, 1),
         ]
 
+    def test_a_failing_rebuild_leaves_the_index_in_use(self, store, warehouse, listings):
+        store.sync(listings(listing(1, 7, "word")))
+        store.embed()
+        with stop_before_write(warehouse, INDEX), pytest.raises(Stopped):
+            store.embed(force=True)
+        assert rows(store.listing(), "embedded", "chunks") == [(True, 1)]
+
     def test_another_embedder_needs_a_rebuilt_index(self, store, warehouse, listings, questions):
         store.sync(listings(listing(1, 7, "cost"), listing(2, 8, "hiring")))
         store.embed()
@@ -148,6 +155,21 @@ class TestStore:
         assert rows(hits, "question_id", "recording_id", "score") == [(0, 7, 1.0), (0, 8, 0.0)]
 
 
+def test_each_speaker_is_found_once_with_their_best_passage(warehouse, listings, questions):
+    call = listing(1, 7, *["tax and more"] * 15, "tax", "tax refund", "weather")
+    for turn, name in zip(call["transcript"][-2:], ("Bo", "Cy")):
+        turn["speaker"]["display_name"] = name
+    index = SpeakerIndex(warehouse)
+    index.put(listings(call))
+
+    def search(**options):
+        hits = index.search(questions("TAX?"), **options)
+        return rows(hits, "rank", "speaker", "passage_no", "text")
+
+    assert search() == [(1, "Ann", 2, "tax"), (2, "Bo", 1, "tax refund")]
+    assert search(speakers=["Bo", "Cy"]) == [(1, "Bo", 1, "tax refund")]
+
+
 class TestAnswers:
     @pytest.fixture
     def ask(self, store, listings, questions):
@@ -155,6 +177,7 @@ class TestAnswers:
             listings(
                 listing(1, 7, "What was that?", "The discount ends in May.", title="Pricing"),
                 listing(2, 8, "Ціна зросте.", title="Зустріч"),
+                listing(3, 9, "We need to try the trial next week."),
             )
         )
         store.embed()
@@ -172,6 +195,21 @@ class TestAnswers:
             (answers.NO_ANSWERS["en"],),
         ]
 
+    def test_ukrainian_is_known_without_its_own_letters(self, ask):
+        asked = ask("Хто буде робити дизайн?", "Що це за проблема?", "Кто делает дизайн?", "Цена?")
+        found = rows(answers.quote_answers(*asked), "question_id", "language")
+        assert [language for _, language in found] == ["uk", "uk", "ru", "ru"]
+
+    def test_a_turn_must_cover_the_question_with_what_was_spoken(self, ask):
+        expected = {
+            "What did Ann say about the weather?": [],
+            "What did Ann say about the discount?": [7],
+            "Is there a discount on hosting?": [],
+            "What do we need to try next week?": [9],
+        }
+        found = rows(answers.quote_answers(*ask(*expected)), "question", "recording_ids")
+        assert dict(found) == expected
+
     def test_a_model_is_asked_only_where_there_is_context(self, ask):
         def first_line(_question, context):
             return F.substring_index(context, "\n", 1)

@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
+from tallyhouse import filesystem, scratch
 from tallyhouse.warehouse import loads, merges
 from tallyhouse.warehouse.exports import FORMATS, export, read_export
-from tallyhouse.warehouse.store import MissingTableError, Warehouse, by_day
+from tallyhouse.warehouse.layouts import Versioning, by_day
+from tallyhouse.warehouse.store import MissingTableError, Warehouse
 from tests.support import Stopped, column, data_files, frame, rows, stop_before_write, utc
 
 TRICKY_TEXT = ['a "b", c', "back\\slash\\", " padded ", "line\r\nbreak\n", "#Привіт 😀", None]
@@ -53,7 +54,8 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, warehouse, numbers):
     warehouse.replace("t", numbers(1))
     value = F.when(F.col("id") == 7, F.raise_error("broken row")).otherwise(F.col("id"))
     failing = spark.range(8, numPartitions=8).select(value.alias("n"))
-    for write in (warehouse.replace, warehouse.append, warehouse.replace_partitions):
+    rewrites = warehouse.replace_partitions, warehouse.rewrite
+    for write in (warehouse.replace, warehouse.append, *rewrites):
         with pytest.raises(PySparkException, match="broken row"):
             write("t", failing)
         assert column(warehouse.read("t"), "n") == [1]
@@ -99,10 +101,32 @@ def test_tables_stay_inside_their_own_folders(warehouse, numbers):
 def test_a_table_that_starts_over_leaves_its_old_files(warehouse, numbers):
     warehouse.replace("t", numbers(1))
     old_files = data_files(warehouse.location("t"))
-    warehouse.create("t", numbers().schema, anew=True)
+    with warehouse.rebuilding(["t"]) as draft:
+        draft.create("t", numbers().schema)
+        assert column(warehouse.read("t"), "n") == [1]
     assert rows(warehouse.read("t")) == [] and data_files(warehouse.root) == old_files
 
 
+def test_named_partitions_are_opened_without_listing_the_others(spark, warehouse, monkeypatch):
+    given = frame(spark, "key string, n int", [("a/b:c", 1), (None, 2), ("other", 3)])
+    warehouse.create("t", given.schema, "key")
+    warehouse.append("t", given)
+    wanted = warehouse.partitions_for("t", given.filter("n < 3"))
+    monkeypatch.delattr(filesystem, "list_names")
+    assert rows(warehouse.read("t", [*wanted, "absent"])) == [("a/b:c", 1), (None, 2)]
+
+
+def test_a_small_file_is_replaced_by_either_kind_of_rename(spark, tmp_path):
+    path, other = str(tmp_path / "note"), str(tmp_path / "other")
+    for text in ("first", "second"):
+        filesystem.write_text(spark, path, text)
+    assert filesystem.read_text(spark, path) == "second"
+    filesystem.write_text(spark, other, "third")
+    system, source = filesystem._resolve(spark, other)
+    filesystem._rename_over(spark, system, source, filesystem._resolve(spark, path)[1])
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["third"]
+
+
 class TestMerges:
     @pytest.fixture
     def events(self, spark, warehouse):
@@ -113,12 +137,8 @@ class TestMerges:
         return build
 
     @pytest.fixture
-    def versions(self, spark, warehouse):
-        def build(*values):
-            return frame(spark, "key string, version int, text string", values)
-
-        warehouse.create("t", build().schema, "key")
-        return build
+    def versions(self, spark):
+        return lambda *values: frame(spark, "key string, version int, text string", values)
 
     def test_only_rows_after_the_cursor_are_appended(self, warehouse, events):
         assert merges.append_newer(warehouse, "log", events("01T09:00", "02T10:00"), "at") == 2
@@ -133,6 +153,8 @@ class TestMerges:
         with stop_before_write(warehouse, "log"), pytest.raises(Stopped):
             merges.append_newer(warehouse, "log", source, "at")
         warehouse.append("log", events("03T00:00"))
+        with pytest.raises(ValueError, match="incomplete"):
+            merges.compact(warehouse, "log")
 
         merges.append_newer(warehouse, "log", source, "at")
 
@@ -144,31 +166,26 @@ class TestMerges:
         assert merges.append_newer(warehouse, "log", source, "at", timedelta(days=1)) == 3
         assert rows(warehouse.read("log")) == rows(source)[1:]
 
-    def test_upsert_keeps_the_greatest_version_and_spares_other_partitions(
-        self, warehouse, versions
-    ):
+    def test_the_greatest_version_shows_and_no_stored_file_changes(self, warehouse, versions):
+        warehouse.create("t", versions().schema, versioning=Versioning(["key"], ["version"]))
         first = versions(("a", 1, "old"), ("b", 5, "kept"), ("c", 1, "far"), (None, 1, "old"))
-        merges.upsert(warehouse, "t", first, ["key"], ["version"])
-        untouched = warehouse.read("t", ["c"]).inputFiles()
-        second = versions(("a", 2, None), ("b", 5, "tie"), ("b", 4, "stale"), (None, 2, "new"))
+        warehouse.append("t", first)
+        untouched = data_files(warehouse.root)
+        second = versions(("a", 2, None), ("b", 5, "kept"), ("b", 4, "stale"), (None, 2, "new"))
 
-        assert merges.upsert(warehouse, "t", second, ["key"], ["version"]) == 2
+        assert warehouse.append("t", second) == 3
         assert column(warehouse.read("t"), "text") == ["far", "kept", "new", None]
-        assert warehouse.read("t", ["c"]).inputFiles() == untouched
-
-    def test_upsert_without_a_version_prefers_the_incoming_row(self, warehouse, versions):
-        merges.upsert(warehouse, "t", versions(("a/b", 9, "old")), ["key"])
-        merges.upsert(warehouse, "t", versions(("a/b", 1, "new")), ["key"])
-        assert rows(warehouse.read("t")) == [("a/b", 1, "new")]
+        assert merges.compact(warehouse, "t") == 4
+        assert column(warehouse.read("t"), "text") == ["far", "kept", "new", None]
+        assert len(pd.read_parquet(warehouse.location("t"))) == 4
+        assert untouched < data_files(warehouse.root)
 
     def test_a_group_is_replaced_whole_and_never_doubled(self, warehouse, versions):
         older = versions(("a", 1, "x"), ("a", 1, "y"), ("a", 1, "z"))
-        newer = versions(("a", 2, "twin"), ("a", 2, "twin"))
-        taken = [
-            merges.upsert_groups(warehouse, "t", batch, ["key"], "version")
-            for batch in (older, newer, newer, older)
-        ]
-        assert taken == [3, 2, 0, 0]
+        newer = versions(("a", 2, "x"), ("a", 2, "w"))
+        warehouse.create("t", older.schema, versioning=Versioning(["key"], ["version"], ["text"]))
+        for batch in (older, newer, newer, older):
+            warehouse.append("t", batch)
         assert rows(warehouse.read("t")) == rows(newer)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A kernel's arrays are many times the size of its texts, so it gets about this much at once.
 SLICE_BYTES = 1 << 20
-# What a row counts for besides its text. It limits a slice to 2^14 rows.
+# What a row counts for besides its text. It limits such a slice to 2^14 rows.
 _ROW_BYTES = 64
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -22,33 +22,35 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that have a `text` column into slices of bounded size; rows stay whole."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches that have a `text` column into slices of about `size` bytes; rows stay whole."""
     for batch in batches:
-        for rows in _row_ranges(batch["text"]):
+        for rows in _row_ranges(batch["text"], size):
             yield batch[rows]
 
 
-def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], return_type: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Make a column function of a kernel that maps texts, and further arrays, row by row.
 
-    The kernel gets slices of bounded size, with null texts as empty ones.
+    The kernel gets slices of about `size` bytes, with null texts as empty ones.
     """
 
     def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
         return pa.concat_arrays(
             [
                 kernel(texts[rows].fill_null(""), *(other[rows] for other in others))
-                for rows in _row_ranges(texts)
+                for rows in _row_ranges(texts, size)
             ]
         )
 
     return F.arrow_udf(in_slices, return_type)
 
 
-def _row_ranges(texts: pa.Array) -> Iterator[slice]:
+def _row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1
     return (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

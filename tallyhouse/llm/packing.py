@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.frames import KEY, keyed_texts
-from tallyhouse.llm.tokens import ID_TYPE, Encoder
+from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
@@ -65,7 +65,7 @@ def pack_documents(
     encoder = Encoder(tokenizer_path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for part in slices(batches):
+        for part in slices(batches, ENCODING_BYTES):
             encoded = encoder.encode(part["text"], end_id)
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids), 0, ids)

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.filesystem import qualified_uri
 from tallyhouse.llm.batches import SLICE_BYTES, slices
 from tallyhouse.llm.frames import KEY, keyed_texts, spread
-from tallyhouse.llm.tokens import ID_TYPE, Encoder
+from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD, _INDEX_ENTRY = "<Q", "<I", "<q?B", "<QQ"
 # The customary constant that is added to a rotated checksum.
@@ -63,7 +63,7 @@ def write_records(
         system.create_dir(root)
         records = chain.from_iterable(
             zip(part["doc_id"].to_pylist(), encoder.encode(part["text"], end_id))
-            for part in slices(batches)
+            for part in slices(batches, ENCODING_BYTES)
         )
         for number, first in enumerate(records):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:06d}"

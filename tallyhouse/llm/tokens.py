@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import string
+from collections.abc import Iterable, Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import as_lists, group_sums, split_words, text_function
+from tallyhouse.llm.batches import as_lists, group_sums, joined_bytes, split_words, text_function
 
 # Token ids travel as bytes, in this layout.
 ID_TYPE = np.dtype("<u4")
+# A distinct word is encoded once for so much text.
+ENCODING_BYTES = 16 << 20
 
-# A task remembers the ids of so many words, of at most so many characters.
-_MAX_KNOWN_WORDS = 500_000
-_MAX_KNOWN_LENGTH = 40
+# A plain word is some Latin-1 or Cyrillic letters, and perhaps some marks after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
+_MARKS = string.punctuation.replace("'", "")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,15 +43,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special token is added, while the string of one inside a text counts as that token. Null and
     empty texts have none. Every row is counted on its own, whatever its id or length.
     """
-    return docs.withColumn("n_tokens", text_function(Encoder(tokenizer_path).count, "long")("text"))
+    count = text_function(Encoder(tokenizer_path).count, "long", ENCODING_BYTES)
+    return docs.withColumn("n_tokens", count("text"))
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     """Find the vocabulary strings that encode as one token when they are a whole pre-token."""
     word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
-    strings = {entry.removesuffix(word_end) for entry in tokenizer.get_vocab(False)}
-    encoded = zip(strings, map(tokenizer.model.tokenize, strings))
-    return {string: tokens[0].id for string, tokens in encoded if len(tokens) == 1}
+    entries = {entry.removesuffix(word_end) for entry in tokenizer.get_vocab(False)}
+    encoded = zip(entries, map(tokenizer.model.tokenize, entries))
+    return {entry: tokens[0].id for entry, tokens in encoded if len(tokens) == 1}
 
 
 class Encoder:
@@ -62,7 +67,9 @@ class Encoder:
         spellings = [*added, *map(self._normalize, added)]
         self._added_token = re.compile("|".join(map(re.escape, spellings)) or "(?!)")
         self._by_words = self._drops_white_space() and not re.search(r"\s", "".join(added))
-        self._known_words: dict[str, bytes] = {}
+        hides_in_plain_word = any(not token.lstrip(_LETTERS).lstrip(_MARKS) for token in spellings)
+        self._spelling = self._plain_spelling() if not hides_in_plain_word else {}
+        self._ignores_case = self._normalize(_LETTERS) == self._normalize(_LETTERS.lower())
 
     def count(self, texts: pa.Array) -> pa.Array:
         """Count the tokens of each text."""
@@ -70,12 +77,12 @@ class Encoder:
         sizes = pc.binary_length(distinct_ids).to_numpy() // ID_TYPE.itemsize
         return pa.array(group_sums(sizes[words.to_numpy()], offsets))
 
-    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Give the ids of each text, followed by an end id."""
         distinct_ids, words, offsets = self._encode_distinct(texts)
-        joined = pc.binary_join(as_lists(distinct_ids.take(words), offsets), b"")
-        end = _as_bytes([end_id])
-        return [np.frombuffer(ids + end, ID_TYPE) for ids in joined.to_pylist()]
+        end = np.array(end_id, ID_TYPE).tobytes()
+        for ids in pc.binary_join(as_lists(distinct_ids.take(words), offsets), b""):
+            yield np.frombuffer(ids.as_py() + end, ID_TYPE)
 
     def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """Encode every distinct word once. Where white space matters, a text is one word."""
@@ -84,30 +91,37 @@ class Encoder:
         else:
             words, offsets = texts.fill_null(""), np.arange(len(texts) + 1)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = self._known_words.get
-        ids = [known(word) or self._learn(word) for word in distinct]
-        return pa.array(ids, pa.binary()), coded.indices, offsets
-
-    def _learn(self, word: str) -> bytes:
-        ids = _as_bytes(self._ids(word))
-        if len(self._known_words) >= _MAX_KNOWN_WORDS:
-            self._known_words.clear()
-        if len(word) <= _MAX_KNOWN_LENGTH:
-            self._known_words[word] = ids
-        return ids
+        return self._encode_words(coded.dictionary), coded.indices, offsets
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Cut plain words into their two pre-tokens in bulk; the library cuts the others."""
+        stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        sizes = [pc.binary_length(part).to_numpy() for part in (words, stems, marks)]
+        is_plain = (sizes[0] == sizes[1] + sizes[2]) & bool(self._spelling)
+        stems = pc.utf8_lower(stems) if self._ignores_case else stems
+        others = pc.if_else(is_plain, "", words).dictionary_encode()
+        return pc.binary_join_element_wise(
+            self._encode_plain(pc.if_else(is_plain, stems, "")),
+            self._encode_plain(pc.if_else(is_plain, marks, "")),
+            _as_bytes(map(self._ids, others.dictionary.to_pylist())).take(others.indices),
+            b"",
+        )
+
+    def _encode_plain(self, parts: pa.Array) -> pa.Array:
+        coded = parts.dictionary_encode()
+        spelled = joined_bytes(coded.dictionary, b" ")[0].decode().translate(self._spelling)
+        return _as_bytes(map(self._merge, spelled.split(" "))).take(coded.indices)
 
     def _ids(self, text: str) -> list[int]:
         normalized = self._normalize(text)
         if self._added_token.search(text) or self._added_token.search(normalized):
             return self._tokenizer.encode(text, add_special_tokens=False).ids
-        ids = []
-        for pre_token in self._pre_tokens(normalized):
-            if pre_token in self._whole_tokens:
-                ids.append(self._whole_tokens[pre_token])
-            else:
-                ids += [token.id for token in self._tokenizer.model.tokenize(pre_token)]
-        return ids
+        return [token for part in self._pre_tokens(normalized) for token in self._merge(part)]
+
+    def _merge(self, pre_token: str) -> list[int]:
+        if pre_token in self._whole_tokens:
+            return [self._whole_tokens[pre_token]]
+        return [token.id for token in self._tokenizer.model.tokenize(pre_token)]
 
     def _normalize(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -121,6 +135,22 @@ class Encoder:
         spaced = " a b\tc\nd\ve\ff\r1  2 . , "
         return self._pre_tokens(self._normalize(spaced)) == spaced.split()
 
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def _plain_spelling(self) -> dict[int, str]:
+        """Learn how pre-tokens spell plain characters, if a plain word is cut after its letters."""
+        spelling = {
+            ord(character): "".join(self._pre_tokens(self._normalize(character)))
+            for character in _LETTERS + _MARKS
+        }
+        words = [(_LETTERS, _MARKS), (_LETTERS[::-1], _MARKS[::-1]), *zip(_LETTERS, cycle(_MARKS))]
+        found = self._pre_tokens(self._normalize(" ".join(map("".join, words))))
+        expected = [part.translate(spelling) for word in words for part in word]
+        return spelling if found == expected else {}
+
+
+def _as_bytes(encoded: Iterable[list[int]]) -> pa.Array:
+    ids, ends = [], [0]
+    for some in encoded:
+        ids += some
+        ends.append(len(ids))
+    buffers = np.array(ends, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, *map(pa.py_buffer, buffers)])

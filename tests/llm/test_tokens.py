@@ -6,21 +6,23 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tallyhouse.llm import queries, tokens
+from tallyhouse.llm import queries
 from tallyhouse.llm.tokens import Encoder, count_tokens, prove_whole_tokens, tokenizer_file
 from tests.llm import corpus
 from tests.support import executed_plan, in_order, rows
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
-def test_any_text_gets_the_ids_of_the_library(draw, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
+def test_any_text_gets_the_ids_of_the_library(draw, name):
     parts = [*"".join(filter(None, corpus.ODD_TEXTS)), " the ", "<|endoftext|>", "'s"]
     texts = corpus.ODD_TEXTS + ["".join(draw.choices(parts, k=30)) for _ in range(500)]
+    letters = [chr(code) for code in [*range(0x180), *range(0x400, 0x460)]]
+    texts += [f"{one}{draw.choice(letters)} b{one}, {one}!?" for one in letters * 5]
     expected, encoder = corpus.library_ids(texts, name), Encoder(tokenizer_file(name))
 
     assert [list(ids) for ids in encoder.encode(pa.array(texts), 1)] == [[*e, 1] for e in expected]
     assert encoder.count(pa.array(texts)).to_pylist() == list(map(len, expected))
+    assert encoder.count(pa.array([""])).to_pylist() == [0]
 
 
 def test_an_entry_that_the_merges_never_reach_is_not_taken_for_one_token(tmp_path):
@@ -33,6 +35,14 @@ def test_an_entry_that_the_merges_never_reach_is_not_taken_for_one_token(tmp_pat
     assert Encoder(path).count(pa.array(["ab abc"])).to_pylist() == [3]
 
 
+def test_an_added_token_is_found_inside_a_plain_word(tokenizer_path, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_tokens(["ousew"])
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    (found,) = Encoder(path).encode(pa.array(["Housework."]), end_id=1)
+    assert list(found) == [*tokenizer.encode("Housework.").ids, 1]
+
+
 def test_odd_long_and_repeated_rows_are_counted_each(spark, draw, tokenizer_path):
     docs = [*enumerate(corpus.ODD_TEXTS), (None, "twin"), (9, "twin"), (9, "twin")]
     docs += [(10, corpus.prose(draw, 1_000) * 200), (11, "x" * 5_000)]

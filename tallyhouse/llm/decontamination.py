@@ -79,7 +79,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching) -> Data
     """Add `contaminated` and `n_items`, and of the longest match the columns of `find_leaks`.
 
     Ties go to the smaller `item_id`. Clean rows, among them all null and empty texts, have a null
-    `item_id` and zero counts. Every row is judged by its own text, whatever its id.
+    `item_id` and zero counts. Every row is judged by its own whole text, whatever its id. Other
+    columns pass through unless a result replaces them. No rows give no rows, and with an empty
+    benchmark all are clean.
     """
     rank = F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots")
     with work_tables(docs.sparkSession):

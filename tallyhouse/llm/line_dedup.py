@@ -25,7 +25,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     Blank lines do not count, and go only from within a run. Adds `n_lines` and `n_removed_lines`.
 
     A null text stays null and, like an empty one, has no lines. Rows that share an id take an
-    order fixed by their texts; rows equal in both are one document and are cleaned alike.
+    order fixed by their texts; rows equal in both are one document and are cleaned alike. Texts
+    of any length are read whole, other columns pass through unless a result replaces them, and no
+    rows give no rows.
     """
     with work_tables(docs.sparkSession) as store:
         selected = F.inline(bind(_hashed_lines(), lambda lines: _winnow(lines, min_run)))

@@ -53,7 +53,9 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
 
     Words are split at ASCII white space and compared in lower case. A text with fewer words than a
     shingle matches only the same words, so all texts without words, null included, form one class.
-    Repeated rows count each. A class whose ids are all null has a null `class_id`.
+    Repeated rows count each. A class whose ids are all null has a null `class_id`. Texts of any
+    length are read whole, other columns pass through unless a result replaces them, and no rows
+    give no rows.
     """
     keyed = docs.withColumn(digest := spare_name(docs), _digest())
     found = F.col(name := spare_name(keyed))
@@ -63,7 +65,10 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of every class: one with its smallest `doc_id`, null ids coming last."""
+    """Keep exactly one row of every class: one with its smallest `doc_id`, null ids coming last.
+
+    Classes are those of `classify_near_duplicates`. The row keeps all its columns and gains none.
+    """
     others = _classes_of_texts(docs, similarity).filter(~F.col("is_first")).hint("merge")
     return _distinct_texts(docs).join(others, "digest", "left_anti").select("row.*")
 

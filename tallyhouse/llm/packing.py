@@ -60,7 +60,8 @@ def pack_documents(
 
     Every input partition is one stream, read in order of `doc_id`: nothing is shuffled, and a
     repeated task packs alike. See `Packer` for where documents are cut. A null or empty text is
-    its end id alone. Every row is packed, also one whose id is null or repeated.
+    its end id alone. Every row is packed, also one whose id is null or repeated. Other columns are
+    ignored, and no rows give no pieces.
     """
     encoder = Encoder(tokenizer_path)
 

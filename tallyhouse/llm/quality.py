@@ -58,7 +58,8 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     The score is the mean over all lines, weighted by their length, of the probability that a line
     is good. It depends on the text alone, so equal texts tie. A text that is null or has only
-    white space scores 0. Nothing is shuffled.
+    white space scores 0. Texts of any length are read whole, other columns pass through unless a
+    result replaces them, and no rows give no rows. Nothing is shuffled.
     """
     score = text_function(partial(_score, model), "score double, bad_lines array<long>")
     # Without this mark, a filter on the score would be given its own run of the model.

@@ -55,6 +55,7 @@ def write_records(
     the folder must be shared and on a file system that it knows. A folder that already has a
     manifest is refused. A null or empty text is its end id alone. Every row gets a record: null
     ids come first, and rows that share an id follow each other in an order fixed by their texts.
+    A record may be of any length. Other columns are ignored, and no rows give an empty manifest.
     """
     encoder, uri = Encoder(tokenizer_path), qualified_uri(docs.sparkSession, folder)
 

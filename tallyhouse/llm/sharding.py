@@ -49,6 +49,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Rows with equal keys, null included, share a shard and get slots of their own. A shard is
     numbered in lanes that `doc_id` picks as well, so neither a shard nor a hot key is sorted in one
     task. Only the lanes' sizes are broadcast: `LANES` or `shards` rows, whichever is more.
+    Texts play no part unless they are the key. Other columns pass through, but for an existing
+    `shard` or `slot`, and no rows give no rows.
     """
     shard, order = shard_of(key, shards), F.xxhash64(key, "doc_id")
     lane = F.struct(shard.alias("shard"), F.pmod(order, F.lit(max(1, LANES // shards))).alias("n"))

@@ -53,7 +53,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     A text with fewer words stays as it is, and a null text becomes empty. Every row is an
     occurrence of its own, so repeated rows lose all that they share. Passages are compared by their
-    anchor and a 64-bit digest, single windows by a 128-bit digest.
+    anchor and a 64-bit digest, single windows by a 128-bit digest. Texts of any length are read
+    whole, other columns pass through unless a result replaces them, and no rows give no rows.
     """
     with work_tables(docs.sparkSession) as store:
         repeats = _repeated_windows(keyed_texts(docs), window, store)

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import as_lists, group_sums, joined_bytes, split_words, text_function
@@ -41,7 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`, the number of tokens of the whole text, without a shuffle.
 
     No special token is added, while the string of one inside a text counts as that token. Null and
-    empty texts have none. Every row is counted on its own, whatever its id or length.
+    empty texts have none. Every row is counted on its own, whatever its id or length, so no rows
+    give no rows. Other columns pass through, and an existing `n_tokens` is replaced.
     """
     count = text_function(Encoder(tokenizer_path).count, "long", ENCODING_BYTES)
     return docs.withColumn("n_tokens", count("text"))
@@ -68,7 +68,7 @@ class Encoder:
         self._added_token = re.compile("|".join(map(re.escape, spellings)) or "(?!)")
         self._by_words = self._drops_white_space() and not re.search(r"\s", "".join(added))
         hides_in_plain_word = any(not token.lstrip(_LETTERS).lstrip(_MARKS) for token in spellings)
-        self._spelling = self._plain_spelling() if not hides_in_plain_word else {}
+        self._spelling = {} if hides_in_plain_word else self._plain_spelling()
         self._ignores_case = self._normalize(_LETTERS) == self._normalize(_LETTERS.lower())
 
     def count(self, texts: pa.Array) -> pa.Array:

@@ -32,12 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the files of a folder that end in one suffix to end in another."""
-    for name in list_names(spark, folder):
-        if name.endswith(old):
-            system, file = _resolve(spark, f"{folder}/{name}")
-            system.rename(file, _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")[1])
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

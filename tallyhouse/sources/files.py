@@ -65,7 +65,9 @@ def write_csv_arrays(frame: DataFrame, header: Sequence[str], path: str) -> None
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     lines = F.concat_ws("\n", F.when(opens_file, ",".join(map(title, header))), line)
     frame.toDF("cells").select(lines).write.option("maxRecordsPerFile", 0).text(path)
-    filesystem.change_suffixes(frame.sparkSession, path, ".txt", ".csv")
+    for name in filesystem.list_names(spark := frame.sparkSession, path):
+        if name.endswith(".txt"):
+            filesystem.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")
 
 
 def read_csv_arrays(spark: SparkSession, path: str, width: int) -> DataFrame:

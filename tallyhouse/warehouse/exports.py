@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem
 from tallyhouse.operators.frames import empty_frame
-from tallyhouse.scratch import cached
 from tallyhouse.sources import files
 from tallyhouse.warehouse.store import Warehouse
 
@@ -31,15 +32,20 @@ def export(
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
+    if filesystem.exists(spark := warehouse.spark, path):
+        raise ValueError(f"{path} already exists.")
     result = _resolve(warehouse, table_or_query.strip(), args)
     if file_format == "parquet":
         result.write.parquet(path)
         return True
-    with cached(result):
-        if result.isEmpty():
-            return False
-        _TEXT_WRITERS[file_format](result, path)
-    return True
+    # The query runs once, into a folder beside the path that is put in place only if it got rows.
+    seen, parent = Observation(), posixpath.dirname(path.rstrip("/")) or "."
+    with filesystem.TransientFolder(spark, parent, "export") as draft:
+        counted = result.observe(seen, F.count("*").alias("rows"))
+        _TEXT_WRITERS[file_format](counted, f"{draft}/rows")
+        if seen.get["rows"]:
+            filesystem.rename(spark, f"{draft}/rows", path)
+    return seen.get["rows"] > 0
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

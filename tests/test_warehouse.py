@@ -227,7 +227,7 @@ class TestExports:
         path = str(tmp_path / "out")
         assert export(warehouse, "t", path, file_format)
         assert rows(read_export(spark, path, file_format, table.schema)) == rows(table)
-        with pytest.raises(PySparkException, match="already exists"):
+        with pytest.raises(ValueError, match="already exists"):
             export(warehouse, "t", path, file_format)
 
     def test_other_tools_can_read_the_files(self, warehouse, table, tmp_path):

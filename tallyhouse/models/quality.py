@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.sequences import with_position
+from tallyhouse.scratch import materialize
 
 
 def prediction_quality(scored: DataFrame, chance: str, outcome: str) -> DataFrame:
@@ -21,6 +22,7 @@ def prediction_quality(scored: DataFrame, chance: str, outcome: str) -> DataFram
         F.count_if(~F.col(outcome)).alias("no"),
         F.sum(error * error).alias("squared_error"),
     )
+    distinct = materialize(distinct, "scores")
     log_odds = F.log(F.col(chance) + 1e-30) - F.log(1 - F.col(chance) + 1e-30)
     beaten = F.col("position") - no / 2
     return with_position(distinct, [], [chance], F.floor(log_odds * 1000), weight=no).agg(

@@ -88,7 +88,7 @@ def test_json_is_parsed_once_per_row(plan_of, name):
 
 def test_history_is_shuffled_in_full_only_once(spark):
     plan = executed_plan(orders.history_changes(spark, sample_dir("sf0.001")))
-    assert plan.count("FileScan") == 1 and len(re.findall(r"\bExchange", plan)) == 2
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") == 2
 
 
 def test_the_funnel_parses_no_title(plan_of):

@@ -15,7 +15,7 @@ from tallyhouse.llm.decontamination import flag_contaminated
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.quality import score_quality
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, succession
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, each writing the Parquet that the next reads."""
     docs = queries.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (name, last) = STAGES
+    with succession("documents") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), name)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyhouse.llm.batches import as_lists, offsets_of, owners, ranges
 from tallyhouse.llm.frames import spread
 from tallyhouse.operators.frames import evaluate_once
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.scratch import materialize_counted
+from tallyhouse.scratch import materialize, materialize_counted
 
 # The chance to stop is examined after each of so many equal shares of a block's postings.
 _WAVES = 8
@@ -33,7 +33,8 @@ def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """Turn each `embedding` into a `vector` of floor(scale * x), beside its `vec_id`.
 
     Rows take no part if the id, the embedding or a component is null, if a component is not finite,
-    or if the vector's squared length, and so a score, could exceed 63 bits.
+    or if the vector's squared length, and so a score, could exceed 63 bits. Other columns are
+    ignored.
     """
 
     def if_usable(scaled: Column) -> Column:
@@ -69,25 +70,23 @@ def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024)
     Ties go to the smaller id, and rows with the query's own id are no candidates. Repeated rows
     are candidates each; of queries that share an id, the greatest vector counts. A shorter vector
     is read as padded with zeros. Queries meet the blocks in groups of about `group_size`, so
-    neither side is broadcast, and each meeting emits only `k` rows per query.
+    neither side is broadcast, and each meeting emits only `k` rows per query. Without queries or
+    vectors there are no rows.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     queries, query_count = materialize_counted(queries, "queries")
-    index, blocks = materialize_counted(index, "impact-index")
-    groups, lanes = max(1, math.ceil(query_count / group_size)), max(1, blocks)
-
-    def one_of(count: int, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    groups = max(1, math.ceil(query_count / group_size))
+    index = materialize(index.withColumn("block", F.monotonically_increasing_id()), "impact-index")
 
     def meetings(side: DataFrame) -> GroupedData:
-        return spread(side, "lane", "group").groupBy("lane", "group")
+        return spread(side, "block", "group").groupBy("block", "group")
 
-    index = index.withColumn("lane", one_of(lanes, "ids")).withColumn("group", each_of(groups))
-    queries = queries.withColumn("group", one_of(groups, "vec_id"))
-    queries = queries.withColumn("lane", each_of(lanes))
+    queries = (
+        queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
+        .withColumn("block", index.agg(F.collect_list("block")).scalar())
+        .withColumn("block", F.explode("block"))
+    )
+    index = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     leaders = meetings(index).cogroup(meetings(queries)).applyInArrow(
         partial(_search_blocks, k), "query_id long, vec_id long, score long"
     )

@@ -69,7 +69,12 @@ def test_every_row_is_judged_by_its_own_whole_text(spark, draw, benchmark):
     flagged = flag_contaminated(given, corpus.with_clashing_columns(benchmark)).toArrow()
 
     assert corpus.tuples(flagged, "doc_id", "contaminated") == [
-        *[(1, False), (1, True), (1, True), (2, True), (None, False), (None, True)]
+        (1, False),
+        (1, True),
+        (1, True),
+        (2, True),
+        (None, False),
+        (None, True),
     ]
     corpus.assert_columns_pass_through(flagged)
 

@@ -68,10 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 def _repeated_windows(texts: DataFrame, window: int, store: Store) -> DataFrame:
     """Find runs of repeated windows: a document key, the `first` window and how many `windows`."""
     place = [*KEY, "first", "windows"]
-    stretches = store(texts.mapInArrow(partial(_find_stretches, window), _STRETCHES), "stretches")
-    shared = store(_occurring_twice(stretches, "anchor", "occurrences"), "anchors")
-    suspects = store(stretches.join(shared.hint("shuffle_hash"), "anchor", "left_semi"), "suspects")
-
+    suspects = _stretches_with_shared_anchors(texts, window, store)
     variants = suspects.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct(*place)).alias("sample")
     )
@@ -79,8 +76,9 @@ def _repeated_windows(texts: DataFrame, window: int, store: Store) -> DataFrame:
     is_single = F.col("copies") == 1
     whole = suspects.join(variants.filter(~is_single), ["anchor", "digest"], "left_semi")
 
+    unsettled = variants.filter(is_single).select("anchor").distinct()
     samples = (
-        variants.join(variants.filter(is_single).select("anchor").distinct(), "anchor")
+        join_groups(variants, unsettled, ["anchor"], "left_semi")
         .select("sample.*", "copies")
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("first", "windows", "copies")).alias("stretches"))
@@ -92,6 +90,14 @@ def _repeated_windows(texts: DataFrame, window: int, store: Store) -> DataFrame:
     return whole.select(place).union(parts.withColumn("windows", F.lit(1)).select(place))
 
 
+def _stretches_with_shared_anchors(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """The table of all stretches is the largest, so it is freed as soon as it has served."""
+    with work_tables(texts.sparkSession) as briefly:
+        stretches = briefly(texts.mapInArrow(partial(_find_stretches, window), _STRETCHES), "all")
+        shared = briefly(_occurring_twice(stretches, "anchor", "occurrences"), "anchors")
+        return store(stretches.join(shared.hint("shuffle_hash"), "anchor", "left_semi"), "suspects")
+
+
 def _occurring_twice(frame: DataFrame, key: str, times: str) -> DataFrame:
     return frame.groupBy(key).agg(F.sum(times).alias(times)).filter(F.col(times) > 1).select(key)
 

@@ -96,6 +96,9 @@ class Definition:
     def from_json(cls, text: str) -> Definition:
         """Read a saved text."""
         saved = json.loads(text)
-        if saved.get("versioning"):
+        if "versioning" not in saved:
+            # Appending versions to such a table would show every one of them.
+            raise ValueError(f"Table {saved['folder']} predates version 0.2; sync to a new folder.")
+        if saved["versioning"]:
             saved["versioning"] = Versioning(*saved["versioning"])
         return cls(**{**saved, "schema": StructType.fromJson(saved["schema"])})

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem, scratch
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import empty_frame, literal_frame, union_all
 from tallyhouse.session import configure
 from tallyhouse.warehouse.layouts import HIDDEN_PARTITION, UNPARTITIONED, Definition, Versioning
@@ -216,7 +217,7 @@ class Warehouse:
 
     def sizes(self) -> DataFrame:
         """List every table with its numbers of rows and columns, counted in one job."""
-        tables = {name: self.read(name) for name in self.names()}
+        tables = for_each(self.spark, self.names(), self.read)
         shapes = literal_frame(
             self.spark,
             [(name, 0, len(table.columns)) for name, table in tables.items()],

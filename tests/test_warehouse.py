@@ -107,6 +107,14 @@ def test_a_table_that_starts_over_leaves_its_old_files(warehouse, numbers):
     assert rows(warehouse.read("t")) == [] and data_files(warehouse.root) == old_files
 
 
+def test_a_table_from_before_versions_is_refused(warehouse, numbers):
+    warehouse.create("t", numbers().schema)
+    saved = Path(warehouse.root, "_tables", "t.json")
+    saved.write_text(saved.read_text().replace(', "versioning": null', ""))
+    with pytest.raises(ValueError, match="predates"):
+        warehouse.append("t", numbers(1))
+
+
 def test_named_partitions_are_opened_without_listing_the_others(spark, warehouse, monkeypatch):
     given = frame(spark, "key string, n int", [("a/b:c", 1), (None, 2), ("other", 3)])
     warehouse.create("t", given.schema, "key")

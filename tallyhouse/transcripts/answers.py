@@ -70,11 +70,12 @@ def quote_answers(questions: DataFrame, hits: DataFrame, max_quotes: int = 3) ->
     """Answer without a model, by quoting the retrieved turns that cover most of the question.
 
     Only what was spoken counts, and rare words count more than common ones. Every quote cites its
-    meeting and date, and the wording around them is in the question's language. If no turn covers
-    more than half of the question, the answer says so.
+    meeting and date, and the wording around them is in the question's language. A turn must have
+    two of the question's words, or one that outweighs the rest; if none does, the answer says so.
     """
     asked = questions.select("question_id", "question")
-    turns = _with_coverage(asked, hits.withColumnRenamed("rank", "hit")).filter("coverage > 0.5")
+    turns = _with_coverage(asked, hits.withColumnRenamed("rank", "hit"))
+    turns = turns.filter((F.col("shared") > 1) | (F.col("coverage") > 0.5))
     best_first = [F.desc("coverage"), F.length("quote"), "hit", "line"]
     citation = F.format_string("%s (%s, %s)", "quote", "meeting", "date")
     cited = (
@@ -100,7 +101,7 @@ def quote_answers(questions: DataFrame, hits: DataFrame, max_quotes: int = 3) ->
 
 
 def _with_coverage(asked: DataFrame, hits: DataFrame) -> DataFrame:
-    """Give each turn of the hits its `coverage`, the weighted share of its question's words.
+    """Count each turn's words `shared` with its question; `coverage` is their share.
 
     A word weighs more the fewer of the question's turns have it. Names of their speakers do not
     count as words of the question.
@@ -121,7 +122,7 @@ def _with_coverage(asked: DataFrame, hits: DataFrame) -> DataFrame:
         .withColumn("word", F.explode("wanted"))
         .withColumn("weight", weight)
         .groupBy("question_id", "hit", "line", "quote", "meeting", "date", "recording_id")
-        .agg(F.round(coverage, 9).alias("coverage"))
+        .agg(F.count_if(is_spoken).alias("shared"), F.round(coverage, 9).alias("coverage"))
     )
 
 

@@ -205,6 +205,7 @@ class TestAnswers:
             "What did Ann say about the weather?": [],
             "What did Ann say about the discount?": [7],
             "Is there a discount on hosting?": [],
+            "Who decided or announced that the discount ends?": [7],
             "What do we need to try next week?": [9],
         }
         found = rows(answers.quote_answers(*ask(*expected)), "question", "recording_ids")

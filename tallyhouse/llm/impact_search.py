@@ -1,8 +1,9 @@
 """Exact top-k inner products from an impact-ordered index (Anh and Moffat, SIGIR 2006).
 
-A segment lists the vectors whose component in one dimension rounds to one impact. A query takes
-segments by descending contribution, a score at a time. What the untouched segments and the rounding
-could still add is bounded, which proves most vectors out of reach. The rest are scored exactly.
+A segment lists the vectors whose component in one dimension rounds to one impact. Segments are
+stored and read by descending size of impact, in waves that serve many queries at once. Whatever is
+unread of a vector, rounding included, can add no more than its length times the query's. A query
+stops when that proves most vectors out of reach, and the rest are scored exactly.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import materialize, materialize_counted
 
 # The chance to stop is examined after each of so many equal shares of a block's postings.
-_WAVES = 8
+_WAVES = 4
+# A query stops reading once no more than this share of a block is left to be scored exactly.
+_RESCORED_SHARE = 1 / 8
+# So many partial scores, one for each query and vector, are held at a time.
+_ACCUMULATORS = 1 << 19
 
 
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -81,12 +86,11 @@ def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024)
     def meetings(side: DataFrame) -> GroupedData:
         return spread(side, "block", "group").groupBy("block", "group")
 
-    queries = (
-        queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
-        .withColumn("block", index.agg(F.collect_list("block")).scalar())
-        .withColumn("block", F.explode("block"))
-    )
     index = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # The two sides of a cogroup may not share a column, so these are named anew.
+    invitations = index.select(*(F.col(name).alias(name) for name in ("block", "group")))
+    queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
+    queries = invitations.join(queries.hint("shuffle_hash"), "group")
     leaders = meetings(index).cogroup(meetings(queries)).applyInArrow(
         partial(_search_blocks, k), "query_id long, vec_id long, score long"
     )
@@ -94,12 +98,18 @@ def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+class Wave(NamedTuple):
+    """The impacts of some segments by dimension and vector, and each vector's length after them."""
+
+    impacts: np.ndarray
+    unread: np.ndarray
+
+
 class Block(NamedTuple):
     """Some vectors, and their segments: a dimension, an impact and so many postings each."""
 
     ids: np.ndarray
     components: np.ndarray
-    rounding: np.ndarray
     dimensions: np.ndarray
     impacts: np.ndarray
     sizes: np.ndarray
@@ -109,58 +119,74 @@ class Block(NamedTuple):
     def of(cls, ids: np.ndarray, vectors: np.ndarray, levels: int) -> Block:
         """Index the rows of a matrix. Components that round to zero need no posting."""
         step = max(1, math.ceil(np.abs(vectors).max(initial=0) / levels))
-        level = (vectors + step // 2) // step
-        rounding = np.abs(vectors - level * step).max(axis=0)
-        rows, dimensions = np.nonzero(level)
-        span = 2 * levels + 1
-        segment = dimensions * span + level[rows, dimensions] + levels
-        segments, sizes = np.unique(segment, return_counts=True)
-        impacts = (segments % span - levels) * step
-        postings = rows[np.argsort(segment, kind="stable")]
-        return cls(ids, vectors.ravel(), rounding, segments // span, impacts, sizes, postings)
+        rounded = (vectors + step // 2) // step
+        rows, dimensions = np.nonzero(rounded)
+        level, width = rounded[rows, dimensions], vectors.shape[1]
+        segment = (2 * (levels - np.abs(level)) + (level < 0)) * width + dimensions
+        order = np.argsort(segment, kind="stable")
+        starts = np.flatnonzero(np.diff(segment[order], prepend=-1))
+        heads, sizes = order[starts], np.diff(starts, append=len(order))
+        return cls(ids, vectors.ravel(), dimensions[heads], level[heads] * step, sizes, rows[order])
+
+    @property
+    def vectors(self) -> np.ndarray:
+        """The exact vectors, a row each."""
+        return self.components.reshape(len(self.ids), -1)
 
     def as_row(self) -> pa.RecordBatch:
         """Store the block as one row of arrays."""
         return pa.record_batch([as_lists(part, [0, len(part)]) for part in self], self._fields)
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Give the ids and exact scores of the block's best vectors for a query."""
-        width = len(self.rounding)
-        query = np.pad(query[:width], (0, max(0, width - len(query))))
-        members = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
-        scores = self._exact_scores(members, query)
-        best = np.lexsort((self.ids[members], -scores))[:k]
-        return self.ids[members[best]], scores[best]
-
-    def possible_members(self, query: np.ndarray, members: np.ndarray, k: int) -> np.ndarray:
-        """Narrow rows down to some that provably include their top k, ties and all."""
-        if len(members) <= k:
-            return members
-        gains = query[self.dimensions] * self.impacts.astype(float)
-        order = np.argsort(-np.abs(gains))
-        starts = offsets_of(self.sizes)
-        # The second term covers the error of adding up in floating point.
-        error = np.abs(query) @ self.rounding.astype(float)
-        error += 1e-9 * (error + np.abs(gains).sum())
+    def top(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give, query by query, the ids and exact scores of the block's best vectors."""
+        width = self.vectors.shape[1]
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
+        for query, members in zip(queries, self.possible_members(query_ids, queries, k)):
+            scores = self.vectors[members] @ query
+            best = np.lexsort((self.ids[members], -scores))[:k]
+            yield self.ids[members[best]], scores[best]
+
+    def possible_members(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[np.ndarray]:
+        """Give, query by query, some rows that provably include its top k, ties and all."""
+        waves, at_once = list(self._waves()), max(1, _ACCUMULATORS // len(self.ids))
+        for first in range(0, len(queries), at_once):
+            some = slice(first, first + at_once)
+            is_candidate = self.ids != query_ids[some, None]
+            yield from map(np.flatnonzero, self._narrow(queries[some], is_candidate, waves, k))
+
+    def _waves(self) -> Iterator[Wave]:
+        unread, starts = self.vectors.T.astype(float), offsets_of(self.sizes)
+        # This covers the error of adding up in floating point.
+        margin = 1e-9 * np.linalg.norm(unread, axis=0)
         shares = np.linspace(0, len(self.postings), _WAVES + 1)
-        partial_scores = np.zeros(len(self.ids))
-        for done, end in pairwise(np.searchsorted(offsets_of(self.sizes[order]), shares)):
-            wave, untouched = order[done:end], order[end:]
-            rows = self.postings[ranges(starts[wave], self.sizes[wave])]
-            partial_scores += np.bincount(rows, gains[wave].repeat(self.sizes[wave]), len(self.ids))
-
-            # A vector is in at most one segment of each dimension.
-            most_to_come = np.zeros(len(query))
-            np.maximum.at(most_to_come, self.dimensions[untouched], gains[untouched])
-            so_far = partial_scores[members]
-            to_beat = self._exact_scores(members[np.argpartition(so_far, -k)[-k:]], query).min()
-            members = members[so_far + most_to_come.sum() + error >= to_beat]
-            if len(members) <= max(k, len(self.ids) // _WAVES):
+        for first, end in pairwise(np.searchsorted(starts, shares)):
+            segments = first + owners(self.sizes[first:end])
+            rows, impacts = self.postings[starts[first] : starts[end]], np.zeros(unread.shape)
+            impacts[self.dimensions[segments], rows] = self.impacts[segments]
+            unread -= impacts
+            yield Wave(impacts, np.linalg.norm(unread, axis=0) + margin)
+
+    def _narrow(
+        self, queries: np.ndarray, is_candidate: np.ndarray, waves: list[Wave], k: int
+    ) -> np.ndarray:
+        """Rule out the vectors that cannot reach the exact scores of the k that lead so far."""
+        is_member, so_far = is_candidate.copy(), np.where(is_candidate, 0.0, -np.inf)
+        reading, few = np.arange(len(queries)), max(k, _RESCORED_SHARE * len(self.ids))
+        for wave in waves:
+            goes_on = np.count_nonzero(is_member[reading], axis=1) > few
+            if not goes_on.any():
                 break
-        return members
-
-    def _exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return self.components.reshape(len(self.ids), len(query))[rows] @ query
+            reading, queries, so_far = reading[goes_on], queries[goes_on], so_far[goes_on]
+            so_far += queries.astype(float) @ wave.impacts
+            leaders = np.argpartition(so_far, -k, axis=1)[:, -k:]
+            to_beat = np.min([(self.vectors[rows] * queries).sum(axis=1) for rows in leaders.T], 0)
+            at_most = so_far + np.outer(np.linalg.norm(queries, axis=1), wave.unread)
+            is_member[reading] &= at_most >= to_beat.astype(float)[:, None]
+        return is_member
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -172,10 +198,9 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 def _search_blocks(k: int, blocks: pa.Table, queries: pa.Table) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
-    vectors = _matrix(queries["vector"].combine_chunks())
+    query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
     for row in range(len(blocks)):
         block = Block(*(blocks[name][row].values.to_numpy() for name in Block._fields))
-        for query_id, query in zip(queries["vec_id"].to_pylist(), vectors):
-            ids, scores = block.top(query_id, query, k)
+        for query_id, (ids, scores) in zip(query_ids, block.top(query_ids, vectors, k)):
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])

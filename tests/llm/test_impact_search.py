@@ -26,15 +26,33 @@ def test_a_block_is_exact_under_ties_and_coarse_impacts(levels, spread):
     vectors = np.random.default_rng(1).normal(0, spread, (300, 12)).astype(np.int64)
     vectors[200:] = vectors[3]
     block = Block.of(np.arange(300), vectors, levels)
-    for query_id in range(0, 300, 3):
-        found = block.top(query_id, vectors[query_id], 5)
+    asked = np.arange(0, 300, 3)
+    for query_id, found in zip(asked, block.top(asked, vectors[asked], 5), strict=True):
         assert list(zip(*found)) == brute_force(vectors, query_id, 5)
 
 
 def test_the_proof_spares_most_vectors_from_exact_scoring():
     vectors = np.random.default_rng(1).normal(0, 128, (4_000, 64)).astype(np.int64)
     block = Block.of(np.arange(4_000), vectors, levels=32)
-    assert len(block.possible_members(vectors[0], np.arange(1, 4_000), 10)) <= 500
+    assert max(map(len, block.possible_members(np.arange(300), vectors[:300], 10))) <= 500
+
+
+def test_segments_are_stored_by_descending_size_of_impact():
+    vectors = np.array([[1, -3], [2, 0], [1, 3]])
+    block = Block.of(np.arange(3), vectors, levels=32)
+    segments = list(zip(block.dimensions, block.impacts, block.sizes))
+    assert segments == [(1, 3, 1), (1, -3, 1), (0, 2, 1), (0, 1, 2)]
+    assert list(block.postings) == [2, 0, 1, 0, 2]
+
+
+@pytest.mark.parametrize("width", [0, 1, 40])
+def test_queries_that_stop_at_different_waves_are_exact(width):
+    random = np.random.default_rng(3)
+    sparse = random.integers(-50, 50, (2_000, width)) * (random.random((2_000, width)) < 0.3)
+    vectors, asked = sparse * random.integers(1, 30, (2_000, 1)), np.arange(0, 2_000, 7)
+    block = Block.of(np.arange(2_000), vectors, levels=8)
+    for query_id, found in zip(asked, block.top(asked, vectors[asked], 10), strict=True):
+        assert list(zip(*found)) == brute_force(vectors, query_id, 10)
 
 
 def test_many_blocks_and_query_groups_give_the_same_as_brute_force(spark):

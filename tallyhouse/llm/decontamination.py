@@ -8,12 +8,13 @@ Everything is done in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import KEY, join_findings, keyed_texts, window_starts, work_tables
 from tallyhouse.llm.templates import NAME, is_slot, template_of, words_of
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.scratch import materialize, materialize_counted
 
 # A window of nearly nothing but placeholders would match any list of figures or names.
 _MIN_WINDOW_LITERALS = 2
@@ -21,6 +22,8 @@ _MIN_WINDOW_LITERALS = 2
 _MIN_UNCHANGED_WORDS = 6
 # The hashes of so many benchmark windows are broadcast, 8 bytes each.
 MAX_BROADCAST_WINDOWS = 8_000_000
+# The flags of so many documents are broadcast, about 100 bytes each.
+MAX_BROADCAST_FLAGS = 500_000
 
 _ITEM = ["item_key", "item_id", "item_words", "item_literals"]
 
@@ -39,20 +42,27 @@ def find_leaks(
     all upper case matches too. Returns the document key, `item_id`, `item_words`, `matched_words`
     and `changed_slots`.
 
+    A window that several items share, such as an instruction, belongs to the shortest of them. It
+    counts for another item only in a document that also has that item's rarest window or one that
+    belongs to it. So a whole item is always found, while a stock phrase alone pairs a document with
+    one item and not with all that use it.
+
     An item that is null or shorter than a window matches nothing. Items with equal texts are one
     item, under their smallest id. The corpus is not shuffled, unless the benchmark has more than
     `max_broadcast_windows`.
     """
-    items = materialize(_item_windows(benchmark, window), "benchmark")
+    items, size = materialize_counted(_with_seeds(_item_windows(benchmark, window)), "benchmark")
+    strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
     windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
-    if items.count() <= max_broadcast_windows:
-        windows = windows.join(F.broadcast(items.select("hash")), "hash", "left_semi")
+    hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
+    hits = materialize(hits, "hits")
+    suspects = hits.join(items.filter("is_seed"), "hash").select(*KEY, "item_key").distinct()
 
     position, expected, token = F.col("position"), F.col("expected"), F.col("token")
     found = F.lower(F.col("words")[F.col("pos")])
     binding = F.struct(token, expected, found.alias("found"))
     alignments = (
-        windows.join(items, "hash")
+        join_groups(suspects.join(items, "item_key"), hits, [*KEY, "hash"])
         .select("*", F.posexplode("item_tokens").alias("pos", "token"))
         .withColumn("position", F.col("item_start") + F.col("pos"))
         .withColumn("expected", F.col("item_window")[F.col("pos")])
@@ -75,19 +85,24 @@ def find_leaks(
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    max_broadcast_flags: int = MAX_BROADCAST_FLAGS,
+    **matching,
+) -> DataFrame:
     """Add `contaminated` and `n_items`, and of the longest match the columns of `find_leaks`.
 
     Ties go to the smaller `item_id`. Clean rows, among them all null and empty texts, have a null
     `item_id` and zero counts. Every row is judged by its own whole text, whatever its id. Other
     columns pass through unless a result replaces them. No rows give no rows, and with an empty
-    benchmark all are clean.
+    benchmark all are clean. The rows are shuffled only if over `max_broadcast_flags` are flagged.
     """
     rank = F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots")
     with work_tables(docs.sparkSession):
         leaks = find_leaks(docs, benchmark, **matching).groupBy(KEY)
         leaks = leaks.agg(F.count("*").alias("n_items"), F.min(rank).alias("longest"))
-        findings = materialize(leaks, "leaks")
+        findings, flagged = materialize_counted(leaks, "leaks")
 
     def results(found: Column) -> Column:
         return F.struct(
@@ -98,7 +113,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching) -> Data
             F.zeroifnull(found["longest"]["changed_slots"]).alias("changed_slots"),
         )
 
-    return join_findings(docs, findings, results)
+    return join_findings(docs, findings, results, are_few=flagged <= max_broadcast_flags)
 
 
 def _windows(texts: DataFrame, size: int) -> DataFrame:
@@ -127,7 +142,7 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
             "item_id",
             F.xxhash64("text").alias("item_key"),
             literals(template_of(words_of(F.col("text")))).alias("item_literals"),
-            F.explode(F.array("text", F.lower("text"))).alias("text"),
+            F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"),
         )
     )
     return (
@@ -136,12 +151,25 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
         .withColumn("item_words", F.size("template"))
         .select(
             *_ITEM,
+            "form",
             "hash",
             F.col("start").alias("item_start"),
             F.transform("words", lambda word: F.lower(word)).alias("item_window"),
             F.col("tokens").alias("item_tokens"),
         )
-        .distinct()
+    )
+
+
+def _with_seeds(windows: DataFrame) -> DataFrame:
+    """Mark the windows that make an item a suspect, and merge those that both its forms have."""
+    shortest = F.min(F.struct("item_words", "item_id", "item_key"))["item_key"].alias("owner")
+    usage = windows.groupBy("hash").agg(shortest, F.count_distinct("item_key").alias("users"))
+    rarest = F.min(F.struct("users", "hash")).over(Window.partitionBy("item_key", "form"))["hash"]
+    return (
+        join_groups(windows, usage, ["hash"])
+        .withColumn("is_seed", (F.col("item_key") == F.col("owner")) | (F.col("hash") == rarest))
+        .groupBy(windows.drop("form").columns)
+        .agg(F.bool_or("is_seed").alias("is_seed"))
     )
 
 

@@ -30,17 +30,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(
-    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column], are_few: bool = False
 ) -> DataFrame:
     """Add result columns to every row, from a frame with at most one row per document key.
 
     `results` turns a struct of that row, or null where there is none, into a struct of columns.
+    Findings grow with the corpus. Only if the caller has counted that they `are_few` are they
+    broadcast, which spares the texts a shuffle; otherwise hashing spares them a sort.
     """
     keyed = docs.withColumn(text_key := spare_name(docs), F.xxhash64("text"))
     found = F.col(name := spare_name(keyed))
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(text_key) == found["text_key"])
-    # Findings grow with the corpus, so they are not broadcast; hashing them spares a text sort.
-    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    packed = findings.select(F.struct("*").alias(name))
+    packed = packed.hint("broadcast" if are_few else "shuffle_hash")
     return with_fields(keyed.join(packed, same, "left"), results(found)).drop(text_key, name)
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.llm import queries
 from tallyhouse.llm.decontamination import find_leaks, flag_contaminated
 from tallyhouse.llm.templates import template_of, words_of
 from tests.llm import corpus
-from tests.support import column, frame, rows
+from tests.support import column, executed_plan, frame, rows
 
 QUESTION = "{} walks {} {} to visit {}, and then {} walks {} {} back by the river. How far is it?"
 ASKED = QUESTION.format("Maria", 12, "km", "Omar", "Maria", 15, "km")
@@ -61,6 +64,35 @@ def test_only_consistent_copies_are_flagged(spark, benchmark, max_broadcast_wind
     ]
 
 
+def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark, draw):
+    instruction = corpus.prose(draw, 20)
+    items = [f"{instruction} {corpus.prose(draw, 10 + n)}" for n in range(40)]
+    half_quoted = " ".join(items[30].split()[:24])
+    docs = corpus.documents(spark, enumerate([items[7], half_quoted, *[instruction] * 20]))
+
+    leaks = find_leaks(docs, frame(spark, "item_id long, text string", enumerate(items)))
+
+    assert rows(leaks, "doc_id", "item_id", "matched_words") == sorted(
+        [(0, 7, 37), (1, 30, 24), *((doc_id, 0, 20) for doc_id in range(22))]
+    )
+
+
+def test_an_item_is_found_although_all_its_windows_belong_to_others(spark, draw):
+    words = corpus.prose(draw, 16).split()
+    items = [words, [*words[:12], "first"], ["last", *words[4:]]]
+    benchmark = frame(spark, "item_id long, text string", enumerate(map(" ".join, items)))
+    leaks = find_leaks(corpus.documents(spark, [(1, " ".join(words))]), benchmark)
+    assert rows(leaks, "item_id", "matched_words") == [(0, 16)]
+
+
+@pytest.mark.parametrize("max_broadcast_flags, is_shuffled", [(0, True), (1, False)])
+def test_texts_are_shuffled_only_for_many_flags(spark, benchmark, max_broadcast_flags, is_shuffled):
+    docs = corpus.documents(spark, [(None, ASKED), (2, "clean")])
+    flagged = flag_contaminated(docs, benchmark, max_broadcast_flags)
+    assert ("Exchange hashpartitioning" in executed_plan(flagged)) == is_shuffled
+    assert rows(flagged, "doc_id", "contaminated") == [(2, False), (None, True)]
+
+
 def test_every_row_is_judged_by_its_own_whole_text(spark, draw, benchmark):
     docs = [(None, ASKED), (None, "clean"), (1, ASKED), (1, ASKED), (1, "clean")]
     docs.append((2, f"{corpus.prose(draw, 200_000)} {ASKED}"))
@@ -85,8 +117,11 @@ def test_either_table_may_be_empty(spark, benchmark):
     assert column(flag_contaminated(docs, benchmark.limit(0)), "contaminated") == [False]
 
 
-def test_the_search_stays_in_the_jvm(spark, sample, benchmark):
-    assert not corpus.runs_python(find_leaks(queries.read_table(spark, sample), benchmark))
+def test_the_search_stays_in_the_jvm(spark, sample, benchmark, monkeypatch):
+    monkeypatch.setattr(scratch, "_through_table", stored := Mock(wraps=scratch._through_table))
+    leaks = find_leaks(queries.read_table(spark, sample), benchmark)
+    steps = [call.args[0] for call in stored.call_args_list]
+    assert steps and not any(map(corpus.runs_python, [*steps, leaks]))
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, sample):

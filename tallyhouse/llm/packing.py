@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.frames import KEY, keyed_texts
-from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
+from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, load_encoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
@@ -63,7 +63,7 @@ def pack_documents(
     its end id alone. Every row is packed, also one whose id is null or repeated. Other columns are
     ignored, and no rows give no pieces.
     """
-    encoder = Encoder(tokenizer_path)
+    encoder = load_encoder(tokenizer_path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for part in slices(batches, ENCODING_BYTES):

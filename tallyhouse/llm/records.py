@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.filesystem import qualified_uri
 from tallyhouse.llm.batches import SLICE_BYTES, slices
 from tallyhouse.llm.frames import KEY, keyed_texts, spread
-from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
+from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, load_encoder
 
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD, _INDEX_ENTRY = "<Q", "<I", "<q?B", "<QQ"
 # The customary constant that is added to a rotated checksum.
@@ -57,7 +57,7 @@ def write_records(
     ids come first, and rows that share an id follow each other in an order fixed by their texts.
     A record may be of any length. Other columns are ignored, and no rows give an empty manifest.
     """
-    encoder, uri = Encoder(tokenizer_path), qualified_uri(docs.sparkSession, folder)
+    encoder, uri = load_encoder(tokenizer_path), qualified_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(uri)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from itertools import cycle
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import as_lists, group_sums, joined_bytes, split_words, text_function
@@ -29,6 +31,8 @@ ENCODING_BYTES = 16 << 20
 # A plain word is some Latin-1 or Cyrillic letters, and perhaps some marks after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
 _MARKS = string.punctuation.replace("'", "")
+# The first space after a word, unless it ends the text. Sentencepiece writes a space as ▁.
+_PIECE_BOUNDARY = re.compile("(?<=[^ ▁]) (?=.)", re.DOTALL)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,11 +43,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`, the number of tokens of the whole text, without a shuffle.
 
-    No special token is added, while the string of one inside a text counts as that token. Null and
-    empty texts have none. Every row is counted on its own, whatever its id or length, so no rows
-    give no rows. Other columns pass through, and an existing `n_tokens` is replaced.
+    No special token is added, and the string of one inside a text counts as the tokenizer's library
+    counts it. Null and empty texts have none. Every row is counted on its own, whatever its id or
+    length, so no rows give no rows. Other columns pass through, but for an existing `n_tokens`.
     """
-    count = text_function(Encoder(tokenizer_path).count, "long", ENCODING_BYTES)
+    count = text_function(load_encoder(tokenizer_path).count, "long", ENCODING_BYTES)
     return docs.withColumn("n_tokens", count("text"))
 
 
@@ -55,21 +59,13 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     return {entry: tokens[0].id for entry, tokens in encoded if len(tokens) == 1}
 
 
-class Encoder:
-    """A `tokenizers` JSON file, prepared once and sent along with the tasks that use it."""
+def load_encoder(path: str) -> Encoder:
+    """Prepare a sentencepiece `.model` file, or else a `tokenizers` JSON file."""
+    return PieceEncoder(path) if path.endswith(".model") else JsonEncoder(path)
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._whole_tokens = prove_whole_tokens(self._tokenizer)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        spellings = [*added, *map(self._normalize, added)]
-        self._added_token = re.compile("|".join(map(re.escape, spellings)) or "(?!)")
-        self._by_words = self._drops_white_space() and not re.search(r"\s", "".join(added))
-        hides_in_plain_word = any(not token.lstrip(_LETTERS).lstrip(_MARKS) for token in spellings)
-        self._spelling = {} if hides_in_plain_word else self._plain_spelling()
-        self._ignores_case = self._normalize(_LETTERS) == self._normalize(_LETTERS.lower())
+
+class Encoder(ABC):
+    """A tokenizer, prepared once and sent along with the tasks that use it."""
 
     def count(self, texts: pa.Array) -> pa.Array:
         """Count the tokens of each text."""
@@ -84,6 +80,53 @@ class Encoder:
         for ids in pc.binary_join(as_lists(distinct_ids.take(words), offsets), b""):
             yield np.frombuffer(ids.as_py() + end, ID_TYPE)
 
+    @abstractmethod
+    def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """Give the distinct words' ids, every word's place among them, and the texts' offsets."""
+
+
+class PieceEncoder(Encoder):
+    """A sentencepiece model. Words are its pre-tokens if no piece reaches from one to the next."""
+
+    def __init__(self, path: str):
+        self._model = SentencePieceProcessor(model_file=path)
+        pieces = list(map(self._model.id_to_piece, range(len(self._model))))
+        entries = [piece.removeprefix("▁") for piece in pieces]
+        encoded = zip(entries, map(self._model.encode, entries))
+        self._whole_tokens = {entry: ids for entry, ids in encoded if len(ids) == 1}
+        # A word can be encoded alone if the model puts a space before it and keeps all others.
+        restores_space = self._model.normalize(" a  b ") == "▁▁a▁▁b▁"
+        self._by_words = restores_space and not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+    def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        words = pa.array(map(self._words, texts.fill_null("").to_pylist()), pa.list_(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        distinct_ids = _as_bytes(map(self._ids, coded.dictionary.to_pylist()))
+        return distinct_ids, coded.indices, words.offsets.to_numpy()
+
+    def _words(self, text: str) -> list[str]:
+        return _PIECE_BOUNDARY.split(text) if self._by_words else [text]
+
+    def _ids(self, word: str) -> list[int]:
+        return self._whole_tokens.get(word) or self._model.encode(word)
+
+
+class JsonEncoder(Encoder):
+    """A `tokenizers` JSON file."""
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._whole_tokens = prove_whole_tokens(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        spellings = [*added, *map(self._normalize, added)]
+        self._added_token = re.compile("|".join(map(re.escape, spellings)) or "(?!)")
+        self._by_words = self._drops_white_space() and not re.search(r"\s", "".join(added))
+        hides_in_plain_word = any(not token.lstrip(_LETTERS).lstrip(_MARKS) for token in spellings)
+        self._spelling = {} if hides_in_plain_word else self._plain_spelling()
+        self._ignores_case = self._normalize(_LETTERS) == self._normalize(_LETTERS.lower())
+
     def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """Encode every distinct word once. Where white space matters, a text is one word."""
         if self._by_words:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.tokens import Encoder, count_tokens, prove_whole_tokens, tokenizer_file
+from tallyhouse.llm.tokens import count_tokens, load_encoder, prove_whole_tokens, tokenizer_file
 from tests.llm import corpus
 from tests.support import executed_plan, in_order, rows
 
@@ -18,13 +19,27 @@ def test_any_text_gets_the_ids_of_the_library(draw, name):
     texts = corpus.ODD_TEXTS + ["".join(draw.choices(parts, k=30)) for _ in range(500)]
     letters = [chr(code) for code in [*range(0x180), *range(0x400, 0x460)]]
     texts += [f"{one}{draw.choice(letters)} b{one}, {one}!?" for one in letters * 5]
-    expected, encoder = corpus.library_ids(texts, name), Encoder(tokenizer_file(name))
+    expected, encoder = corpus.library_ids(texts, name), load_encoder(tokenizer_file(name))
 
     assert [list(ids) for ids in encoder.encode(pa.array(texts), 1)] == [[*e, 1] for e in expected]
     assert encoder.count(pa.array(texts)).to_pylist() == list(map(len, expected))
     assert encoder.count(pa.array([""])).to_pylist() == [0]
 
 
+def test_a_sentencepiece_model_gives_the_ids_of_its_library(spark, draw):
+    parts = [*"".join(filter(None, corpus.ODD_TEXTS)), " the", " ", "  ", "▁", "<s>", "<0x41>"]
+    texts = [*corpus.ODD_TEXTS, " ", "a ", "a  ", corpus.prose(draw, 5_000)]
+    texts += ["".join(draw.choices(parts, k=30)) for _ in range(1_000)]
+    path = tokenizer_file("piece_bpe_32k.model")
+    expected = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+
+    encoded = load_encoder(path).encode(pa.array(texts), end_id=2)
+    counted = count_tokens(corpus.documents(spark, enumerate(texts)), path)
+
+    assert list(map(list, encoded)) == [[*ids, 2] for ids in expected]
+    assert rows(counted, "doc_id", "n_tokens") == list(enumerate(map(len, expected)))
+
+
 def test_an_entry_that_the_merges_never_reach_is_not_taken_for_one_token(tmp_path):
     vocabulary = {entry: number for number, entry in enumerate("a b c bc ab abc".split())}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
@@ -32,14 +47,14 @@ def test_an_entry_that_the_merges_never_reach_is_not_taken_for_one_token(tmp_pat
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
 
     assert prove_whole_tokens(tokenizer).keys() == vocabulary.keys() - {"abc"}
-    assert Encoder(path).count(pa.array(["ab abc"])).to_pylist() == [3]
+    assert load_encoder(path).count(pa.array(["ab abc"])).to_pylist() == [3]
 
 
 def test_an_added_token_is_found_inside_a_plain_word(tokenizer_path, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.add_tokens(["ousew"])
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
-    (found,) = Encoder(path).encode(pa.array(["Housework."]), end_id=1)
+    (found,) = load_encoder(path).encode(pa.array(["Housework."]), end_id=1)
     assert list(found) == [*tokenizer.encode("Housework.").ids, 1]
 
 

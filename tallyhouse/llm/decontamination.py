@@ -37,8 +37,8 @@ def find_leaks(
 ) -> DataFrame:
     """List the pairs of a document and a `benchmark` item (`item_id`, `text`) that it contains.
 
-    A document contains an item if consistent matches of `window` words cover `min_words` of the
-    item, or all of a shorter one. Punctuation and layout are ignored, and a copy in all lower or
+    A document contains an item if consistent matches of `window` words cover `min_words` of
+    both, or all of a shorter item. Punctuation and layout are ignored, and a copy in all lower or
     all upper case matches too. Returns the document key, `item_id`, `item_words`, `matched_words`
     and `changed_slots`.
 
@@ -69,6 +69,7 @@ def find_leaks(
         .groupBy(*KEY, *_ITEM, F.col("start") - F.col("item_start"))
         .agg(
             F.collect_set(position).alias("matched"),
+            F.collect_set(F.col("start") + F.col("pos")).alias("quoted"),
             F.collect_set(F.when(found == expected, position)).alias("unchanged"),
             F.collect_set(F.when(is_slot(token), binding)).alias("bindings"),
         )
@@ -78,8 +79,12 @@ def find_leaks(
     changed = (matched - unchanged).alias("changed_slots")
     return (
         alignments.groupBy(*KEY, *_ITEM)
-        .agg(_covered("matched").alias("matched_words"), _covered("unchanged").alias("unchanged"))
-        .filter(matched >= F.least("item_words", F.lit(min_words)))
+        .agg(
+            _covered("matched").alias("matched_words"),
+            _covered("quoted").alias("quoted"),
+            _covered("unchanged").alias("unchanged"),
+        )
+        .filter(F.least(matched, "quoted") >= F.least("item_words", F.lit(min_words)))
         .filter(unchanged >= F.least("item_literals", F.lit(_MIN_UNCHANGED_WORDS)))
         .select(*KEY, "item_id", "item_words", matched, changed)
     )

@@ -85,6 +85,13 @@ def test_an_item_is_found_although_all_its_windows_belong_to_others(spark, draw)
     assert rows(leaks, "item_id", "matched_words") == [(0, 16)]
 
 
+def test_a_phrase_that_an_item_repeats_is_not_counted_twice(spark, draw):
+    phrase = corpus.prose(draw, 8)
+    benchmark = frame(spark, "item_id long, text string", [(1, item := f"{phrase} or {phrase}")])
+    docs = corpus.documents(spark, enumerate([f"just {phrase} once", item]))
+    assert rows(find_leaks(docs, benchmark), "doc_id", "matched_words") == [(1, 17)]
+
+
 @pytest.mark.parametrize("max_broadcast_flags, is_shuffled", [(0, True), (1, False)])
 def test_texts_are_shuffled_only_for_many_flags(spark, benchmark, max_broadcast_flags, is_shuffled):
     docs = corpus.documents(spark, [(None, ASKED), (2, "clean")])

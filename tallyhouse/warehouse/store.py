@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem, scratch
 from tallyhouse.concurrency import for_each
-from tallyhouse.operators.frames import empty_frame, literal_frame, union_all
+from tallyhouse.operators.frames import empty_frame, literal_frame
 from tallyhouse.session import configure
 from tallyhouse.warehouse.layouts import HIDDEN_PARTITION, UNPARTITIONED, Definition, Versioning
 
@@ -216,21 +216,19 @@ class Warehouse:
         )
 
     def sizes(self) -> DataFrame:
-        """List every table with its numbers of rows and columns, counted in one job."""
-        tables = for_each(self.spark, self.names(), self.read)
-        shapes = literal_frame(
-            self.spark,
-            [(name, 0, len(table.columns)) for name, table in tables.items()],
-            "table_name string, row_count bigint, column_count int",
-        )
-        tallies = [
-            table.select(F.lit(name).alias("table_name"), F.lit(1).alias("row_count"))
-            for name, table in tables.items()
-        ]
-        return (
-            union_all([shapes, *tallies])
-            .groupBy("table_name")
-            .agg(F.sum("row_count").alias("row_count"), F.max("column_count").alias("column_count"))
+        """List every table with its numbers of rows and columns.
+
+        The tables are counted side by side. A single plan for all would be optimized anew after
+        each of its many stages.
+        """
+
+        def measure(name: str) -> tuple[str, int, int]:
+            table = self.read(name)
+            return name, table.count(), len(table.columns)
+
+        sizes = list(for_each(self.spark, self.names(), measure).values())
+        return literal_frame(
+            self.spark, sizes, "table_name string, row_count bigint, column_count int"
         )
 
     def _write(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import spare_name
+from tallyhouse.scratch import materialize
 
 # The multiplier of the method's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -19,6 +20,8 @@ _MAX_JUMPS = 128
 # Rows are numbered in about this many independent lanes, and at least one per shard.
 LANES = 8192
 MAX_SHARDS = 1 << 20
+# A lane has room for this share of all rows, and for so many more.
+_LANE_SHARE, _LANE_SLACK = 1 / 512, 1024
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -47,20 +50,22 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's `shard`, decided by its key alone, and its `slot` there, gapless from 0.
 
     Rows with equal keys, null included, share a shard and get slots of their own. A shard is
-    numbered in lanes that `doc_id` picks as well, so neither a shard nor a hot key is sorted in one
-    task. Only the lanes' sizes are broadcast: `LANES` or `shards` rows, whichever is more.
+    numbered in lanes that `doc_id` picks as well, and a lane that a repeated id overfills is split,
+    so no hot group is sorted in one task. Only there do slots depend on the order of the input.
+    Just the lanes' sizes are broadcast: `LANES` or `shards` rows, and at most 512 for the splits.
+
     Texts play no part unless they are the key. Other columns pass through, but for an existing
     `shard` or `slot`, and no rows give no rows.
     """
     shard, order = shard_of(key, shards), F.xxhash64(key, "doc_id")
     lane = F.struct(shard.alias("shard"), F.pmod(order, F.lit(max(1, LANES // shards))).alias("n"))
-    laned = docs.withColumn(lane_name := spare_name(docs), lane)
+    lane_name = spare_name(docs)
+    laned, sizes = _split_overfull(docs.withColumn(lane_name, lane), lane_name)
     start_name = spare_name(laned)
 
     shard = F.col(lane_name)["shard"]
     so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(lane_name))
-    starts = laned.groupBy(lane_name).count()
-    starts = starts.select(lane_name, (so_far - F.col("count")).alias(start_name))
+    starts = sizes.select(lane_name, (so_far - F.col("count")).alias(start_name))
     place = F.row_number().over(Window.partitionBy(lane_name).orderBy(order))
     return (
         laned.join(F.broadcast(starts), lane_name)
@@ -75,6 +80,23 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
+def _split_overfull(rows: DataFrame, lane: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of overfull lanes into parts. Returns all rows, and each lane's `count`.
+
+    Nothing but their place tells equal rows apart, so a deal is stored before it is counted.
+    """
+    sizes = materialize(rows.groupBy(lane).count(), "lanes")
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    room = total * _LANE_SHARE + _LANE_SLACK
+    if largest <= room:
+        return rows, sizes
+    parts = sizes.select(lane, F.ceil(F.col("count") / room).alias(name := spare_name(rows)))
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(name))
+    split = F.col(lane).withField("part", part)
+    dealt = materialize(rows.join(F.broadcast(parts), lane).withColumn(lane, split), "dealt")
+    return dealt.drop(name), dealt.groupBy(lane).count()
+
+
 def _state(high: Column, low: Column, shard: Column, following: Column) -> Column:
     return F.struct(
         high.alias("high"), low.alias("low"), shard.alias("shard"), following.alias("next")

@@ -54,6 +54,22 @@ def test_null_hot_and_repeated_keys_share_a_shard_but_no_slot(spark, key):
     corpus.assert_columns_pass_through(sharded)
 
 
+@pytest.mark.parametrize("hot_id, shards", [(None, 40), (7, 10_000)])
+def test_a_row_that_is_half_of_the_table_is_numbered_by_many_tasks(spark, settings, hot_id, shards):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    doc_id = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_id)
+    given = spark.range(80_000).select(doc_id.alias("doc_id"), F.lit("mine").alias("count"))
+
+    sharded = sharding.assign_shards(given, shards)
+
+    assert sharded.columns == ["doc_id", "count", "shard", "slot"]
+    found = sharded.withColumn("task", F.spark_partition_id()).toArrow().to_pydict()
+    assert_slots_are_gapless(list(zip(found["shard"], found["slot"])))
+    assert len(set(zip(found["doc_id"], found["shard"]))) == 40_001
+    assert found["count"] == ["mine"] * 80_000
+    assert max(Counter(found["task"]).values()) < 20_000
+
+
 def test_shards_are_written_as_folders(spark, tmp_path):
     given = corpus.documents(spark, enumerate("abcdefghijklmnop"))
     sharding.write_shards(given, folder := str(tmp_path / "shards"), 3)

@@ -71,7 +71,9 @@ def write_records(
             counts = _write_file(system, f"{root}/{name}", chain([first], records), file_bytes)
             yield pa.record_batch([[value] for value in (name, *counts)], schema=_MANIFEST)
 
-    in_order = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(KEY)
+    # Equal rows give equal records, so where they come from may spread them over several tasks.
+    texts = keyed_texts(docs).withColumn("origin", F.spark_partition_id())
+    in_order = texts.repartitionByRange(*KEY, "origin").sortWithinPartitions(KEY)
     in_order.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
 
 

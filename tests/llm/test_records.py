@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.llm import queries, records
 from tallyhouse.llm.tokens import ID_TYPE
 from tests.llm import corpus
-from tests.support import in_order, rows
+from tests.support import column, in_order, rows
 
 
 def expected_records(docs):
@@ -67,6 +67,17 @@ def test_odd_rows_come_back_in_order_or_shuffled(spark, draw, tokenizer_path, tm
         records.write_records(given, folder, tokenizer_path, end_id=1)
 
 
+def test_copies_of_one_row_are_written_by_many_tasks(spark, settings, tokenizer_path, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = [(1, "first"), *[(2, "the same again")] * 800, (3, "last")]
+    given = corpus.documents(spark, docs).repartition(8)
+
+    records.write_records(given, str(tmp_path), tokenizer_path, end_id=1)
+
+    assert rows(records.read_records(spark, str(tmp_path))) == expected_records(docs)
+    assert max(column(spark.read.parquet(f"{tmp_path}/manifest"), "records")) < 400
+
+
 def test_no_documents_give_no_records(spark, tokenizer_path, tmp_path):
     records.write_records(corpus.documents(spark, []), str(tmp_path), tokenizer_path, end_id=1)
     assert rows(records.read_records(spark, str(tmp_path))) == []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, offsets_of, ranges, text_function
 from tallyhouse.llm.chain_crf import ChainModel, document_scores, fit_chain
-from tallyhouse.llm.frames import keyed_texts, with_fields
+from tallyhouse.llm.frames import KEY, keyed_texts, with_fields
 from tallyhouse.llm.line_features import FEATURES, Lines, describe_lines
 
 
@@ -22,8 +22,8 @@ def fit_quality_model(
 
     The fit sees a sample of at most `max_documents`, drawn by a hash of the id, and leaves out
     those without lines or with more than `max_lines`. Only their line features are collected.
-    Labels with a null or without a document are ignored, and those of one id are averaged. With no
-    labels left, the model takes every line for good.
+    Labels with a null or without a document are ignored, and those of one id are averaged. Repeated
+    rows count once. With no labels left, the model takes every line for good.
     """
     draw = F.xxhash64("doc_id")
     sample = (
@@ -39,6 +39,7 @@ def fit_quality_model(
     described = (
         keyed_texts(docs)
         .join(F.broadcast(sample), "doc_id")
+        .dropDuplicates(KEY)
         .withColumn("lines", describe.asNondeterministic()("text"))
         .filter(F.size("lines.length").between(1, max_lines))
         .orderBy(draw, "text_key")

@@ -86,6 +86,16 @@ def test_lines_are_labelled_and_odd_rows_have_defined_scores(spark, draw):
     corpus.assert_columns_pass_through(table)
 
 
+def test_copies_of_one_row_do_not_crowd_out_the_sample(spark, draw):
+    taught = [(n, (junk, sentence)[n % 2](draw)) for n in range(20)]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(20)])
+    plain, crowded = (
+        fit_quality_model(corpus.documents(spark, docs), labels, max_documents=20)
+        for docs in (taught, taught + [taught[4]] * 100)
+    )
+    assert crowded.parameters == pytest.approx(plain.parameters)
+
+
 def test_without_labels_every_text_passes(spark, draw):
     docs = corpus.documents(spark, [(1, junk(draw))])
     model = fit_quality_model(docs, frame(spark, LABELS, []))

@@ -42,16 +42,18 @@ def find_leaks(
     all upper case matches too. Returns the document key, `item_id`, `item_words`, `matched_words`
     and `changed_slots`.
 
-    A window that several items share, such as an instruction, belongs to the shortest of them. It
-    counts for another item only in a document that also has that item's rarest window or one that
-    belongs to it. So a whole item is always found, while a stock phrase alone pairs a document with
-    one item and not with all that use it.
+    A window or a passage of `min_words` that several items share, such as an instruction, belongs
+    to the shortest of them. An item is looked for in the documents that have a window that belongs
+    to it, the rarest window of a passage that belongs to it, or its rarest window of all. So whole
+    items and unbroken passages are always looked for, while a stock phrase alone pairs a document
+    with one item and not with all that use it.
 
     An item that is null or shorter than a window matches nothing. Items with equal texts are one
     item, under their smallest id. The corpus is not shuffled, unless the benchmark has more than
     `max_broadcast_windows`.
     """
-    items, size = materialize_counted(_with_seeds(_item_windows(benchmark, window)), "benchmark")
+    items = _with_seeds(_item_windows(benchmark, window), reach=max(min_words - window, 0))
+    items, size = materialize_counted(items, "benchmark")
     strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
     windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
     hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
@@ -165,17 +167,32 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _with_seeds(windows: DataFrame) -> DataFrame:
-    """Mark the windows that make an item a suspect, and merge those that both its forms have."""
+def _with_seeds(windows: DataFrame, reach: int) -> DataFrame:
+    """Mark the windows that make an item a suspect, and merge those that both its forms have.
+
+    A passage is a window together with those that start up to `reach` words later.
+    """
     shortest = F.min(F.struct("item_words", "item_id", "item_key"))["item_key"].alias("owner")
     usage = windows.groupBy("hash").agg(shortest, F.count_distinct("item_key").alias("users"))
-    rarest = F.min(F.struct("users", "hash")).over(Window.partitionBy("item_key", "form"))["hash"]
-    return (
-        join_groups(windows, usage, ["hash"])
-        .withColumn("is_seed", (F.col("item_key") == F.col("owner")) | (F.col("hash") == rarest))
-        .groupBy(windows.drop("form").columns)
-        .agg(F.bool_or("is_seed").alias("is_seed"))
+    whole = Window.partitionBy("item_key", "form")
+    passage = whole.orderBy("item_start").rangeBetween(0, reach)
+    rarest = F.min(F.struct("users", "hash"))
+    ranked = join_groups(windows, usage, ["hash"]).select(
+        "*",
+        rarest.over(whole)["hash"].alias("rarest_of_item"),
+        rarest.over(passage)["hash"].alias("rarest_of_passage"),
+        F.collect_list("hash").over(passage).alias("passage"),
+    )
+    ranked = materialize(ranked, "windows")
+    seeds = (
+        ranked.select("hash", "owner")
+        .union(ranked.select("rarest_of_item", "item_key"))
+        .union(ranked.groupBy("passage", "rarest_of_passage").agg(shortest).drop("passage"))
+        .distinct()
+        .select("hash", F.col("owner").alias("item_key"), F.lit(True).alias("is_seed"))
     )
+    merged = ranked.select(windows.drop("form").columns).distinct()
+    return merged.join(seeds, ["hash", "item_key"], "left")
 
 
 def _is_consistent(bindings: Column) -> Column:

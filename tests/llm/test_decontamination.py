@@ -85,6 +85,17 @@ def test_an_item_is_found_although_all_its_windows_belong_to_others(spark, draw)
     assert rows(leaks, "item_id", "matched_words") == [(0, 16)]
 
 
+def test_every_passage_is_found_although_its_windows_belong_to_others(spark, draw):
+    words = corpus.prose(draw, 30).split()
+    items = [words, *([*words[start : start + 10], "too"] for start in range(21))]
+    passages = [words[start : start + size] for size in (13, 12) for start in range(18)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(map(" ".join, items)))
+
+    leaks = find_leaks(corpus.documents(spark, enumerate(map(" ".join, passages))), benchmark)
+
+    assert rows(leaks, "doc_id", "item_id", "matched_words") == [(n, 0, 13) for n in range(18)]
+
+
 def test_a_phrase_that_an_item_repeats_is_not_counted_twice(spark, draw):
     phrase = corpus.prose(draw, 8)
     benchmark = frame(spark, "item_id long, text string", [(1, item := f"{phrase} or {phrase}")])

@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents that had nothing else.
+    """Delete later repeats of lines, and the documents that had nothing else.
 
     `n_chars` is measured anew. Null and empty texts stay, and repeated rows are cleaned alike.
     """

@@ -31,7 +31,7 @@ _OPTIONS = {
     "--shards": dict(type=int, required=True, help="how many shards to write"),
     "--capacity": dict(type=int, default=CONTEXT_TOKENS, help="tokens per sequence"),
     "--min-score": dict(type=float, default=MIN_QUALITY, help="the lowest score that is kept"),
-    "--min-run": dict(type=int, default=3, help="the fewest lines that make a repeat"),
+    "--min-run": dict(type=int, default=1, help="the fewest lines that make a repeat"),
     "--window": dict(type=int, default=35, help="the fewest words that make a repeat"),
     "--scale": dict(type=int, default=1024, help="the factor before components are rounded down"),
     "--hits": dict(type=int, default=10, help="results per query"),

@@ -17,12 +17,13 @@ from tallyhouse.scratch import materialize
 _BLANKS = " \t\r\v\f"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     """Delete from `text` every run of at least `min_run` lines that has occurred before.
 
     Earlier means a smaller `doc_id`, null first, or further up in the same text; all runs are
     judged on the input. Lines are compared by a 64-bit hash, without the white space around them.
-    Blank lines do not count, and go only from within a run. Adds `n_lines` and `n_removed_lines`.
+    Blank lines do not count, and go only from between `min_run` repeated lines. So by default every
+    repeated line goes, however short, and blank ones stay. Adds `n_lines` and `n_removed_lines`.
 
     A null text stays null and, like an empty one, has no lines. Rows that share an id take an
     order fixed by their texts; rows equal in both are one document and are cleaned alike. Texts

@@ -8,23 +8,11 @@ trimmed AS (
     SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM lines
 ),
-runs AS (
-    SELECT
-        doc_id,
-        place AS first_line,
-        max(place) OVER ahead AS last_line,
-        string_agg(content, chr(10)) OVER ahead AS run
+deleted AS (
+    SELECT DISTINCT doc_id, place, true AS goes
     FROM trimmed
     WHERE content <> ''
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-    QUALIFY count(*) OVER ahead = 3
-),
-later AS (
-    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
-),
-deleted AS (
-    SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS place, true AS goes
-    FROM later
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
 ),
 cleaned AS (
     SELECT

@@ -50,6 +50,20 @@ def test_odd_rows_have_defined_results(spark):
     corpus.assert_columns_pass_through(cleaned)
 
 
+def test_the_job_deletes_repeats_of_one_and_two_lines(spark, tmp_path):
+    docs = [(1, "a\nb\nc"), (2, "a"), (3, "x\nb\nc\ny"), (4, "z\n\nz\nw")]
+    corpus.documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+
+    cleaned = queries.repeated_lines(spark, str(tmp_path))
+
+    assert rows(cleaned, "doc_id", "text", "n_removed_lines") == [
+        (1, "a\nb\nc", 0),
+        (2, "", 1),
+        (3, "x\ny", 2),
+        (4, "z\n\nw", 1),
+    ]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeated_lines(corpus.documents(spark, []))) == []
 

@@ -27,6 +27,7 @@ def folder(spark, draw, tmp_path):
         54: texts[2].replace("\n", " ", 2),
         55: f"{lines(2)} {item}",
         56: lines(2_000),
+        57: texts[4].replace("\n", " "),
     }
     docs = [*texts.items(), *junk.items(), *cases.items(), (3, texts[3]), (None, lines(4))]
     given = corpus.documents(spark, docs).withColumns(
@@ -52,10 +53,11 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder):
         dropped.append(column(docs.select("doc_id").exceptAll(kept.select("doc_id")), "doc_id"))
         docs = kept
 
-    assert dropped == [list(range(30, 52)), [52], [3, 54], [55]]
+    assert dropped == [list(range(30, 52)), [52], [3, 57], [55]]
     corpus.assert_columns_pass_through(docs.toArrow())
     texts = dict(rows(docs, "doc_id", "text"))
     assert texts[53].count("\n") == 1
+    assert texts[54] == " ".join(texts[2].split("\n")[:3])
     assert rows(docs, "doc_id", "n_chars", "score", "contaminated") == [
         (doc_id, len(text), "mine", True) for doc_id, text in texts.items()
     ]
@@ -64,6 +66,11 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder):
     ]
 
 
+def test_a_single_repeated_line_goes(spark):
+    docs = corpus.documents(spark, [(1, "a\nfooter"), (2, "b\nfooter"), (3, "footer")])
+    assert rows(corpus_pipeline.dedup_lines(spark, docs, "")) == [(1, "a\nfooter"), (2, "b")]
+
+
 def test_later_stages_take_null_and_empty_texts_too(spark, folder):
     docs = corpus.documents(spark, [(1, None), (2, "")])
     kept = [column(stage(spark, docs, folder), "doc_id") for _, stage in corpus_pipeline.STAGES]

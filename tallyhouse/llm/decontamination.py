@@ -8,7 +8,7 @@ Everything is done in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import KEY, join_findings, keyed_texts, window_starts, work_tables
@@ -16,6 +16,7 @@ from tallyhouse.llm.templates import NAME, is_slot, template_of, words_of
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import materialize, materialize_counted
 
+WINDOW, MIN_WORDS = 8, 13
 # A window of nearly nothing but placeholders would match any list of figures or names.
 _MIN_WINDOW_LITERALS = 2
 # So many matched words must be the item's own, unless its template has fewer literal words.
@@ -26,13 +27,16 @@ MAX_BROADCAST_WINDOWS = 8_000_000
 MAX_BROADCAST_FLAGS = 500_000
 
 _ITEM = ["item_key", "item_id", "item_words", "item_literals"]
+# A profile is the set of benchmark windows in a document, an excerpt the part of an item they show.
+_GROUP = ["profile", "excerpt"]
+_NEEDS = ["min_matched", "min_unchanged"]
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 8,
-    min_words: int = 13,
+    window: int = WINDOW,
+    min_words: int = MIN_WORDS,
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> DataFrame:
     """List the pairs of a document and a `benchmark` item (`item_id`, `text`) that it contains.
@@ -42,53 +46,16 @@ def find_leaks(
     all upper case matches too. Returns the document key, `item_id`, `item_words`, `matched_words`
     and `changed_slots`.
 
-    A window or a passage of `min_words` that several items share, such as an instruction, belongs
-    to the shortest of them. An item is looked for in the documents that have a window that belongs
-    to it, the rarest window of a passage that belongs to it, or its rarest window of all. So whole
-    items and unbroken passages are always looked for, while a stock phrase alone pairs a document
-    with one item and not with all that use it.
+    Every item is checked against its own slots. A passage that several items share, such as an
+    instruction, pairs a document with all of them; `flag_contaminated` only counts those pairs.
 
     An item that is null or shorter than a window matches nothing. Items with equal texts are one
     item, under their smallest id. The corpus is not shuffled, unless the benchmark has more than
     `max_broadcast_windows`.
     """
-    items = _with_seeds(_item_windows(benchmark, window), reach=max(min_words - window, 0))
-    items, size = materialize_counted(items, "benchmark")
-    strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
-    windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
-    hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
-    hits = materialize(hits, "hits")
-    suspects = hits.join(items.filter("is_seed"), "hash").select(*KEY, "item_key").distinct()
-
-    position, expected, token = F.col("position"), F.col("expected"), F.col("token")
-    found = F.lower(F.col("words")[F.col("pos")])
-    binding = F.struct(token, expected, found.alias("found"))
-    alignments = (
-        join_groups(suspects.join(items, "item_key"), hits, [*KEY, "hash"])
-        .select("*", F.posexplode("item_tokens").alias("pos", "token"))
-        .withColumn("position", F.col("item_start") + F.col("pos"))
-        .withColumn("expected", F.col("item_window")[F.col("pos")])
-        .groupBy(*KEY, *_ITEM, F.col("start") - F.col("item_start"))
-        .agg(
-            F.collect_set(position).alias("matched"),
-            F.collect_set(F.col("start") + F.col("pos")).alias("quoted"),
-            F.collect_set(F.when(found == expected, position)).alias("unchanged"),
-            F.collect_set(F.when(is_slot(token), binding)).alias("bindings"),
-        )
-        .filter(_is_consistent(F.col("bindings")))
-    )
-    matched, unchanged = F.col("matched_words"), F.col("unchanged")
-    changed = (matched - unchanged).alias("changed_slots")
-    return (
-        alignments.groupBy(*KEY, *_ITEM)
-        .agg(
-            _covered("matched").alias("matched_words"),
-            _covered("quoted").alias("quoted"),
-            _covered("unchanged").alias("unchanged"),
-        )
-        .filter(F.least(matched, "quoted") >= F.least("item_words", F.lit(min_words)))
-        .filter(unchanged >= F.least("item_literals", F.lit(_MIN_UNCHANGED_WORDS)))
-        .select(*KEY, "item_id", "item_words", matched, changed)
+    matches, members = _match_excerpts(docs, benchmark, window, min_words, max_broadcast_windows)
+    return join_groups(matches, members, _GROUP).select(
+        *KEY, "item_id", "item_words", "matched_words", "changed_slots"
     )
 
 
@@ -106,9 +73,12 @@ def flag_contaminated(
     benchmark all are clean. The rows are shuffled only if over `max_broadcast_flags` are flagged.
     """
     rank = F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots")
+    first_item = F.min(F.struct("item_id"))["item_id"].alias("item_id")
     with work_tables(docs.sparkSession):
-        leaks = find_leaks(docs, benchmark, **matching).groupBy(KEY)
-        leaks = leaks.agg(F.count("*").alias("n_items"), F.min(rank).alias("longest"))
+        matches, members = _match_excerpts(docs, benchmark, **matching)
+        groups = members.groupBy(_GROUP).agg(F.count("*").alias("n_items"), first_item)
+        leaks = join_groups(matches, groups, _GROUP).groupBy(KEY)
+        leaks = leaks.agg(F.sum("n_items").alias("n_items"), F.min(rank).alias("longest"))
         findings, flagged = materialize_counted(leaks, "leaks")
 
     def results(found: Column) -> Column:
@@ -123,6 +93,58 @@ def flag_contaminated(
     return join_findings(docs, findings, results, are_few=flagged <= max_broadcast_flags)
 
 
+def _match_excerpts(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_words: int = MIN_WORDS,
+    max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Give the excerpts that each document contains, and the items that each excerpt stands for."""
+    items, size = materialize_counted(_item_windows(benchmark, window), "benchmark")
+    strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
+    windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
+    hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
+    hits = materialize(hits, "hits")
+    profiles = hits.groupBy(KEY).agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+    profiles = materialize(profiles.withColumn("profile", F.xxhash64("hashes")), "profiles")
+    members = materialize(_excerpts(profiles, items, min_words), "excerpts")
+    excerpts = members.select(*_GROUP, *_NEEDS, "windows").distinct()
+    suspects = join_groups(profiles.drop("hashes"), excerpts, ["profile"])
+    suspects = suspects.select(*KEY, *_GROUP, *_NEEDS, F.inline("windows"))
+
+    position, expected, token = F.col("position"), F.col("expected"), F.col("token")
+    found = F.lower(F.col("words")[F.col("pos")])
+    binding = F.struct(token, expected, found.alias("found"))
+    alignments = (
+        join_groups(suspects, hits, [*KEY, "hash"])
+        .select("*", F.posexplode("item_tokens").alias("pos", "token"))
+        .withColumn("position", F.col("item_start") + F.col("pos"))
+        .withColumn("expected", F.col("item_window")[F.col("pos")])
+        .groupBy(*KEY, *_GROUP, *_NEEDS, F.col("start") - F.col("item_start"))
+        .agg(
+            F.collect_set(position).alias("matched"),
+            F.collect_set(F.col("start") + F.col("pos")).alias("quoted"),
+            F.collect_set(F.when(found == expected, position)).alias("unchanged"),
+            F.collect_set(F.when(is_slot(token), binding)).alias("bindings"),
+        )
+        .filter(_is_consistent(F.col("bindings")))
+    )
+    matched, unchanged = F.col("matched_words"), F.col("unchanged")
+    matches = (
+        alignments.groupBy(*KEY, *_GROUP, *_NEEDS)
+        .agg(
+            _covered("matched").alias("matched_words"),
+            _covered("quoted").alias("quoted"),
+            _covered("unchanged").alias("unchanged"),
+        )
+        .filter(F.least(matched, "quoted") >= F.col("min_matched"))
+        .filter(unchanged >= F.col("min_unchanged"))
+        .select(*KEY, *_GROUP, matched, (matched - unchanged).alias("changed_slots"))
+    )
+    return matches, members.select(*_GROUP, "item_id", "item_words")
+
+
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """Give a row per window of `text`: its `start`, `words`, template `tokens` and their `hash`."""
     start = F.col("start")
@@ -149,7 +171,7 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
             "item_id",
             F.xxhash64("text").alias("item_key"),
             literals(template_of(words_of(F.col("text")))).alias("item_literals"),
-            F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"),
+            F.explode(F.array("text", F.lower("text"))).alias("text"),
         )
     )
     return (
@@ -158,41 +180,42 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
         .withColumn("item_words", F.size("template"))
         .select(
             *_ITEM,
-            "form",
             "hash",
             F.col("start").alias("item_start"),
             F.transform("words", lambda word: F.lower(word)).alias("item_window"),
             F.col("tokens").alias("item_tokens"),
         )
+        .distinct()
     )
 
 
-def _with_seeds(windows: DataFrame, reach: int) -> DataFrame:
-    """Mark the windows that make an item a suspect, and merge those that both its forms have.
+def _excerpts(profiles: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Cut every item down to the `windows` of each profile that covers enough of it to match.
 
-    A passage is a window together with those that start up to `reach` words later.
+    A verdict depends on nothing else of the item, so items with equal excerpts are checked as one.
     """
-    shortest = F.min(F.struct("item_words", "item_id", "item_key"))["item_key"].alias("owner")
-    usage = windows.groupBy("hash").agg(shortest, F.count_distinct("item_key").alias("users"))
-    whole = Window.partitionBy("item_key", "form")
-    passage = whole.orderBy("item_start").rangeBetween(0, reach)
-    rarest = F.min(F.struct("users", "hash"))
-    ranked = join_groups(windows, usage, ["hash"]).select(
-        "*",
-        rarest.over(whole)["hash"].alias("rarest_of_item"),
-        rarest.over(passage)["hash"].alias("rarest_of_passage"),
-        F.collect_list("hash").over(passage).alias("passage"),
+    hashes = profiles.select("profile", F.explode("hashes").alias("hash")).distinct()
+    start = F.col("item_start")
+    window = F.struct(start, "hash", "item_window", "item_tokens")
+    from_zero = F.transform(
+        "windows", lambda one: one.withField("item_start", one["item_start"] - F.col("first"))
     )
-    ranked = materialize(ranked, "windows")
-    seeds = (
-        ranked.select("hash", "owner")
-        .union(ranked.select("rarest_of_item", "item_key"))
-        .union(ranked.groupBy("passage", "rarest_of_passage").agg(shortest).drop("passage"))
-        .distinct()
-        .select("hash", F.col("owner").alias("item_key"), F.lit(True).alias("is_seed"))
+    return (
+        join_groups(hashes, items, ["hash"])
+        .withColumn("positions", F.sequence(start, start + F.size("item_tokens") - 1))
+        .groupBy("profile", *_ITEM)
+        .agg(
+            F.sort_array(F.collect_list(window)).alias("windows"),
+            F.min(start).alias("first"),
+            _covered("positions").alias("covered"),
+        )
+        .withColumn("min_matched", F.least("item_words", F.lit(min_words)))
+        .withColumn("min_unchanged", F.least("item_literals", F.lit(_MIN_UNCHANGED_WORDS)))
+        .filter(F.col("covered") >= F.col("min_matched"))
+        .withColumn("windows", from_zero)
+        .withColumn("excerpt", F.xxhash64(*_NEEDS, "windows"))
+        .select(*_GROUP, *_NEEDS, "windows", "item_id", "item_words")
     )
-    merged = ranked.select(windows.drop("form").columns).distinct()
-    return merged.join(seeds, ["hash", "item_key"], "left")
 
 
 def _is_consistent(bindings: Column) -> Column:

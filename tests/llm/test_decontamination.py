@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import product
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -9,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import find_leaks, flag_contaminated
-from tallyhouse.llm.templates import template_of, words_of
+from tallyhouse.llm.templates import NAME, NUMBER, UNIT, template_of, words_of
 from tests.llm import corpus
 from tests.support import column, executed_plan, frame, rows
 
@@ -64,17 +66,75 @@ def test_only_consistent_copies_are_flagged(spark, benchmark, max_broadcast_wind
     ]
 
 
-def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark, draw):
+def test_a_shared_instruction_is_checked_once_and_counts_for_every_item(spark, draw):
     instruction = corpus.prose(draw, 20)
     items = [f"{instruction} {corpus.prose(draw, 10 + n)}" for n in range(40)]
     half_quoted = " ".join(items[30].split()[:24])
     docs = corpus.documents(spark, enumerate([items[7], half_quoted, *[instruction] * 20]))
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
 
-    leaks = find_leaks(docs, frame(spark, "item_id long, text string", enumerate(items)))
-
-    assert rows(leaks, "doc_id", "item_id", "matched_words") == sorted(
-        [(0, 7, 37), (1, 30, 24), *((doc_id, 0, 20) for doc_id in range(22))]
-    )
+    longer = {(0, 7): 37, (1, 30): 24}
+    assert rows(find_leaks(docs, benchmark), "doc_id", "item_id", "matched_words") == [
+        (*pair, longer.get(pair, 20)) for pair in product(range(22), range(40))
+    ]
+    assert rows(flag_contaminated(docs, benchmark), "doc_id", "n_items", "item_id") == [
+        (doc_id, 40, item_id) for doc_id, item_id in enumerate([7, 30, *[0] * 20])
+    ]
+    checked, _ = decontamination._match_excerpts(docs, benchmark)
+    assert checked.count() == 22 + len(longer)
+
+
+def parsed(spark, texts):
+    words, folded = words_of(F.col("text")), words_of(F.lower("text"))
+    forms = template_of(words).alias("as_written"), template_of(folded).alias("in_lower_case")
+    return rows(corpus.documents(spark, enumerate(texts)).select("doc_id", folded, *forms))
+
+
+def brute_force(docs, items):
+    slots = NAME, NUMBER, UNIT
+    for (doc_id, found, template, _), (item_id, expected, *forms) in product(docs, items):
+        alignments, pairs = defaultdict(set), set()
+        for form, i, j in product(forms, range(len(expected) - 7), range(len(found) - 7)):
+            if form[i : i + 8] == template[j : j + 8]:
+                alignments[j - i].update((form[i + n], i + n, j + n) for n in range(8))
+        for aligned in alignments.values():
+            bound = {(token, expected[i], found[j]) for token, i, j in aligned if token in slots}
+            names = [new for token, _, new in bound if token == NAME]
+            if len({old for _, old, _ in bound}) == len(bound) and len(set(names)) == len(names):
+                pairs.update((i, j) for _, i, j in aligned)
+        matched, quoted = len({i for i, _ in pairs}), len({j for _, j in pairs})
+        unchanged = len({i for i, j in pairs if expected[i] == found[j]})
+        if min(matched, quoted) >= min(len(expected), 13) and unchanged >= 6:
+            yield doc_id, item_id, matched, matched - unchanged
+
+
+def test_items_that_share_a_template_match_as_if_each_were_compared(spark, draw):
+    opening = "{} buys {} apples and {} pears at the market in the old town"
+    endings = [". How many?", " and eats some on the way home.", " and gives Tom 3 of them."]
+
+    def question():
+        values = draw.choice(["Tom", "Ann"]), draw.randint(3, 5), draw.randint(3, 5)
+        return draw.choice(["", "So then "]) + opening.format(*values) + draw.choice(endings)
+
+    items = [opening.format("Tom", 3, 3) + endings[0], opening.format("Ann", 4, 7) + endings[1]]
+    items += sorted({question() for _ in range(15)} - set(items))
+    texts = [opening.format("Ann", 4, 7), items[1].upper()]
+    texts += [" ".join(question().split()[draw.randint(0, 3) :][:size]) for size in range(10, 25)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+
+    leaks = find_leaks(corpus.documents(spark, enumerate(texts)), benchmark)
+
+    found = rows(leaks, "doc_id", "item_id", "matched_words", "changed_slots")
+    assert (0, 1, 14, 0) in found
+    assert found == list(brute_force(parsed(spark, texts), parsed(spark, items)))
+
+
+def test_a_quote_in_pieces_is_found_although_other_items_have_them_too(spark, draw):
+    first, middle, last = (corpus.prose(draw, 9) for _ in range(3))
+    items = [f"{first} {middle} {last}", f"{first} too", f"{last} too"]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    leaks = find_leaks(corpus.documents(spark, [(1, f"{first} and later {last}")]), benchmark)
+    assert rows(leaks, "item_id", "matched_words") == [(0, 18)]
 
 
 def test_an_item_is_found_although_all_its_windows_belong_to_others(spark, draw):

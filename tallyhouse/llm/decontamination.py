@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import KEY, join_findings, keyed_texts, window_starts, work_tables
-from tallyhouse.llm.templates import NAME, is_slot, template_of, words_of
+from tallyhouse.llm.templates import NAME, OPENERS, is_slot, template_of, words_of
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import materialize, materialize_counted
 
 WINDOW, MIN_WORDS = 8, 13
-# A window of nearly nothing but placeholders would match any list of figures or names.
+# A window of nearly nothing but placeholders would match any list of figures or names, so one with
+# fewer literal words than this is matched by its actual words.
 _MIN_WINDOW_LITERALS = 2
+# An item is distinctive with so many words, if so many of them are no function words.
+_MIN_DISTINCTIVE_WORDS, _MIN_CONTENT_WORDS = 3, 2
 # So many matched words must be the item's own, unless its template has fewer literal words.
 _MIN_UNCHANGED_WORDS = 6
 # The hashes of so many benchmark windows are broadcast, 8 bytes each.
@@ -49,9 +52,13 @@ def find_leaks(
     Every item is checked against its own slots. A passage that several items share, such as an
     instruction, pairs a document with all of them; `flag_contaminated` only counts those pairs.
 
-    An item that is null or shorter than a window matches nothing. Items with equal texts are one
-    item, under their smallest id. The corpus is not shuffled, unless the benchmark has more than
-    `max_broadcast_windows`.
+    Windows of nearly nothing but numbers, units and names match by their actual words, in any case,
+    and so do items shorter than a window. Such an item that everyday prose holds by chance, with
+    under three words or under two besides function words, matches only a text that is nothing else.
+
+    An item that is null or has no words matches nothing. Items with equal texts are one item, under
+    their smallest id. The corpus is not shuffled, unless the benchmark has more than
+    `max_broadcast_windows`. It is read a second time if anything must match by its actual words.
     """
     matches, members = _match_excerpts(docs, benchmark, window, min_words, max_broadcast_windows)
     return join_groups(matches, members, _GROUP).select(
@@ -104,6 +111,10 @@ def _match_excerpts(
     items, size = materialize_counted(_item_windows(benchmark, window), "benchmark")
     strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
     windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
+    lengths = items.filter("is_verbatim").select(F.size("item_window")).distinct().collect()
+    if lengths:
+        verbatim = _verbatim_windows(keyed_texts(docs), [length for (length,) in lengths])
+        windows = windows.union(verbatim.select(windows.columns))
     hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
     hits = materialize(hits, "hits")
     profiles = hits.groupBy(KEY).agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
@@ -145,12 +156,16 @@ def _match_excerpts(
     return matches, members.select(*_GROUP, "item_id", "item_words")
 
 
+def _with_template(texts: DataFrame) -> DataFrame:
+    split = texts.withColumn("all_words", words_of(F.col("text")))
+    return split.withColumn("template", template_of(F.col("all_words")))
+
+
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """Give a row per window of `text`: its `start`, `words`, template `tokens` and their `hash`."""
     start = F.col("start")
     return (
-        texts.withColumn("all_words", words_of(F.col("text")))
-        .withColumn("template", template_of(F.col("all_words")))
+        _with_template(texts)
         .withColumn("start", F.explode(window_starts(F.col("template"), size)))
         .withColumn("hash", F.xxhash64(*(F.col("template")[start + n] for n in range(size))))
         .withColumn("words", F.slice("all_words", start + 1, size))
@@ -158,6 +173,31 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _verbatim_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Give a row per window of each size: its `start`, lower-cased `words` and their `hash`."""
+    start, size = F.col("start"), F.col("size")
+    return (
+        texts.withColumn("all_words", _folded(words_of(F.col("text"))))
+        .withColumn("size", F.explode(F.lit(sizes)))
+        .withColumn("start", F.explode(window_starts(F.col("all_words"), size)))
+        .withColumn("words", F.slice("all_words", start + 1, size))
+        .withColumn("hash", _verbatim_hash(F.col("words"), F.size("all_words") == size))
+    )
+
+
+def _verbatim_hash(words: Column, is_whole_text: Column) -> Column:
+    return F.xxhash64(is_whole_text, words)
+
+
+def _folded(words: Column) -> Column:
+    return F.transform(words, lambda word: F.lower(word))
+
+
+def _is_distinctive(words: Column) -> Column:
+    content = F.filter(words, lambda word: ~word.isin(OPENERS))
+    return (F.size(words) >= _MIN_DISTINCTIVE_WORDS) & (F.size(content) >= _MIN_CONTENT_WORDS)
+
+
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Index every item as written and in lower case, since names do not show in the latter."""
 
@@ -174,16 +214,30 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
             F.explode(F.array("text", F.lower("text"))).alias("text"),
         )
     )
+    short = _with_template(forms).withColumns(
+        {"start": F.lit(0), "words": F.col("all_words"), "tokens": F.col("template")}
+    )
+    words, tokens = F.col("item_window"), F.col("tokens")
+    is_short = F.size(tokens).between(1, size - 1)
+    alone, within = (_verbatim_hash(words, F.lit(is_whole)) for is_whole in (True, False))
+    hashes = (
+        F.when(~F.col("is_verbatim"), F.array("hash"))
+        .when(~is_short | _is_distinctive(words), F.array(alone, within))
+        .otherwise(F.array(alone))
+    )
     return (
         _windows(forms, size)
-        .filter(literals(F.col("tokens")) >= min(_MIN_WINDOW_LITERALS, size))
+        .unionByName(short.filter(is_short), allowMissingColumns=True)
         .withColumn("item_words", F.size("template"))
+        .withColumn("item_window", _folded(F.col("words")))
+        .withColumn("is_verbatim", is_short | (literals(tokens) < min(_MIN_WINDOW_LITERALS, size)))
         .select(
             *_ITEM,
-            "hash",
+            "is_verbatim",
+            F.explode(hashes).alias("hash"),
             F.col("start").alias("item_start"),
-            F.transform("words", lambda word: F.lower(word)).alias("item_window"),
-            F.col("tokens").alias("item_tokens"),
+            words,
+            tokens.alias("item_tokens"),
         )
         .distinct()
     )

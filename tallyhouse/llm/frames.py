@@ -59,7 +59,7 @@ def spare_name(frame: DataFrame) -> str:
     return next(name for n in itertools.count() if (name := f"_work{n}") not in taken)
 
 
-def window_starts(values: Column, size: int) -> Column:
+def window_starts(values: Column, size: Column | int) -> Column:
     """List the positions, from 0, at which `size` consecutive elements of an array begin."""
     last = F.size(values) - size
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))

@@ -156,6 +156,25 @@ def test_every_passage_is_found_although_its_windows_belong_to_others(spark, dra
     assert rows(leaks, "doc_id", "item_id", "matched_words") == [(n, 0, 13) for n in range(18)]
 
 
+def test_copies_of_short_items_and_of_lists_of_values_are_found(spark):
+    items = [
+        "Compute the mean of 12, 15, 18, 20, 22, 25, 30",
+        "Ana Ben Cy Di Ed Flo Gus Hal Ida",
+        "9 8 7 6 5 4 3 2",
+        "Who painted Guernica?",
+    ]
+    copies = [(item, f"see {item} here", item.upper(), item.lower()) for item in items]
+    texts = [text for forms in copies for text in forms]
+    texts += ["yes it is", "Yes, it is raining.", "Who painted Paris?", "1 2 3 4 5 6 7 8"]
+    benchmark = frame(spark, "item_id long, text string", enumerate([*items, "Yes, it is."]))
+
+    leaks = find_leaks(corpus.documents(spark, enumerate(texts)), benchmark)
+
+    assert rows(leaks, "doc_id", "item_id", "matched_words", "changed_slots") == [
+        (n, n // 4, [11, 9, 8, 3, 3][n // 4], 0) for n in range(17)
+    ]
+
+
 def test_a_phrase_that_an_item_repeats_is_not_counted_twice(spark, draw):
     phrase = corpus.prose(draw, 8)
     benchmark = frame(spark, "item_id long, text string", [(1, item := f"{phrase} or {phrase}")])

@@ -103,13 +103,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its shard and slot, and the shard it would have after adding one."""
-    docs = read_table(spark, data_dir).select(
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return assign_shards(docs, SHARDS).select(
         "doc_id",
         (_text_bytes() + ROW_OVERHEAD_BYTES).alias("size"),
         F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
-    return assign_shards(docs, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

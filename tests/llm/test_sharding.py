@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, sharding
 from tests.llm import corpus
-from tests.support import frame, rows
+from tests.support import executed_plan, frame, rows
 
 
 def jump(key, shards):
@@ -90,3 +90,9 @@ def test_the_job_stays_in_the_jvm(spark, sample):
     assert all(grown in (shard, 40) for shard, grown in rows(result, "shard", "grown_shard"))
     assert_slots_are_gapless(rows(result, "shard", "slot"))
     assert not corpus.runs_python(result)
+
+
+def test_the_job_digests_the_texts_after_they_have_moved(spark, sample):
+    plan = executed_plan(queries.shard_assignments(spark, sample))
+    after_the_shuffle, before_it = plan.split("Exchange hashpartitioning", 1)
+    assert "crc32(" in after_the_shuffle and "crc32(" not in before_it

@@ -16,9 +16,12 @@ from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.quality import fit_quality_model, score_quality
 from tallyhouse.llm.queries import CONTEXT_TOKENS, MIN_QUALITY
 from tallyhouse.llm.records import write_records
+from tallyhouse.llm.resampling import Resampling, resample
 from tallyhouse.llm.sharding import write_shards
+from tallyhouse.llm.simhash import SimHash, drop_simhash_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.tokens import count_tokens
+from tallyhouse.llm.whitening import fit_whitening, whiten
 from tallyhouse.session import build_session
 
 _OPTIONS = {
@@ -35,6 +38,12 @@ _OPTIONS = {
     "--window": dict(type=int, default=35, help="the fewest words that make a repeat"),
     "--scale": dict(type=int, default=1024, help="the factor before components are rounded down"),
     "--hits": dict(type=int, default=10, help="results per query"),
+    "--target": dict(required=True, help="Parquet with the text to resemble"),
+    "--percent": dict(type=int, default=Resampling.percent, help="the share to draw"),
+    "--longest-run": dict(type=int, default=1, help="the most words in one feature"),
+    "--seed": dict(type=int, default=Resampling.seed, help="another seed gives another draw"),
+    "--radius": dict(type=int, default=SimHash.radius, help="the most bits that may differ"),
+    "--components": dict(type=int, default=8, help="the dimensions to keep"),
 }
 
 
@@ -68,6 +77,17 @@ def _dedup_documents(docs: DataFrame, _: argparse.Namespace) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
+def _dedup_fingerprints(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
+    """Keep one document of each group whose SimHash fingerprints nearly agree."""
+    return drop_simhash_duplicates(docs, SimHash(call.radius))
+
+
+def _resample(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
+    """Draw the documents that look most like a target."""
+    settings = Resampling(call.percent, longest_run=call.longest_run, seed=call.seed)
+    return resample(docs, docs.sparkSession.read.parquet(call.target), settings)
+
+
 def _decontaminate(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
     """Keep the documents that contain no benchmark item."""
     flagged = flag_contaminated(docs, docs.sparkSession.read.parquet(call.benchmark))
@@ -101,6 +121,11 @@ def _search(embeddings: DataFrame, call: argparse.Namespace) -> DataFrame:
     return search(build_index(integer_vectors(embeddings, call.scale)), queries, call.hits)
 
 
+def _whiten(embeddings: DataFrame, call: argparse.Namespace) -> DataFrame:
+    """Add to each embedding its whitened leading components."""
+    return whiten(embeddings, fit_whitening(embeddings, call.components))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("python -m tallyhouse.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -118,10 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_dedup_lines, "--min-run")
     command(_dedup_passages, "--window")
     command(_dedup_documents)
+    command(_dedup_fingerprints, "--radius")
+    command(_resample, "--target --percent --longest-run --seed")
     command(_decontaminate, "--benchmark")
     command(_count_tokens, "--tokenizer")
     command(_pack, "--tokenizer --end-id --pad-id --capacity")
     command(_write_records, "--tokenizer --end-id")
     command(_shard, "--shards")
     command(_search, "--queries --scale --hits")
+    command(_whiten, "--components")
     return parser

@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.scratch import materialized
 from tallyhouse.session import configure
 
@@ -22,11 +23,16 @@ Store = Callable[[DataFrame, str], DataFrame]
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Reduce documents to their key and their text, which is never null."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_key"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    return docs.select(*_key(), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def one_row_per_key(docs: DataFrame) -> DataFrame:
+    """Give every document's key, with all columns of one of its rows in `row`."""
+    return first_per_group(docs.select(*_key(), F.struct("*").alias("row")), KEY, KEY)
+
+
+def _key() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")]
 
 
 def join_findings(

@@ -19,10 +19,14 @@ from tallyhouse.llm.near_dedup import classify_near_duplicates
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import fit_quality_model, score_quality
 from tallyhouse.llm.records import read_records, write_records
+from tallyhouse.llm.resampling import Resampling, importance_ranks
 from tallyhouse.llm.sharding import assign_shards, shard_of
+from tallyhouse.llm.simhash import SimHash, simhash_groups
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.tokens import count_tokens, tokenizer_file
-from tallyhouse.scratch import new_folder
+from tallyhouse.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+from tallyhouse.operators.frames import evaluate_once
+from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.session import configure
 
 TOKENIZER = "word_bpe_49k.json"
@@ -33,7 +37,7 @@ SHARDS = 40
 # What storing a document costs besides its text.
 ROW_OVERHEAD_BYTES = 16
 
-# DuckDB statements of what three of the jobs return, as an independent check.
+# DuckDB statements of what some of the jobs return, as an independent check.
 _SQL_FOLDER = Path(__file__).parent / "sql"
 REPEATED_PASSAGES_SQL = (_SQL_FOLDER / "repeated_passages.sql").read_text()
 REPEATED_LINES_SQL = (_SQL_FOLDER / "repeated_lines.sql").read_text()
@@ -148,5 +152,47 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the tenth that is drawn."""
+    settings = Resampling(percent=10, min_words=20, longest_run=1, buckets=10_000, seed=2024)
+    target = read_table(spark, data_dir, "benchmark")
+    return importance_ranks(read_table(spark, data_dir), target, settings)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its fingerprint in hex, and the least id that two-bit steps reach."""
+    settings = SimHash(radius=2, shingle_words=3, seed=42)
+    groups = simhash_groups(read_table(spark, data_dir), settings)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding, in fixed point, its value on each of eight whitened components.
+
+    `deviation` is the squared distance from the mean, times n squared. It is exact, or null where
+    it does not fit 64 bits, which for vectors of unit length begins at about three million rows.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").filter(is_usable("embedding"))
+    fixed_point = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    vectors = evaluate_once(embeddings.select("vec_id", "embedding"), "x", fixed_point)
+    whitening = fit_whitening(vectors, components=8, column="x")
+
+    n = F.lit(whitening.moments.count).cast("long")
+    sums = F.lit(whitening.moments.sums)
+    gaps = F.transform("x", lambda x, place: F.try_subtract(F.try_multiply(n, x), sums[place]))
+    deviation = F.aggregate(gaps, n * 0, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    projected = whiten(vectors, whitening, "x").withColumn("deviation", deviation)
+    stored = materialize(projected.select("vec_id", "deviation", "whitened"), "whitened")
+    return stored.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(whitening.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(stored)).alias("identity_error"),
+    )
+
+
 def _text_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long")

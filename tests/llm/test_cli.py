@@ -74,3 +74,16 @@ def test_search_takes_its_own_queries(spark, stored, run):
     asked = stored(frame(spark, schema, [(9, [0.5, 1.0])]), "queries")
     found = run("search", source, f"--queries={asked}", "--scale=2", "--hits=1")
     assert rows(spark.read.parquet(found)) == [(9, 1, 2, 4)]
+
+
+def test_distinct_fingerprints_can_be_resampled(spark, draw, stored, run):
+    wanted, other = corpus.prose(draw, 30), corpus.prose(draw, 30)
+    source = stored(corpus.documents(spark, enumerate([other, wanted, wanted.upper()])))
+    target = stored(frame(spark, "text string", [(f"{wanted} " * 10_000,)]), "target")
+    drawn = run("resample", run("dedup-fingerprints", source), f"--target={target}", "--percent=50")
+    assert rows(spark.read.parquet(drawn), "doc_id", "text", "rank") == [(1, wanted, 1)]
+
+
+def test_embeddings_are_whitened(spark, stored, run):
+    source = stored(frame(spark, "vec_id long, embedding array<float>", [(1, [0, 1]), (2, [0, 5])]))
+    assert column(spark.read.parquet(run("whiten", source)), "whitened") == [[-1], [1]]

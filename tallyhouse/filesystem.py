@@ -18,12 +18,30 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, in the form that Spark takes."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether some file or folder fits a path with wildcards."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Give the bytes of a file, or of all files under a folder; a missing one has none."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside a folder; a missing folder has none."""
     system, location = _resolve(spark, folder)

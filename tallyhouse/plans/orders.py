@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.frames import literal_frame
 from tallyhouse.plans.inputs import table, tables, task_statuses
 from tallyhouse.reports import catalogue, orders
 from tallyhouse.sources.task_titles import ORDER_FIELDS, with_order_fields
+from tallyhouse.sync.history import HISTORY
+from tallyhouse.warehouse.store import Warehouse
 
 _ORDERS_AND_TASKS = ("purchase_orders", "order_tasks")
 
@@ -52,8 +55,11 @@ def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_lookup(
     spark: SparkSession, data_dir: str, domain: str = "frontpage.example"
 ) -> DataFrame:
-    """All observations of one domain."""
-    return catalogue.history_of(table(spark, data_dir, "domain_history"), domain)
+    """All observations of one domain. Of a warehouse, only that domain's buckets are opened."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(HISTORY):
+        return warehouse.lookup(HISTORY, literal_frame(spark, [(domain,)], "domain string"))
+    return catalogue.history_of(table(spark, data_dir, HISTORY), domain)
 
 
 def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:

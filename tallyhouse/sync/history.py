@@ -28,10 +28,11 @@ def backfill_by_day(
     """Load every day from that of the table's latest row on; earlier days stay untouched.
 
     Days are replaced whole, oldest first, so the day on which a load stopped is neither doubled
-    nor left short. Files are sorted by `key` for lookups. Returns, per day, the rows planned, those
-    newer than the table was, and those that are stored now.
+    nor left short. Each day is split into buckets by `key` and sorted by it, so that a lookup opens
+    one bucket of every day. Returns, per day, the rows planned, those newer than the table was, and
+    those that are stored now.
     """
-    warehouse.create(table, source.schema, by_day(time_column), sort_by=[key])
+    warehouse.create(table, source.schema, by_day(time_column), sort_by=[key], lookup_key=key)
     time = F.col(time_column)
     day = F.to_date(time).alias("day")
     cursor = read_cursor(warehouse, table, time_column).time

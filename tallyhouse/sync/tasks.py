@@ -10,6 +10,7 @@ from tallyhouse.operators.frames import whole_report
 from tallyhouse.operators.versions import NEW, UNCHANGED, UPDATED, with_outcome
 from tallyhouse.scratch import materialized
 from tallyhouse.sources import tasks
+from tallyhouse.warehouse.compaction import upsert
 from tallyhouse.warehouse.layouts import Versioning
 from tallyhouse.warehouse.store import Warehouse
 
@@ -30,8 +31,9 @@ def sync_tasks(
 ) -> dict[str, int]:
     """Merge one run's fetches; return how many were new, updated and unchanged.
 
-    Only accepted fetches are read in full and written, and only they contribute comments and
-    attachments. Nothing is ever deleted, unless `full` rebuilds the tables.
+    Of the stored tasks only the fetched ones are looked at. Only accepted fetches are read in full
+    and written, and only they contribute comments and attachments. Nothing is ever deleted, unless
+    `full` rebuilds the tables.
     """
     children = [COMMENTS, ATTACHMENTS] if with_children else []
     with warehouse.rebuilding([*children, TASKS] if full else []) as target:
@@ -53,18 +55,19 @@ def _merge(warehouse: Warehouse, fetches: DataFrame, children: list[str]) -> dic
     for table in (TASKS, *children):
         if not warehouse.exists(table):
             rows_of, versioning = _TABLES[table]
-            warehouse.create(table, rows_of(fetches).schema, versioning=versioning)
+            warehouse.create(table, rows_of(fetches).schema, versioning=versioning, bucketed=True)
 
     is_accepted, seen = F.col("outcome") != UNCHANGED, Observation()
     first = F.min(F.when(is_accepted, F.col("fetch_id"))).alias("first")
-    outcomes = with_outcome(fetches, **tasks.VERSIONING, stored=warehouse.read(TASKS))
+    stored = warehouse.lookup(TASKS, fetches.select("task_id"))
+    outcomes = with_outcome(fetches, **tasks.VERSIONING, stored=stored)
     changes = outcomes.observe(seen, first, *_outcome_counts()).filter(is_accepted)
     with materialized(changes.select("fetch_id"), "tasks") as accepted_ids:
         recent = fetches.filter(F.col("fetch_id") >= seen.get["first"])
         accepted = recent.join(accepted_ids, "fetch_id", "left_semi")
 
         def store(table: str) -> int:
-            return warehouse.append(table, _TABLES[table][0](accepted))
+            return upsert(warehouse, table, _TABLES[table][0](accepted))
 
         if seen.get["first"] is not None:
             # The task table decides what a later run accepts, so it changes after the children.

@@ -14,6 +14,8 @@ from tallyhouse.warehouse.layouts import by_month
 from tallyhouse.warehouse.merges import append_missing
 from tallyhouse.warehouse.store import Warehouse
 
+_MONTH = by_month("snapshot_time")
+
 
 def create_ux_tables(
     warehouse: Warehouse, payloads: DataFrame, tables: Sequence[str] = ux.TABLES
@@ -22,7 +24,7 @@ def create_ux_tables(
     for table in tables:
         if not warehouse.exists(table):
             schema = ux.table_rows(ux.parse(payloads), table).schema
-            warehouse.create(table, schema, by_month("snapshot_time"))
+            warehouse.create(table, schema, _MONTH)
 
 
 def sync_ux(
@@ -51,10 +53,15 @@ def sync_new_ux(warehouse: Warehouse, landed: DataFrame) -> dict[str, int]:
     return dict.fromkeys(ux.TABLES, 0) | added
 
 
+def replace_ux_table(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
+    """Replace one of the tables in full and return its rows; no rows leave it alone."""
+    return warehouse.replace(table, rows, keep_if_empty=True, partition_by=_MONTH)
+
+
 def copy_ux_tables(collector: Warehouse, warehouse: Warehouse) -> dict[str, int]:
     """Copy the tables in full from where they are collected; return the rows of each."""
     return for_each(
         warehouse.spark,
         filter(collector.exists, ux.TABLES),
-        lambda table: warehouse.replace(table, collector.read(table), keep_if_empty=True),
+        lambda table: replace_ux_table(warehouse, table, collector.read(table)),
     )

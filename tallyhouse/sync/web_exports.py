@@ -20,6 +20,7 @@ from tallyhouse.scratch import cached
 from tallyhouse.sources import ux
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.web_events import dated, read_shards
+from tallyhouse.sync.ux import replace_ux_table
 from tallyhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -138,6 +139,6 @@ def _refresh_ux(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:
     with cached(ux.parse(payloads)) as parsed:
 
         def refresh(table: str) -> int:
-            return warehouse.replace(table, ux.table_rows(parsed, table), keep_if_empty=True)
+            return replace_ux_table(warehouse, table, ux.table_rows(parsed, table))
 
         return for_each(warehouse.spark, ux.TABLES, refresh)

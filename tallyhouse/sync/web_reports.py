@@ -2,7 +2,9 @@
 
 A daily report is upserted by site and date. Any other keeps one snapshot per site and exact date
 range, so overlapping ranges coexist. Rows remember their payload, and the latest payload wins
-however the payloads are spread over runs. A run parses and appends only what is new.
+however the payloads are spread over runs. A run parses and appends only what is new. Tables are
+partitioned by the month that their figures end in, and a run compacts just the months that it or
+the run before it restated.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.sources.web_reports import (
@@ -21,7 +24,8 @@ from tallyhouse.sources.web_reports import (
     traffic_rows,
 )
 from tallyhouse.sync.payloads import apply_new_payloads
-from tallyhouse.warehouse.layouts import Versioning
+from tallyhouse.warehouse.compaction import upsert
+from tallyhouse.warehouse.layouts import Versioning, by_month
 from tallyhouse.warehouse.store import Warehouse
 
 _DAYS = Versioning(["site", "date"], ["payload_id", "list_position"])
@@ -53,10 +57,14 @@ def _sync(
     def create(name: str) -> None:
         if not warehouse.exists(name):
             versioning = _DAYS if reports[name].is_daily else _SNAPSHOTS
-            warehouse.create(name, rows_of(payloads, name).schema, versioning=versioning)
+            schema, day = rows_of(payloads, name).schema, versioning.keys[-1]
+            # The search service sends its days as text.
+            if schema[day].dataType != DateType():
+                day = f"try_cast({day} AS date)"
+            warehouse.create(name, schema, by_month(day), versioning=versioning)
 
     def apply(new: DataFrame) -> dict[str, int]:
-        return for_each(spark, reports, lambda name: warehouse.append(name, rows_of(new, name)))
+        return for_each(spark, reports, lambda name: upsert(warehouse, name, rows_of(new, name)))
 
     spark = warehouse.spark
     for_each(spark, reports, create)

@@ -22,10 +22,14 @@ Model = Callable[[list[str]], Sequence[Sequence[float]]]
 
 @dataclass(frozen=True)
 class Embedder:
-    """A column function under a name. The index keeps the name, to refuse another's vectors."""
+    """A column function under a name. The index keeps the name, to refuse another's vectors.
+
+    If it `is_sparse`, its vectors are mostly zero and never negative, and get an inverted index.
+    """
 
     name: str
     embed: Callable[[Column], Column]
+    is_sparse: bool = False
 
 
 def named_embedder(name: str) -> Embedder:
@@ -52,7 +56,10 @@ def hashing_embedder(size: int = VECTOR_SIZE) -> Embedder:
         np.add.at(counts, (owners, components[coded.indices.to_numpy()]), 1)
         return pa.FixedSizeListArray.from_arrays(counts.ravel(), size).cast(pa.list_(pa.float32()))
 
-    return Embedder(f"hashing-{size}", lambda text: count_words(words(or_empty(text))))
+    def embed(text: Column) -> Column:
+        return count_words(words(or_empty(text)))
+
+    return Embedder(f"hashing-{size}", embed, is_sparse=True)
 
 
 def model_embedder(name: str, load_model: Callable[[], Model]) -> Embedder:

@@ -1,4 +1,9 @@
-"""Stored indexes of transcript excerpts and their vectors."""
+"""Stored indexes of transcript excerpts and their vectors.
+
+Sparse vectors are also stored as postings, partitioned and sorted by component. A search then reads
+the postings of its questions' words and the texts of its hits, and no vector. Dense vectors are
+scanned.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import evaluate_once
+from tallyhouse.concurrency import for_each
+from tallyhouse.operators.frames import evaluate_once, literal_frame
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.neighbours import nearest_exact
+from tallyhouse.operators.postings import POSTING, nearest_by_postings, postings_of
+from tallyhouse.scratch import materialized
 from tallyhouse.transcripts.chunking import chunk, speaker_passages
 from tallyhouse.transcripts.embedding import Embedder, hashing_embedder
-from tallyhouse.warehouse.merges import replace_groups
 from tallyhouse.warehouse.store import Warehouse
 
 INDEX, SPEAKER_INDEX = "transcript_index", "speaker_index"
 
 _EXCERPT = ["meeting", "date", "text"]
+_RECORDING = "recording_id"
 
 
 class _ExcerptIndex:
@@ -32,31 +41,66 @@ class _ExcerptIndex:
     def __init__(self, warehouse: Warehouse, embedder: Embedder | None = None):
         self.warehouse = warehouse
         self.embedder = embedder or hashing_embedder()
-        schema = StructType.fromDDL(f"{self.columns}, embedder string, vector array<float>")
-        warehouse.create(self.table, schema, warehouse.by_hash("recording_id"))
+        self.postings = f"{self.table}_postings"
+        if not warehouse.exists(self.table):
+            schema = StructType.fromDDL(f"{self.columns}, embedder string, vector array<float>")
+            entries = StructType([*(schema[key] for key in self.key), *StructType.fromDDL(POSTING)])
+            by_component = warehouse.by_hash("component"), ["component", *self.key]
+            warehouse.create(self.postings, entries, *by_component, group_key=_RECORDING)
+            by_recording = warehouse.by_hash(_RECORDING)
+            warehouse.create(self.table, schema, by_recording, group_key=_RECORDING)
+        # An index from before there were postings is scanned until it is rebuilt.
+        self._is_inverted = self.embedder.is_sparse and warehouse.exists(self.postings)
 
     def put(self, recordings: DataFrame) -> None:
-        """Index recordings, replacing whatever excerpts they had."""
-        # Texts are brought into their partitions before they grow into much larger vectors.
-        excerpts = self.warehouse.regroup(self.table, self.cut(recordings))
-        replaced = recordings.select("recording_id")
-        replace_groups(self.warehouse, self.table, replaced, self._with_vectors(excerpts, "text"))
+        """Index recordings, replacing whatever excerpts they had. No stored file changes.
+
+        After a stop, a recording's postings and texts may disagree until it is put again.
+        """
+        self._require_own_vectors()
+        warehouse, replaced = self.warehouse, recordings.select(_RECORDING)
+        with materialized(self.cut(recordings), "excerpts") as excerpts:
+            # Texts are brought into their partitions before they grow into much larger vectors.
+            rows = {self.table: self._with_vectors(warehouse.regroup(self.table, excerpts), "text")}
+            if self._is_inverted:
+                postings = postings_of(excerpts, self.key, self.embedder.embed(F.col("text")))
+                rows[self.postings] = warehouse.regroup(self.postings, postings)
+
+            def store(table: str) -> int:
+                return warehouse.replace_groups(table, replaced, rows[table])
+
+            for_each(warehouse.spark, rows, store)
 
     def rebuild(self, recordings: DataFrame) -> None:
         """Switch to an index of just these recordings, once it is complete."""
-        with self.warehouse.rebuilding([self.table]) as draft:
+        with self.warehouse.rebuilding([self.postings, self.table]) as draft:
             type(self)(draft, self.embedder).put(recordings)
 
-    def _stored(self) -> DataFrame:
-        stored = self.warehouse.read(self.table)
-        foreign = stored.select("embedder").filter(F.col("embedder") != self.embedder.name).first()
-        if foreign:
-            raise ValueError(f"The index holds {foreign.embedder} vectors; use that or rebuild it.")
-        return stored.select(*self.key, *_EXCERPT, "vector")
+    def _require_own_vectors(self) -> None:
+        stored = self.warehouse.read(self.table).select("embedder").first()
+        if stored and stored.embedder != self.embedder.name:
+            raise ValueError(f"The index holds {stored.embedder} vectors; use that or rebuild it.")
 
-    def _closest(self, questions: DataFrame, stored: DataFrame, limit: int, **options) -> DataFrame:
+    def _closest(
+        self, questions: DataFrame, limit: int, is_wanted: Column, per_speaker: bool = False
+    ) -> DataFrame:
+        self._require_own_vectors()
         asked = self._with_vectors(questions, "question")
-        hits = nearest_exact(asked, stored, "question_id", self.key, limit, **options)
+        ranking = "question_id", self.key, limit, per_speaker
+
+        def read_postings(components: Sequence[int]) -> DataFrame:
+            listed = literal_frame(self.warehouse.spark, zip(components), "component int")
+            partitions = self.warehouse.partitions_for(self.postings, listed)
+            postings = self.warehouse.read(self.postings, partitions)
+            return postings.filter(F.col("component").isin(components) & is_wanted)
+
+        if self._is_inverted:
+            found = nearest_by_postings(asked, read_postings, *ranking, not per_speaker)
+            excerpts = self.warehouse.lookup(self.table, found.select(_RECORDING))
+            hits = join_groups(found, excerpts, self.key)
+        else:
+            stored = self.warehouse.read(self.table).select(*self.key, *_EXCERPT, "vector")
+            hits = nearest_exact(asked, stored.filter(is_wanted), *ranking)
         return hits.select("question_id", "rank", *self.key, *_EXCERPT, "score")
 
     def _with_vectors(self, rows: DataFrame, text: str) -> DataFrame:
@@ -77,7 +121,7 @@ class ChunkIndex(_ExcerptIndex):
 
     def search(self, questions: DataFrame, limit: int = 5) -> DataFrame:
         """Find for each `question_id` the chunks closest to its `question`, exactly."""
-        return self._closest(questions, self._stored(), limit)
+        return self._closest(questions, limit, F.lit(True))
 
     def sizes(self, *keys: str) -> DataFrame:
         """Count the `chunks` and give their `vector_size`, overall or per key."""
@@ -103,8 +147,6 @@ class SpeakerIndex(_ExcerptIndex):
         self, questions: DataFrame, limit: int = 5, speakers: Sequence[str] = ()
     ) -> DataFrame:
         """Find who spoke about each question, of all or some speakers, with their best passage."""
-        stored = self._stored()
-        if speakers:
-            stored = stored.filter(F.col("speaker").isin(*speakers))
-        hits = self._closest(questions, stored, limit, one_per_first_key=True)
+        is_wanted = F.col("speaker").isin(*speakers) if speakers else F.lit(True)
+        hits = self._closest(questions, limit, is_wanted, per_speaker=True)
         return hits.filter(F.col("score") > 0)

@@ -10,8 +10,8 @@ from tallyhouse.scratch import materialized
 from tallyhouse.transcripts import rendering
 from tallyhouse.transcripts.embedding import Embedder
 from tallyhouse.transcripts.index import ChunkIndex
+from tallyhouse.warehouse.compaction import upsert
 from tallyhouse.warehouse.layouts import Versioning
-from tallyhouse.warehouse.merges import replace_groups
 from tallyhouse.warehouse.store import Warehouse
 
 TRANSCRIPTS, LEDGER = "transcripts", "transcript_ledger"
@@ -32,7 +32,8 @@ class TranscriptStore:
     def __init__(self, warehouse: Warehouse, embedder: Embedder | None = None):
         self.warehouse = warehouse
         self.index = ChunkIndex(warehouse, embedder)
-        warehouse.create(TRANSCRIPTS, StructType.fromDDL(_TEXT_SCHEMA), warehouse.by_hash(KEY))
+        texts = StructType.fromDDL(_TEXT_SCHEMA)
+        warehouse.create(TRANSCRIPTS, texts, warehouse.by_hash(KEY), group_key=KEY)
         revisions = Versioning([KEY], ["revision"])
         warehouse.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), versioning=revisions)
 
@@ -50,7 +51,7 @@ class TranscriptStore:
         """Store the transcripts of recordings that the ledger lacks; return the outcome counts.
 
         With `force`, every listed recording is stored again from its latest usable listing, and
-        goes back to pending.
+        goes back to pending. That changes no stored file and writes nothing for other recordings.
         """
         counts = rendering.outcome_counts(listings, ledger=None if force else self.ledger).first()
         if counts[rendering.NEW]:
@@ -106,11 +107,12 @@ class TranscriptStore:
 
     def _store_again(self, listings: DataFrame) -> None:
         with materialized(rendering.render(listings), "transcripts") as rendered:
-            replace_groups(self.warehouse, TRANSCRIPTS, rendered.select(KEY), rendered)
+            texts = self.warehouse.regroup(TRANSCRIPTS, rendered)
+            self.warehouse.replace_groups(TRANSCRIPTS, rendered.select(KEY), texts)
             self._record(rendered, embedded=False)
 
     def _record(self, recordings: DataFrame, embedded: bool) -> int:
         """Append the next revision of some recordings' ledger entries."""
         entries = recordings.drop("revision").join(self.ledger.select(KEY, "revision"), KEY, "left")
         state = {"embedded": F.lit(embedded), "revision": F.zeroifnull("revision") + 1}
-        return self.warehouse.append(LEDGER, entries.drop("content").withColumns(state))
+        return upsert(self.warehouse, LEDGER, entries.drop("content").withColumns(state))

@@ -7,6 +7,7 @@ until it is through, and the next load goes back to any such note.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -37,6 +38,13 @@ def read_cursor(warehouse: Warehouse, table: str, time_column: str) -> Cursor:
     return Cursor(None if note == _FROM_SCRATCH else datetime.fromisoformat(note), interrupted=True)
 
 
+def partitions_since(warehouse: Warehouse, table: str, time: datetime | None) -> list[str]:
+    """List the partitions that can hold rows from a time on. Each is named by its first day."""
+    stored = warehouse.partitions(table)
+    begun = bisect_right(stored, time.date().isoformat()) if time else 0
+    return stored[max(begun - 1, 0) :]
+
+
 def is_interrupted(warehouse: Warehouse, table: str) -> bool:
     """Tell whether a table's last load has yet to be completed."""
     return bool(filesystem.read_text(warehouse.spark, _note_path(warehouse, table)))

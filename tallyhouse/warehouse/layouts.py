@@ -1,4 +1,4 @@
-"""How a table is laid out: its partitions, and the versions of its rows."""
+"""How a table is laid out: its partitions and buckets, and the versions of its rows."""
 
 from __future__ import annotations
 
@@ -11,13 +11,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyhouse.operators.ranking import first_per_group
 
 UNPARTITIONED = "'all'"
 # The name under which a partition is stored when it is not one of the table's own columns.
 HIDDEN_PARTITION = "table_part"
+# The other columns that some layouts store beside a table's own.
+BUCKET, GENERATION, REVISION = "table_bucket", "table_generation", "table_revision"
+RESERVED = {HIDDEN_PARTITION, BUCKET, GENERATION, REVISION}
+FIRST_GENERATION = "first"
 
 # What Spark writes in a folder name for null, and the characters that it escapes there.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,11 +43,38 @@ def by_month(column: str) -> str:
     return f"trunc({column}, 'month')"
 
 
+def by_hash(column: str, buckets: int) -> str:
+    """Partition a table evenly by a key."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+_PERIODS = {
+    "hour": (by_hour, StringType()),
+    "day": (by_day, DateType()),
+    "month": (by_month, DateType()),
+}
+
+
+class KeyBuckets(NamedTuple):
+    """Splits every partition into folders by a key.
+
+    A row group whose dictionary does not list all its keys carries a Bloom filter of them.
+    """
+
+    key: str
+    buckets: int
+
+    def bucket(self) -> Column:
+        """Give the bucket that a row belongs in."""
+        return F.expr(by_hash(self.key, self.buckets))
+
+
 class Versioning(NamedTuple):
     """Makes a table keep every version that is appended, and show the greatest of each key.
 
     A version is one row, or several that the `member` columns tell apart. Storing it twice changes
-    nothing, so rows that agree in all these columns must be equal.
+    nothing, so rows that agree in all these columns must be equal. All versions of a key must fall
+    in one partition.
     """
 
     keys: Sequence[str]
@@ -61,31 +92,93 @@ class Versioning(NamedTuple):
 
 @dataclass(frozen=True)
 class Definition:
-    """All that is saved about a table besides its rows."""
+    """All that is saved about a table besides its rows. `Warehouse.create` explains the layouts.
+
+    `generations` names the subfolder of each partition that was compacted. It is None where
+    partitions hold their files directly.
+    """
 
     folder: str = field(compare=False)
     schema: StructType
     partition_by: str = UNPARTITIONED
     sort_by: list[str] = field(default_factory=list)
     versioning: Versioning | None = None
+    generations: dict[str, str] | None = None
+    base_buckets: int | None = None
+    key_buckets: KeyBuckets | None = None
+    group_key: str | None = None
 
     @property
     def partition_column(self) -> str:
         """Name the column that the partition folders stand for."""
         return self.partition_by if self.partition_by in self.schema.names else HIDDEN_PARTITION
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """Name the column of every level of folders."""
+        levels = {GENERATION: self.generations, BUCKET: self.key_buckets}
+        return [self.partition_column, *(name for name in levels if levels[name] is not None)]
+
+    @property
+    def period(self) -> StructField | None:
+        """Describe a partition by hour, day or month as SQL sees it, such as `observed_at_day`."""
+        for column in self.schema.names:
+            for period, (partitioning, data_type) in _PERIODS.items():
+                name = f"{column}_{period}"
+                if partitioning(column) == self.partition_by and name not in self.schema.names:
+                    return StructField(name, data_type)
+        return None
+
+    @property
+    def stored_schema(self) -> StructType:
+        """Give the table's own columns, followed by the hidden ones."""
+        hidden = [name for name in self.folder_columns if name in RESERVED]
+        types = dict.fromkeys([*hidden, REVISION] if self.group_key else hidden, StringType())
+        if self.period:
+            types[HIDDEN_PARTITION] = self.period.dataType
+        return StructType([*self.schema, *(StructField(*column) for column in types.items())])
+
+    @property
+    def base_folder(self) -> str:
+        """Name the folder of a bucketed table's base."""
+        return f"{self.folder}.base"
+
+    @property
+    def tombstones(self) -> Definition:
+        """Lay out the tombstones. A group's latest buries all its revisions but the `spared`."""
+        key = self.schema[self.group_key]
+        schema = StructType([key]).add("spared", "string").add("step", "long")
+        latest = Versioning([self.group_key], ["step"])
+        return Definition(f"{self.folder}.tombstones", schema, versioning=latest)
+
+    def is_hashed_by(self, column: str) -> bool:
+        """Tell whether the partitions are those of `by_hash` on a column."""
+        return self.partition_by.rpartition(",")[0] == by_hash(column, 1).rpartition(",")[0]
+
+    def folders_given_up(self, successor: Definition) -> list[str]:
+        """List the folders that a table no longer reads once it has another definition."""
+        if successor.folder != self.folder:
+            tombstones = [self.tombstones.folder] if self.group_key else []
+            return [self.folder, self.base_folder, *tombstones]
+        before, after = self.generations or {}, successor.generations or {}
+        moved = [partition for partition in after if after[partition] != before.get(partition)]
+        return [f"{self.folder}/{self.folder_of(partition)}" for partition in moved]
+
     def partition(self) -> Column:
         """Give the partition that a row belongs in."""
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def folder_of(self, partition: str) -> str:
-        """Name a partition's folder."""
+        """Name the folder that a partition's present files lie under."""
         escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", partition)
-        return f"{self.partition_column}={escaped}"
+        folder = f"{self.partition_column}={escaped}"
+        if self.generations is None:
+            return folder
+        return f"{folder}/{GENERATION}={self.generations.get(partition, FIRST_GENERATION)}"
 
     def partitions_in(self, folders: Sequence[str]) -> list[str]:
         """Pick the partitions out of a table's folder listing."""
-        prefix = self.folder_of("")
+        prefix = f"{self.partition_column}="
         return [unquote(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
 
     def to_json(self) -> str:
@@ -99,6 +192,7 @@ class Definition:
         if "versioning" not in saved:
             # Appending versions to such a table would show every one of them.
             raise ValueError(f"Table {saved['folder']} predates version 0.2; sync to a new folder.")
-        if saved["versioning"]:
-            saved["versioning"] = Versioning(*saved["versioning"])
+        for name, kind in {"versioning": Versioning, "key_buckets": KeyBuckets}.items():
+            if saved.get(name):
+                saved[name] = kind(*saved[name])
         return cls(**{**saved, "schema": StructType.fromJson(saved["schema"])})

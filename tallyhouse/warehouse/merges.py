@@ -1,6 +1,6 @@
 """Incremental writes. Each is harmless to repeat, and none changes or removes a stored file.
 
-An upsert needs no function here: it is an append to a table with `Versioning`.
+An upsert is an append to a table with `Versioning`; `compaction.upsert` also tidies up after it.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_labelled
-from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.landing import from_month_of
-from tallyhouse.warehouse.cursors import is_interrupted, loading_from, read_cursor
+from tallyhouse.warehouse.cursors import is_interrupted, loading_from, partitions_since, read_cursor
 from tallyhouse.warehouse.store import Warehouse
 
 _STORED = "_stored"
@@ -31,22 +30,23 @@ def append_newer(
     """Append the rows that are later than everything stored; an empty table takes them all.
 
     Rows that arrive late are missed, unless `lookback` reaches back to them: that stretch is then
-    compared with the table, and whatever the table lacks is appended too.
+    compared with the table, and whatever the table lacks is appended too. Only its partitions are
+    opened. However the rows are scattered, a partition gets as few files as its size allows.
     """
     cursor, interrupted = read_cursor(warehouse, table, time_column)
-    time, is_due = F.col(time_column), F.lit(True)
+    time, is_due, start = F.col(time_column), F.lit(True), None
     if cursor:
         start = cursor - (lookback or timedelta())
         is_due = time >= start if lookback else time > start
         rows = from_month_of(rows, start)
     rows = rows.filter(is_due)
     if interrupted or (cursor and lookback):
-        stored = warehouse.read(table).filter(is_due)
+        stored = warehouse.read(table, partitions_since(warehouse, table, start)).filter(is_due)
         rows = rows.to(stored.schema)
         may_be_stored = F.lit(True) if interrupted else time <= cursor
         rows = rows.filter(may_be_stored).exceptAll(stored).union(rows.filter(~may_be_stored))
     with loading_from(warehouse, table, cursor):
-        return warehouse.append(table, rows, regroup=False)
+        return warehouse.append(table, rows)
 
 
 def append_distinct(
@@ -66,21 +66,6 @@ def append_missing(
     return warehouse.append(table, rows.join(stored, key, "left_anti"))
 
 
-def replace_groups(warehouse: Warehouse, table: str, groups: DataFrame, rows: DataFrame) -> None:
-    """Swap all stored rows of the keys in `groups` for `rows`, which are computed only once.
-
-    This is for bulky rows that are often read and rarely replaced. If no group is stored yet, the
-    rows are appended as they are, so they should come grouped by partition. Otherwise the table is
-    rewritten.
-    """
-    stored = warehouse.read(table)
-    if join_groups(stored, groups, groups.columns, "left_semi").isEmpty():
-        warehouse.append(table, rows, regroup=False)
-    else:
-        others = join_groups(stored, groups, groups.columns, "left_anti")
-        warehouse.rewrite(table, others.union(rows.to(stored.schema)))
-
-
 def compact(warehouse: Warehouse, table: str) -> int:
     """Rewrite a table into few files and without outdated versions; return its rows."""
     if is_interrupted(warehouse, table):

@@ -4,8 +4,8 @@ Every table is partitioned by one column or SQL expression, which is saved with
 table is created. Spark stages each write and shows it only when the job commits, so a job that
 fails leaves the table as it was. A table takes one writer at a time.
 
-A table that is rebuilt moves to a new folder once that is complete. The old one is left for its
-owner to remove.
+A table or partition that is rebuilt moves to a new folder once that is complete. The old one is
+left for its owner to remove.
 """
 
 from __future__ import annotations
@@ -20,15 +20,18 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import filesystem, scratch
 from tallyhouse.concurrency import for_each
-from tallyhouse.operators.frames import empty_frame, literal_frame
+from tallyhouse.operators.frames import literal_frame
+from tallyhouse.operators.key_filter import KeyFilter
 from tallyhouse.session import configure
+from tallyhouse.warehouse import layouts
 from tallyhouse.warehouse.layouts import HIDDEN_PARTITION, UNPARTITIONED, Definition, Versioning
+from tallyhouse.warehouse.table_files import TableFiles, Written
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +48,14 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The tables under one root folder.
 
-    `buckets` is the number of partitions for new tables that are spread by key. It defaults to
-    the session's parallelism; a table keeps the number that it was created with.
+    `buckets` is the number of parts for new tables that are spread by key. It defaults to the
+    session's parallelism. A table keeps its number, but that of a bucketed base grows with it.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._buckets = buckets
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
         self._unpublished: dict[str, Definition | None] = {}
 
     @classmethod
@@ -62,8 +65,7 @@ class Warehouse:
 
     def by_hash(self, column: str) -> str:
         """Partition a table evenly by a key."""
-        buckets = self._buckets or self.spark.sparkContext.defaultParallelism
-        return f"pmod(xxhash64({column}), {buckets})"
+        return layouts.by_hash(column, self._buckets)
 
     def names(self) -> list[str]:
         """List the tables."""
@@ -74,9 +76,19 @@ class Warehouse:
         """Tell whether a table has been created."""
         return self._find(name) is not None
 
+    def files(self, name: str) -> TableFiles:
+        """Open a table's files as they are laid out now."""
+        return TableFiles(self.spark, self.root, self._definition(name))
+
     def location(self, name: str) -> str:
-        """Give the folder that holds a table's files."""
-        return f"{self.root}/{self._definition(name).folder}"
+        """Give the folder that a table's rows are appended to."""
+        return self.files(name).location
+
+    def unused_folders(self, name: str) -> list[str]:
+        """List the folders that a table has moved out of, and that its owner has yet to remove."""
+        noted = filesystem.read_text(self.spark, self._unused_path(name)).splitlines()
+        paths = [f"{self.root}/{folder}" for folder in noted]
+        return [path for path in paths if filesystem.exists(self.spark, path)]
 
     def partitioning(self, name: str) -> str:
         """Give the expression that a table is partitioned by."""
@@ -84,8 +96,7 @@ class Warehouse:
 
     def partitions(self, name: str) -> list[str]:
         """List a table's stored partitions in ascending order."""
-        folders = filesystem.list_names(self.spark, self.location(name))
-        return self._definition(name).partitions_in(folders)
+        return self.files(name).partitions()
 
     def partition_of(self, name: str) -> Column:
         """Give the partition of a table that a row belongs in."""
@@ -96,32 +107,35 @@ class Warehouse:
         return [row[0] for row in rows.select(self.partition_of(name)).distinct().collect()]
 
     def regroup(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into a table's partitions, splitting large ones over several tasks."""
-        definition = self._definition(name)
-        if definition.partition_by == UNPARTITIONED:
-            return rows
-        placed = rows.withColumn(HIDDEN_PARTITION, definition.partition())
-        # With spare slots few partitions collide in one task, and empty slots cost no task.
-        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SLOTS)
-        return placed.hint("rebalance", slots, HIDDEN_PARTITION).drop(HIDDEN_PARTITION)
+        """Shuffle rows into a table's partitions, splitting large ones over several tasks.
+
+        Each then writes files of about `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+        """
+        return self._regrouped(self._definition(name), rows)
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """Read a table's current rows, or those of some partitions without listing the others.
 
         Where the partition is a column, a filter on it skips the other partitions' files too.
         """
-        definition = self._definition(name)
-        location = f"{self.root}/{definition.folder}"
-        if partitions is None:
-            paths = [location]
-        else:
-            paths = [f"{location}/{definition.folder_of(partition)}" for partition in partitions]
-        paths = [path for path in paths if filesystem.exists(self.spark, path)]
-        if not paths:
-            return empty_frame(self.spark, definition.schema)
-        reader = self.spark.read.schema(definition.schema).option("basePath", location)
-        rows = reader.parquet(*paths).to(definition.schema)
-        return definition.versioning.current(rows) if definition.versioning else rows
+        files = self.files(name)
+        return files.read(partitions).to(files.definition.schema)
+
+    def lookup(
+        self, name: str, keys: DataFrame, partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Read the current rows that have one of some `keys`, a frame of just that column.
+
+        Only the partitions and buckets that can hold them are opened, and other rows drop out
+        before any shuffle. In a table with versions, the column must be one of its keys.
+        """
+        files, wanted = self.files(name), KeyFilter(keys)
+        definition = files.definition
+        if definition.versioning and wanted.column not in definition.versioning.keys:
+            raise ValueError(f"{wanted.column} is no key of {name}; old versions would show.")
+        if partitions is None and definition.is_hashed_by(wanted.column):
+            partitions = wanted.buckets(definition.partition())
+        return files.read(partitions, wanted).to(definition.schema)
 
     def create(
         self,
@@ -130,14 +144,39 @@ class Warehouse:
         partition_by: str = UNPARTITIONED,
         sort_by: Iterable[str] = (),
         versioning: Versioning | None = None,
+        *,
+        bucketed: bool = False,
+        lookup_key: str | None = None,
+        group_key: str | None = None,
     ) -> None:
         """Create an empty table if it is missing.
 
         Files are sorted by the `sort_by` columns, so that lookups on them skip most of each file.
+        A table may have one of these:
+
+        - `versioning`, for upserts. If it has one key that is never null, and no partitions, it
+          can be `bucketed`: kept as a base that is never shuffled again, and a small delta.
+        - A `lookup_key`, by which every partition is split into buckets, so `lookup` opens few.
+        - A `group_key`, whose groups of rows `replace_groups` swaps without touching a file.
         """
+        if sum(map(bool, (versioning, lookup_key, group_key))) > 1:
+            raise ValueError("Versions, a lookup key and a group key exclude one another.")
+        is_plainly_keyed = versioning and len([*versioning.keys, *versioning.member]) == 1
+        if bucketed and not (is_plainly_keyed and partition_by == UNPARTITIONED):
+            raise ValueError("Only a table with one key and no partitions can be bucketed.")
         if not self.exists(name):
-            layout = schema.toNullable(), partition_by, list(sort_by), versioning
-            self._define(name, self._in_new_folder(name, Definition(name, *layout)))
+            definition = Definition(
+                name,
+                schema.toNullable(),
+                partition_by,
+                list(sort_by),
+                versioning,
+                generations={} if versioning else None,
+                base_buckets=self._buckets if bucketed else None,
+                key_buckets=layouts.KeyBuckets(lookup_key, self._buckets) if lookup_key else None,
+                group_key=group_key,
+            )
+            self._define(name, self._in_new_folder(name, definition))
 
     @contextmanager
     def rebuilding(self, names: Iterable[str]) -> Iterator[Warehouse]:
@@ -158,58 +197,104 @@ class Warehouse:
         In a table with versions this is an upsert that touches no stored file; of several versions
         among the rows only the greatest is stored.
 
-        Turn `regroup` off for input that is already clustered by the partition, as logs are by
-        time, to save the shuffle that otherwise keeps the number of files down.
+        Turn `regroup` off for input that is already clustered by the partition, to save the
+        shuffle that otherwise keeps the number of files down.
         """
+        return self.append_to_partitions(name, rows, regroup).rows
+
+    def append_to_partitions(self, name: str, rows: DataFrame, regroup: bool = True) -> Written:
+        """Append rows, and also tell which partitions took them."""
         definition = self._definition(name)
         rows = definition.versioning.current(rows) if definition.versioning else rows
-        return self._write(name, definition, self.regroup(name, rows) if regroup else rows)
+        return self._write(name, definition, self._regrouped(definition, rows) if regroup else rows)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> int:
-        """Replace exactly the partitions that the rows belong in, and return the rows' number.
+        """Replace exactly the partitions, or buckets, that the rows belong in; count the rows.
 
-        A stop during the commit can lose such a partition, so a rerun must be able to derive it.
+        A table with versions takes current rows, and switches to them in one step. In any other,
+        a stop during the commit can lose such a partition, so a rerun must be able to derive it.
         """
-        return self._write(name, self._definition(name), self.regroup(name, rows), "overwrite")
+        definition = self._definition(name)
+        rows = self._regrouped(definition, rows)
+        if definition.generations is None:
+            return self._write(name, definition, rows, "overwrite").rows
+        written = self._write(name, definition, rows, "append", generation := _new_token())
+        generations = definition.generations | dict.fromkeys(written.partitions, generation)
+        self._define(name, replace(definition, generations=generations))
+        return written.rows
+
+    def replace_groups(self, name: str, groups: DataFrame, rows: DataFrame) -> int:
+        """Swap all rows of some `groups`, a frame of the group key, for `rows`; count these.
+
+        The rows are computed once and appended as they are, so they should come regrouped. They
+        form a new revision, and a small table of tombstones hides every other one from readers.
+        A stored group shows its old rows until all new ones are in place, and never both.
+        """
+        files, wanted, revision = self.files(name), KeyFilter(groups), _new_token()
+        definition = files.definition
+        if definition.group_key != wanted.column:
+            self._move(name, replace(definition, group_key=wanted.column), self.read(name))
+            return self.replace_groups(name, groups, rows)
+        stones = definition.tombstones
+        stored = files.appended(keys=wanted).select(wanted.column, layouts.REVISION, F.lit(0))
+        standing = stones.versioning.current(
+            files.tombstones.read(keys=wanted).to(stones.schema).union(stored)
+        )
+        with scratch.materialized(standing, "tombstones") as held:
+            if held.isEmpty():
+                return self._write(name, definition, rows, "append", revision).rows
+            self._write(name, stones, held)
+            written = self._write(name, definition, rows, "append", revision)
+            turned = {"spared": F.lit(revision), "step": F.col("step") + 1}
+            self._write(name, stones, held.withColumns(turned))
+        return written.rows
 
     def rewrite(self, name: str, rows: DataFrame) -> int:
-        """Switch a table, layout unchanged, to a new folder once that holds the rows."""
-        moved = self._in_new_folder(name, self._definition(name))
-        written = self._write(name, moved, self.regroup(name, rows))
-        self._define(name, moved)
-        return written
+        """Switch a table, layout unchanged, to a new folder once that holds these current rows."""
+        return self._move(name, self._definition(name), rows)
 
-    def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        keep_if_empty: bool = False,
+        partition_by: str = UNPARTITIONED,
+    ) -> int:
         """Make the rows a table's whole content and return their number.
 
         The old content stays until the new one is complete, so the rows may be computed from it.
         With `keep_if_empty`, no rows at all leave the table as it was.
         """
         current = self._find(name)
-        blank = self._in_new_folder(name, Definition(name, rows.schema.toNullable()))
-        target = current if current == blank else blank
-        written = self._write(name, target, rows, "overwrite")
+        blank = self._in_new_folder(name, Definition(name, rows.schema.toNullable(), partition_by))
+        target = current if current == blank and partition_by == UNPARTITIONED else blank
+        written = self._write(name, target, self._regrouped(target, rows), "overwrite").rows
         starts_over = target is blank if written else not (current and keep_if_empty)
         if starts_over:
             self._define(name, blank)
         return written
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL over the tables, binding `:name` parameters from `args`."""
+        """Run Spark SQL over the tables, binding `:name` parameters from `args`.
+
+        A table that is partitioned by the hour, day or month of a time shows that as one more
+        column, such as `observed_at_day`. A filter on it leaves the other partitions unopened.
+        """
         mentioned = set(re.findall(r"\w+", text.lower()))
         with _VIEWS_IN_USE, ExitStack() as views:
             for name in self.names():
                 if name.lower() in mentioned:
-                    self.read(name).createOrReplaceTempView(name)
+                    self._view(name).createOrReplaceTempView(name)
                     views.callback(self.spark.catalog.dropTempView, name)
             return self.spark.sql(text, args=dict(args or {}))
 
     def describe(self, *names: str) -> DataFrame:
-        """List the columns and types of the named tables, or of all tables."""
+        """List the columns and types that SQL sees in the named tables, or in all tables."""
+        definitions = {name: self._definition(name) for name in names or self.names()}
         columns = [
             (name, position, column.name, column.dataType.simpleString())
-            for name in names or self.names()
-            for position, column in enumerate(self._definition(name).schema, start=1)
+            for name, table in definitions.items()
+            for position, column in enumerate(filter(None, [*table.schema, table.period]), start=1)
         ]
         return literal_frame(
             self.spark, columns, "table_name string, position int, column_name string, type string"
@@ -231,31 +316,58 @@ class Warehouse:
             self.spark, sizes, "table_name string, row_count bigint, column_count int"
         )
 
+    def _view(self, name: str) -> DataFrame:
+        files = self.files(name)
+        schema, period = files.definition.schema, files.definition.period
+        if period is None:
+            return self.read(name)
+        shown = files.read().withColumnRenamed(HIDDEN_PARTITION, period.name)
+        return shown.to(StructType([*schema, period]))
+
+    def _regrouped(self, definition: Definition, rows: DataFrame) -> DataFrame:
+        place = definition.partition()
+        if definition.key_buckets:
+            place = F.struct(place, definition.key_buckets.bucket())
+        elif definition.partition_by == UNPARTITIONED:
+            return rows
+        placed = rows.withColumn(HIDDEN_PARTITION, place)
+        # With spare slots few partitions collide in one task, and empty slots cost no task.
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SLOTS)
+        return placed.hint("rebalance", slots, HIDDEN_PARTITION).drop(HIDDEN_PARTITION)
+
+    def _move(self, name: str, definition: Definition, rows: DataFrame) -> int:
+        moved = self._in_new_folder(name, definition)
+        moved = replace(moved, generations={} if moved.versioning else None)
+        if moved.base_buckets:
+            moved = replace(moved, base_buckets=self.files(name).buckets_needed())
+            written = self._write(name, moved, rows, "base")
+        else:
+            written = self._write(name, moved, self._regrouped(moved, rows))
+        self._define(name, moved)
+        return written.rows
+
     def _write(
-        self, name: str, definition: Definition, rows: DataFrame, mode: str = "append"
-    ) -> int:
-        # Counting in the writing stage stays exact when earlier stages have to be recomputed.
-        written, partition = Observation(), definition.partition_column
-        rows = rows.observe(written, F.count("*").alias("rows")).to(definition.schema)
-        if partition == HIDDEN_PARTITION:
-            rows = rows.withColumn(partition, definition.partition())
-        if definition.sort_by:
-            rows = rows.sortWithinPartitions(partition, *definition.sort_by)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        # Writes would otherwise share a staging folder, and commit a killed job's files as well.
-        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.parquet(f"{self.root}/{definition.folder}", mode=mode, partitionBy=partition)
-        rows_taken = written.get["rows"]
-        log.info("Table %s took %d rows", name, rows_taken)
-        return rows_taken
+        self,
+        name: str,
+        definition: Definition,
+        rows: DataFrame,
+        mode: str = "append",
+        token: str | None = None,
+    ) -> Written:
+        written = TableFiles(self.spark, self.root, definition).write(rows, mode, token)
+        log.info("Table %s took %d rows in %s", name, written.rows, definition.folder)
+        return written
 
     def _in_new_folder(self, name: str, definition: Definition) -> Definition:
         """Lay a table out in a folder that nothing has used yet."""
-        if HIDDEN_PARTITION in map(str.lower, definition.schema.names):
-            raise ValueError(f"The column name {HIDDEN_PARTITION} is reserved for the partitions.")
+        if clashes := layouts.RESERVED & set(map(str.lower, definition.schema.names)):
+            raise ValueError(f"The column name {min(clashes)} is reserved for the table's layout.")
         claims = self._definition_path(name), f"{self.root}/{name}"
         is_taken = any(filesystem.exists(self.spark, path) for path in claims)
-        return replace(definition, folder=f"{name}-{uuid.uuid4().hex[:8]}" if is_taken else name)
+        return replace(definition, folder=f"{name}-{_new_token()}" if is_taken else name)
+
+    def _unused_path(self, name: str) -> str:
+        return f"{self._definition_path(name).removesuffix('.json')}.unused"
 
     def _definition_path(self, name: str) -> str:
         if not _TABLE_NAME.fullmatch(name):
@@ -275,9 +387,16 @@ class Warehouse:
         return definition
 
     def _define(self, name: str, definition: Definition) -> None:
+        before = self._find(name)
         if name in self._unpublished:
             self._unpublished[name] = definition
-            return
-        if self.exists(name):
-            log.info("Table %s moves; its old files stay in %s", name, self.location(name))
-        filesystem.write_text(self.spark, self._definition_path(name), definition.to_json())
+        else:
+            filesystem.write_text(self.spark, self._definition_path(name), definition.to_json())
+        if before and (given_up := before.folders_given_up(definition)):
+            log.info("Table %s moves; its old files stay in %s/%s", name, self.root, given_up[0])
+            noted = filesystem.read_text(self.spark, self._unused_path(name)).splitlines()
+            filesystem.write_text(self.spark, self._unused_path(name), "\n".join(noted + given_up))
+
+
+def _new_token() -> str:
+    return uuid.uuid4().hex[:12]

@@ -50,6 +50,12 @@ def settings(spark) -> Iterator:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(settings) -> None:
+    """Plan as on a cluster: no table is small enough to broadcast, and shuffles are wide."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+
+
 @pytest.fixture(scope="session")
 def on_every_input(spark, tmp_path_factory) -> Callable:
     """Run a check on sample, awkward and empty landing folders, side by side to save time."""

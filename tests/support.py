@@ -15,7 +15,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +103,42 @@ def executed_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a frame and count the rows that all its shuffles wrote."""
+
+    def under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return under(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return under(node.plan())
+        is_shuffle, children = kind == "ShuffleExchangeExec", node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(under(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return under(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """List `shuffled_rows` for every frame that a block writes, to a table or to scratch."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def measured(writer, *args, **options):
+        counts.append(shuffled_rows(writer._df))
+        return write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured):
+        yield counts
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable, so that a job that opens one fails."""
+    spoiled = [file.write_text("deliberately corrupted for the test") for file in files]
+    assert spoiled
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """List the Parquet files under a folder. Spark never reuses a file's name."""
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))

@@ -121,7 +121,9 @@ class TestStore:
             with stop_before_write(warehouse, LEDGER), pytest.raises(Stopped):
                 step()
             step()
-        assert column(warehouse.sizes(), "row_count") == [1, 1, 1]
+        # The chunk has a posting for each of its two words, and one in the list of all chunks.
+        sizes = {TRANSCRIPTS: 1, LEDGER: 1, INDEX: 1, store.index.postings: 3}
+        assert dict(rows(warehouse.sizes(), "table_name", "row_count")) == sizes
         assert rows(store.listing(), "embedded", "chunks") == [(True, 1)]
 
     def test_a_recording_without_its_text_stays_pending(self, store, warehouse, listings):

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.web_events import VISITOR
 from tallyhouse.streaming import runner
-from tallyhouse.warehouse.layouts import Versioning, by_hour
+from tallyhouse.warehouse.compaction import STREAMING, upsert
+from tallyhouse.warehouse.layouts import Versioning, by_day, by_hour
 from tallyhouse.warehouse.store import Warehouse
 
 ACTIVE_VISITORS, LIVE_VISITORS = "active_visitors", "live_visitors"
@@ -54,18 +55,26 @@ def start_live_visitors(
 ) -> StreamingQuery:
     """Keep `live_visitors` current from a feed in order of `landed_at`, with bounded state.
 
-    A window takes the events that land before it closes, `lateness` after its end.
+    A window takes the events that land before it closes, `lateness` after its end. The table is
+    partitioned by day, and once updates have moved on from a day it holds only its final counts.
     """
     counts = live_active_visitors(feed, lateness, window, slide, arrival="landed_at")
     # A window's count only ever grows, so it serves as its own version.
-    warehouse.create(LIVE_VISITORS, counts.schema, versioning=Versioning(_GROUP, ["active_users"]))
+    growing = Versioning(_GROUP, ["active_users"])
+    warehouse.create(LIVE_VISITORS, counts.schema, by_day("window_start"), versioning=growing)
 
     def store(changed: DataFrame, _: int) -> None:
-        warehouse.append(LIVE_VISITORS, changed)
+        upsert(warehouse, LIVE_VISITORS, changed, STREAMING)
 
     return runner.start(warehouse, LIVE_VISITORS, counts, store, interval, output_mode="update")
 
 
+def current_window(warehouse: Warehouse) -> DataFrame:
+    """Give the counts of the latest window in `live_visitors`. Only its day is opened."""
+    today = warehouse.read(LIVE_VISITORS, warehouse.partitions(LIVE_VISITORS)[-1:])
+    return today.filter(F.col("window_start") == today.agg(F.max("window_start")).scalar())
+
+
 def live_active_visitors(
     events: DataFrame,
     lateness: str,

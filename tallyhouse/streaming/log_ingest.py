@@ -36,8 +36,9 @@ def start_log_ingest(
     """Store each request that landed at most `max_delay` after it was made.
 
     Lateness is a property of the row, not of the order of arrival. Copies share their time, so a
-    batch looks for them only in its own partitions and span of time. The rows that each batch
-    received and refused are recorded in `activity_log_batches`.
+    batch looks for them only in its own partitions and span of time. Its ids filter that scan, so
+    of the stored rows only the copies are shuffled. The rows that each batch received and refused
+    are recorded in `activity_log_batches`.
     """
     warehouse.create(LOG_TABLE, requests.drop(EVENT_MONTH).schema, partition_by)
     counts, once = StructType.fromDDL(_BATCH_SCHEMA), Versioning(["batch_id"], ["received"])
@@ -53,8 +54,9 @@ def start_log_ingest(
             *[F.unix_micros(end(F.when(on_time, time))) for end in (F.min, F.max)],
         ).first()
         in_span = time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
-        stored = warehouse.read(LOG_TABLE, touched).filter(in_span)
-        added = append_distinct(warehouse, LOG_TABLE, batch.filter(on_time), ["id"], stored)
+        accepted = batch.filter(on_time)
+        copies = warehouse.lookup(LOG_TABLE, accepted.select("id"), touched).filter(in_span)
+        added = append_distinct(warehouse, LOG_TABLE, accepted, ["id"], copies)
         report = literal_frame(warehouse.spark, [(batch_id, received, too_late)], _BATCH_SCHEMA)
         warehouse.append(BATCH_TABLE, report, regroup=False)
         log.info("Batch %d: %d received, %d too late, %d new", batch_id, received, too_late, added)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.scratch import cached
@@ -13,6 +15,15 @@ from tallyhouse.session import configure
 from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse
 
+# State lies in RocksDB instead of on the heap, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def start(
     warehouse: Warehouse,
@@ -32,13 +43,23 @@ def start(
         apply_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(run_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A stream copies them as it starts."""
+    with _STARTING:
+        lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,24 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import filesystem
 from tallyhouse.sources.landing import Landing
-from tallyhouse.streaming import active_visitors, cap_alerts, log_ingest, meeting_notices
+from tallyhouse.streaming import (
+    active_visitors,
+    cap_alerts,
+    current_visitors,
+    log_ingest,
+    meeting_notices,
+)
 from tallyhouse.streaming.ux_snapshots import start_ux_snapshots
-from tests.support import column, data_files, land, rows, stop_before_write, utc
+from tests.support import (
+    column,
+    data_files,
+    land,
+    rows,
+    shuffles_of_writes,
+    spoil,
+    stop_before_write,
+    utc,
+)
 
 
 @pytest.fixture
@@ -56,6 +71,27 @@ def visit(visitor, minute):
     return {"user_pseudo_id": visitor, "event_timestamp": minute * 60_000_000}
 
 
+def at_minute(minute):
+    return utc("1970-01-01") + timedelta(minutes=minute)
+
+
+def landed(visitor, minute, arrival, country=None):
+    return {**visit(visitor, minute), "landed_at": at_minute(arrival), "country": country}
+
+
+def test_a_late_row_does_not_make_a_batch_shuffle_the_stored_day(feed, warehouse, as_if_large):
+    start = log_ingest.start_log_ingest
+    feed(start, "activity_logs", [unlock(2 * n, f"06-01T{n % 24:02}:00") for n in range(20_000)])
+    late_copy, late_row = unlock(0, "06-01T00:00"), unlock(1, "06-01T00:00")
+    batch = [late_copy, late_row, *(unlock(n, "06-01T23:30") for n in range(50_000, 50_498))]
+
+    with shuffles_of_writes() as shuffles:
+        feed(start, "activity_logs", batch)
+
+    assert len(batch) <= sum(shuffles) < 3 * len(batch)
+    assert warehouse.read(log_ingest.LOG_TABLE).count() == 20_499
+
+
 def test_the_log_keeps_old_rows_once_and_counts_the_too_late(feed, warehouse):
     start, day = log_ingest.start_log_ingest, timedelta(days=1)
     feed(start, "activity_logs", [unlock(1, "06-01T00:00")] * 2)
@@ -123,10 +159,6 @@ def test_live_counts_ignore_only_what_is_behind_the_watermark(spark, tmp_path):
 
 
 def test_live_windows_close_by_arrival_and_are_then_released(feed, warehouse):
-    def landed(visitor, minute, arrival):
-        landed_at = utc("1970-01-01") + timedelta(minutes=arrival)
-        return {**visit(visitor, minute), "landed_at": landed_at}
-
     start, name = active_visitors.start_live_visitors, "web_event_feed"
     feed(start, name, [landed("a", 100, 100), landed("ahead", 9_000, 100)])
     second = [landed("a", 101, 101), landed("b", 100, 170), landed("c", 100, 190)]
@@ -139,6 +171,45 @@ def test_live_windows_close_by_arrival_and_are_then_released(feed, warehouse):
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3, 3]
 
 
+def test_the_current_window_is_read_from_one_day_among_a_thousand_windows(spark, feed, warehouse):
+    start, name = active_visitors.start_live_visitors, "web_event_feed"
+    table = active_visitors.LIVE_VISITORS
+    feed(start, name, [landed("a", minute, minute) for minute in range(20, 10_050, 10)])
+    feed(start, name, [landed("b", 10_040, 10_041)])
+    query = feed(start, name, [landed(visitor, 10_400, 10_400, "PT") for visitor in "abc"])
+
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    final = warehouse.read(table)
+    stored = spark.read.option("recursiveFileLookup", True).parquet(*final.inputFiles())
+    assert stored.count() == final.count() == 1_008
+    spoil(file for file in data_files(warehouse.root) if "1970-01-08" not in str(file))
+    assert rows(active_visitors.current_window(warehouse)) == [
+        (at_minute(10_400), at_minute(10_430), "PT", 3)
+    ]
+
+
+@pytest.mark.parametrize("stop_at", [current_visitors.ANSWERS, current_visitors.RECENT])
+def test_the_present_count_spans_midnight_and_releases_old_visitors(feed, warehouse, stop_at):
+    start, name = current_visitors.start_current_visitors, "web_event_feed"
+    first = [landed("old", 1_405, 1_405), landed("a", 1_430, 1_431, "PT")]
+    feed(start, name, [*first, landed("ahead", 1_433, 1_432)])
+    second = [landed("b", 1_420, 1_435), landed("a", 1_445, 1_445, "ES"), landed(None, 0, 1_450)]
+    feed(start, name, second, stop_at=stop_at)
+
+    yesterday = [(False, "PT", 1), (False, None, 1), (True, None, 2)]
+    today = [(False, "ES", 1), (False, "PT", 1), (True, None, 1)]
+    assert rows(current_visitors.last_answer_of_each_day(warehouse)) == [
+        *((at_minute(1_435), *row) for row in yesterday),
+        *((at_minute(1_450), *row) for row in today),
+    ]
+
+    feed(start, name, [landed("late", 1_000, 1_600)])
+    spoil(file for file in data_files(warehouse.root) if "1970-01-01" in str(file))
+    assert rows(current_visitors.visitors_now(warehouse)) == [(at_minute(1_600), True, None, 0)]
+    assert column(warehouse.read(current_visitors.RECENT, ["0"]), "user_pseudo_id") == [None]
+
+
 def test_a_replayed_payload_doubles_nothing(feed, warehouse):
     groups = [{"metricName": name, "information": [{}, {}]} for name in ("Traffic", "OS", "Device")]
     payload = {"payload_id": 1, "report": "ux", "fetched_at": utc("2025-01-01")}

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse import filesystem
+from tallyhouse.sources.csv_splitting import splittable
 
 # RFC 4180 quoting. Spark's default escapes with backslashes, which other tools misread.
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Reader options that change where a record ends, or which files and lines hold any.
+_LAYOUT_OPTIONS = set("""
+    charset comment encoding escape header linesep multiline quote modifiedafter modifiedbefore
+    pathglobfilter recursivefilelookup
+""".split())
 _NEEDS_QUOTES = r'[",\r\n]|^\s*$'
 # The low bits of `monotonically_increasing_id` count the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -27,15 +33,24 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header, inferring the column types unless a schema is given.
 
-    Values may span lines, so a file is read by one task. For huge files without such values,
-    pass `multiLine=False`.
+    Values may span lines, and a large file is still read by many tasks. That takes a pass over it
+    first, which `multiLine=False` spares if you know that none does. With options that change the
+    quoting or the lines, each file is one task.
     """
     defaults = {**_CSV_DIALECT, "multiLine": True, "inferSchema": schema is None}
+    given = {name.lower(): value for name, value in options.items()}
+    separator = given.get("sep", given.get("delimiter", ","))
+    if len(separator) == 1 and not _LAYOUT_OPTIONS & given.keys():
+        source, defaults["multiLine"] = splittable(spark, path, separator)
+        path, defaults["recursiveFileLookup"] = source, source != path
     return spark.read.options(**defaults).options(**options).csv(path, schema=schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read JSON Lines or one JSON array per file, inferring types unless a schema is given."""
+    """Read JSON Lines or one JSON array per file, inferring types unless a schema is given.
+
+    Lines are split over many tasks. An array is read by one, so land large data as lines.
+    """
     before_first_object = spark.read.option("lineSep", "{").text(path).first()
     holds_arrays = before_first_object is not None and "[" in before_first_object.value
     return spark.read.json(path, schema=schema, multiLine=holds_arrays, mode="FAILFAST")

@@ -7,26 +7,35 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.plans import all_plans
+from tallyhouse.plans.inputs import table
+from tallyhouse.reports import web_requests
 from tallyhouse.session import build_session
 from tallyhouse.sources import document_fields
 from tallyhouse.sources.landing import Landing
-from tallyhouse.streaming.active_visitors import start_active_visitors, start_live_visitors
+from tallyhouse.streaming.active_visitors import (
+    current_window,
+    start_active_visitors,
+    start_live_visitors,
+)
 from tallyhouse.streaming.cap_alerts import start_cap_alerts
+from tallyhouse.streaming.current_visitors import MINUTES, start_current_visitors, visitors_now
 from tallyhouse.streaming.log_ingest import start_log_ingest
 from tallyhouse.streaming.meeting_notices import start_meeting_notices
 from tallyhouse.streaming.ux_snapshots import start_ux_snapshots
-from tallyhouse.sync import daily, logs, web_exports
+from tallyhouse.sync import action_items, daily, integrity, logs, search_entries, web_exports
 from tallyhouse.sync.history import HISTORY, backfill_by_day, refresh_monthly_snapshots
+from tallyhouse.sync.task_history import extend_status_history
 from tallyhouse.transcripts.answers import generate_answers, quote_answers
 from tallyhouse.transcripts.embedding import DEFAULT_EMBEDDER, named_embedder
 from tallyhouse.transcripts.index import SpeakerIndex
+from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.rendering import usable_listings
 from tallyhouse.transcripts.store import TranscriptStore
 from tallyhouse.warehouse import exports, loads, merges
@@ -41,6 +50,7 @@ _STREAMS = {
     "cap-alerts": (start_cap_alerts, "activity_logs"),
     "visitors": (start_active_visitors, "web_events"),
     "live-visitors": (start_live_visitors, "web_event_feed"),
+    "current-visitors": (start_current_visitors, "web_event_feed"),
     "ux": (start_ux_snapshots, "report_payloads"),
     "webhooks": (start_meeting_notices, "webhook_deliveries"),
 }
@@ -76,6 +86,11 @@ class _Call(argparse.Namespace):
     def secret(self) -> str | None:
         return self.secret_file and self.secret_file.read_text()
 
+    @property
+    def criteria(self) -> MeetingFilter:
+        people = self.recorded_by, self.team, self.invitee_domain
+        return MeetingFilter(self.after, self.before, *people, self.attendance)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -156,6 +171,27 @@ def _compact(call: _Call) -> str:
     return f"Kept {merges.compact(call.warehouse, call.table)} rows; {old} is no longer used."
 
 
+def _unused(call: _Call) -> str:
+    """List the folders that compactions and rebuilds have left behind, for you to remove."""
+    warehouse = call.warehouse
+    return "\n".join(path for name in warehouse.names() for path in warehouse.unused_folders(name))
+
+
+def _audit(call: _Call) -> DataFrame:
+    """Look for orphans and repeated business keys, and store the offending rows."""
+    return integrity.audit(call.warehouse).orderBy("kind", "table_name", "column_name")
+
+
+def _task_history(call: _Call) -> int:
+    """Extend the history of each task's spells in the statuses of the workflow."""
+    return extend_status_history(call.warehouse, call.landing.read("task_payloads"))
+
+
+def _unpack_searches(call: _Call) -> dict[str, int]:
+    """Store every domain that the synced price searches asked for as a row of its own."""
+    return search_entries.unpack_searches(call.warehouse, call.warehouse.read("activity_logs"))
+
+
 def _query(call: _Call) -> DataFrame:
     """Run Spark SQL over the tables."""
     return call.warehouse.sql(call.sql)
@@ -214,9 +250,64 @@ def _typed_like(default: object, text: str) -> object:
         return text
     if isinstance(default, tuple):
         return tuple(filter(None, text.split(",")))
+    if isinstance(default, datetime):
+        return _moment(text)
     return getattr(type(default), "fromisoformat", type(default))(text)
 
 
+def _moment(text: str) -> datetime:
+    """Read an ISO time. Without a zone it is UTC, like every other time here."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _traffic_report(call: _Call) -> DataFrame:
+    """Report web traffic by any dimensions, over an explicit or relative range."""
+    return _made_to_order(call, web_requests.TrafficRequest, metrics=["sessions"])
+
+
+def _search_report(call: _Call) -> DataFrame:
+    """Report search performance by any dimensions and filters, or overall."""
+    return _made_to_order(call, web_requests.SearchRequest, filters=call.filter)
+
+
+def _made_to_order(call: _Call, kind: type[web_requests.Request], **fields) -> DataFrame:
+    given = {"metrics": call.metric, "start": call.start, "end": call.end, "limit": call.limit}
+    fields |= {name: value for name, value in given.items() if value is not None}
+    source = table(call.spark, call.data_dir, kind.reads)
+    return web_requests.answer(kind(call.by, **fields), source, call.as_of).orderBy("rank")
+
+
+def _web_requests(call: _Call) -> DataFrame | None:
+    """Answer a JSON file of named traffic and search requests."""
+    requests = web_requests.parse_requests(Path(call.path).read_text(encoding="utf-8"))
+    result = all_plans()["web_report_requests"](call.spark, call.data_dir, call.as_of, requests)
+    return result.write.parquet(call.output) if call.output else result.orderBy(result.columns[:3])
+
+
+def _list_meetings(call: _Call) -> DataFrame:
+    """List the meetings that meet all the given criteria, newest first."""
+    extras = call.with_transcript, call.with_action_items
+    chosen = select_meetings(call.landing.read("meetings"), {"asked": call.criteria}, *extras)
+    return chosen.drop("selection").orderBy("created_at", "recording_id", ascending=False)
+
+
+def _queue_actions(call: _Call) -> str:
+    """Queue the new action items of the meetings that meet all the given criteria."""
+    listings = call.landing.read("meetings")
+    return f"Queued {action_items.queue_action_items(call.warehouse, listings, call.criteria)}."
+
+
+def _visitors_now(call: _Call) -> DataFrame:
+    """Show who is on the site, as the current-visitors stream last saw it."""
+    return visitors_now(call.warehouse).orderBy("is_total", "active_users", ascending=False)
+
+
+def _live_window(call: _Call) -> DataFrame:
+    """Show the latest window of the live-visitors stream."""
+    return current_window(call.warehouse).orderBy("active_users", ascending=False)
+
+
 def _plans(_: _Call) -> str:
     """List the plans."""
     return "\n".join(f"{name:30}{plan.__doc__}" for name, plan in all_plans().items())
@@ -269,6 +360,8 @@ def _stream(call: _Call) -> None:
     options = {"interval": call.interval}
     if start is start_meeting_notices:
         options["secret"] = call.secret
+    if start is start_current_visitors:
+        options["minutes"] = call.minutes
     stream = call.landing.stream(raw_input, call.files_per_batch)
     start(call.warehouse, stream, **options).awaitTermination()
 
@@ -303,7 +396,21 @@ def _parser() -> argparse.ArgumentParser:
         "--no-replace": {**flag, "help": "fail if the table exists"},
         "--days": {"type": int, "help": "keep only the last days"},
         "--lookback-days": {"type": int, "help": "also pick up rows up to this late"},
-        "--limit": {"type": int, "help": "documents per collection"},
+        "--limit": {"type": int, "help": "rows per report, or documents per collection"},
+        "--by": {**repeatable, "help": "a dimension"},
+        "--metric": {"action": "append", "help": "a metric; the first one ranks the rows"},
+        "--filter": {**repeatable, "nargs": 3, "metavar": ("DIMENSION", "OPERATOR", "TEXT")},
+        "--start": {"help": "the first day: a date, today, yesterday or such as 7daysAgo"},
+        "--end": {"help": "the last day, in the same forms"},
+        "--after": {"type": _moment, "help": "an exclusive bound on the meeting's time"},
+        "--before": {"type": _moment, "help": "an exclusive bound on the meeting's time"},
+        "--recorded-by": repeatable,
+        "--team": repeatable,
+        "--invitee-domain": repeatable,
+        "--attendance": {"choices": ("any", "internal", "external"), "default": "any"},
+        "--with-transcript": flag,
+        "--with-action-items": flag,
+        "--minutes": {"type": int, "default": MINUTES, "help": "how long a visitor counts as here"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--interval": {"help": 'such as "1 minute"'},
         "--files-per-batch": {"type": int},
@@ -328,12 +435,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_tables, "warehouse_dir")
     command(_describe, "warehouse_dir table")
     command(_compact, "warehouse_dir table")
+    command(_unused, "warehouse_dir")
+    command(_audit, "warehouse_dir")
+    command(_task_history, "landing_dir warehouse_dir")
+    command(_unpack_searches, "warehouse_dir")
     command(_query, "warehouse_dir sql")
     command(_load, "warehouse_dir table path --format --no-replace")
     command(_export, "warehouse_dir table_or_sql path --format")
     command(_export_documents, "landing_dir path --limit --collection --only-format")
     command(_plans, "")
     command(_report, "plan data_dir --as-of --set --secret-file --output")
+    command(_traffic_report, "data_dir as_of --by --metric --start --end --limit")
+    command(_search_report, "data_dir as_of --by --metric --start --end --limit --filter")
+    command(_web_requests, "data_dir as_of path --output")
+    criteria = "--after --before --recorded-by --team --invitee-domain --attendance"
+    command(_list_meetings, f"landing_dir {criteria} --with-transcript --with-action-items")
+    command(_queue_actions, f"landing_dir warehouse_dir {criteria}")
     command(_transcripts, "landing_dir warehouse_dir --force --embedder")
     command(_transcript_status, "warehouse_dir")
     command(_list_transcripts, "warehouse_dir")
@@ -341,5 +458,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_ask, "warehouse_dir question --hits --embedder --model")
     command(_index_speakers, "landing_dir warehouse_dir --embedder")
     command(_who, "warehouse_dir question --hits --speaker --embedder")
-    command(_stream, "job landing_dir warehouse_dir --interval --files-per-batch --secret-file")
+    pace = "--interval --files-per-batch"
+    command(_stream, f"job landing_dir warehouse_dir {pace} --secret-file --minutes")
+    command(_visitors_now, "warehouse_dir")
+    command(_live_window, "warehouse_dir")
     return parser

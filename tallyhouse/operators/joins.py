@@ -34,6 +34,18 @@ def left_join_to_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
     return union_all([rows.join(many, key), alone])
 
 
+def in_tiles(
+    rows: DataFrame, keys: Sequence[str], own: tuple[str, int], other: tuple[str, int]
+) -> DataFrame:
+    """Put each row in one of its own side's blocks, once for every block of the other side.
+
+    A side is the name of the column for its block, and the number of blocks.
+    """
+    return rows.withColumn(own[0], F.pmod(F.hash(*keys), F.lit(own[1]))).withColumn(
+        other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))
+    )
+
+
 def join_as_of(
     rows: DataFrame, points: DataFrame, keys: Sequence[str], at: str, point_time: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.joins import in_tiles, join_groups
 from tallyhouse.operators.ranking import first_per_group, top_per_group
 
 # Scores are compared to nine decimals, so that float noise never decides between equal ones.
@@ -86,9 +86,9 @@ def nearest_exact(
     query_side = ("_query_block", math.ceil(queries.count() / query_block))
     item_side = ("_item_block", max(1, math.ceil(items.count() / item_block)))
     grid = (query_side[0], item_side[0])
-    tiles = _tiled(items.select(*item_keys, "vector"), item_keys, item_side, query_side)
+    tiles = in_tiles(items.select(*item_keys, "vector"), item_keys, item_side, query_side)
     candidates = (
-        _tiled(queries, [query_key], query_side, item_side)
+        in_tiles(queries, [query_key], query_side, item_side)
         .groupBy(*grid)
         .cogroup(tiles.groupBy(*grid))
         .applyInArrow(best_in_block, scored_schema(tiles))
@@ -151,15 +151,6 @@ def nearest_approximate(
     return top_per_group(candidates, ["id"], [F.desc("score"), "neighbour_id"], limit)
 
 
-def _tiled(
-    rows: DataFrame, keys: Sequence[str], own: tuple[str, int], other: tuple[str, int]
-) -> DataFrame:
-    """Put each row in one of its own side's blocks, once for every block of the other side."""
-    return rows.withColumn(own[0], F.pmod(F.hash(*keys), F.lit(own[1]))).withColumn(
-        other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))
-    )
-
-
 def _polytope_hashes(size: int, bits: int, tables: int, seed: int) -> Column:
     """Hash `vector` once per table, to `bits` and the fine bits after them.
 

@@ -81,6 +81,29 @@ def with_position(
     )
 
 
+def with_running(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    segment: Column,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Replace columns by their sum or maximum over the group so far. The order must be total."""
+    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    rows, segments = frame.withColumn("_segment", segment), [*keys, "_segment"]
+    earlier = Window.partitionBy(*keys).orderBy("_segment")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(fold(name).over(earlier).alias(name) for name, fold in folds.items()))
+    totals = rows.groupBy(segments).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+    inside, carried = Window.partitionBy(segments).orderBy(*order), F.col("_carried")
+    running = {name: F.zeroifnull(carried[name]) + F.sum(name).over(inside) for name in sums}
+    running |= {name: F.greatest(carried[name], F.max(name).over(inside)) for name in maxima}
+    joined = join_groups(rows, totals.select(*segments, before.alias("_carried")), segments)
+    return joined.withColumns(running).drop("_segment", "_carried")
+
+
 def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each group's exact median of a finite number; groups without values have no row.
 

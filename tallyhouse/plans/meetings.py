@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.neighbours import nearest_approximate
 from tallyhouse.plans.inputs import table
 from tallyhouse.sources.webhooks import verify_deliveries
+from tallyhouse.sync.action_items import QUEUE, queue_action_items
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.transcripts import answers, rendering
 from tallyhouse.transcripts.chunking import chunk
@@ -48,6 +49,24 @@ def meeting_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_meetings(listings, STANDARD_SELECTIONS, include_action_items=True)
 
 
+def meeting_action_tasks(
+    spark: SparkSession,
+    data_dir: str,
+    after: datetime | None = datetime(2025, 1, 10, tzinfo=timezone.utc),
+    before: datetime | None = None,
+    recorded_by: Sequence[str] = (),
+    teams: Sequence[str] = ("Sales", "Product", "Support"),
+    invitee_domains: Sequence[str] = (),
+    attendance: str = "external",
+) -> DataFrame:
+    """The board's queue, once the action items of the chosen meetings are in it."""
+    criteria = MeetingFilter(after, before, recorded_by, teams, invitee_domains, attendance)
+    warehouse = Warehouse.temporary(spark)
+    for run in split_into_runs(table(spark, data_dir, "meetings"), "fetch_id"):
+        queue_action_items(warehouse, run, criteria)
+    return warehouse.read(QUEUE)
+
+
 def webhook_verification(
     spark: SparkSession, data_dir: str, secret: str | None = None
 ) -> DataFrame:
@@ -91,11 +110,13 @@ def transcript_index(
 
 def transcript_forced_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's state after a forced sync has brought its later edits into the index."""
-    store = TranscriptStore(Warehouse.temporary(spark))
-    for force in (False, True):
-        store.sync(table(spark, data_dir, "meetings"), force)
-        store.embed()
-    return store.listing()
+    return _synced_again(spark, data_dir).listing()
+
+
+def transcript_search_after_resync(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """The chunks closest to each question, once edited recordings have replaced their old ones."""
+    questions = table(spark, data_dir, "transcript_questions")
+    return _synced_again(spark, data_dir).index.search(questions, limit)
 
 
 def transcript_index_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,5 +190,13 @@ def approx_vector_neighbours(spark: SparkSession, data_dir: str, size: int = 64)
     return neighbours.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "score")
 
 
+def _synced_again(spark: SparkSession, data_dir: str) -> TranscriptStore:
+    store = TranscriptStore(Warehouse.temporary(spark))
+    for force in (False, True):
+        store.sync(table(spark, data_dir, "meetings"), force)
+        store.embed()
+    return store
+
+
 def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendering.render(rendering.usable_listings(table(spark, data_dir, "meetings")))

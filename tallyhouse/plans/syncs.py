@@ -6,7 +6,7 @@ They are dry runs: the way to see what a sync makes of some input without touchi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import union_labelled
+from tallyhouse.plans.inputs import table
+from tallyhouse.reports.searches import demand_by_domain
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import ux
 from tallyhouse.sources.documents import COLLECTIONS
 from tallyhouse.sources.landing import Landing
@@ -22,8 +25,16 @@ from tallyhouse.sources.web_reports import RANGE, SEARCH_METRICS, SEARCH_REPORTS
 from tallyhouse.sync.backlog import split_into_runs
 from tallyhouse.sync.daily import inventory, sync_sources
 from tallyhouse.sync.documents import sync_documents
-from tallyhouse.sync.history import MONTHLY_SNAPSHOTS, refresh_monthly_snapshots
-from tallyhouse.sync.logs import LOGS, stored_days, sync_log
+from tallyhouse.sync.history import (
+    HISTORY,
+    MONTHLY_SNAPSHOTS,
+    backfill_by_day,
+    refresh_monthly_snapshots,
+)
+from tallyhouse.sync.integrity import AUDITED_LOGS, audit
+from tallyhouse.sync.logs import LOGS, stored_days, sync_log, sync_logs
+from tallyhouse.sync.search_entries import SEARCH_ENTRIES, unpack_searches
+from tallyhouse.sync.task_history import SPELLS, extend_status_history
 from tallyhouse.sync.tasks import ATTACHMENTS, COMMENTS, TASKS, run_counts, sync_tasks
 from tallyhouse.sync.ux import copy_ux_tables, sync_ux
 from tallyhouse.sync.web_reports import sync_search, sync_traffic
@@ -37,6 +48,13 @@ _MAIN_COLUMNS = """
     cancel_at_period_end start_date canceled_at created_at
 """.split()
 _DEFAULTED_COLUMNS = "id balance is_publisher amount currency cancel_at_period_end price".split()
+_MONTHLY_TRAFFIC = """
+    SELECT site, date_month AS month, count(*) AS days, sum(sessions) AS sessions,
+           sum(pageviews) AS pageviews
+    FROM traffic_daily
+    WHERE date_month >= :since
+    GROUP BY site, date_month
+"""
 
 
 def warehouse_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +64,22 @@ def warehouse_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(warehouse).dropna(subset="source")
 
 
+def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphans along every join path and the repeats of every business key, after a sync."""
+    warehouse, landing = Warehouse.temporary(spark), Landing(spark, data_dir)
+    sync_logs(warehouse, landing, AUDITED_LOGS)
+    sync_documents(warehouse, landing.read("app_documents"))
+    sync_tasks(warehouse, landing.read("task_payloads"), with_children=False)
+    return audit(warehouse)
+
+
+def searched_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users checked each pasted domain, and what prices they were quoted for it."""
+    warehouse = Warehouse.temporary(spark)
+    unpack_searches(warehouse, table(spark, data_dir, "activity_logs"))
+    return demand_by_domain(warehouse.read(SEARCH_ENTRIES))
+
+
 def log_sync_with_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The stored logs per day, had each past sync also looked back for rows that landed late."""
     warehouse, landing = Warehouse.temporary(spark), Landing(spark, data_dir)
@@ -66,6 +100,18 @@ def catalogue_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read(MONTHLY_SNAPSHOTS)
 
 
+def ordered_domain_history(
+    spark: SparkSession, data_dir: str, buyer: str = "feed@bulkbuyer.example"
+) -> DataFrame:
+    """All history of the domains that one buyer ordered, looked up in the backfilled table."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.exists(HISTORY):
+        warehouse = Warehouse.temporary(spark)
+        backfill_by_day(warehouse, table(spark, data_dir, HISTORY))
+    orders = table(spark, data_dir, "purchase_orders").filter(F.col("buyer_email") == buyer)
+    return warehouse.lookup(HISTORY, materialize(orders.select("domain").distinct(), "domains"))
+
+
 def document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten document collections as typed tables, stacked on their main columns."""
     warehouse = Warehouse.temporary(spark)
@@ -100,12 +146,32 @@ def task_children_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments and attachments of the accepted task fetches."""
     warehouse = _synced_in_runs(spark, data_dir, "task_payloads", sync_tasks)
     children = {
-        kind: warehouse.read(table).withColumnRenamed(f"{kind}_id", "child_id")
-        for kind, table in {"comment": COMMENTS, "attachment": ATTACHMENTS}.items()
+        kind: warehouse.read(name).withColumnRenamed(f"{kind}_id", "child_id")
+        for kind, name in {"comment": COMMENTS, "attachment": ATTACHMENTS}.items()
     }
     return union_labelled(children, "kind").drop("synced_at", "fetch_id", "list_position")
 
 
+def task_sync_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest run makes of the tasks that it fetched, on top of all earlier runs."""
+    warehouse, fetches = Warehouse.temporary(spark), Landing(spark, data_dir).read("task_payloads")
+    opening = fetches.orderBy(F.desc("fetched_at"), "fetch_id").select("fetch_id").first()
+    is_latest = F.col("fetch_id") >= (opening.fetch_id if opening else 0)
+    fetched = fetches.filter(is_latest).select(F.col("id").alias("task_id"))
+    states = []
+    for run in (fetches.filter(~is_latest), fetches.filter(is_latest)):
+        sync_tasks(warehouse, run, with_children=False)
+        states.append(warehouse.lookup(TASKS, fetched).select("task_id", "fetch_id", "status"))
+    before, after = states
+    return after.join(before.toDF("task_id", "old_fetch_id", "old_status"), "task_id", "left")
+
+
+def task_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task's spells in each status of the workflow, to show where orders wait."""
+    warehouse = _synced_in_runs(spark, data_dir, "task_payloads", extend_status_history)
+    return warehouse.read(SPELLS).drop("spell_id")
+
+
 def task_sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, updated and unchanged tasks per sync run."""
     return run_counts(Landing(spark, data_dir).read("task_payloads"))
@@ -119,6 +185,15 @@ def traffic_daily_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("site", "date", *TRAFFIC_REPORTS[name].metrics)
 
 
+def traffic_monthly_totals(
+    spark: SparkSession, data_dir: str, since: date = date(2025, 3, 1), runs: int = 6
+) -> DataFrame:
+    """Traffic per site and month, by SQL on a table whose restated months the sync compacted."""
+    sync = partial(sync_traffic, reports=["traffic_daily"])
+    warehouse = _synced_in_runs(spark, data_dir, "report_payloads", sync, runs)
+    return warehouse.sql(_MONTHLY_TRAFFIC, {"since": since})
+
+
 def traffic_range_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest page, source and country snapshot of every site and date range."""
     reports = {name: report for name, report in TRAFFIC_REPORTS.items() if not report.is_daily}
@@ -165,11 +240,15 @@ def ux_breakdown_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _synced_in_runs(
-    spark: SparkSession, data_dir: str, raw: str, sync: Callable[[Warehouse, DataFrame], object]
+    spark: SparkSession,
+    data_dir: str,
+    raw: str,
+    sync: Callable[[Warehouse, DataFrame], object],
+    runs: int = 3,
 ) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     backlog = Landing(spark, data_dir).read(raw)
-    for run in split_into_runs(backlog, _FETCH_ORDER[raw]):
+    for run in split_into_runs(backlog, _FETCH_ORDER[raw], runs):
         sync(warehouse, run)
     return warehouse
 

@@ -11,6 +11,7 @@ from tallyhouse.functions.rules import Like
 from tallyhouse.plans.inputs import AS_OF, recent_logs, table, tables
 from tallyhouse.reports import accounts, active_users, exports, filters, limits, searches, usage
 from tallyhouse.reports.activity import DEFAULT_DAYS, on_plan, recent
+from tallyhouse.reports.catalogue import latest_metrics
 from tallyhouse.reports.product import FREE, WEB_SCAN_TOOL
 from tallyhouse.reports.tiers import tier_fit
 
@@ -205,5 +206,13 @@ def filter_combinations(
     return filters.combinations(recent_logs(spark, data_dir, as_of, days))
 
 
+def catalogue_filter_results(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """How many domains of today's catalogue each used setting of the range filters finds."""
+    catalogue = latest_metrics(table(spark, data_dir, "domain_history"))
+    return filters.range_results(recent_logs(spark, data_dir, as_of, days), catalogue)
+
+
 def _recent_free_logs(spark: SparkSession, data_dir: str, as_of: date, days: int) -> DataFrame:
     return on_plan(recent_logs(spark, data_dir, as_of, days), FREE)

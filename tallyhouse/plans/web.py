@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,25 @@ from tallyhouse.plans.inputs import AS_OF, table, tables
 from tallyhouse.reports import journeys, search_performance, traffic, ux
 from tallyhouse.reports.activity import requests_and_users, requests_to
 from tallyhouse.reports.periods import compare_periods
+from tallyhouse.reports.web_requests import Request, SearchRequest, TrafficRequest, answer_all
+
+_VISITS = ("sessions", "users", "bounce_rate")
+STANDARD_REQUESTS = {
+    "recent": TrafficRequest(["date", "device"], _VISITS),
+    "spring": TrafficRequest(["country", "page_path"], _VISITS, "2025-03-01", "30daysAgo", 10_000),
+    "buyers": SearchRequest(
+        ["query", "page", "country"],
+        start="90daysAgo",
+        limit=25_000,
+        filters=[("query", "contains", "BUY"), ("device", "equals", "MOBILE")],
+    ),
+    "abroad": SearchRequest(
+        ["date", "device"],
+        start="2025-02-01",
+        end="2025-05-31",
+        filters=[("country", "notEquals", "usa"), ("page", "notContains", "/blog/")],
+    ),
+}
 
 
 def traffic_daily_report(
@@ -54,6 +73,16 @@ def search_performance_report(
     return search_performance.overview(impressions, *_last_days(as_of, days), query_text)
 
 
+def web_report_requests(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2025, 6, 14),
+    requests: Mapping[str, Request] = STANDARD_REQUESTS,
+) -> DataFrame:
+    """The answers to a list of traffic and search requests, each with its own period and limit."""
+    return answer_all(requests, lambda name: table(spark, data_dir, name), as_of)
+
+
 def period_comparison(
     spark: SparkSession,
     data_dir: str,

@@ -19,6 +19,17 @@ def history_of(history: DataFrame, domain: str) -> DataFrame:
     return history.filter(F.col("domain") == domain)
 
 
+def latest_metrics(history: DataFrame) -> DataFrame:
+    """Give every domain each metric's latest known value, the greatest among those of one time."""
+    value = nan_to_null(F.col("value"))
+
+    def latest(metric: str) -> Column:
+        is_known = (F.col("metric") == metric) & value.isNotNull()
+        return F.max(F.when(is_known, F.struct("observed_at", "value")))["value"].alias(metric)
+
+    return history.groupBy("domain").agg(*map(latest, METRICS))
+
+
 def changes(history: DataFrame) -> DataFrame:
     """List each observation whose value differs from the previous one of its domain and metric.
 

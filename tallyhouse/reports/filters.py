@@ -16,9 +16,10 @@ from tallyhouse.functions.numbers import scaled_share, tier, total
 from tallyhouse.functions.rules import Like, any_of, labels_where, lookup
 from tallyhouse.operators.frames import evaluate_once, literal_frame, whole_report
 from tallyhouse.operators.itemsets import frequent_itemsets
+from tallyhouse.operators.range_counts import count_in_boxes
 from tallyhouse.reports import product
 from tallyhouse.reports.activity import plan, requests_and_users, requests_to
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialize, materialized
 
 ALL = "all"
 FILTERED_LIST = Like("/api/domains/list?%")
@@ -71,6 +72,16 @@ FILTER_KEYS = (
     "createdAtFrom",
 )
 
+# The catalogue metrics that can be bounded, with the keys of their least and greatest value.
+METRIC_BOUNDS = {
+    "price": FILTER_GROUPS["Price"],
+    "dr": FILTER_GROUPS["Dr"],
+    "authority": FILTER_GROUPS["As"],
+    "organic_traffic": FILTER_GROUPS["TotalOrganicTraffic"],
+    "ref_domains": FILTER_GROUPS["RefDomains"],
+}
+_BOUND = r"\A[0-9]{1,15}\z"
+
 # A score weighs the share of users and that of requests, in tenths; tiers by their least score.
 USER_WEIGHT, REQUEST_WEIGHT = 6, 4
 TIERS = {"MUST HAVE": 20, "KEEP": 10, "SECONDARY": 3, "HIDE": 1}
@@ -191,6 +202,33 @@ def combinations(
     )
 
 
+def range_results(
+    logs: DataFrame, catalogue: DataFrame, bounds: Mapping[str, tuple[str, str]] = METRIC_BOUNDS
+) -> DataFrame:
+    """Count for each `setting` of the range filters its requests, users and the domains it finds.
+
+    `catalogue` has a row per domain. Bounds are inclusive, and only plain digits make one.
+    """
+    keys = sorted(key for pair in bounds.values() for key in pair)
+    texts = {key: F.col("params")[key] for key in keys}
+    numbers = {key: F.when(text.rlike(_BOUND), text.cast("bigint")) for key, text in texts.items()}
+    setting = F.concat_ws("&", *(F.concat(F.lit(f"{key}="), key) for key in keys))
+    asked = _with_params(requests_to(logs, FILTERED_LIST), keys).withColumns(numbers)
+    settings = requests_and_users(asked, *keys).withColumn("setting", setting)
+
+    settings = materialize(settings.filter(F.col("setting") != ""), "settings")
+    found = count_in_boxes(settings, "setting", materialize(catalogue, "catalogue"), bounds)
+    return settings.join(found, "setting").select(
+        "setting", "requests", "users", F.col("count").alias("domains")
+    )
+
+
+def _with_params(requests: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Keep the requests that can hold a filter, and add the texts of some keys as `params`."""
+    filtering = requests.filter(F.length("query_params") > TRIVIAL_PARAMS_LENGTH)
+    return evaluate_once(filtering, "params", object_fields(F.col("query_params"), keys))
+
+
 def _uses(requests: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Give each request one row per `filter` that it uses, and one for `ALL`."""
     return _with_filters(requests, groups).withColumn("filter", F.explode_outer("filters"))
@@ -204,11 +242,7 @@ def _with_filters(requests: DataFrame, groups: Mapping[str, Sequence[str]]) -> D
         return value != "" if key in SENT_EVEN_IF_EMPTY else value.isNotNull()
 
     keys = dict.fromkeys(key for group in groups.values() for key in group)
-    parsed = evaluate_once(
-        requests.filter(F.length("query_params") > TRIVIAL_PARAMS_LENGTH),
-        "params",
-        object_fields(F.col("query_params"), keys),
-    )
+    parsed = _with_params(requests, keys)
     used = {name: any_of(map(is_set, group)) for name, group in groups.items()}
     return parsed.withColumn("filters", labels_where({ALL: F.lit(True), **used}))
 

@@ -11,6 +11,7 @@ from tallyhouse.functions import json_text
 from tallyhouse.functions.numbers import percentage, total, upper_edge
 from tallyhouse.functions.text import occurrences
 from tallyhouse.operators.frames import evaluate_once
+from tallyhouse.operators.sequences import exact_median
 from tallyhouse.reports import product
 from tallyhouse.reports.activity import plan, signed_in
 
@@ -155,6 +156,35 @@ def plan_gap(
     )
 
 
+def demand_by_domain(entries: DataFrame) -> DataFrame:
+    """Count each pasted domain's entries, searches and users, and describe its quotes.
+
+    Entries are folded into searches and those into users, so no distinct count is needed.
+    """
+    folds = {
+        **dict.fromkeys(["entries", "searches", "quotes"], F.sum),
+        "min_quote": F.min,
+        "max_quote": F.max,
+        "last_searched_at": F.max,
+    }
+    folded = [fold(name).alias(name) for name, fold in folds.items()]
+    searches = entries.groupBy("domain", "email", "request_id").agg(
+        F.count("*").alias("entries"),
+        F.lit(1).alias("searches"),
+        F.count("quote").alias("quotes"),
+        F.min("quote").alias("min_quote"),
+        F.max("quote").alias("max_quote"),
+        F.max("searched_at").alias("last_searched_at"),
+    )
+    users = searches.groupBy("domain", "email").agg(*folded)
+    domains = users.groupBy("domain").agg(*folded, F.count("email").alias("users"))
+    medians = exact_median(entries, ["domain"], "quote", "median_quote")
+    quotes = "quotes", "min_quote", "median_quote", "max_quote"
+    return domains.join(medians, "domain", "left").select(
+        "domain", "entries", "searches", "users", *quotes, "last_searched_at"
+    )
+
+
 def _sized(logs: DataFrame) -> DataFrame:
     return logs.filter(is_search()).select(plan(), "email", "date", search_size().alias("size"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.transcripts.answers import EXCERPT_SEPARATOR
-from tests.support import SAMPLE_WEBHOOK_SECRET, land, sample_dir
+from tests.support import SAMPLE_WEBHOOK_SECRET, land, sample_dir, utc
 
 
 def load_letter_model():
@@ -119,3 +119,47 @@ def test_failures_end_in_an_exit_code(run, tmp_path):
     run("describe", tmp_path / "house", "absent", exit_code=1)
     run("report", "top_urls", sample_dir("sf0.001"), "--as-of", "2025-01-01", exit_code=1)
     run("report", "plan_segments", sample_dir("sf0.001"), exit_code=1)
+
+
+def test_web_reports_are_made_to_order(run, tmp_path):
+    days = [{"data_date": date(2025, 6, day), "query": "Buy", "clicks": day} for day in (1, 9)]
+    land(tmp_path, "search_impressions", [*days, {**days[1], "query": "other"}])
+    land(tmp_path, "web_events", [{"event_date": "20250610", "device": "tablet"}])
+    chosen = "--by=query", "--metric=clicks", "--filter", "query", "contains", "buy"
+    assert "|1   |Buy  |9 " in run("search-report", tmp_path, "2025-06-10", *chosen)
+    assert "|Buy  |10 " in run("search-report", tmp_path, "2025-06-10", *chosen, "--start=9daysAgo")
+    assert "tablet" in run("traffic-report", tmp_path, "2025-06-10", "--by=device")
+    run("traffic-report", tmp_path, "2025-06-10", "--end=someday", exit_code=1)
+    (listed := tmp_path / "requests.json").write_text('{"all": {"kind": "search"}}')
+    assert "|18.0 " in run("web-requests", tmp_path, "2025-06-10", listed)
+
+
+def test_meetings_are_listed_and_queued_by_the_callers_criteria(run, tmp_path):
+    meeting = {"fetch_id": 1, "created_at": "2025-03-01T10:00:00Z", "action_items": ["Call back"]}
+    teams = enumerate(["Sales", "Design"])
+    land(tmp_path, "meetings", [{**meeting, "recording_id": n, "team": team} for n, team in teams])
+    listed = run("list-meetings", tmp_path, "--team=Sales", "--after=2025-03-01T09:59")
+    assert "Sales" in listed and "Design" not in listed and "Call back" not in listed
+    assert "Call back" in run("list-meetings", tmp_path, "--with-action-items")
+    queue = "queue-actions", tmp_path, tmp_path / "house"
+    assert [run(*queue, "--team=Design"), run(*queue), run(*queue)] == [
+        f"Queued {count}.\n" for count in (1, 1, 0)
+    ]
+
+
+def test_the_present_visitors_are_shown(run, tmp_path):
+    event = {"event_timestamp": 0, "landed_at": utc("1970-01-01T00:40"), "user_pseudo_id": "a"}
+    land(tmp_path, "web_event_feed", [{**event, "country": "Peru"}], file="part")
+    run("stream", "current-visitors", tmp_path, house := tmp_path / "house", "--minutes=45")
+    run("stream", "live-visitors", tmp_path, house)
+    assert "Peru" in run("visitors-now", house) and "Peru" in run("live-window", house)
+
+
+def test_derived_tables_are_built_and_audited(run, tmp_path):
+    land(tmp_path, "task_payloads", [{"fetch_id": 1, "id": "task"}])
+    land(tmp_path, "activity_logs", [{"id": 1, "url": "/api/domains/search", "request_body": "{"}])
+    assert run("task-history", tmp_path, house := tmp_path / "house") == "1\n"
+    assert f"{house}/task_status_history\n" in run("unused", house)
+    run("sync-log", tmp_path, house, "activity_logs")
+    assert "'entries': 0, 'unreadable': 1" in run("unpack-searches", house)
+    assert run("audit", house).count("|reference") == 25

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import as_lists, group_sums, joined_bytes, split_words, text_function
@@ -89,6 +88,9 @@ class PieceEncoder(Encoder):
     """A sentencepiece model. Words are its pre-tokens if no piece reaches from one to the next."""
 
     def __init__(self, path: str):
+        # Only those who bring such a model need the package.
+        from sentencepiece import SentencePieceProcessor
+
         self._model = SentencePieceProcessor(model_file=path)
         pieces = list(map(self._model.id_to_piece, range(len(self._model))))
         entries = [piece.removeprefix("▁") for piece in pieces]

@@ -7,7 +7,7 @@ documents tend to complete a window exactly.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -100,8 +100,9 @@ class Packer:
     """Packs one stream of documents, holding no more than `max_open` windows at a time.
 
     A document that is longer than a window fills whole windows, and the rest of it is placed like
-    any other. Only when the stream ends, or too many windows are open, are others cut: the
-    emptiest windows are then used up to fill every gap of at least `min_gap` ids.
+    any other. Every document is placed by the rule. To stay within `max_open`, and to end the
+    stream, the fullest window is closed, one at a time; if it lacks `min_gap` ids or more, they are
+    cut from the emptiest. The level array keeps track of all other windows throughout.
     """
 
     def __init__(self, capacity: int, min_gap: int, max_open: int):
@@ -119,8 +120,9 @@ class Packer:
             # A view would keep all of a long document in memory for as long as its window is open.
             yield from self._place(piece._replace(ids=piece.ids.copy()))
             if self.counts.sum() >= self._max_open:
-                yield from self._close_all()
-        yield from self._close_all()
+                yield self._close_fullest()
+        while self.counts.any():
+            yield self._close_fullest()
 
     def best_level(self, size: int) -> int:
         """Choose the fill level for `size` more ids; 0 is a new window. Ties go to the fullest."""
@@ -132,36 +134,37 @@ class Packer:
         return len(growth) - 1 - int(growth[::-1].argmin())
 
     def _place(self, piece: Piece) -> Iterator[list[Piece]]:
-        level, window = self.best_level(len(piece.ids)), []
-        if level:
-            window = self._open[level].pop()
-            self.counts[level] -= 1
+        level = self.best_level(len(piece.ids))
+        window = self._take(level) if level else []
         window.append(piece)
         level += len(piece.ids)
         if level == self._capacity:
             yield window
         else:
-            self._open[level].append(window)
-            self.counts[level] += 1
-
-    def _close_all(self) -> Iterator[list[Piece]]:
-        waiting = deque(window for level in sorted(self._open) for window in self._open[level])
-        self._open.clear()
-        self.counts[:] = 0
-        spare: list[Piece] = []
-        while waiting:
-            window = waiting.pop()
-            gap = self._capacity - sum(len(piece.ids) for piece in window)
-            while gap >= self._min_gap and (spare or waiting):
-                spare = spare or waiting.popleft()
-                head, rest = spare.pop().cut(gap)
-                if len(rest.ids):
-                    spare.append(rest)
-                window.append(head)
-                gap -= len(head.ids)
-            yield window
-        if spare:
-            yield spare
+            self._keep(window, level)
+
+    def _close_fullest(self) -> list[Piece]:
+        level = np.flatnonzero(self.counts)[-1]
+        window, gap = self._take(level), self._capacity - level
+        while gap >= self._min_gap and self.counts.any():
+            level = np.flatnonzero(self.counts)[0]
+            donor = self._take(level)
+            head, rest = donor.pop().cut(gap)
+            window.append(head)
+            gap -= len(head.ids)
+            if len(rest.ids):
+                donor.append(rest)
+            if donor:
+                self._keep(donor, level - len(head.ids))
+        return window
+
+    def _take(self, level: int) -> list[Piece]:
+        self.counts[level] -= 1
+        return self._open[level].pop()
+
+    def _keep(self, window: list[Piece], level: int) -> None:
+        self.counts[level] += 1
+        self._open[level].append(window)
 
 
 def _piece_rows(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:

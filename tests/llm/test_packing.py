@@ -55,6 +55,14 @@ def test_sizes_that_never_fit_together_still_leave_little_padding(max_open):
     assert len({token for window in packed for token in window}) == 60_000
 
 
+def test_at_the_bound_only_the_fullest_window_closes():
+    packer = Packer(capacity=100, min_gap=50, max_open=4)
+    windows = packer.pack(pieces_of([60, 90, 70, 80, 30]))
+    assert [piece.doc_id for piece in next(windows)] == [1]
+    assert np.flatnonzero(packer.counts).tolist() == [60, 70, 80]
+    assert [piece.doc_id for piece in next(windows)] == [2, 4]
+
+
 def test_odd_long_and_repeated_rows_survive_a_round_trip(spark, draw, tokenizer_path):
     docs = [*enumerate(corpus.ODD_TEXTS), (None, "no id"), (8, "twin"), (8, "twin")]
     docs.append((9, corpus.prose(draw, 20_000)))

@@ -83,18 +83,26 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
 def _split_overfull(rows: DataFrame, lane: str) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of overfull lanes into parts. Returns all rows, and each lane's `count`.
 
-    Nothing but their place tells equal rows apart, so a deal is stored before it is counted.
+    Nothing but their place tells equal rows apart, so the dealt rows, and only they, are stored
+    before they are counted.
     """
     sizes = materialize(rows.groupBy(lane).count(), "lanes")
     total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     room = total * _LANE_SHARE + _LANE_SLACK
     if largest <= room:
         return rows, sizes
-    parts = sizes.select(lane, F.ceil(F.col("count") / room).alias(name := spare_name(rows)))
-    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(name))
-    split = F.col(lane).withField("part", part)
-    dealt = materialize(rows.join(F.broadcast(parts), lane).withColumn(lane, split), "dealt")
-    return dealt.drop(name), dealt.groupBy(lane).count()
+    overfull = sizes.filter(F.col("count") > room)
+    parts = overfull.select(lane, F.ceil(F.col("count") / room).alias(name := spare_name(rows)))
+    marked = rows.join(F.broadcast(parts), lane, "left")
+
+    def in_part(frame: DataFrame, part: Column) -> DataFrame:
+        return frame.withColumn(lane, F.col(lane).withField("part", part.cast("long"))).drop(name)
+
+    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(name))
+    dealt = materialize(in_part(marked.filter(F.col(name).isNotNull()), drawn), "dealt")
+    whole = in_part(marked.filter(F.col(name).isNull()), F.lit(0))
+    whole_sizes = in_part(sizes.filter(F.col("count") <= room), F.lit(0))
+    return whole.union(dealt), whole_sizes.union(dealt.groupBy(lane).count())
 
 
 def _state(high: Column, low: Column, shard: Column, following: Column) -> Column:

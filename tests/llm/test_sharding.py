@@ -68,6 +68,8 @@ def test_a_row_that_is_half_of_the_table_is_numbered_by_many_tasks(spark, settin
     assert len(set(zip(found["doc_id"], found["shard"]))) == 40_001
     assert found["count"] == ["mine"] * 80_000
     assert max(Counter(found["task"]).values()) < 20_000
+    stored = spark.read.parquet(*(file for file in sharded.inputFiles() if "dealt" in file))
+    assert 40_000 <= stored.count() < 40_100
 
 
 def test_shards_are_written_as_folders(spark, tmp_path):

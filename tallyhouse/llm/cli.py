@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import flag_contaminated
 from tallyhouse.llm.impact_search import build_index, integer_vectors, search
-from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.line_dedup import MIN_LONE_CHARS, MIN_RUN, remove_repeated_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.quality import fit_quality_model, score_quality
@@ -34,7 +34,8 @@ _OPTIONS = {
     "--shards": dict(type=int, required=True, help="how many shards to write"),
     "--capacity": dict(type=int, default=CONTEXT_TOKENS, help="tokens per sequence"),
     "--min-score": dict(type=float, default=MIN_QUALITY, help="the lowest score that is kept"),
-    "--min-run": dict(type=int, default=1, help="the fewest lines that make a repeat"),
+    "--min-run": dict(type=int, default=MIN_RUN, help="the fewest lines that make a repeat"),
+    "--min-lone-chars": dict(type=int, default=MIN_LONE_CHARS, help="the same for a single line"),
     "--window": dict(type=int, default=35, help="the fewest words that make a repeat"),
     "--scale": dict(type=int, default=1024, help="the factor before components are rounded down"),
     "--hits": dict(type=int, default=10, help="results per query"),
@@ -64,7 +65,7 @@ def _filter_quality(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
 
 def _dedup_lines(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
     """Delete the runs of lines that have occurred before."""
-    return remove_repeated_lines(docs, call.min_run)
+    return remove_repeated_lines(docs, call.min_run, call.min_lone_chars)
 
 
 def _dedup_passages(docs: DataFrame, call: argparse.Namespace) -> DataFrame:
@@ -140,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=run)
 
     command(_filter_quality, "--labels --min-score")
-    command(_dedup_lines, "--min-run")
+    command(_dedup_lines, "--min-run --min-lone-chars")
     command(_dedup_passages, "--window")
     command(_dedup_documents)
     command(_dedup_fingerprints, "--radius")

@@ -2,6 +2,7 @@
 
 The smallest hash in each window of lines is a fingerprint. Equal windows select the same line, so
 no repeated run is missed, while neighbouring windows mostly agree and share one shuffled row.
+Repeats that are shorter than a window, such as a footer, are found by the hashes of single lines.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ from tallyhouse.llm.frames import KEY, join_findings, keyed_texts, window_starts
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import materialize
 
+MIN_RUN, MIN_LONE_CHARS = 3, 12
+
 _BLANKS = " \t\r\v\f"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, min_lone_chars: int = MIN_LONE_CHARS
+) -> DataFrame:
     """Delete from `text` every run of at least `min_run` lines that has occurred before.
 
+    A repeated line of `min_lone_chars` or more goes by itself too, but a lone `}` or "Yes." stays.
     Earlier means a smaller `doc_id`, null first, or further up in the same text; all runs are
     judged on the input. Lines are compared by a 64-bit hash, without the white space around them.
-    Blank lines do not count, and go only from between `min_run` repeated lines. So by default every
-    repeated line goes, however short, and blank ones stay. Adds `n_lines` and `n_removed_lines`.
+    Blank lines do not count, and go only from within a run. Adds `n_lines` and `n_removed_lines`.
 
     A null text stays null and, like an empty one, has no lines. Rows that share an id take an
     order fixed by their texts; rows equal in both are one document and are cleaned alike. Texts
@@ -31,15 +36,18 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     rows give no rows.
     """
     with work_tables(docs.sparkSession) as store:
-        selected = F.inline(bind(_hashed_lines(), lambda lines: _winnow(lines, min_run)))
-        fingerprints = store(keyed_texts(docs).select(*KEY, selected), "fingerprints")
+        hashed = store(keyed_texts(docs).select(*KEY, _hashed_lines().alias("lines")), "hashes")
+        selected = F.inline(_winnow(F.col("lines"), min_run))
+        fingerprints = store(hashed.select(*KEY, selected), "fingerprints")
         shared = fingerprints.groupBy("fingerprint").count().filter(F.col("count") > 1)
         matches = join_groups(fingerprints, shared, ["fingerprint"], "left_semi")
-        runs = store(_extend(matches, min_run), "runs")
+        runs = store(_extend(matches, min_run), "runs").union(_lone_lines(hashed, min_lone_chars))
+        repeated = runs.groupBy("content").count().filter(F.col("count") > 1)
+        runs = store(join_groups(runs, repeated, ["content"], "left_semi"), "repeats")
 
         place = F.struct(*KEY, "first_line")
-        earliest = runs.groupBy("hashes").agg(F.min(place).alias("earliest"))
-        later = join_groups(runs, earliest, ["hashes"]).filter(place > F.col("earliest"))
+        earliest = runs.groupBy("content").agg(F.min(place).alias("earliest"))
+        later = join_groups(runs, earliest, ["content"]).filter(place > F.col("earliest"))
         lines = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         deleted = lines.groupBy(KEY).agg(F.collect_set("line").alias("lines"))
         findings = materialize(deleted, "lines")
@@ -49,10 +57,17 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
 def _hashed_lines() -> Column:
     def hashed(line: Column, number: Column) -> Column:
         content = F.trim(line, F.lit(_BLANKS))
-        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"))
+        described = F.xxhash64(content).alias("hash"), F.length(content).alias("chars")
+        return F.struct(number.alias("number"), *described)
 
     lines = F.transform(F.split("text", "\n"), hashed)
-    return F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    return F.filter(lines, lambda line: line["chars"] > 0)
+
+
+def _lone_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Give every line that is long enough as a run of its own."""
+    lines = hashed.select(*KEY, F.inline("lines")).filter(F.col("chars") >= min_chars)
+    return lines.select(*KEY, "hash", "number", "number")
 
 
 def _winnow(lines: Column, size: int) -> Column:
@@ -88,7 +103,7 @@ def _extend(matches: DataFrame, size: int) -> DataFrame:
         .filter(F.col("start") + _lowest(window) == F.col("before"))
         .select(
             *KEY,
-            window["hash"].alias("hashes"),
+            F.xxhash64(window["hash"]).alias("content"),
             window[0]["number"].alias("first_line"),
             window[size - 1]["number"].alias("last_line"),
         )

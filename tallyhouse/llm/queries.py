@@ -131,7 +131,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text without the non-blank lines that have occurred before."""
+    """Give every text without the runs of three lines, and the long lines, that came before."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -8,12 +8,28 @@ trimmed AS (
     SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM lines
 ),
-deleted AS (
-    SELECT DISTINCT doc_id, place, true AS goes
+runs AS (
+    SELECT doc_id, place, content, lead(content, 1) OVER own AS second,
+           lead(content, 2) OVER own AS third, lead(place, 2) OVER own AS last_place
     FROM trimmed
     WHERE content <> ''
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+),
+repeats AS (
+    SELECT doc_id, place AS first_place, last_place
+    FROM runs
+    WHERE third IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content, second, third ORDER BY doc_id, place) > 1
+    UNION ALL
+    SELECT doc_id, place, place
+    FROM runs
+    WHERE length(content) >= 12
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
 ),
+deleted AS (
+    SELECT DISTINCT doc_id, unnest(generate_series(first_place, last_place)) AS place, true AS goes
+    FROM repeats
+),
 cleaned AS (
     SELECT
         doc_id,

@@ -15,7 +15,8 @@ def brute_force(docs, size):
     for doc_id, text in docs:
         lines, gone = text.split("\n"), set()
         filled = [n for n, line in enumerate(lines) if line.strip()]
-        for run in zip(*(filled[shift:] for shift in range(size))):
+        alone = [(n,) for n in filled if size > 1 and len(lines[n].strip()) >= 12]
+        for run in [*zip(*(filled[shift:] for shift in range(size))), *alone]:
             content = tuple(lines[n].strip() for n in run)
             if content in seen:
                 gone.update(range(run[0], run[-1] + 1))
@@ -25,7 +26,7 @@ def brute_force(docs, size):
 
 @pytest.mark.parametrize("min_run", [1, 3, 5])
 def test_it_deletes_what_remembering_every_run_does(spark, draw, min_run):
-    lines = ["a", "b", " b\r", "c", "d", "", "\t"]
+    lines = ["a", "b", " b\r", "c", "d", "", "\t", "eleven long ", "twelve chars"]
     docs = [(n, "\n".join(draw.choices(lines, k=draw.randint(0, 25)))) for n in range(60)]
     docs.append((60, "\n".join(str(n % 15_000) for n in range(20_000))))
 
@@ -50,17 +51,22 @@ def test_odd_rows_have_defined_results(spark):
     corpus.assert_columns_pass_through(cleaned)
 
 
-def test_the_job_deletes_repeats_of_one_and_two_lines(spark, tmp_path):
-    docs = [(1, "a\nb\nc"), (2, "a"), (3, "x\nb\nc\ny"), (4, "z\n\nz\nw")]
-    corpus.documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+def test_the_job_deletes_repeats_of_one_and_two_lines_but_no_trivial_ones(spark, tmp_path):
+    a, b, c, z = (f"All rights reserved, {name}" for name in "abcz")
+    code, talk = "if a {\n}\nif b {\n}", "Tea?\nYes.\nMilk?\nYes."
+    texts = [f"{a}\n{b}\n{c}", a, f"x\n{b}\n{c}\ny", f"{z}\n\n{z}\nw", code, talk, f"{talk}\nok"]
+    corpus.documents(spark, enumerate(texts, 1)).write.parquet(f"{tmp_path}/documents.parquet")
 
     cleaned = queries.repeated_lines(spark, str(tmp_path))
 
     assert rows(cleaned, "doc_id", "text", "n_removed_lines") == [
-        (1, "a\nb\nc", 0),
+        (1, texts[0], 0),
         (2, "", 1),
         (3, "x\ny", 2),
-        (4, "z\n\nw", 1),
+        (4, f"{z}\n\nw", 1),
+        (5, code, 0),
+        (6, talk, 0),
+        (7, "ok", 4),
     ]
 
 

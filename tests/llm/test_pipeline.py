@@ -66,9 +66,10 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder):
     ]
 
 
-def test_a_single_repeated_line_goes(spark):
-    docs = corpus.documents(spark, [(1, "a\nfooter"), (2, "b\nfooter"), (3, "footer")])
-    assert rows(corpus_pipeline.dedup_lines(spark, docs, "")) == [(1, "a\nfooter"), (2, "b")]
+def test_a_single_repeated_line_goes_unless_it_is_trivial(spark):
+    first = 1, "a\n}\nSubscribe today"
+    docs = corpus.documents(spark, [first, (2, "b\n}\nSubscribe today"), (3, "Subscribe today")])
+    assert rows(corpus_pipeline.dedup_lines(spark, docs, "")) == [first, (2, "b\n}")]
 
 
 def test_later_stages_take_null_and_empty_texts_too(spark, folder):

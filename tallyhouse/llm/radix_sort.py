@@ -8,7 +8,7 @@ is sampled, and no group exceeds a block, however many rows share a key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,60 +23,68 @@ BLOCK_BITS = 20
 class _Digit(NamedTuple):
     """A part of the composite key, from 0 to below `radix`."""
 
-    value: Column
+    value: Column | int
     radix: int
 
 
+_BLANK = _Digit(0, 1)
+
+
 def with_sorted_position(
     rows: DataFrame, keys: Sequence[str], digit_bits: int = DIGIT_BITS, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Add `position`: 0, 1, 2, ... in ascending order of the `keys`, the first being decisive.
 
     Keys are integers and never null. Rows that are equal in all of them keep their input order.
-    Only digits in which the rows can differ cost a pass.
+    Only digits in which the rows can differ cost a pass. A block has at most 2 ** `block_bits`
+    rows, and fewer where that would leave tasks without one.
     """
     # These numbers have gaps, but they ascend, and no block holds more of them than it should.
     numbered = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
     with succession("radix-pass") as store:
         placed = store(numbered)
-        digits = _composite_digits(placed, keys, digit_bits)
+        columns = [F.col("row")[key].cast("long") for key in reversed(keys)]
+        extremes = (F.array(F.min(key), F.max(key)) for key in columns)
+        count, *spans = placed.agg(F.count("*"), *extremes).first()
+        digits = _composite_digits(columns, spans if count else [], digit_bits)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_bits = min(block_bits, (count // tasks).bit_length())
         with materialized(_digit_starts(placed, digits), "digit-starts") as starts:
             for number, digit in enumerate(digits):
                 own_starts = starts.filter(F.col("pass") == number)
                 placed = store(placed) if number else placed
-                placed = _counting_sort(placed, digit.value, own_starts, block_bits)
+                placed = _counting_sort(placed, F.lit(digit.value), own_starts, block_bits)
             result = placed.select(F.col("row").withField("position", F.col("at")).alias("row"))
             return materialize(result.select("row.*"), "sorted")
 
 
-def _composite_digits(placed: DataFrame, keys: Sequence[str], bits: int) -> list[_Digit]:
-    """Cut the keys into digits, least significant first; narrow neighbours share one."""
-    columns = [F.col("row")[key].cast("long") for key in reversed(keys)]
-    spans = placed.agg(*(F.array(F.min(key), F.max(key)) for key in columns)).first()
-    digits = [_Digit(F.lit(0), 1)]
-    for key, (least, greatest) in zip(columns, spans):
-        for digit in _digits_of(key, least or 0, greatest or 0, bits):
-            lower = digits[-1]
-            if (radix := lower.radix * digit.radix) <= 1 << bits:
-                digits[-1] = _Digit(digit.value * lower.radix + lower.value, radix)
+def _composite_digits(keys: list[Column], spans: list[list[int]], bits: int) -> list[_Digit]:
+    """Pack keys, least significant first, into as few digits as their spans allow.
+
+    Only a key's top part is signed, and it counts from its least value, so nothing overflows.
+    """
+    digits = [_BLANK]
+    for key, (least, greatest) in zip(keys, spans):
+        while least < greatest:
+            if 2 * digits[-1].radix > 1 << bits:
+                digits.append(_BLANK)
+            lower = digits.pop()
+            room = (1 << bits) // lower.radix
+            if greatest - least < room:
+                part, least = _Digit(key - least, greatest - least + 1), greatest
             else:
-                digits.append(digit)
+                width = room.bit_length() - 1
+                part = _Digit(key.bitwiseAND((1 << width) - 1), 1 << width)
+                key, least, greatest = F.shiftright(key, width), least >> width, greatest >> width
+            digits.append(_Digit(part.value * lower.radix + lower.value, part.radix * lower.radix))
     return digits
 
 
-def _digits_of(key: Column, least: int, greatest: int, bits: int) -> Iterator[_Digit]:
-    """Only the top digit is signed, and it counts from its least value, so nothing overflows."""
-    radix = 1 << bits
-    while greatest - least >= radix:
-        yield _Digit(key.bitwiseAND(radix - 1), radix)
-        key, least, greatest = F.shiftright(key, bits), least >> bits, greatest >> bits
-    yield _Digit(key - least, greatest - least + 1)
-
-
 def _digit_starts(placed: DataFrame, digits: Sequence[_Digit]) -> DataFrame:
     """Count the rows before each value of each digit. That does not depend on their order."""
-    values = F.posexplode(F.array(*(digit.value for digit in digits))).alias("pass", "digit")
-    counts = placed.select(values).groupBy("pass", "digit").count()
+    values = F.array(*(F.lit(digit.value) for digit in digits))
+    listed = placed.select(F.posexplode(values).alias("pass", "digit"))
+    counts = listed.groupBy("pass", "digit").count()
     return counts.select("pass", "digit", _counted_before("pass", "digit").alias("start"))
 
 

@@ -32,19 +32,22 @@ _WAVES = 4
 _RESCORED_SHARE = 1 / 8
 # So many partial scores, one for each query and vector, are held at a time.
 _ACCUMULATORS = 1 << 19
+_LONGS = np.iinfo(np.int64)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """Turn each `embedding` into a `vector` of floor(scale * x), beside its `vec_id`.
 
-    Rows take no part if the id, the embedding or a component is null, if a component is not finite,
-    or if the vector's squared length, and so a score, could exceed 63 bits. Other columns are
-    ignored.
+    Rows take no part if the id, the embedding or a component is null, or a component is not finite.
+    A component that does not fit 64 bits is an error. Other columns are ignored.
     """
 
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error("A scaled component of an embedding does not fit 64 bits.")
+        return F.when(F.abs(x) < float(_LONGS.max), F.floor(x)).otherwise(too_large)
+
     def if_usable(scaled: Column) -> Column:
-        squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-        return F.when(squares < float(1 << 63), F.transform(scaled, lambda x: F.floor(x)))
+        return F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), F.transform(scaled, whole))
 
     vector = bind(F.transform("embedding", lambda x: x.cast("double") * scale), if_usable)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
@@ -76,7 +79,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024)
     are candidates each; of queries that share an id, the greatest vector counts. A shorter vector
     is read as padded with zeros. Queries meet the blocks in groups of about `group_size`, so
     neither side is broadcast, and each meeting emits only `k` rows per query. Without queries or
-    vectors there are no rows.
+    vectors there are no rows. It is an error if one of the returned scores does not fit 64 bits.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     queries, query_count = materialize_counted(queries, "queries")
@@ -92,10 +95,12 @@ def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024)
     queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
     queries = invitations.join(queries.hint("shuffle_hash"), "group")
     leaders = meetings(index).cogroup(meetings(queries)).applyInArrow(
-        partial(_search_blocks, k), "query_id long, vec_id long, score long"
+        partial(_search_blocks, k), "query_id long, vec_id long, score long, excess long"
     )
-    best = top_per_group(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(leaders, ["query_id"], [F.desc("score"), F.desc("excess"), "vec_id"], k)
+    too_large = F.raise_error("One of the highest scores does not fit 64 bits.")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class Wave(NamedTuple):
@@ -118,8 +123,9 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, levels: int) -> Block:
         """Index the rows of a matrix. Components that round to zero need no posting."""
-        step = max(1, math.ceil(np.abs(vectors).max(initial=0) / levels))
-        rounded = (vectors + step // 2) // step
+        step = max(1, -(-int(np.abs(vectors).max(initial=0)) // levels))
+        most = _LONGS.max // step
+        rounded = np.floor(vectors / step + 0.5).astype(np.int64).clip(-most, most)
         rows, dimensions = np.nonzero(rounded)
         level, width = rounded[rows, dimensions], vectors.shape[1]
         segment = (2 * (levels - np.abs(level)) + (level < 0)) * width + dimensions
@@ -143,6 +149,10 @@ class Block(NamedTuple):
         """Give, query by query, the ids and exact scores of the block's best vectors."""
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
+        longest = (np.linalg.norm(side, axis=1).max(initial=0) for side in (queries, self.vectors))
+        if math.prod(longest) > _LONGS.max / 2:
+            # Python's integers are slow, but exact where a product or sum could wrap around.
+            queries = queries.astype(object)
         for query, members in zip(queries, self.possible_members(query_ids, queries, k)):
             scores = self.vectors[members] @ query
             best = np.lexsort((self.ids[members], -scores))[:k]
@@ -197,10 +207,13 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _search_blocks(k: int, blocks: pa.Table, queries: pa.Table) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    """Scores beyond 64 bits are clipped, and their `excess` tells in which direction."""
+    found = [np.empty((4, 0), np.int64)]
     query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
     for row in range(len(blocks)):
         block = Block(*(blocks[name][row].values.to_numpy() for name in Block._fields))
         for query_id, (ids, scores) in zip(query_ids, block.top(query_ids, vectors, k)):
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+            clipped = scores.clip(_LONGS.min, _LONGS.max)
+            columns = np.full(len(ids), query_id), ids, clipped, np.sign(scores - clipped)
+            found.append(np.array(columns, np.int64))
+    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score", "excess"])

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.impact_search import Block, build_index, integer_vectors, search
@@ -67,7 +68,7 @@ def test_many_blocks_and_query_groups_give_the_same_as_brute_force(spark):
 
 
 def test_odd_vectors_have_defined_results(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [3e38, 1.0]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [3e38, math.nan]]
     usable = [(0, [1.0, 1.0]), (1, [-0.25]), (2, []), (3, [1.0, 2.0, 9.0]), (3, [1.0, 2.0, 9.0])]
     given = frame(spark, EMBEDDINGS, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=4)])
     vectors = integer_vectors(corpus.with_clashing_columns(given), scale=2)
@@ -80,6 +81,20 @@ def test_odd_vectors_have_defined_results(spark):
     ]
 
 
+def test_long_vectors_take_part_unless_a_result_really_overflows(spark):
+    def best(k, *embeddings):
+        vectors = integer_vectors(frame(spark, EMBEDDINGS, enumerate(embeddings)), scale=1024)
+        found = search(build_index(vectors), vectors.filter("vec_id = 0"), k)
+        return [(hit.vec_id, hit.score) for hit in sorted(found.collect())]
+
+    assert best(2, [1, 0], [0.5, 0], [3e6, 0]) == [(2, 3_145_728_000_000), (1, 524_288)]
+    cancelling = [2.0**40, 2.0**40], [2.0**40, -(2.0**40)], [-(2.0**40), 0], [1, 0]
+    assert best(2, *cancelling) == [(3, 2**60), (1, 0)]
+    for overflowing in (cancelling, ([1.0], [3e38])):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            best(3, *overflowing)
+
+
 def test_no_vectors_give_no_results(spark):
     vectors = integer_vectors(frame(spark, EMBEDDINGS, []), scale=2)
     assert rows(search(build_index(vectors), vectors, k=10)) == []

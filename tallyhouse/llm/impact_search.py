@@ -32,6 +32,8 @@ _WAVES = 4
 _RESCORED_SHARE = 1 / 8
 # So many partial scores, one for each query and vector, are held at a time.
 _ACCUMULATORS = 1 << 19
+# So many blocks share one copy of a group of queries, once there are enough for every task.
+_BLOCKS_PER_SHELF = 8
 _LONGS = np.iinfo(np.int64)
 
 
@@ -72,26 +74,32 @@ def build_index(vectors: DataFrame, levels: int = 32, block_cells: int = 1 << 19
     return vectors.select("vec_id", "vector").mapInArrow(index, columns)
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, group_size: int = 1024) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, group_cells: int = 1 << 21) -> DataFrame:
     """Give each query's `k` highest scores as `query_id`, `rank`, `vec_id` and `score`.
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. Repeated rows
     are candidates each; of queries that share an id, the greatest vector counts. A shorter vector
-    is read as padded with zeros. Queries meet the blocks in groups of about `group_size`, so
-    neither side is broadcast, and each meeting emits only `k` rows per query. Without queries or
-    vectors there are no rows. It is an error if one of the returned scores does not fit 64 bits.
+    is read as padded with zeros. Without queries or vectors there are no rows. It is an error if
+    one of the returned scores does not fit 64 bits.
+
+    Groups of queries, of about `group_cells` components, meet shelves of a few blocks. So neither
+    side is broadcast, and a meeting emits only `k` rows per query and block.
     """
-    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    queries, query_count = materialize_counted(queries, "queries")
-    groups = max(1, math.ceil(query_count / group_size))
-    index = materialize(index.withColumn("block", F.monotonically_increasing_id()), "impact-index")
+    queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), "queries")
+    cells = queries.agg(F.sum(F.size("vector") + 3 * k)).first()[0] or 1
+    groups = math.ceil(cells / group_cells)
+    numbered = index.withColumn("block", F.monotonically_increasing_id())
+    index, blocks = materialize_counted(numbered, "impact-index")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelves = max(math.ceil(blocks / _BLOCKS_PER_SHELF), _BLOCKS_PER_SHELF * tasks // groups, 1)
 
     def meetings(side: DataFrame) -> GroupedData:
-        return spread(side, "block", "group").groupBy("block", "group")
+        return spread(side, "shelf", "group").groupBy("shelf", "group")
 
+    index = index.withColumn("shelf", F.pmod(F.xxhash64("block"), F.lit(shelves)))
     index = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     # The two sides of a cogroup may not share a column, so these are named anew.
-    invitations = index.select(*(F.col(name).alias(name) for name in ("block", "group")))
+    invitations = index.select(*(F.col(name).alias(name) for name in ("shelf", "group"))).distinct()
     queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(groups)))
     queries = invitations.join(queries.hint("shuffle_hash"), "group")
     leaders = meetings(index).cogroup(meetings(queries)).applyInArrow(

@@ -59,7 +59,7 @@ def test_queries_that_stop_at_different_waves_are_exact(width):
 def test_many_blocks_and_query_groups_give_the_same_as_brute_force(spark):
     vectors = np.random.default_rng(2).integers(-9, 9, (120, 6))
     given = frame(spark, "vec_id long, vector array<long>", enumerate(vectors.tolist()))
-    found = search(build_index(given, block_cells=60), given, k=3, group_size=25)
+    found = search(build_index(given, block_cells=60), given, k=3, group_cells=400)
     assert rows(found) == [
         (query_id, rank, *best)
         for query_id in range(120)

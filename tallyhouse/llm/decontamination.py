@@ -2,37 +2,52 @@
 
 Both sides are reduced to templates, whose windows meet in a hash join. The windows that put an item
 at one place of a document form an alignment. It counts only if its slots are filled consistently:
-a value of the item is replaced by the same value throughout, and different names stay different.
-Everything is done in column expressions.
+a name or unit of the item is replaced by the same one throughout, and different names stay
+different. Numbers may change freely. Everything is done in column expressions.
+
+Nothing is verified per item. Items of one shape share their windows, and shapes that show the same
+*excerpt* to a *profile*, the set of benchmark windows in a document, share their verdict.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.benchmark_index import shape_windows, shaped_items
 from tallyhouse.llm.frames import KEY, join_findings, keyed_texts, window_starts, work_tables
-from tallyhouse.llm.templates import NAME, OPENERS, is_slot, template_of, words_of
+from tallyhouse.llm.templates import (
+    TITLED,
+    TYPED,
+    VERBATIM,
+    in_readings,
+    window_hash,
+    with_template,
+)
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import materialize, materialize_counted
 
 WINDOW, MIN_WORDS = 8, 13
-# A window of nearly nothing but placeholders would match any list of figures or names, so one with
-# fewer literal words than this is matched by its actual words.
-_MIN_WINDOW_LITERALS = 2
-# An item is distinctive with so many words, if so many of them are no function words.
-_MIN_DISTINCTIVE_WORDS, _MIN_CONTENT_WORDS = 3, 2
-# So many matched words must be the item's own, unless its template has fewer literal words.
-_MIN_UNCHANGED_WORDS = 6
+# So many matched words must be no placeholders, unless the item's template has fewer.
+_MIN_LITERAL_WORDS = 6
 # The hashes of so many benchmark windows are broadcast, 8 bytes each.
 MAX_BROADCAST_WINDOWS = 8_000_000
 # The flags of so many documents are broadcast, about 100 bytes each.
 MAX_BROADCAST_FLAGS = 500_000
 
-_ITEM = ["item_key", "item_id", "item_words", "item_literals"]
-# A profile is the set of benchmark windows in a document, an excerpt the part of an item they show.
+_SHAPE = ["shape", "item_words", "item_literals"]
 _GROUP = ["profile", "excerpt"]
-_NEEDS = ["min_matched", "min_unchanged"]
+_NEEDS = ["min_matched", "min_literals"]
+
+
+class _Matches(NamedTuple):
+    """The excerpts that each document contains, the shapes of each excerpt, and their items."""
+
+    verified: DataFrame
+    members: DataFrame
+    items: DataFrame
 
 
 def find_leaks(
@@ -45,25 +60,24 @@ def find_leaks(
     """List the pairs of a document and a `benchmark` item (`item_id`, `text`) that it contains.
 
     A document contains an item if consistent matches of `window` words cover `min_words` of
-    both, or all of a shorter item. Punctuation and layout are ignored, and a copy in all lower or
-    all upper case matches too. Returns the document key, `item_id`, `item_words`, `matched_words`
-    and `changed_slots`.
+    both, or all of a shorter item. Punctuation and layout are ignored, and a copy in lower, upper
+    or Title Case matches too, with the names of any item of that shape. Returns the document key,
+    `item_id`, `item_words`, `matched_words` and `changed_slots`.
 
-    Every item is checked against its own slots. A passage that several items share, such as an
-    instruction, pairs a document with all of them; `flag_contaminated` only counts those pairs.
+    A template or passage that several items share pairs a document with all of them, so this list
+    can be long. `flag_contaminated` counts those pairs without forming them.
 
-    Windows of nearly nothing but numbers, units and names match by their actual words, in any case,
-    and so do items shorter than a window. Such an item that everyday prose holds by chance, with
-    under three words or under two besides function words, matches only a text that is nothing else.
+    An item with next to no literal words, such as a list of figures or "Who painted Guernica?",
+    matches only by its actual words. If everyday prose holds those by chance, being under three
+    words or under two besides function words, it matches only a text that is nothing else.
 
     An item that is null or has no words matches nothing. Items with equal texts are one item, under
-    their smallest id. The corpus is not shuffled, unless the benchmark has more than
-    `max_broadcast_windows`. It is read a second time if anything must match by its actual words.
+    their smallest id. The corpus is read once, and is not shuffled unless the benchmark has more
+    than `max_broadcast_windows`.
     """
-    matches, members = _match_excerpts(docs, benchmark, window, min_words, max_broadcast_windows)
-    return join_groups(matches, members, _GROUP).select(
-        *KEY, "item_id", "item_words", "matched_words", "changed_slots"
-    )
+    matches = _match_excerpts(docs, benchmark, window, min_words, max_broadcast_windows)
+    pairs = join_groups(matches.verified, matches.members, _GROUP).join(matches.items, "shape")
+    return pairs.select(*KEY, "item_id", "item_words", "matched_words", _changed_slots())
 
 
 def flag_contaminated(
@@ -74,18 +88,14 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add `contaminated` and `n_items`, and of the longest match the columns of `find_leaks`.
 
-    Ties go to the smaller `item_id`. Clean rows, among them all null and empty texts, have a null
-    `item_id` and zero counts. Every row is judged by its own whole text, whatever its id. Other
-    columns pass through unless a result replaces them. No rows give no rows, and with an empty
-    benchmark all are clean. The rows are shuffled only if over `max_broadcast_flags` are flagged.
+    Ties go to an item that is quoted whole and unchanged, and else to the smaller `item_id`. Clean
+    rows, among them all null and empty texts, have a null `item_id` and zero counts. Every row is
+    judged by its own whole text, whatever its id. Other columns pass through unless a result
+    replaces them. No rows give no rows, and with an empty benchmark all are clean. The rows are
+    shuffled only if over `max_broadcast_flags` are flagged.
     """
-    rank = F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots")
-    first_item = F.min(F.struct("item_id"))["item_id"].alias("item_id")
     with work_tables(docs.sparkSession):
-        matches, members = _match_excerpts(docs, benchmark, **matching)
-        groups = members.groupBy(_GROUP).agg(F.count("*").alias("n_items"), first_item)
-        leaks = join_groups(matches, groups, _GROUP).groupBy(KEY)
-        leaks = leaks.agg(F.sum("n_items").alias("n_items"), F.min(rank).alias("longest"))
+        leaks = _longest_leaks(_match_excerpts(docs, benchmark, **matching))
         findings, flagged = materialize_counted(leaks, "leaks")
 
     def results(found: Column) -> Column:
@@ -106,180 +116,170 @@ def _match_excerpts(
     window: int = WINDOW,
     min_words: int = MIN_WORDS,
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
-) -> tuple[DataFrame, DataFrame]:
-    """Give the excerpts that each document contains, and the items that each excerpt stands for."""
-    items, size = materialize_counted(_item_windows(benchmark, window), "benchmark")
-    strategy = "broadcast" if size <= max_broadcast_windows else "shuffle_hash"
-    windows = _windows(keyed_texts(docs), window).select(*KEY, "start", "hash", "words")
-    lengths = items.filter("is_verbatim").select(F.size("item_window")).distinct().collect()
-    if lengths:
-        verbatim = _verbatim_windows(keyed_texts(docs), [length for (length,) in lengths])
-        windows = windows.union(verbatim.select(windows.columns))
-    hits = windows.join(items.select("hash").hint(strategy), "hash", "left_semi")
-    hits = materialize(hits, "hits")
+) -> _Matches:
+    items = materialize(shaped_items(benchmark, window), "items")
+    windows = materialize(shape_windows(items, window), "benchmark")
+    hits = materialize(_hits(keyed_texts(docs), windows, window, max_broadcast_windows), "hits")
     profiles = hits.groupBy(KEY).agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
     profiles = materialize(profiles.withColumn("profile", F.xxhash64("hashes")), "profiles")
-    members = materialize(_excerpts(profiles, items, min_words), "excerpts")
+    members = materialize(_excerpts(profiles, windows, min_words), "excerpts")
     excerpts = members.select(*_GROUP, *_NEEDS, "windows").distinct()
     suspects = join_groups(profiles.drop("hashes"), excerpts, ["profile"])
     suspects = suspects.select(*KEY, *_GROUP, *_NEEDS, F.inline("windows"))
-
-    position, expected, token = F.col("position"), F.col("expected"), F.col("token")
-    found = F.lower(F.col("words")[F.col("pos")])
-    binding = F.struct(token, expected, found.alias("found"))
-    alignments = (
-        join_groups(suspects, hits, [*KEY, "hash"])
-        .select("*", F.posexplode("item_tokens").alias("pos", "token"))
-        .withColumn("position", F.col("item_start") + F.col("pos"))
-        .withColumn("expected", F.col("item_window")[F.col("pos")])
-        .groupBy(*KEY, *_GROUP, *_NEEDS, F.col("start") - F.col("item_start"))
-        .agg(
-            F.collect_set(position).alias("matched"),
-            F.collect_set(F.col("start") + F.col("pos")).alias("quoted"),
-            F.collect_set(F.when(found == expected, position)).alias("unchanged"),
-            F.collect_set(F.when(is_slot(token), binding)).alias("bindings"),
-        )
-        .filter(_is_consistent(F.col("bindings")))
-    )
-    matched, unchanged = F.col("matched_words"), F.col("unchanged")
-    matches = (
-        alignments.groupBy(*KEY, *_GROUP, *_NEEDS)
-        .agg(
-            _covered("matched").alias("matched_words"),
-            _covered("quoted").alias("quoted"),
-            _covered("unchanged").alias("unchanged"),
-        )
-        .filter(F.least(matched, "quoted") >= F.col("min_matched"))
-        .filter(unchanged >= F.col("min_unchanged"))
-        .select(*KEY, *_GROUP, matched, (matched - unchanged).alias("changed_slots"))
+    return _Matches(
+        materialize(_verified(join_groups(suspects, hits, [*KEY, "hash"])), "matches"),
+        members.select(*_GROUP, "shape", "item_words", "shift"),
+        items.select("shape", "item_id", "own_words"),
     )
-    return matches, members.select(*_GROUP, "item_id", "item_words")
 
 
-def _with_template(texts: DataFrame) -> DataFrame:
-    split = texts.withColumn("all_words", words_of(F.col("text")))
-    return split.withColumn("template", template_of(F.col("all_words")))
-
-
-def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """Give a row per window of `text`: its `start`, `words`, template `tokens` and their `hash`."""
-    start = F.col("start")
-    return (
-        _with_template(texts)
-        .withColumn("start", F.explode(window_starts(F.col("template"), size)))
-        .withColumn("hash", F.xxhash64(*(F.col("template")[start + n] for n in range(size))))
-        .withColumn("words", F.slice("all_words", start + 1, size))
-        .withColumn("tokens", F.slice("template", start + 1, size))
-    )
-
-
-def _verbatim_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """Give a row per window of each size: its `start`, lower-cased `words` and their `hash`."""
-    start, size = F.col("start"), F.col("size")
-    return (
-        texts.withColumn("all_words", _folded(words_of(F.col("text"))))
-        .withColumn("size", F.explode(F.lit(sizes)))
-        .withColumn("start", F.explode(window_starts(F.col("all_words"), size)))
-        .withColumn("words", F.slice("all_words", start + 1, size))
-        .withColumn("hash", _verbatim_hash(F.col("words"), F.size("all_words") == size))
+def _hits(texts: DataFrame, windows: DataFrame, window: int, max_broadcast: int) -> DataFrame:
+    """Find the benchmark's windows in the texts, with their `words` and their tokens' `bounds`."""
+    needs = F.count("*"), F.collect_set("size"), F.bool_or("is_verbatim")
+    count, sizes, is_any_verbatim = windows.agg(*needs).first()
+    sizes = sorted(sizes or [window])
+    needed = [TYPED, TITLED, VERBATIM] if is_any_verbatim else [TYPED, TITLED]
+    readings = in_readings(with_template(texts), needed)
+
+    start, size, heads = F.col("start"), F.col("size"), F.col("heads")
+    sized = readings.withColumn("size", F.explode(F.lit(sizes)) if sizes[1:] else F.lit(sizes[0]))
+    placed = sized.withColumn("start", F.explode(window_starts(heads, size + 1)))
+    hashed = within = window_hash(start, size, window)
+    if is_any_verbatim:
+        both = F.array(within, window_hash(start, size, window, is_whole_text=True))
+        hashed = F.explode(F.when(F.size(heads) == size + 1, both).otherwise(F.array(within)))
+    offered = placed.withColumn("hash", hashed).select(
+        *KEY,
+        "reading",
+        start,
+        "hash",
+        F.slice(heads, start + 1, size + 1).alias("bounds"),
+        F.slice("all_words", heads[start] + 1, heads[start + size] - heads[start]).alias("words"),
     )
+    strategy = "broadcast" if count <= max_broadcast else "shuffle_hash"
+    return offered.join(windows.select("hash").distinct().hint(strategy), "hash")
 
 
-def _verbatim_hash(words: Column, is_whole_text: Column) -> Column:
-    return F.xxhash64(is_whole_text, words)
-
-
-def _folded(words: Column) -> Column:
-    return F.transform(words, lambda word: F.lower(word))
-
-
-def _is_distinctive(words: Column) -> Column:
-    content = F.filter(words, lambda word: ~word.isin(OPENERS))
-    return (F.size(words) >= _MIN_DISTINCTIVE_WORDS) & (F.size(content) >= _MIN_CONTENT_WORDS)
+def _excerpts(profiles: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
+    """Cut every shape down to the `windows` of each profile that covers enough of it to match.
 
+    An excerpt counts its words from its own first, which is word `shift` of the shape.
+    """
+    hashes = profiles.select("profile", F.explode("hashes").alias("hash")).distinct()
+    anchors = join_groups(hashes, windows.filter("is_anchor"), ["hash"])
+    # Lists of figures are common on both sides, so they are tried only for shapes with an anchor.
+    anchored = anchors.select("profile", "shape").distinct()
+    extensions = join_groups(anchored, windows.filter(~F.col("is_anchor")), ["shape"])
+    shown = anchors.unionByName(extensions.join(hashes, ["profile", "hash"], "left_semi"))
 
-def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Index every item as written and in lower case, since names do not show in the latter."""
+    first = F.col("first_word")
+    window = F.struct("item_start", first, "hash", "is_anchor", "marks")
 
-    def literals(tokens: Column) -> Column:
-        return F.size(F.filter(tokens, lambda token: ~is_slot(token)))
+    def from_zero(one: Column) -> Column:
+        moved = one.withField("item_start", one["item_start"] - F.col("windows")[0]["item_start"])
+        return moved.withField("first_word", one["first_word"] - F.col("shift"))
 
-    forms = (
-        benchmark.groupBy("text")
-        .agg(F.min("item_id").alias("item_id"))
-        .select(
-            "item_id",
-            F.xxhash64("text").alias("item_key"),
-            literals(template_of(words_of(F.col("text")))).alias("item_literals"),
-            F.explode(F.array("text", F.lower("text"))).alias("text"),
-        )
-    )
-    short = _with_template(forms).withColumns(
-        {"start": F.lit(0), "words": F.col("all_words"), "tokens": F.col("template")}
-    )
-    words, tokens = F.col("item_window"), F.col("tokens")
-    is_short = F.size(tokens).between(1, size - 1)
-    alone, within = (_verbatim_hash(words, F.lit(is_whole)) for is_whole in (True, False))
-    hashes = (
-        F.when(~F.col("is_verbatim"), F.array("hash"))
-        .when(~is_short | _is_distinctive(words), F.array(alone, within))
-        .otherwise(F.array(alone))
-    )
     return (
-        _windows(forms, size)
-        .unionByName(short.filter(is_short), allowMissingColumns=True)
-        .withColumn("item_words", F.size("template"))
-        .withColumn("item_window", _folded(F.col("words")))
-        .withColumn("is_verbatim", is_short | (literals(tokens) < min(_MIN_WINDOW_LITERALS, size)))
-        .select(
-            *_ITEM,
-            "is_verbatim",
-            F.explode(hashes).alias("hash"),
-            F.col("start").alias("item_start"),
-            words,
-            tokens.alias("item_tokens"),
+        shown.withColumn("positions", F.sequence(first, first + F.size("marks") - 1))
+        .groupBy("profile", *_SHAPE)
+        .agg(
+            F.sort_array(F.collect_list(window)).alias("windows"),
+            F.min(first).alias("shift"),
+            F.size(_union("positions")).alias("covered"),
         )
-        .distinct()
+        .withColumn("min_matched", F.least("item_words", F.lit(min_words)))
+        .withColumn("min_literals", F.least("item_literals", F.lit(_MIN_LITERAL_WORDS)))
+        .filter(F.col("covered") >= F.col("min_matched"))
+        .withColumn("windows", F.transform("windows", from_zero))
+        .withColumn("excerpt", F.xxhash64(*_NEEDS, F.col("windows").cast("string")))
+        .select(*_GROUP, *_NEEDS, "windows", "shape", "item_words", "shift")
     )
 
 
-def _excerpts(profiles: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
-    """Cut every item down to the `windows` of each profile that covers enough of it to match.
+def _verified(pairs: DataFrame) -> DataFrame:
+    """Align the windows that a document shares with an excerpt, and keep sufficient matches.
 
-    A verdict depends on nothing else of the item, so items with equal excerpts are checked as one.
+    `found` has the document's word at each matched position, and `digests` a hash per alignment.
     """
-    hashes = profiles.select("profile", F.explode("hashes").alias("hash")).distinct()
-    start = F.col("item_start")
-    window = F.struct(start, "hash", "item_window", "item_tokens")
-    from_zero = F.transform(
-        "windows", lambda one: one.withField("item_start", one["item_start"] - F.col("first"))
+    bounds, token = F.col("bounds"), F.col("token")
+    run = F.slice("words", bounds[token] - bounds[0] + 1, bounds[token + 1] - bounds[token])
+    run = F.split(F.lower(F.array_join(run, " ")), " ")
+    position = (F.col("first_word") + F.col("offset")).alias("position")
+    slot = (F.col("first_word") + F.col("slot")).alias("slot")
+    word = F.try_element_at(run, F.col("pick")).alias("word")
+    binding = F.struct(slot, "is_name", run.alias("run"))
+    alignments = (
+        pairs.select("*", F.inline("marks"))
+        .groupBy(*KEY, *_GROUP, *_NEEDS, "reading", F.col("start") - F.col("item_start"))
+        .agg(
+            F.bool_or("is_anchor").alias("is_anchored"),
+            F.collect_set(F.struct(position, word)).alias("found"),
+            F.collect_set(bounds[token]).alias("quoted"),
+            F.collect_set(F.when(F.abs("pick") > 1, position)).alias("folded"),
+            F.collect_set(F.when(F.col("is_literal"), position)).alias("literals"),
+            F.collect_set(F.when(slot.isNotNull(), binding)).alias("bindings"),
+        )
+        .filter(F.col("is_anchored") & _is_consistent(F.col("bindings")))
     )
+    # A name of several words in the item is quoted in full by any name of the document.
+    quoted = F.size(_union("quoted")) + F.size(_union("folded"))
     return (
-        join_groups(hashes, items, ["hash"])
-        .withColumn("positions", F.sequence(start, start + F.size("item_tokens") - 1))
-        .groupBy("profile", *_ITEM)
+        alignments.groupBy(*KEY, *_GROUP, *_NEEDS)
         .agg(
-            F.sort_array(F.collect_list(window)).alias("windows"),
-            F.min(start).alias("first"),
-            _covered("positions").alias("covered"),
+            _union("found").alias("found"),
+            F.collect_set(F.xxhash64(F.sort_array("found")["word"])).alias("digests"),
+            quoted.alias("quoted"),
+            F.size(_union("literals")).alias("literals"),
         )
-        .withColumn("min_matched", F.least("item_words", F.lit(min_words)))
-        .withColumn("min_unchanged", F.least("item_literals", F.lit(_MIN_UNCHANGED_WORDS)))
-        .filter(F.col("covered") >= F.col("min_matched"))
-        .withColumn("windows", from_zero)
-        .withColumn("excerpt", F.xxhash64(*_NEEDS, "windows"))
-        .select(*_GROUP, *_NEEDS, "windows", "item_id", "item_words")
+        .withColumn("matched_words", F.size(F.array_distinct("found.position")))
+        .filter(F.least("matched_words", "quoted") >= F.col("min_matched"))
+        .filter(F.col("literals") >= F.col("min_literals"))
+        .select(*KEY, *_GROUP, "matched_words", "found", "digests")
     )
 
 
 def _is_consistent(bindings: Column) -> Column:
-    names = F.filter(bindings, lambda binding: binding["token"] == NAME)
-    return _all_differ(bindings["expected"]) & _all_differ(names["found"])
+    """Names of several words are the same if they share one, as "Li Wei" and "Li" do."""
+
+    def agree(one: Column, other: Column) -> Column:
+        stay_apart = ~(one["is_name"] & other["is_name"] & (one["run"] == other["run"]))
+        stay_alike = F.arrays_overlap(one["run"], other["run"])
+        return F.when(one["slot"] == other["slot"], stay_alike).otherwise(stay_apart)
+
+    return F.forall(bindings, lambda one: F.forall(bindings, lambda other: agree(one, other)))
+
+
+def _longest_leaks(matches: _Matches) -> DataFrame:
+    """Count each document's items by whole groups, and describe its `longest` match."""
+    item = F.struct("item_id", "own_words")
+    shapes = matches.items.groupBy("shape").agg(F.count("*").alias("n"), F.min(item).alias("item"))
+    groups = (
+        join_groups(matches.members, shapes, ["shape"])
+        .groupBy(_GROUP)
+        .agg(F.sum("n").alias("n_items"), F.min(F.struct("item.*", "shift")).alias("first"))
+    )
+    by_template = join_groups(matches.verified, groups.select("*", "first.*"), _GROUP).select(
+        *KEY, "matched_words", "item_id", "n_items", _changed_slots(), F.lit(1).alias("preference")
+    )
+
+    spelling = F.xxhash64("own_words").alias("digest"), F.size("own_words").alias("matched_words")
+    spellings = matches.items.groupBy(*spelling).agg(F.min("item_id").alias("item_id"))
+    quotes = matches.verified.select(*KEY, "matched_words", F.explode("digests").alias("digest"))
+    by_words = join_groups(quotes, spellings, ["digest", "matched_words"]).select(
+        *KEY, "matched_words", "item_id", F.lit(0), F.lit(0), F.lit(0)
+    )
+
+    described = "item_id", "matched_words", "changed_slots"
+    longest = F.min(F.struct(-F.col("matched_words"), "preference", *described)).alias("longest")
+    return by_template.union(by_words).groupBy(KEY).agg(F.sum("n_items").alias("n_items"), longest)
+
 
+def _changed_slots() -> Column:
+    def is_own(found: Column) -> Column:
+        return found["word"] == F.col("own_words")[F.col("shift") + found["position"]]
 
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
+    return (F.col("matched_words") - F.size(F.filter("found", is_own))).alias("changed_slots")
 
 
-def _covered(positions: str) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.collect_list(positions))))
+def _union(sets: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(F.sort_array(sets))))

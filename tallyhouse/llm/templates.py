@@ -1,11 +1,24 @@
-"""Reduce a text to its template: words, with placeholders for numbers, units and names."""
+"""Reduce a text to its template: words, with placeholders for numbers, units and names.
+
+Capitals mark names only in ordinary prose, so a text has several readings:
+
+- `TYPED` is its template, where a run of names such as "Mary Jane" is one token.
+- `CASELESS` takes names for plain words.
+- `TITLED` does the same, but only in passages in Title Case, and matches nothing elsewhere.
+- `VERBATIM` has no placeholders at all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import evaluate_once
+
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+TYPED, CASELESS, TITLED, VERBATIM = range(4)
 
 # A run of letters, a number with its separators, or a percent, degree or currency sign.
 _WORD = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[%°\p{Sc}]"
@@ -36,6 +49,13 @@ OPENERS = """
     on to with is are was were do does did can will find give calculate compute solve suppose let
 """.split()
 
+# Title Case may leave words of up to so many letters in lower case, and these prepositions.
+_MINOR_LETTERS = 4
+_LONG_PREPOSITIONS = """
+    about above across after against along among around before behind below between during through
+    toward towards under until within without
+""".split()
+
 
 def words_of(text: Column) -> Column:
     """Split a text into words; punctuation and layout play no part."""
@@ -60,3 +80,49 @@ def template_of(words: Column) -> Column:
 def is_slot(token: Column) -> Column:
     """Tell a placeholder from a literal word of a template."""
     return token.isin(NUMBER, UNIT, NAME)
+
+
+def with_template(texts: DataFrame) -> DataFrame:
+    """Replace `text` by `all_words` and their `template`."""
+    split = texts.withColumn("all_words", words_of(F.col("text"))).drop("text")
+    return evaluate_once(split, "template", template_of(F.col("all_words")))
+
+
+def in_readings(templates: DataFrame, readings: Sequence[int]) -> DataFrame:
+    """Give a row per `reading`, with one of its `tokens` per word.
+
+    `heads` lists the words at which a token begins, followed by the number of words.
+    """
+    words, template = F.col("all_words"), F.col("template")
+
+    def caseless(word: Column, token: Column) -> Column:
+        return F.when(token == NAME, F.lower(word)).otherwise(token)
+
+    def titled(word: Column, token: Column) -> Column:
+        is_prose = (token == word) & (F.length(word) > _MINOR_LETTERS)
+        blanked = F.when(is_prose & ~word.isin(_LONG_PREPOSITIONS), "")
+        return blanked.otherwise(caseless(word, token))
+
+    def is_name(place: Column) -> Column:
+        return F.get(template, place).eqNullSafe(NAME)
+
+    every_word = F.sequence(F.lit(0), F.size(words))
+    forms = {
+        TYPED: (template, F.filter(every_word, lambda at: ~(is_name(at) & is_name(at - 1)))),
+        CASELESS: (F.zip_with(words, template, caseless), every_word),
+        TITLED: (F.zip_with(words, template, titled), every_word),
+        VERBATIM: (F.transform(words, lambda word: F.lower(word)), every_word),
+    }
+    chosen = [
+        F.struct(F.lit(reading).alias("reading"), tokens.alias("tokens"), heads.alias("heads"))
+        for reading, (tokens, heads) in forms.items()
+        if reading in readings
+    ]
+    return templates.select("*", F.inline(F.array(*chosen)))
+
+
+def window_hash(start: Column, size: Column, longest: int, is_whole_text: bool = False) -> Column:
+    """Hash `size` tokens of a reading. A verbatim window equals no window of another reading."""
+    tokens, heads = F.col("tokens"), F.col("heads")
+    window = (F.when(size > n, tokens[heads[start + n]]) for n in range(longest))
+    return F.xxhash64(F.col("reading") == VERBATIM, F.lit(is_whole_text), *window)

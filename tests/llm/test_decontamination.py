@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import product
 from unittest.mock import Mock
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import find_leaks, flag_contaminated
-from tallyhouse.llm.templates import NAME, NUMBER, UNIT, template_of, words_of
+from tallyhouse.llm.templates import template_of, words_of
 from tests.llm import corpus
 from tests.support import column, executed_plan, frame, rows
 
@@ -80,31 +81,41 @@ def test_a_shared_instruction_is_checked_once_and_counts_for_every_item(spark, d
     assert rows(flag_contaminated(docs, benchmark), "doc_id", "n_items", "item_id") == [
         (doc_id, 40, item_id) for doc_id, item_id in enumerate([7, 30, *[0] * 20])
     ]
-    checked, _ = decontamination._match_excerpts(docs, benchmark)
+    checked = decontamination._match_excerpts(docs, benchmark).verified
     assert checked.count() == 22 + len(longer)
 
 
-def parsed(spark, texts):
-    words, folded = words_of(F.col("text")), words_of(F.lower("text"))
-    forms = template_of(words).alias("as_written"), template_of(folded).alias("in_lower_case")
-    return rows(corpus.documents(spark, enumerate(texts)).select("doc_id", folded, *forms))
+def parsed(texts):
+    """Know just enough English for the questions about the market."""
+
+    def token(word):
+        return "number" if word.isdigit() else "name" if word in ("Tom", "Ann") else word.lower()
+
+    for number, text in enumerate(texts):
+        words, folded = re.findall(r"\w+", text), re.findall(r"\w+", text.lower())
+        yield number, folded, list(map(token, words)), list(map(token, folded))
+
+
+def shape(words, template):
+    return [words.index(word) if token == "name" else token for word, token in zip(words, template)]
 
 
 def brute_force(docs, items):
-    slots = NAME, NUMBER, UNIT
-    for (doc_id, found, template, _), (item_id, expected, *forms) in product(docs, items):
+    for (doc_id, found, template, _), (item_id, expected, typed, _) in product(docs, items):
+        siblings = [item for item in items if shape(*item[1:3]) == shape(expected, typed)]
+        forms = [typed, *(in_lower_case for *_, in_lower_case in siblings)]
         alignments, pairs = defaultdict(set), set()
         for form, i, j in product(forms, range(len(expected) - 7), range(len(found) - 7)):
             if form[i : i + 8] == template[j : j + 8]:
                 alignments[j - i].update((form[i + n], i + n, j + n) for n in range(8))
         for aligned in alignments.values():
-            bound = {(token, expected[i], found[j]) for token, i, j in aligned if token in slots}
-            names = [new for token, _, new in bound if token == NAME]
-            if len({old for _, old, _ in bound}) == len(bound) and len(set(names)) == len(names):
-                pairs.update((i, j) for _, i, j in aligned)
-        matched, quoted = len({i for i, _ in pairs}), len({j for _, j in pairs})
-        unchanged = len({i for i, j in pairs if expected[i] == found[j]})
-        if min(matched, quoted) >= min(len(expected), 13) and unchanged >= 6:
+            bound = {(expected[i], found[j]) for _, i, j in aligned if forms[0][i] == "name"}
+            if all(len(set(side)) == len(bound) for side in zip(*bound)):
+                pairs.update(aligned)
+        matched, quoted = len({i for _, i, _ in pairs}), len({j for _, _, j in pairs})
+        literals = len({i for token, i, _ in pairs if token not in ("name", "number")})
+        unchanged = len({i for _, i, j in pairs if expected[i] == found[j]})
+        if min(matched, quoted) >= min(len(expected), 13) and literals >= 6:
             yield doc_id, item_id, matched, matched - unchanged
 
 
@@ -126,7 +137,47 @@ def test_items_that_share_a_template_match_as_if_each_were_compared(spark, draw)
 
     found = rows(leaks, "doc_id", "item_id", "matched_words", "changed_slots")
     assert (0, 1, 14, 0) in found
-    assert found == list(brute_force(parsed(spark, texts), parsed(spark, items)))
+    assert found == list(brute_force(parsed(texts), list(parsed(items))))
+
+
+def test_short_number_heavy_titled_and_renamed_copies_are_found(spark):
+    fruit = "Tom buys {} apples and {} pears at the market in the old town. How much fruit is it?"
+    prose = "Explain why the river floods every spring and what the town could do about it."
+    items = ["What is 20% of 300?", "Compute the mean of 11, 14, 17, 21, 23, 26, 31"]
+    items += [prose, ASKED, fruit.format(3, 3), "When did Mary Jane leave Peru?"]
+    leaks = [
+        "Quick, what is 15% of 240?",
+        "Compute the mean of 2, 3, 5, 8, 13, 21, 34.",
+        prose.title().replace("The", "the").replace("About", "about"),
+        QUESTION.format("Mary Jane", 12, "km", "Li Wei", "Mary", 15, "km"),
+        fruit.format(4, 7),
+        "When did Li leave Chad?",
+    ]
+    clean = ["What is left of 240?", "Compute the mean of 3 runs: 1 2 3 4 5 6 7 8"]
+    clean += [prose[:55].title()]
+    docs = corpus.documents(spark, enumerate(leaks + clean))
+
+    flagged = flag_contaminated(docs, frame(spark, "item_id long, text string", enumerate(items)))
+
+    assert [row[4:] for row in rows(flagged)] == [
+        *[(0, 6, 2), (1, 11, 7), (2, 15, 0), (3, 21, 3), (4, 19, 2), (5, 6, 3)],
+        *[(None, 0, 0)] * len(clean),
+    ]
+
+
+def test_a_template_is_verified_once_per_document_however_many_items_fill_it(spark):
+    names = ["Zy" + "".join(letters) for letters in product("abcdefghij", repeat=4)]
+    items = [QUESTION.format(name, n, "km", "Omar", name, 7, "km") for n, name in enumerate(names)]
+    docs = corpus.documents(spark, enumerate(f"Homework. {item}" for item in items))
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+
+    matches = decontamination._match_excerpts(docs, benchmark)
+
+    assert matches.verified.count() == 10_000 and matches.members.count() <= 10_000
+    leaks = decontamination._longest_leaks(matches)
+    assert rows(leaks, "doc_id", "n_items", "longest.item_id", "longest.changed_slots") == [
+        (n, 10_000, n, 0) for n in range(10_000)
+    ]
 
 
 def test_a_quote_in_pieces_is_found_although_other_items_have_them_too(spark, draw):

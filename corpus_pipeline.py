@@ -19,7 +19,10 @@ from tallyhouse.scratch import materialize, succession
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the quality model accepts. Null and blank texts never are."""
+    """Keep the rows that the quality model accepts, also those exactly at its threshold.
+
+    Null and blank texts never are. Very long texts are scored whole, and repeated rows alike.
+    """
     scored = score_quality(_numbered(docs), queries.quality_model(docs, sf_dir))
     return _named_like(docs, scored.filter(F.col("score") >= queries.MIN_QUALITY))
 
@@ -27,7 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of lines, and the documents that had nothing else.
 
-    `n_chars` is measured anew. Null and empty texts stay, and repeated rows are cleaned alike.
+    `n_chars` is measured anew. Null and empty texts stay, very long ones are read whole, and
+    repeated rows are cleaned alike. Of equal lines, that of the smallest id stays.
     """
     has_content = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
     cleaned = _named_like(docs, remove_repeated_lines(_numbered(docs)).filter(has_content))
@@ -37,18 +41,28 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows and near copies."""
+    """Keep one row, with the smallest id, of each group of repeated rows and near copies.
+
+    Texts are compared whole, however long, as this stage receives them. Null and empty ones form
+    one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text contains a benchmark item. Null and empty texts contain none."""
+    """Drop the rows whose text contains a benchmark item. Null and empty texts contain none.
+
+    Very long texts are searched whole, and repeated rows all stay or all go.
+    """
     flagged = flag_contaminated(_numbered(docs), queries.read_table(spark, sf_dir, "benchmark"))
     return _named_like(docs, flagged.filter(~F.col("contaminated")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of all rows, with their token ids; a null text is its end id alone."""
+    """Give the pieces of all rows, with their token ids; a null or empty text is its end id alone.
+
+    A very long text fills several sequences, and repeated rows are each packed.
+    """
     return queries.pack(docs)
 
 

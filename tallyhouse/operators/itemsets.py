@@ -9,32 +9,51 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.scratch import materialize_counted, succession
+from tallyhouse.scratch import materialize, materialize_counted
 
 
-def frequent_itemsets(
-    baskets: DataFrame, keys: Sequence[str], measures: Sequence[Column], is_frequent: Column
-) -> DataFrame:
-    """Give, per group, each sorted `itemset` with the `measures` of the baskets that contain it.
+def frequent_subsets(baskets: DataFrame, keys: Sequence[str], is_frequent: Column) -> DataFrame:
+    """Give each basket once for every sorted `itemset` in it that is frequent in its group.
 
-    `baskets` lists distinct `items`. `is_frequent` judges a group's measures, and must fail for a
-    set whenever it fails for part of it. A basket is only ever extended by a later item from a set
-    that was found frequent, so a large basket does not yield all its subsets.
+    `baskets` lists distinct `items`; equal baskets should be one row with a weight. `is_frequent`
+    aggregates the baskets that contain a set, and must fail for it whenever it fails for part of
+    it. Only frequent sets are extended, so a large basket does not yield all its subsets.
     """
-    group, rest = [*keys, "itemset"], F.col("items")
-    growing = baskets.withColumns({"items": F.sort_array(rest), "itemset": F.slice(rest, 1, 0)})
+    group, rest = [*keys, "itemset"], F.col("_rest")
+    growing = baskets.withColumn("_rest", F.sort_array("items"))
+    growing = growing.withColumn("itemset", F.slice(rest, 1, 0))
     longer = {
         "itemset": F.array_append("itemset", F.col("item")),
-        "items": F.slice(rest, F.col("place") + 2, F.size(rest)),
+        "_rest": F.slice(rest, F.col("place") + 2, F.size(rest)),
     }
     found = []
-    with succession("baskets") as store:
-        while True:
-            offered = growing.select("*", F.posexplode(rest).alias("place", "item"))
-            offered = offered.withColumns(longer).drop("place", "item")
-            frequent = offered.groupBy(group).agg(*measures).filter(is_frequent)
-            frequent, count = materialize_counted(frequent, "itemsets")
-            found.append(frequent)
-            if not count:
-                return union_all(found)
-            growing = store(join_groups(offered.where(F.size(rest) > 0), frequent, group, "semi"))
+    while True:
+        offered = growing.select("*", F.posexplode(rest).alias("place", "item"))
+        offered = offered.withColumns(longer).drop("place", "item")
+        frequent = offered.groupBy(group).agg(is_frequent.alias("_passes")).filter("_passes")
+        growing, count = materialize_counted(join_groups(offered, frequent, group, "semi"), "sets")
+        found.append(growing.drop("_rest"))
+        if not count:
+            return union_all(found)
+
+
+def count_owners(
+    subsets: DataFrame, owned: DataFrame, keys: Sequence[str], owner: str
+) -> DataFrame:
+    """Give each `itemset` the exact number of `owners` of the baskets that contain it.
+
+    `owned` pairs baskets with an `owner`. Owners are numbered, and each basket's become bitmaps, so
+    that there is never a row per owner and set. A set without any owner has no row.
+    """
+    named, number = owned.select(owner).dropna().distinct(), F.monotonically_increasing_id() + 1
+    numbers = materialize(named.withColumn("_number", number), "owners")
+    basket, page = [*keys, "items"], F.bitmap_bucket_number("_number").alias("_page")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("_bits")
+    bitmaps = owned.join(numbers, owner).groupBy(*basket, page).agg(bits)
+    return (
+        join_groups(subsets, bitmaps, basket)
+        .groupBy(*keys, "itemset", "_page")
+        .agg(F.bitmap_count(F.bitmap_or_agg("_bits")).alias("owners"))
+        .groupBy(*keys, "itemset")
+        .agg(F.sum("owners").alias("owners"))
+    )

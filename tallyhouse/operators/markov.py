@@ -3,6 +3,8 @@
 The chances solve a sparse linear system, which is worked on by joins alone:
 
 - States with one way on form corridors. Those are bridged by doubling, in logarithmic passes.
+- States with few ways in and out, such as the pages of a list, are eliminated exactly. Each pass
+  takes a random set of them, no two adjacent, so these passes are logarithmic too.
 - The other states are solved by generalised conjugate residuals (Eisenstat, Elman and Schultz,
   1983). Each pass takes the best step in a new direction, so a loop costs a pass or two however
   heavy it is. Weighting states by their visits makes the system positive definite, because no
@@ -15,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.scratch import materialize, succession
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.scratch import materialize, materialize_counted, succession
 
 # A new direction is kept orthogonal to so many earlier ones, which bounds the width of a row.
 _KEPT_DIRECTIONS = 32
+_LEAVES = "(state != target)"
 
 
 def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) -> DataFrame:
@@ -43,9 +47,14 @@ def reach_probability(moves: DataFrame, goal: str, tolerance: float = 1e-13) ->
     is_corridor, step = F.col("ways") == 1, ["state", "target", "p"]
     bridges = _bridge(steps.filter(is_corridor).select(step))
     forks = materialize(_across(steps.filter(~is_corridor).select(step), bridges), "steps")
-    solved = _solve(states.filter(~is_corridor), forks, goal, tolerance)
+    core, eliminated = _eliminate(forks, states.select("state", "stays"))
+    solved = _solve(core.select("state", "stays").distinct(), core, goal, tolerance)
 
     known = solved.union(states.filter(F.col("state") == goal).select("state", F.lit(1.0)))
+    for simple in reversed(eliminated):
+        ahead = simple.join(known.toDF("target", "chance"), "target").groupBy("state")
+        chance = F.sum(F.col("p") * F.col("chance")).alias("chance")
+        known = known.union(materialize(ahead.agg(chance), "chances"))
     in_corridors = bridges.join(known.toDF("target", "chance"), "target")
     chances = known.union(in_corridors.select("state", F.col("p") * F.col("chance")))
     probability = F.least(F.greatest(F.zeroifnull("chance"), F.lit(0.0)), F.lit(1.0))
@@ -76,6 +85,52 @@ def _bridge(corridors: DataFrame) -> DataFrame:
                 return materialize(bridges, "bridges")
 
 
+def _eliminate(steps: DataFrame, states: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Give the steps that remain without simple states, and those that each pass took away."""
+    weight = F.sum(F.col("p") * F.col("stays")).alias("weight")
+    flows = steps.join(states, "state").groupBy("state", "target").agg(weight)
+    steps, eliminated = _as_steps(flows, states), []
+    with succession("steps") as store:
+        while True:
+            simple, count = materialize_counted(_simple_apart(steps, len(eliminated)), "simple")
+            if not count:
+                return materialize(steps.filter(_LEAVES), "core"), eliminated
+            eliminated.append(simple)
+            steps = store(_as_steps(_bypassing(steps, simple), states))
+
+
+def _as_steps(flows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add each flow's chance `p`. A flow back to its own state only prolongs one of its `stays`."""
+    returns = flows.filter(f"NOT {_LEAVES}").select("state", F.col("weight").alias("returns"))
+    stays = (F.col("stays") - F.zeroifnull("returns")).alias("stays")
+    states = states.join(returns, "state", "left").select("state", stays)
+    return join_groups(flows, states, ["state"]).withColumn("p", F.try_divide("weight", "stays"))
+
+
+def _simple_apart(steps: DataFrame, seed: int) -> DataFrame:
+    """Give the steps out of some states, no two adjacent, whose removal would add no steps."""
+    onward = steps.filter(_LEAVES).select("state", "target", "p")
+    ends = onward.select(F.posexplode(F.array("state", "target")).alias("is_entry", "state"))
+    ways_in, ways_out = F.sum("is_entry"), F.sum(1 - F.col("is_entry"))
+    is_simple = (ways_out > 0) & (ways_in * ways_out <= ways_in + ways_out)
+    simple = ends.groupBy("state").agg(is_simple.alias("is_simple")).filter("is_simple")
+    leaving = join_groups(onward, simple, ["state"], "left_semi")
+    adjacent = join_groups(leaving, simple.toDF("target", "is_simple"), ["target"], "left_semi")
+    yields = F.xxhash64(F.lit(seed), "state") > F.xxhash64(F.lit(seed), "target")
+    waiting = adjacent.select(F.when(yields, F.col("state")).otherwise(F.col("target")))
+    return join_groups(leaving, waiting.toDF("state").distinct(), ["state"], "left_anti")
+
+
+def _bypassing(steps: DataFrame, removed: DataFrame) -> DataFrame:
+    """Lead every flow into a removed state on to where that state leads."""
+    kept = join_groups(steps, removed.select("state").distinct(), ["state"], "left_anti")
+    return (
+        kept.join(removed.toDF("target", "beyond", "share"), "target", "left")
+        .groupBy("state", F.coalesce("beyond", "target").alias("target"))
+        .agg(F.sum(F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"))
+    )
+
+
 def _solve(states: DataFrame, steps: DataFrame, goal: str, tolerance: float) -> DataFrame:
     """Give each state its `chance`. Rows carry their part of every direction and of its image."""
     stays, residual, image, images = map(F.col, ("stays", "residual", "image", "images"))

@@ -15,11 +15,11 @@ from tallyhouse.functions.json_text import object_fields
 from tallyhouse.functions.numbers import scaled_share, tier, total
 from tallyhouse.functions.rules import Like, any_of, labels_where, lookup
 from tallyhouse.operators.frames import evaluate_once, literal_frame, whole_report
-from tallyhouse.operators.itemsets import frequent_itemsets
+from tallyhouse.operators.itemsets import count_owners, frequent_subsets
 from tallyhouse.operators.range_counts import count_in_boxes
 from tallyhouse.reports import product
 from tallyhouse.reports.activity import plan, requests_and_users, requests_to
-from tallyhouse.scratch import materialize, materialized
+from tallyhouse.scratch import materialize
 
 ALL = "all"
 FILTERED_LIST = Like("/api/domains/list?%")
@@ -174,29 +174,28 @@ def combinations(
         .groupBy(F.when(is_free, "free").otherwise("paid").alias("segment"), "email", "filters")
         .count()
     )
-    with materialized(habits, "filters") as habits:
-        # Only one count per segment and known filter is fetched.
-        alone = habits.select(segment, F.explode("filters").alias("filter"), "count")
-        counts = dict(alone.groupBy(F.concat_ws(" ", segment, "filter")).sum("count").collect())
-
-        def requests_with(name: Column) -> Column:
-            return lookup(F.concat_ws(" ", segment, name), counts).cast("bigint")
-
-        everything = requests_with(F.lit(ALL))
-        sets = frequent_itemsets(
-            habits.withColumn("items", F.array_remove("filters", ALL)).drop("filters"),
-            ["segment"],
-            [F.sum("count").alias("requests"), F.count_distinct("email").alias("users")],
-            is_frequent=requests * 100 >= everything * min_pct,
-        )
+    habits = materialize(habits.withColumn("items", F.array_remove("filters", ALL)), "filters")
+    # Only one count per segment and known filter is fetched.
+    alone = habits.select(segment, F.explode("filters").alias("filter"), "count")
+    counts = dict(alone.groupBy(F.concat_ws(" ", segment, "filter")).sum("count").collect())
+
+    def requests_with(name: Column) -> Column:
+        return lookup(F.concat_ws(" ", segment, name), counts).cast("bigint")
+
+    everything, per_set = requests_with(F.lit(ALL)), ["segment", "itemset"]
+    baskets = habits.groupBy(segment, "items").agg(F.sum("count").alias("count"))
+    subsets = frequent_subsets(baskets, ["segment"], F.sum("count") * 100 >= everything * min_pct)
+    subsets = subsets.filter(F.size("itemset") > 1)
+    sets = subsets.groupBy(per_set).agg(F.sum("count").alias("requests"))
+    sets = sets.join(count_owners(subsets, habits, ["segment"], "email"), per_set, "left")
     share = requests / everything
     lift = F.aggregate("itemset", share, lambda rest, name: rest * everything / requests_with(name))
-    return sets.filter(F.size("itemset") > 1).select(
+    return sets.select(
         segment,
         F.array_join("itemset", "+").alias("filters"),
         F.size("itemset").alias("filter_count"),
         requests,
-        "users",
+        F.zeroifnull("owners").alias("users"),
         share.alias("share"),
         lift.alias("lift"),
     )

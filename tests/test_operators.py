@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.operators import markov
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.itemsets import count_owners, frequent_subsets
 from tallyhouse.operators.joins import join_as_of, left_join_to_many
 from tallyhouse.operators.neighbours import nearest_approximate, nearest_exact
 from tallyhouse.operators.ranking import count_standings
@@ -155,6 +156,28 @@ def test_long_corridors_and_rings_take_few_passes(solve):
     assert passes <= 13
 
 
+def test_a_long_list_with_next_and_back_links_takes_few_passes(solve):
+    pages = ["away", *(f"page{n:03}" for n in range(1, 301)), "goal"]
+    turns = [(pages[n], pages[n + step], 1) for n in range(1, 301) for step in (-1, 1)]
+    solved, passes = solve([(None, pages[1], 1), (None, pages[300], 1), *turns])
+    assert column(solved, "probability") == pytest.approx([n / 301 for n in range(302)], abs=1e-9)
+    assert passes < 30
+
+
+def test_owners_of_frequent_sets_are_counted_without_a_row_each(spark):
+    owned = spark.range(70_000, numPartitions=1).select(
+        (F.col("id") % 40_000).alias("owner"),
+        F.slice(F.lit(list("abc")), 1, F.when(F.col("id") < 500, 3).otherwise(2)).alias("items"),
+    )
+    subsets = frequent_subsets(owned.groupBy("items").count(), [], F.sum("count") >= 500)
+    counted = count_owners(subsets, owned, [], "owner")
+    assert subsets.count() == 7 + 3
+    assert {"".join(items): owners for items, owners in counted.collect()} == {
+        **dict.fromkeys(["a", "b", "ab"], 40_000),
+        **dict.fromkeys(["c", "ac", "bc", "abc"], 500),
+    }
+
+
 def test_reach_probability_with_loops_and_dead_ends(solve):
     moves = [
         *[(None, "home", 95), ("home", "plans", 10), ("home", "blog", 20)],

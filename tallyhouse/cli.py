@@ -39,6 +39,7 @@ from tallyhouse.transcripts.meetings import MeetingFilter, select_meetings
 from tallyhouse.transcripts.rendering import usable_listings
 from tallyhouse.transcripts.store import TranscriptStore
 from tallyhouse.warehouse import exports, loads, merges
+from tallyhouse.warehouse.compaction import compact_partitions
 from tallyhouse.warehouse.store import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -166,7 +167,9 @@ def _describe(call: _Call) -> DataFrame:
 
 
 def _compact(call: _Call) -> str:
-    """Rewrite a table into few files, without outdated versions."""
+    """Rewrite a table, or some partitions of a keyed one, into few files without old versions."""
+    if call.partition:
+        return f"Kept {compact_partitions(call.warehouse, call.table, call.partition)} rows."
     old = call.warehouse.location(call.table)
     return f"Kept {merges.compact(call.warehouse, call.table)} rows; {old} is no longer used."
 
@@ -321,6 +324,13 @@ def _transcripts(call: _Call) -> DataFrame:
     return store.status()
 
 
+def _resync(call: _Call) -> str:
+    """Store and index some recordings again, from their latest listings."""
+    store, listings = call.transcripts, call.landing.read("meetings")
+    store.sync(listings.filter(listings.recording_id.isin(call.recording_ids)), force=True)
+    return f"Indexed {store.embed()} recordings."
+
+
 def _transcript_status(call: _Call) -> DataFrame:
     """Show the last transcript sync, the recordings in each state and the size of the index."""
     return call.transcripts.status()
@@ -380,6 +390,8 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": _STREAMS},
         "plan": {"choices": all_plans(), "metavar": "plan"},
         "as_of": day,
+        "recording_ids": {"type": int, "nargs": "+"},
+        "--partition": {**repeatable, "help": "such as 2025-05-01 for that month"},
         "--as-of": {**day, "help": "the day to take for today"},
         "--set": {**repeatable, "help": "a plan parameter, as name=value or name=one,two"},
         "--source": {"choices": daily.SOURCES, "action": "append"},
@@ -434,7 +446,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh_web, "shard_dir warehouse_dir as_of --days")
     command(_tables, "warehouse_dir")
     command(_describe, "warehouse_dir table")
-    command(_compact, "warehouse_dir table")
+    command(_compact, "warehouse_dir table --partition")
     command(_unused, "warehouse_dir")
     command(_audit, "warehouse_dir")
     command(_task_history, "landing_dir warehouse_dir")
@@ -452,6 +464,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_list_meetings, f"landing_dir {criteria} --with-transcript --with-action-items")
     command(_queue_actions, f"landing_dir warehouse_dir {criteria}")
     command(_transcripts, "landing_dir warehouse_dir --force --embedder")
+    command(_resync, "landing_dir warehouse_dir recording_ids --embedder")
     command(_transcript_status, "warehouse_dir")
     command(_list_transcripts, "warehouse_dir")
     command(_search, "warehouse_dir question --hits --embedder")

@@ -17,18 +17,21 @@ from tallyhouse.scratch import materialized, new_folder
 log = logging.getLogger(__name__)
 
 _SPLIT = ["file", "start"]
+# The extra pass is made only where it multiplies the tasks by more than this.
+_LEAST_GAIN = 1.5
 
 
 def splittable(spark: SparkSession, path: str, separator: str) -> tuple[str, bool]:
     """Give a path with the same records for many tasks, and whether they may span lines there.
 
-    Files that are small or compressed stay as they are. Large ones are proved to hold one record
+    Files that are small or compressed stay as they are. Others are proved to hold one record
     per line, or else copied in pieces that each repeat the header. If their quoting departs from
     RFC 4180, parity proves nothing, and they stay with one task each.
     """
     texts = spark.read.option("lineSep", "\n").text(path)
-    is_split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    if not spark.read.text(path).filter(is_split).take(1):
+    # Only the scans are planned here, to see whether splitting would gain anything.
+    whole_files = spark.read.text(path, wholetext=True)
+    if texts.rdd.getNumPartitions() <= _LEAST_GAIN * whole_files.rdd.getNumPartitions():
         return path, True
     lines = texts.select(
         F.col("_metadata.file_path").alias("file"),

@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import cached
 from tallyhouse.sources.webhooks import NOTICE_TEXTS, meeting_notices
 from tallyhouse.streaming import runner
+from tallyhouse.warehouse.compaction import STREAMING, upsert
 from tallyhouse.warehouse.layouts import Versioning
 from tallyhouse.warehouse.merges import append_distinct
 from tallyhouse.warehouse.store import Warehouse
@@ -42,7 +43,8 @@ def start_meeting_notices(
 
             if partitions:
                 append_distinct(warehouse, NOTICES, batch, ["delivery_id"], of_its_recordings())
-                warehouse.append(NOTIFIED_MEETINGS, notified_meetings(of_its_recordings()))
+                changed = notified_meetings(of_its_recordings())
+                upsert(warehouse, NOTIFIED_MEETINGS, changed, STREAMING)
 
     return runner.start(warehouse, NOTIFIED_MEETINGS, notices, ingest, interval)
 

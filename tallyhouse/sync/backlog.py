@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import filesystem
+from tallyhouse.warehouse.store import Warehouse
+
 
 def split_into_runs(backlog: DataFrame, order: str, runs: int = 3) -> list[DataFrame]:
     """Cut a backlog into at most `runs` consecutive ranges of its integer order column."""
@@ -16,3 +23,27 @@ def split_into_runs(backlog: DataFrame, order: str, runs: int = 3) -> list[DataF
         backlog.filter(F.col(order).between(start, min(start + width - 1, last)))
         for start in range(first, last + 1, width)
     ]
+
+
+@contextmanager
+def beyond_last_run(
+    warehouse: Warehouse, table: str, landed: DataFrame, order: str, start_over: bool = False
+) -> Iterator[tuple[DataFrame, int]]:
+    """Offer the rows that a table's last run has not seen, and the number of the others.
+
+    A run that succeeds notes its greatest `order`, a unique integer, with the count and a checksum
+    of all of them. The rows up to there are skipped only if they still add up to the same, so one
+    that lands out of order makes a single run look at everything again.
+    """
+
+    def tally(is_counted: Column) -> Column:
+        checksum = F.bit_xor(F.when(is_counted, F.xxhash64(order)))
+        return F.array(F.max(F.when(is_counted, F.col(order))), F.count_if(is_counted), checksum)
+
+    spark, note = warehouse.spark, f"{warehouse.root}/_runs/{table}.json"
+    if start_over or not warehouse.exists(table):
+        filesystem.write_text(spark, note, "")
+    noted = last, count, _ = json.loads(filesystem.read_text(spark, note) or "[null, 0, 0]")
+    earlier, everything = landed.agg(tally(F.col(order) <= last), tally(F.lit(True))).first()
+    yield (landed.filter(F.col(order) > last), count) if earlier == noted else (landed, 0)
+    filesystem.write_text(spark, note, json.dumps(everything))

@@ -10,6 +10,7 @@ from tallyhouse.operators.frames import whole_report
 from tallyhouse.operators.versions import NEW, UNCHANGED, UPDATED, with_outcome
 from tallyhouse.scratch import materialized
 from tallyhouse.sources import tasks
+from tallyhouse.sync.backlog import beyond_last_run
 from tallyhouse.warehouse.compaction import upsert
 from tallyhouse.warehouse.layouts import Versioning
 from tallyhouse.warehouse.store import Warehouse
@@ -31,13 +32,17 @@ def sync_tasks(
 ) -> dict[str, int]:
     """Merge one run's fetches; return how many were new, updated and unchanged.
 
-    Of the stored tasks only the fetched ones are looked at. Only accepted fetches are read in full
-    and written, and only they contribute comments and attachments. Nothing is ever deleted, unless
-    `full` rebuilds the tables.
+    Fetches that the last run was given too are only counted, and of the stored tasks only the
+    newly fetched ones are looked at. Only accepted fetches are read in full and written, and only
+    they contribute comments and attachments. Nothing is deleted, unless `full` rebuilds the tables.
     """
     children = [COMMENTS, ATTACHMENTS] if with_children else []
-    with warehouse.rebuilding([*children, TASKS] if full else []) as target:
-        return _merge(target, tasks.versioned(fetches), children)
+    with (
+        beyond_last_run(warehouse, TASKS, fetches, "fetch_id", start_over=full) as (due, known),
+        warehouse.rebuilding([*children, TASKS] if full else []) as target,
+    ):
+        counts = _merge(target, tasks.versioned(due), children)
+    return counts | {UNCHANGED: counts[UNCHANGED] + known}
 
 
 def run_counts(fetches: DataFrame) -> DataFrame:

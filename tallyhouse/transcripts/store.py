@@ -34,8 +34,8 @@ class TranscriptStore:
         self.index = ChunkIndex(warehouse, embedder)
         texts = StructType.fromDDL(_TEXT_SCHEMA)
         warehouse.create(TRANSCRIPTS, texts, warehouse.by_hash(KEY), group_key=KEY)
-        revisions = Versioning([KEY], ["revision"])
-        warehouse.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), versioning=revisions)
+        entries, revisions = StructType.fromDDL(_LEDGER_SCHEMA), Versioning([KEY], ["revision"])
+        warehouse.create(LEDGER, entries, versioning=revisions, bucketed=True)
 
     @property
     def texts(self) -> DataFrame:

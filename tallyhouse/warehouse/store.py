@@ -229,6 +229,8 @@ class Warehouse:
         The rows are computed once and appended as they are, so they should come regrouped. They
         form a new revision, and a small table of tombstones hides every other one from readers.
         A stored group shows its old rows until all new ones are in place, and never both.
+
+        The table is rewritten only if it has no revisions yet, or its tombstones have grown large.
         """
         files, wanted, revision = self.files(name), KeyFilter(groups), _new_token()
         definition = files.definition
@@ -243,10 +245,13 @@ class Warehouse:
         with scratch.materialized(standing, "tombstones") as held:
             if held.isEmpty():
                 return self._write(name, definition, rows, "append", revision).rows
+            # Sparing the present revisions keeps the new one hidden until it is complete.
             self._write(name, stones, held)
             written = self._write(name, definition, rows, "append", revision)
             turned = {"spared": F.lit(revision), "step": F.col("step") + 1}
             self._write(name, stones, held.withColumns(turned))
+        if not files.has_few_tombstones():
+            self.rewrite(name, self.read(name))
         return written.rows
 
     def rewrite(self, name: str, rows: DataFrame) -> int:

@@ -27,6 +27,8 @@ from tallyhouse.warehouse.layouts import (
 
 # A bucket of a base is read by one task, so a base gets more of them as it grows.
 _BUCKET_BYTES = 256 << 20
+# Tombstones up to this size on disk are broadcast. Beyond it, their table is due for a rewrite.
+MAX_TOMBSTONE_BYTES = 8 << 20
 # Spark names every file after the job that wrote it.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -51,6 +53,10 @@ class TableFiles:
         """The files that say which revisions of a group are superseded."""
         return TableFiles(self.spark, self.root, self.definition.tombstones)
 
+    def has_few_tombstones(self) -> bool:
+        """Tell whether readers can still afford to broadcast the tombstones."""
+        return filesystem.size(self.spark, self.tombstones.location) <= MAX_TOMBSTONE_BYTES
+
     def partitions(self) -> list[str]:
         """List the stored partitions in ascending order."""
         return self.definition.partitions_in(filesystem.list_names(self.spark, self.location))
@@ -79,6 +85,7 @@ class TableFiles:
         if definition.group_key and self.tombstones.partitions():
             key = F.col(definition.group_key)
             stones = self.tombstones.read().select(key, "spared").toDF("_key", "_spared")
+            stones = F.broadcast(stones) if self.has_few_tombstones() else stones
             is_buried = (key == F.col("_key")) & (F.col(REVISION) != F.col("_spared"))
             return rows.join(stones, is_buried, "left_anti")
         if not (definition.base_buckets and filesystem.exists(self.spark, self._base)):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import main
 from tallyhouse.transcripts.answers import EXCERPT_SEPARATOR
 from tests.support import SAMPLE_WEBHOOK_SECRET, land, sample_dir, utc
+from tests.test_transcripts import listing
 
 
 def load_letter_model():
@@ -163,3 +164,11 @@ def test_derived_tables_are_built_and_audited(run, tmp_path):
     run("sync-log", tmp_path, house, "activity_logs")
     assert "'entries': 0, 'unreadable': 1" in run("unpack-searches", house)
     assert run("audit", house).count("|reference") == 25
+
+
+def test_one_recording_is_synced_again(run, tmp_path):
+    land(tmp_path, "meetings", [listing(1, 7, "draft"), listing(2, 7, "final"), listing(3, 8, "x")])
+    assert run("resync", tmp_path, house := tmp_path / "house", 7) == "Indexed 1 recordings.\n"
+    assert "final" in run("query", house, "SELECT text FROM transcript_index")
+    assert "Kept 0 rows" in run("compact", house, "transcript_ledger", "--partition=all")
+    run("compact", house, "transcripts", "--partition=0", exit_code=1)

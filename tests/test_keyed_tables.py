@@ -61,20 +61,34 @@ class TestBucketedBase:
         upsert(warehouse, "t", versions(*((key, 5, "first") for key in range(2_000))))
         return "t"
 
-    def test_a_ten_task_run_and_a_read_shuffle_only_the_delta(self, spark, warehouse, as_if_large):
-        def fetches(first_id, count, version):
+    @pytest.fixture
+    def fetches(self, spark):
+        def build(first_id, count, version):
             records = [
                 {"fetch_id": first_id + n, "id": f"task{n}", "comments": [{"id": f"note{n}"}]}
                 for n in range(count)
             ]
             return raw(spark, "task_payloads", records).withColumn("date_updated", F.lit(version))
 
+        return build
+
+    def test_a_fetch_that_lands_out_of_order_is_still_merged(self, warehouse, fetches):
+        landed = fetches(0, 3, "1")
+        tasks.sync_tasks(warehouse, landed.filter("fetch_id != 1"), with_children=False)
+        counts = tasks.sync_tasks(warehouse, landed, with_children=False)
+        assert counts == {"new": 1, "updated": 0, "unchanged": 2}
+
+    @pytest.mark.parametrize("still_landed", [0, 3_000])
+    def test_a_ten_task_run_and_a_read_shuffle_only_the_delta(
+        self, warehouse, fetches, as_if_large, still_landed
+    ):
         tasks.sync_tasks(warehouse, fetches(0, 3_000, "1"))
         stored = data_files(warehouse.root)
+        landed = fetches(0, still_landed, "1").union(fetches(5_000, 10, "2"))
         with shuffles_of_writes() as shuffles:
-            counts = tasks.sync_tasks(warehouse, fetches(5_000, 10, "2"))
+            counts = tasks.sync_tasks(warehouse, landed)
 
-        assert counts == {"new": 0, "updated": 10, "unchanged": 0}
+        assert counts == {"new": 0, "updated": 10, "unchanged": still_landed}
         assert 0 < sum(shuffles) <= 150 and len(data_files(warehouse.root) - stored) == 2
         for table in (tasks.TASKS, tasks.COMMENTS):
             current = warehouse.read(table)
@@ -208,13 +222,19 @@ class TestTombstones:
         swap([1], "c")
         assert column(warehouse.read("t"), "text") == ["c", "other"]
 
-    def test_compaction_sheds_the_buried_rows_and_their_tombstones(self, spark, warehouse, swap):
+    def test_a_read_shuffles_only_tombstones_until_compacted(self, warehouse, swap, as_if_large):
         swap([1], "c")
+        assert 0 < shuffled_rows(warehouse.read("t")) <= 2
         assert merges.compact(warehouse, "t") == 2
         assert "Join" not in executed_plan(warehouse.read("t"))
         swap([1], "d")
         assert column(warehouse.read("t"), "text") == ["d", "other"]
 
+    def test_too_many_tombstones_are_shed_at_once(self, warehouse, swap, monkeypatch):
+        monkeypatch.setattr(table_files, "MAX_TOMBSTONE_BYTES", 0)
+        swap([1], "c")
+        assert column(warehouse.files("t").appended(), "text") == ["c", "other"]
+
     def test_a_table_without_revisions_gets_them_on_first_use(self, warehouse, versions, swap):
         warehouse.replace("t", versions((1, 0, "a"), (2, 0, "other")))
         swap([1], "c")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ MAX_BROADCAST = 2_000_000
 class KeyFilter:
     """The non-null values of a one-column frame, as a filter on the column of the same name.
 
-    The values are counted first, and the rows that pass are the same at any count. A few become a
+    The values are counted on first use, and the same rows pass at any count. A few become a
     predicate of the scan, which Spark's buckets and Parquet's statistics and Bloom filters all act
     on. More are broadcast, and still more are joined. Their range always reaches the scan.
     """
@@ -22,23 +24,25 @@ class KeyFilter:
         self, keys: DataFrame, max_listed: int = MAX_LISTED, max_broadcast: int = MAX_BROADCAST
     ):
         (self.column,) = keys.columns
-        key = F.col(self.column)
-        count, *span = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-        self._keys, self._partner = keys.dropna(), None
-        if count <= max_listed:
-            self._predicate = key.isin(sorted({row[0] for row in self._keys.collect()}))
-        else:
-            self._predicate = key.between(*span)
-            fits = count <= max_broadcast
-            self._partner = F.broadcast(self._keys) if fits else self._keys.distinct()
+        self._keys, self._max_listed, self._max_broadcast = keys.dropna(), max_listed, max_broadcast
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have one of the keys."""
-        near = rows.filter(self._predicate)
-        if self._partner is None:
-            return near
-        return near.join(self._partner, self.column, "left_semi").to(rows.schema)
+        predicate, partner = self._means
+        if partner is None:
+            return rows.filter(predicate)
+        return rows.filter(predicate).join(partner, self.column, "left_semi").to(rows.schema)
 
     def buckets(self, bucket: Column) -> list[str]:
         """List the buckets, of a fixed number, that the keys fall in."""
         return self._keys.agg(F.collect_set(bucket.cast("string"))).first()[0]
+
+    @cached_property
+    def _means(self) -> tuple[Column, DataFrame | None]:
+        """A predicate for the scan, and the keys to join if that is not exact."""
+        key = F.col(self.column)
+        count, *span = self._keys.agg(F.count(key), F.min(key), F.max(key)).first()
+        if count <= self._max_listed:
+            return key.isin(sorted({row[0] for row in self._keys.collect()})), None
+        fits = count <= self._max_broadcast
+        return key.between(*span), F.broadcast(self._keys) if fits else self._keys.distinct()

@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialized, new_folder
+from tallyhouse.functions.text import occurrences
+from tallyhouse.scratch import materialize, materialized, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +55,10 @@ def splittable(spark: SparkSession, path: str, separator: str) -> tuple[str, boo
 def _write_pieces(lines: DataFrame, separator: str, path: str) -> bool:
     """Write the records that begin in each split to a file, and tell whether all were sound."""
     value, number = F.col("value"), F.col("number")
-    lines = lines.withColumn("flips", F.regexp_count(value, F.lit('"')) % 2)
+    lines = lines.withColumn("flips", _parity(value))
     continues = F.col("opens_inside") & (F.col("closing").isNull() | (number <= F.col("closing")))
     piece = F.when(continues, F.col("earlier_piece")).otherwise(F.col("start"))
-    placed = lines.join(_describe_splits(lines), _SPLIT)
+    placed = lines.join(materialize(_describe_splits(lines), "splits"), _SPLIT)
     placed = placed.withColumn("piece", F.concat_ws("-", F.md5("file"), piece))
 
     so_far = Window.partitionBy("piece").orderBy("start", "number")
@@ -97,18 +98,21 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         }
     )
     begins_a_record = ~F.col("opens_inside") | (F.col("closing") < F.col("last"))
+    is_plain = F.col("header").rlike(r"\S") & (_parity(F.col("header")) == 0)
     return splits.select(
         *_SPLIT,
         "opens_inside",
         "closing",
         "header",
         F.max(F.when(begins_a_record, F.col("start"))).over(earlier).alias("earlier_piece"),
-        (F.col("header").rlike(r"\S") & (F.regexp_count("header", F.lit('"')) % 2 == 0)).alias(
-            "has_plain_header"
-        ),
+        is_plain.alias("has_plain_header"),
     )
 
 
+def _parity(line: Column) -> Column:
+    return occurrences(line, '"') % 2
+
+
 def _follows_quoting(line: Column, separator: str) -> Column:
     """Tell whether quotes only enclose whole values, the last of which may be left open."""
     between = rf"\x{{{ord(separator):x}}}"
@@ -119,5 +123,5 @@ def _follows_quoting(line: Column, separator: str) -> Column:
 
 def _is_plain_record(line: Column, separator: str) -> Column:
     """Tell whether a line is one record, and the same whichever way Spark reads it."""
-    is_closed = F.regexp_count(line, F.lit('"')) % 2 == 0
-    return is_closed & _follows_quoting(line, separator) & ~line.rlike(r"\r(?!\z)|\A[^\S\r]\s*\z")
+    has_inner_return, is_blank = line.rlike(r"\r(?!\z)"), line.rlike(r"\A[^\S\r]\s*\z")
+    return (_parity(line) == 0) & _follows_quoting(line, separator) & ~has_inner_return & ~is_blank

@@ -48,6 +48,11 @@ def by_hash(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+def partition_name(value: Column) -> Column:
+    """Spell a partition's value as its folder does."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
 _PERIODS = {
     "hour": (by_hour, StringType()),
     "day": (by_day, DateType()),
@@ -166,7 +171,7 @@ class Definition:
 
     def partition(self) -> Column:
         """Give the partition that a row belongs in."""
-        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return partition_name(F.expr(self.partition_by))
 
     def folder_of(self, partition: str) -> str:
         """Name the folder that a partition's present files lie under."""

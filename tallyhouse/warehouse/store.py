@@ -232,17 +232,15 @@ class Warehouse:
 
         The table is rewritten only if it has no revisions yet, or its tombstones have grown large.
         """
-        files, wanted, revision = self.files(name), KeyFilter(groups), _new_token()
+        (key,), files, revision = groups.columns, self.files(name), _new_token()
         definition = files.definition
-        if definition.group_key != wanted.column:
-            self._move(name, replace(definition, group_key=wanted.column), self.read(name))
+        if definition.group_key != key:
+            self._move(name, replace(definition, group_key=key), self.read(name))
             return self.replace_groups(name, groups, rows)
+        if not files.partitions():
+            return self._write(name, definition, rows, "append", revision).rows
         stones = definition.tombstones
-        stored = files.appended(keys=wanted).select(wanted.column, layouts.REVISION, F.lit(0))
-        standing = stones.versioning.current(
-            files.tombstones.read(keys=wanted).to(stones.schema).union(stored)
-        )
-        with scratch.materialized(standing, "tombstones") as held:
+        with scratch.materialized(files.standing(KeyFilter(groups)), "tombstones") as held:
             if held.isEmpty():
                 return self._write(name, definition, rows, "append", revision).rows
             # Sparing the present revisions keeps the new one hidden until it is complete.

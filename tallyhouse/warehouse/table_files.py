@@ -23,6 +23,7 @@ from tallyhouse.warehouse.layouts import (
     HIDDEN_PARTITION,
     REVISION,
     Definition,
+    partition_name,
 )
 
 # A bucket of a base is read by one task, so a base gets more of them as it grows.
@@ -103,17 +104,27 @@ class TableFiles:
 
         One write stores a key once, so versions are resolved only in partitions with several.
         """
-        versioning = self.definition.versioning
+        versioning, column = self.definition.versioning, self.definition.partition_column
         if not versioning:
             return self._scan(partitions, keys)
-        wanted = self.partitions() if partitions is None else partitions
-        writes = {partition: self.writes_in(partition) for partition in wanted}
-        settled = self._scan([name for name, count in writes.items() if count == 1], keys)
-        if not (mixed := [name for name, count in writes.items() if count > 1]):
-            return settled
+        wanted = self.partitions() if partitions is None else list(partitions)
+        # The scan lists its files first, so it holds no write that the count has missed.
+        rows = self._scan(wanted, keys)
+        if not (mixed := [partition for partition in wanted if self.writes_in(partition) > 1]):
+            return rows
         # With the partition among the window's keys, a filter on it passes through to the scan.
-        keyed = dict.fromkeys([*versioning.keys, self.definition.partition_column])
-        return settled.union(versioning._replace(keys=list(keyed)).current(self._scan(mixed, keys)))
+        versioning = versioning._replace(keys=list(dict.fromkeys([*versioning.keys, column])))
+        if mixed == wanted:
+            return versioning.current(rows)
+        is_mixed = partition_name(F.col(column)).isin(mixed)
+        return rows.filter(~is_mixed).union(versioning.current(rows.filter(is_mixed)))
+
+    def standing(self, groups: KeyFilter) -> DataFrame:
+        """Give each of some groups that is stored a tombstone that spares what shows now."""
+        stones = self.definition.tombstones
+        never_replaced = self.appended(keys=groups).select(groups.column, REVISION, F.lit(0))
+        replaced = self.tombstones.read(keys=groups).to(stones.schema)
+        return stones.versioning.current(replaced.union(never_replaced))
 
     def write(self, rows: DataFrame, mode: str, token: str | None = None) -> Written:
         """Store rows in `mode` append, overwrite (of their partitions) or base.

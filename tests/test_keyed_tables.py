@@ -196,6 +196,17 @@ class TestPartitionCompaction:
         assert column(stored, "query") == ["later", "restated"]
 
 
+def test_a_keyed_table_of_the_previous_version_keeps_working(warehouse, versions):
+    warehouse.create("t", versions().schema, versioning=LATEST)
+    saved = Path(warehouse.root, "_tables", "t.json")
+    known_then = ("folder", "schema", "partition_by", "sort_by", "versioning")
+    saved.write_text(json.dumps({key: json.loads(saved.read_text())[key] for key in known_then}))
+    for version in (1, 2):
+        upsert(warehouse, "t", versions((7, version, "text")))
+    assert rows(warehouse.read("t")) == [(7, 2, "text")]
+    assert merges.compact(warehouse, "t") == compact_partitions(warehouse, "t", ["all"]) == 1
+
+
 class TestTombstones:
     @pytest.fixture
     def swap(self, spark, warehouse, versions):

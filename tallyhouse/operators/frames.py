@@ -22,8 +22,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Build a frame that the optimizer knows to be empty."""
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*blanks).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("blank")).select("blank.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 MAX_LISTED = 256
 # Ids and other short keys take at most about 100 MB at this count.
 MAX_BROADCAST = 2_000_000
+# A Bloom filter of so many 64-bit words passes about 1 stranger in 70 at ten million keys.
+_BLOOM_WORDS = 1 << 21
 
 
 class KeyFilter:
@@ -17,7 +20,8 @@ class KeyFilter:
 
     The values are counted on first use, and the same rows pass at any count. A few become a
     predicate of the scan, which Spark's buckets and Parquet's statistics and Bloom filters all act
-    on. More are broadcast, and still more are joined. Their range always reaches the scan.
+    on. More are broadcast. Of still more, a Bloom filter of fixed size is broadcast, and only the
+    rows that pass it are joined. The range of the values always reaches the scan.
     """
 
     def __init__(
@@ -27,22 +31,33 @@ class KeyFilter:
         self._keys, self._max_listed, self._max_broadcast = keys.dropna(), max_listed, max_broadcast
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that have one of the keys."""
-        predicate, partner = self._means
-        if partner is None:
-            return rows.filter(predicate)
-        return rows.filter(predicate).join(partner, self.column, "left_semi").to(rows.schema)
+        """Keep the rows that have one of the keys, in a column of the keys' type."""
+        return self._filter(rows).to(rows.schema)
 
     def buckets(self, bucket: Column) -> list[str]:
         """List the buckets, of a fixed number, that the keys fall in."""
         return self._keys.agg(F.collect_set(bucket.cast("string"))).first()[0]
 
     @cached_property
-    def _means(self) -> tuple[Column, DataFrame | None]:
-        """A predicate for the scan, and the keys to join if that is not exact."""
-        key = F.col(self.column)
-        count, *span = self._keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    def _filter(self) -> Callable[[DataFrame], DataFrame]:
+        keys, name, key = self._keys, self.column, F.col(self.column)
+        count, *span = keys.agg(F.count(key), F.min(key), F.max(key)).first()
         if count <= self._max_listed:
-            return key.isin(sorted({row[0] for row in self._keys.collect()})), None
-        fits = count <= self._max_broadcast
-        return key.between(*span), F.broadcast(self._keys) if fits else self._keys.distinct()
+            is_listed = key.isin(sorted({row[0] for row in keys.collect()}))
+            return lambda rows: rows.filter(is_listed)
+        in_span = key.between(*span)
+        if count <= self._max_broadcast:
+            return lambda rows: rows.filter(in_span).join(F.broadcast(keys), name, "semi")
+        return lambda rows: self._likely(rows.filter(in_span)).join(keys.distinct(), name, "semi")
+
+    def _likely(self, rows: DataFrame) -> DataFrame:
+        """Apply a blocked Bloom filter, in which a key sets three bits of one word."""
+        hashed = F.xxhash64(self.column)
+        word = hashed.bitwiseAND(_BLOOM_WORDS - 1)
+        mask = F.lit(0)
+        for shift in (32, 40, 48):
+            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(words), passes, "semi")

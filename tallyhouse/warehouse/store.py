@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 from tallyhouse import filesystem, scratch
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.operators.key_filter import KeyFilter
 from tallyhouse.session import configure
 from tallyhouse.warehouse import layouts
 from tallyhouse.warehouse.layouts import HIDDEN_PARTITION, UNPARTITIONED, Definition, Versioning
@@ -129,8 +128,8 @@ class Warehouse:
         Only the partitions and buckets that can hold them are opened, and other rows drop out
         before any shuffle. In a table with versions, the column must be one of its keys.
         """
-        files, wanted = self.files(name), KeyFilter(keys)
-        definition = files.definition
+        files = self.files(name)
+        definition, wanted = files.definition, files.key_filter(keys)
         if definition.versioning and wanted.column not in definition.versioning.keys:
             raise ValueError(f"{wanted.column} is no key of {name}; old versions would show.")
         if partitions is None and definition.is_hashed_by(wanted.column):
@@ -240,7 +239,7 @@ class Warehouse:
         if not files.partitions():
             return self._write(name, definition, rows, "append", revision).rows
         stones = definition.tombstones
-        with scratch.materialized(files.standing(KeyFilter(groups)), "tombstones") as held:
+        with scratch.materialized(files.standing(groups), "tombstones") as held:
             if held.isEmpty():
                 return self._write(name, definition, rows, "append", revision).rows
             # Sparing the present revisions keeps the new one hidden until it is complete.
@@ -281,7 +280,8 @@ class Warehouse:
         """Run Spark SQL over the tables, binding `:name` parameters from `args`.
 
         A table that is partitioned by the hour, day or month of a time shows that as one more
-        column, such as `observed_at_day`. A filter on it leaves the other partitions unopened.
+        column, such as `observed_at_day`. A filter on it leaves the other partitions unopened, and
+        asking for one value of a lookup key the other buckets.
         """
         mentioned = set(re.findall(r"\w+", text.lower()))
         with _VIEWS_IN_USE, ExitStack() as views:
@@ -321,11 +321,14 @@ class Warehouse:
 
     def _view(self, name: str) -> DataFrame:
         files = self.files(name)
-        schema, period = files.definition.schema, files.definition.period
-        if period is None:
-            return self.read(name)
-        shown = files.read().withColumnRenamed(HIDDEN_PARTITION, period.name)
-        return shown.to(StructType([*schema, period]))
+        rows, table = files.read(), files.definition
+        if table.key_buckets:
+            # This always holds. Given a key, Spark folds it to a constant and prunes the buckets.
+            rows = rows.filter(F.col(layouts.BUCKET) == table.key_buckets.bucket().cast("string"))
+        if table.period is None:
+            return rows.to(table.schema)
+        shown = rows.withColumnRenamed(HIDDEN_PARTITION, table.period.name)
+        return shown.to(StructType([*table.schema, table.period]))
 
     def _regrouped(self, definition: Definition, rows: DataFrame) -> DataFrame:
         place = definition.partition()

@@ -119,11 +119,16 @@ class TableFiles:
         is_mixed = partition_name(F.col(column)).isin(mixed)
         return rows.filter(~is_mixed).union(versioning.current(rows.filter(is_mixed)))
 
-    def standing(self, groups: KeyFilter) -> DataFrame:
+    def key_filter(self, keys: DataFrame) -> KeyFilter:
+        """Prepare a filter on one column. Keys take its type, since hashes depend on that."""
+        (column,) = keys.columns
+        return KeyFilter(keys.select(keys[column].cast(self.definition.schema[column].dataType)))
+
+    def standing(self, groups: DataFrame) -> DataFrame:
         """Give each of some groups that is stored a tombstone that spares what shows now."""
-        stones = self.definition.tombstones
-        never_replaced = self.appended(keys=groups).select(groups.column, REVISION, F.lit(0))
-        replaced = self.tombstones.read(keys=groups).to(stones.schema)
+        stones, wanted = self.definition.tombstones, self.key_filter(groups)
+        never_replaced = self.appended(keys=wanted).select(wanted.column, REVISION, F.lit(0))
+        replaced = self.tombstones.read(keys=wanted).to(stones.schema)
         return stones.versioning.current(replaced.union(never_replaced))
 
     def write(self, rows: DataFrame, mode: str, token: str | None = None) -> Written:

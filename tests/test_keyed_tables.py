@@ -54,6 +54,12 @@ def test_a_key_filter_is_alike_at_any_size(spark, as_if_large, tmp_path, bounds,
     assert rows(passed) == [("a", 1), ("c", 3), ("d", 3)]
 
 
+def test_keys_too_many_to_broadcast_still_spare_the_table_its_shuffle(spark, as_if_large):
+    wanted = KeyFilter(spark.range(0, 200_000, 200).toDF("key"), max_listed=0, max_broadcast=0)
+    passed = wanted.apply(spark.range(200_000).toDF("key"))
+    assert shuffled_rows(passed) <= 4_000 and passed.count() == 1_000
+
+
 class TestBucketedBase:
     @pytest.fixture
     def table(self, warehouse, versions):

@@ -52,6 +52,12 @@ class TestHistory:
         assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
         assert rows(found) == rows(everything.filter(F.col("domain") == domain))
 
+    def test_sql_for_one_domain_opens_one_bucket_too(self, history):
+        domain = history.read(HISTORY).first().domain
+        found = history.sql("SELECT * FROM domain_history WHERE domain = :name", {"name": domain})
+        assert re.search(r"PartitionFilters: \[[^]]*table_bucket#\d+ = \d\)", executed_plan(found))
+        assert set(column(found, "domain")) == {domain}
+
     def test_any_number_of_keys_can_be_looked_up(self, spark, history):
         domains = sorted(set(column(history.read(HISTORY), "domain")))
         for wanted in ([], [None, "unknown"], domains[:3], domains[:600]):

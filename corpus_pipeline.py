@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import strip
 from tallyhouse.llm import queries
 from tallyhouse.llm.decontamination import flag_contaminated
-from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.line_dedup import MIN_LONE_CHARS, remove_repeated_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.scratch import materialize, succession
@@ -28,12 +29,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of lines, and the documents that had nothing else.
+    """Delete later repeats of lines, and the documents of which only a trivial rest is left.
 
     `n_chars` is measured anew. Null and empty texts stay, very long ones are read whole, and
     repeated rows are cleaned alike. Of equal lines, that of the smallest id stays.
     """
-    has_content = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
+    rest = F.length(strip(F.col("text")))
+    has_content = (F.col("n_removed_lines") == 0) | (rest >= MIN_LONE_CHARS)
     cleaned = _named_like(docs, remove_repeated_lines(_numbered(docs)).filter(has_content))
     if "n_chars" not in docs.columns:
         return cleaned

@@ -171,6 +171,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `deviation` is the squared distance from the mean, times n squared. It is exact, or null where
     it does not fit 64 bits, which for vectors of unit length begins at about three million rows.
+    Entries so large that their sums do not fit either are an error.
     """
     embeddings = read_table(spark, data_dir, "embeddings").filter(is_usable("embedding"))
     fixed_point = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)

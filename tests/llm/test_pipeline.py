@@ -66,10 +66,14 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder):
     ]
 
 
-def test_a_single_repeated_line_goes_unless_it_is_trivial(spark):
-    first = 1, "a\n}\nSubscribe today"
-    docs = corpus.documents(spark, [first, (2, "b\n}\nSubscribe today"), (3, "Subscribe today")])
-    assert rows(corpus_pipeline.dedup_lines(spark, docs, "")) == [first, (2, "b\n}")]
+def test_a_single_repeated_line_goes_and_a_copy_leaves_no_trivial_rest(spark):
+    texts = [f"{own}}}\nSubscribe today" for own in ("", "A line of its own\n", "")]
+    docs = corpus.documents(spark, enumerate([*texts, "Subscribe today", "}"]))
+    assert rows(corpus_pipeline.dedup_lines(spark, docs, "")) == [
+        (0, texts[0]),
+        (1, "A line of its own\n}"),
+        (4, "}"),
+    ]
 
 
 def test_later_stages_take_null_and_empty_texts_too(spark, folder):

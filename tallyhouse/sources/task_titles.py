@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,19 +75,25 @@ def with_order_fields(tasks: DataFrame, title_column: str = "name") -> DataFrame
     The last number stands for the loose search. Treat its amount with care: it is the first
     number in the title, which is often the order number.
     """
+    order = _order_in(title_column)
+    return evaluate_once(tasks, "_order", order).select(*tasks.columns, "_order.*")
+
+
+@cache
+def _order_in(title_column: str) -> Column:
+    """This expression takes longer to build than a small run takes to evaluate it."""
     title = F.col(title_column)
     loose = {
         name: empty_to_null(F.regexp_extract(title, _FLAGS + pattern, 1))
         for name, pattern in LOOSE_PATTERNS.items()
     }
-    order = first_match(
+    return first_match(
         (
             (form.fits(title), _typed(number, form.captures(title)))
             for number, form in enumerate(TITLE_FORMS, start=1)
         ),
         default=_typed(len(TITLE_FORMS) + 1, loose),
     )
-    return evaluate_once(tasks, "_order", order).select(*tasks.columns, "_order.*")
 
 
 def _typed(form_number: int, texts: Mapping[str, Column]) -> Column:

@@ -154,7 +154,7 @@ class Warehouse:
         A table may have one of these:
 
         - `versioning`, for upserts. If it has one key that is never null, and no partitions, it
-          can be `bucketed`: kept as a base that is never shuffled again, and a small delta.
+          can be `bucketed`: kept as a base that reads do not shuffle, and a small delta.
         - A `lookup_key`, by which every partition is split into buckets, so `lookup` opens few.
         - A `group_key`, whose groups of rows `replace_groups` swaps without touching a file.
         """
@@ -243,9 +243,9 @@ class Warehouse:
             if held.isEmpty():
                 return self._write(name, definition, rows, "append", revision).rows
             # Sparing the present revisions keeps the new one hidden until it is complete.
-            self._write(name, stones, held)
+            self._write(name, stones, held.withColumn("step", F.col("step") + 1))
             written = self._write(name, definition, rows, "append", revision)
-            turned = {"spared": F.lit(revision), "step": F.col("step") + 1}
+            turned = {"spared": F.lit(revision), "step": F.col("step") + 2}
             self._write(name, stones, held.withColumns(turned))
         if not files.has_few_tombstones():
             self.rewrite(name, self.read(name))

@@ -233,9 +233,10 @@ class TestTombstones:
 
     @pytest.mark.parametrize("writes_done", [0, 1, 2])
     def test_a_stop_at_any_step_shows_the_old_rows_only(self, warehouse, swap, writes_done):
-        with stop_before_write(warehouse, "t", writes_done), pytest.raises(Stopped):
-            swap([1], "draft")
-        assert column(warehouse.read("t"), "text") == ["a", "b", "other"]
+        for _ in range(2):
+            with stop_before_write(warehouse, "t", writes_done), pytest.raises(Stopped):
+                swap([1], "draft")
+            assert column(warehouse.read("t"), "text") == ["a", "b", "other"]
         swap([1], "c")
         assert column(warehouse.read("t"), "text") == ["c", "other"]
 

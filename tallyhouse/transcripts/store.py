@@ -53,10 +53,11 @@ class TranscriptStore:
         With `force`, every listed recording is stored again from its latest usable listing, and
         goes back to pending. That changes no stored file and writes nothing for other recordings.
         """
-        counts = rendering.outcome_counts(listings, ledger=None if force else self.ledger).first()
+        known = self.warehouse.lookup(LEDGER, listings.select(KEY))
+        counts = rendering.outcome_counts(listings, ledger=None if force else known).first()
         if counts[rendering.NEW]:
             store = self._store_again if force else self._store_new
-            store(rendering.usable_listings(listings, latest=force))
+            store(rendering.usable_listings(listings, latest=force), known)
         return {**counts.asDict(), "ledger_total": self.ledger.count()}
 
     def embed(self, force: bool = False) -> int:
@@ -66,10 +67,11 @@ class TranscriptStore:
         fails, the old index stays in use.
         """
         if force:
-            texts = self.texts.join(self.ledger, KEY, "left_semi")
-            self._record(self.ledger.join(self.texts, KEY, "left_anti"), embedded=False)
+            ledger = self.ledger
+            texts = self.texts.join(ledger, KEY, "left_semi")
+            self._record(ledger.join(self.texts, KEY, "left_anti"), ledger, embedded=False)
             self.index.rebuild(texts)
-            return self._record(texts, embedded=True)
+            return self._record(texts, ledger, embedded=True)
         pending = self.ledger.filter(~F.col("embedded"))
         oldest = pending.agg(F.unix_micros(F.min("synced_at"))).first()[0]
         if oldest is None:
@@ -78,7 +80,7 @@ class TranscriptStore:
         recent = self.texts.filter(F.col("synced_at") >= F.timestamp_micros(F.lit(oldest)))
         texts = recent.join(pending, KEY, "left_semi")
         self.index.put(texts)
-        return self._record(texts, embedded=True)
+        return self._record(texts, pending, embedded=True)
 
     def export_texts(self, path: str) -> None:
         """Write each transcript as plain text into a new folder, under `file_name=<its name>`."""
@@ -100,19 +102,22 @@ class TranscriptStore:
         )
         return recordings.withColumn("index", index_size).select(*recordings.columns, "index.*")
 
-    def _store_new(self, listings: DataFrame) -> None:
-        known = self.ledger.select(KEY).union(self.texts.select(KEY))
-        self.warehouse.append(TRANSCRIPTS, rendering.render(listings.join(known, KEY, "left_anti")))
-        self._record(self.texts.join(self.ledger, KEY, "left_anti"), embedded=False)
+    def _store_new(self, listings: DataFrame, known: DataFrame) -> None:
+        warehouse, unknown = self.warehouse, listings.join(known, KEY, "left_anti")
+        with materialized(unknown.select(KEY), "recordings") as new:
+            # A run that stopped before the ledger may have stored some of these already.
+            missing = unknown.join(warehouse.lookup(TRANSCRIPTS, new), KEY, "left_anti")
+            warehouse.append(TRANSCRIPTS, rendering.render(missing))
+            self._record(warehouse.lookup(TRANSCRIPTS, new), known, embedded=False)
 
-    def _store_again(self, listings: DataFrame) -> None:
+    def _store_again(self, listings: DataFrame, known: DataFrame) -> None:
         with materialized(rendering.render(listings), "transcripts") as rendered:
             texts = self.warehouse.regroup(TRANSCRIPTS, rendered)
             self.warehouse.replace_groups(TRANSCRIPTS, rendered.select(KEY), texts)
-            self._record(rendered, embedded=False)
+            self._record(rendered, known, embedded=False)
 
-    def _record(self, recordings: DataFrame, embedded: bool) -> int:
-        """Append the next revision of some recordings' ledger entries."""
-        entries = recordings.drop("revision").join(self.ledger.select(KEY, "revision"), KEY, "left")
+    def _record(self, recordings: DataFrame, known: DataFrame, embedded: bool) -> int:
+        """Append the next revision of some ledger entries. Their present ones are all `known`."""
+        entries = recordings.drop("revision").join(known.select(KEY, "revision"), KEY, "left")
         state = {"embedded": F.lit(embedded), "revision": F.zeroifnull("revision") + 1}
         return upsert(self.warehouse, LEDGER, entries.drop("content").withColumns(state))

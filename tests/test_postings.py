@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.transcripts.embedding import hashing_embedder
 from tallyhouse.transcripts.index import INDEX, ChunkIndex
 from tallyhouse.transcripts.store import TRANSCRIPTS, TranscriptStore
-from tests.support import column, data_files, frame, raw, rows, spoil
+from tests.support import column, data_files, frame, raw, rows, shuffles_of_writes, spoil
 from tests.test_transcripts import listing
 
 WORDS = "price refund invoice trial hosting launch design budget support export".split()
@@ -84,3 +84,16 @@ def test_a_forced_sync_changes_no_stored_file_and_search_shows_the_new_chunks(sp
         (1, "[00:01] Ann: budget", True),
         (1, "[00:01] Ann: hosting", False),
     ]
+
+
+def test_one_new_and_one_edited_recording_shuffle_none_of_the_others(spark, warehouse, as_if_large):
+    store = TranscriptStore(warehouse)
+    store.sync(raw(spark, "meetings", [listing(1, number, "price") for number in range(1_000)]))
+    store.embed()
+
+    with shuffles_of_writes() as shuffles:
+        store.sync(raw(spark, "meetings", [listing(2, 1_000, "new")]))
+        store.sync(raw(spark, "meetings", [listing(3, 7, "edited")]), force=True)
+        assert store.embed() == 2
+
+    assert 0 < sum(shuffles) < 200

@@ -60,7 +60,8 @@ def count_in_boxes(
         return pa.table({key: own_boxes[key], "count": pa.array(counts, pa.int64())})
 
     box_side = ("_box_block", max(1, math.ceil(boxes.count() / box_block)))
-    point_side = ("_point_block", max(1, math.ceil(points.count() / point_block)))
+    one_tile_per_core = math.ceil(points.sparkSession.sparkContext.defaultParallelism / box_side[1])
+    point_side = ("_point_block", max(one_tile_per_core, math.ceil(points.count() / point_block)))
     grid = (box_side[0], point_side[0])
     asked = in_tiles(boxes.select(key, *tests), [key], box_side, point_side)
     offered = in_tiles(points, points.columns, point_side, box_side).select(*grid, *bounds)

@@ -3,20 +3,29 @@
 Each pass merges every node into the one with the smallest hash within two steps of it. That takes a
 hub with all its spokes at once, and shrinks any graph by a constant factor on average, so even a
 long chain needs only logarithmically many passes.
+
+Before that, each task turns its own edges into stars, in blocks of bounded size. Two steps then
+cross whatever a block connects, which saves the many last passes over a nearly finished graph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.scratch import materialize, materialized
 
+# A block ends with the Arrow batch that takes it to so many edges.
+BLOCK_EDGES = 1 << 19
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label each `node` that has a neighbour with its `component`, named after one member.
 
     `edges` has two non-null columns of one type.
@@ -26,14 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         def store(frame: DataFrame) -> DataFrame:
             return tables.enter_context(materialized(frame, "contraction"))
 
-        edges, merges = store(_without_repeats(edges)), []
-        while not edges.isEmpty():
-            merges.append(store(_merge_into_neighbours(edges, seed=len(merges))))
+        merges: list[DataFrame] = []
+        while True:
+            seed, progress = len(merges), Observation()
+            edges = store(_as_stars(_without_repeats(edges), seed, block_edges))
+            merged = _merge_into_neighbours(edges, seed)
+            merged = merged.observe(progress, F.count_if("is_torn").alias("torn"))
+            merges.append(store(merged.drop("is_torn")))
+            if not progress.get["torn"]:
+                break
             moved = edges.join(merges[-1].toDF("a", "new_a"), "a")
-            moved = moved.join(merges[-1].toDF("b", "new_b"), "b")
-            edges = store(_without_repeats(moved.select("new_a", "new_b")))
+            edges = moved.join(merges[-1].toDF("b", "new_b"), "b").select("new_a", "new_b")
 
-        labels = merges.pop() if merges else edges
+        labels = merges.pop()
         for merged in reversed(merges):
             resolved = join_groups(merged, labels.toDF("into", "component"), ["into"], "left")
             labels = resolved.select("node", F.coalesce("component", "into"))
@@ -46,9 +60,15 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
     return ordered.filter(F.col("a") != F.col("b")).distinct()
 
 
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """A node `is_torn` if its neighbours offer different nodes. If none is, no edge is left."""
+
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+        return F.struct(_rank(node, seed).alias("rank"), F.col(node).alias("node"))
 
     steps = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
     near = steps.groupBy("neighbour").agg(
@@ -57,5 +77,42 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return (
         join_groups(steps, near, ["neighbour"])
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("into"))
+        .agg(F.min("best")["node"].alias("into"), (F.min("best") != F.max("best")).alias("is_torn"))
     )
+
+
+def _as_stars(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """Give at most as many edges, which connect the same nodes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
+        for batch in batches:
+            block.append(batch)
+            held += batch.num_rows
+            if held >= block_edges:
+                yield _stars_of_block(pa.Table.from_batches(block))
+                block, held = [], 0
+        if held:
+            yield _stars_of_block(pa.Table.from_batches(block))
+
+    ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInArrow(contract, edges.schema.toNullable())
+
+
+def _stars_of_block(block: pa.Table) -> pa.RecordBatch:
+    """Tie every node straight to the one of smallest rank that the block connects it with."""
+    ends = pa.concat_arrays([*block["a"].chunks, *block["b"].chunks]).dictionary_encode()
+    codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
+    by_rank = np.argsort(ranks)
+    nodes, pairs = ends.dictionary.take(by_rank), np.argsort(by_rank)[codes].reshape(2, -1)
+
+    roots = np.arange(len(nodes))
+    while pairs.size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    spokes = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"a": nodes.take(roots[spokes]), "b": nodes.take(spokes)})

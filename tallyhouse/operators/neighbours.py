@@ -97,23 +97,27 @@ def nearest_exact(
 
 
 def nearest_approximate(
-    vectors: DataFrame, size: int, limit: int, bucket_size: int = BUCKET_SIZE, seed: int = 0
+    vectors: DataFrame,
+    size: int,
+    limit: int,
+    bucket_size: int = BUCKET_SIZE,
+    seed: int = 0,
+    tables: int | None = None,
 ) -> DataFrame:
     """Give every `id` close neighbours among the other rows: `neighbour_id`, `score` and `rank`.
 
     A `vector` takes part if it has `size` finite components, not all zero. Scores are true
     cosines, but candidates come from cross-polytope hashing (Andoni et al., NeurIPS 2015). The
-    hashes lengthen with the data, so buckets keep their size and the work is about n log n.
+    hashes lengthen with the data, so buckets keep their size and the work is about n log n. More
+    `tables` find more of the exact neighbours.
     """
-    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
-    is_usable = (F.array_size("vector") == size) & (F.log(squares) < math.inf)
-    usable = vectors.select("id", "vector").filter(is_usable)
+    usable = usable_vectors(vectors, size)
     count = usable.count()
     bits = math.ceil(math.log2(max(2, count // bucket_size)))
 
     groups = max(1, count // (_SPARE_CANDIDATES + limit))
     by_id = F.shiftleft(F.pmod(F.xxhash64("id"), F.lit(groups)), _FINE_BITS)
-    hashes = F.array_prepend(_polytope_hashes(size, bits, 3 + bits // 2, seed), by_id)
+    hashes = F.array_prepend(_polytope_hashes(size, bits, tables or 3 + bits // 2, seed), by_id)
     placed = usable.select("*", F.posexplode(hashes).alias("table", "hash"))
     placed = placed.withColumn("bucket", F.shiftright("hash", _FINE_BITS))
 
@@ -144,11 +148,22 @@ def nearest_approximate(
         .withColumn("shard", shard)
         .groupBy("table", "bucket", "shard")
         .applyInArrow(best_in_bucket, f"id {id_type}, neighbour_id {id_type}, score double")
-        .repartition("id")
-        .groupBy("id", "neighbour_id")
-        .agg(F.max("score").alias("score"))
     )
-    return top_per_group(candidates, ["id"], [F.desc("score"), "neighbour_id"], limit)
+    return best_neighbours(candidates, limit)
+
+
+def usable_vectors(vectors: DataFrame, size: int) -> DataFrame:
+    """Keep `id` and `vector` of the rows that have `size` finite components, not all zero."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
+    is_usable = (F.array_size("vector") == size) & (F.log(squares) < math.inf)
+    return vectors.select("id", "vector").filter(is_usable)
+
+
+def best_neighbours(candidates: DataFrame, limit: int) -> DataFrame:
+    """Rank each `id`'s best distinct `neighbour_id`s by `score`, in a single shuffle."""
+    pairs = candidates.repartition("id").groupBy("id", "neighbour_id")
+    distinct = pairs.agg(F.max("score").alias("score"))
+    return top_per_group(distinct, ["id"], [F.desc("score"), "neighbour_id"], limit)
 
 
 def _polytope_hashes(size: int, bits: int, tables: int, seed: int) -> Column:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.neighbours import nearest_approximate
+from tallyhouse.operators.neighbour_recall import nearest_at_recall
 from tallyhouse.plans.inputs import table
 from tallyhouse.sources.webhooks import verify_deliveries
 from tallyhouse.sync.action_items import QUEUE, queue_action_items
@@ -183,10 +183,12 @@ def meeting_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_clusters(table(spark, data_dir, "meetings"))
 
 
-def approx_vector_neighbours(spark: SparkSession, data_dir: str, size: int = 64) -> DataFrame:
-    """Five close neighbours for every vector, without comparing all pairs."""
+def approx_vector_neighbours(
+    spark: SparkSession, data_dir: str, size: int = 64, recall: float = 0.9
+) -> DataFrame:
+    """Five close neighbours for every vector at a measured recall, without comparing all pairs."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
-    neighbours = nearest_approximate(vectors.toDF("id", "vector"), size, limit=5)
+    neighbours = nearest_at_recall(vectors.toDF("id", "vector"), size, 5, recall).lists
     return neighbours.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "score")
 
 

@@ -76,9 +76,11 @@ def check_neighbours(spark, folder):
     for key, _, neighbour, score in found:
         assert key != neighbour and score == pytest.approx(units[key] @ units[neighbour], abs=1e-8)
     if units:
-        matrix = np.array(list(units.values()))
+        matrix = np.array([units[key] for key in sorted(units)])
         exact = np.sort(matrix @ matrix.T - 3 * np.eye(len(units)))[:, -5:]
-        assert np.mean([row[3] for row in found]) >= 0.85 * exact.mean()
+        scores = np.reshape([row[3] for row in found], (-1, 5))
+        assert scores.mean() >= 0.85 * exact.mean()
+        assert np.mean(scores >= exact[:, :1] - 1e-8) >= 0.9
 
 
 def test_approximate_neighbours_are_nearly_as_close_as_exact_ones(spark, on_every_input):

@@ -48,16 +48,22 @@ class KeyFilter:
         in_span = key.between(*span)
         if count <= self._max_broadcast:
             return lambda rows: rows.filter(in_span).join(F.broadcast(keys), name, "semi")
-        return lambda rows: self._likely(rows.filter(in_span)).join(keys.distinct(), name, "semi")
-
-    def _likely(self, rows: DataFrame) -> DataFrame:
-        """Apply a blocked Bloom filter, in which a key sets three bits of one word."""
-        hashed = F.xxhash64(self.column)
-        word = hashed.bitwiseAND(_BLOOM_WORDS - 1)
-        mask = F.lit(0)
-        for shift in (32, 40, 48):
-            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(words), passes, "semi")
+        return lambda rows: sift(rows.filter(in_span), keys)[0].join(keys.distinct(), name, "semi")
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those that may have one of the keys and those that do not.
+
+    `keys` has one column, which `rows` has too, in the same type. A blocked Bloom filter decides,
+    in which a key sets three bits of one word. Its size is bounded, so with more keys than it suits
+    it only puts more strangers in the first part.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = hashed.bitwiseAND(_BLOOM_WORDS - 1)
+    mask = F.lit(0)
+    for shift in (32, 40, 48):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")

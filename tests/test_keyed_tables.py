@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.key_filter import KeyFilter
+from tallyhouse.operators.key_filter import KeyFilter, sift
 from tallyhouse.sync import tasks
 from tallyhouse.sync.web_reports import sync_search
 from tallyhouse.warehouse import merges, table_files
@@ -60,6 +60,15 @@ def test_keys_too_many_to_broadcast_still_spare_the_table_its_shuffle(spark, as_
     assert shuffled_rows(passed) <= 4_000 and passed.count() == 1_000
 
 
+@pytest.mark.parametrize("keys", [range(0), range(0, 20_000, 100)])
+def test_sifting_puts_every_row_in_one_part_and_shuffles_none(spark, as_if_large, keys):
+    parts = sift(spark.range(20_000).toDF("key"), frame(spark, "key long", zip(keys)))
+    likely, others = (column(part, "key") for part in parts)
+    assert set(keys) <= set(likely) and len(likely) <= 2 * len(keys)
+    assert sorted(likely + others) == list(range(20_000))
+    assert all(shuffled_rows(part) <= len(keys) for part in parts)
+
+
 class TestBucketedBase:
     @pytest.fixture
     def table(self, warehouse, versions):

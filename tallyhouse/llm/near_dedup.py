@@ -8,6 +8,8 @@ the threshold. Classes are the connected components of all such links, but pairs
    copies of any size at a cost in proportion to it.
 3. Where a bucket still spans several classes, members that share too little with any other class
    are ruled out by counting. The rest are compared exactly, in tiles of bounded size.
+
+Most texts are near no other. A Bloom filter keeps them out of every shuffle that carries text.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from tallyhouse.llm.batches import group_sums, offsets_of, text_function
 from tallyhouse.llm.frames import Store, spare_name, with_fields, work_tables
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.key_filter import sift
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.scratch import materialize
 
@@ -61,7 +64,8 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
     found = F.col(name := spare_name(keyed))
     classes = _classes_of_texts(docs, similarity).select(F.struct("*").alias(name))
     joined = keyed.join(classes, F.col(digest) == found["digest"])
-    return with_fields(joined, found.dropFields("digest", "is_first")).drop(digest, name)
+    results = found.dropFields("digest", "text_key", "is_first")
+    return with_fields(joined, results).drop(digest, name)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,21 +73,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Classes are those of `classify_near_duplicates`. The row keeps all its columns and gains none.
     """
-    others = _classes_of_texts(docs, similarity).filter(~F.col("is_first")).hint("merge")
-    return _distinct_texts(docs).join(others, "digest", "left_anti").select("row.*")
+    classes = _classes_of_texts(docs, similarity)
+    contested, alone = _sifted(docs, classes.filter(F.col("class_size") > 1))
+    others = classes.filter(~F.col("is_first")).hint("merge")
+    firsts = _distinct_texts(contested).join(others, "digest", "left_anti")
+    return alone.select("row.*").union(firsts.select("row.*"))
+
+
+def _digest(text: str = "text") -> Column:
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
+
+
+def _text_key() -> Column:
+    """Equal digests have equal keys. A key is far cheaper, but too short to tell texts apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+def _sifted(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part documents, each packed as `row`, into those that may be among the texts and the rest."""
+    rows = docs.select(_text_key().alias("text_key"), F.struct("*").alias("row"))
+    return sift(rows, texts.select("text_key"))
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    rows = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
-    return first_per_group(rows, ["digest"], [F.asc_nulls_last("row.doc_id")])
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    keyed = rows.select(_digest("row.text").alias("digest"), "row")
+    return first_per_group(keyed, ["digest"], [F.asc_nulls_last("row.doc_id")])
 
 
 def _classes_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each distinct text's `digest` its class, and tell whether it `is_first` there."""
+    """Give each distinct text's `digest` and `text_key`, its class, and whether it `is_first`."""
     docs = docs.select("doc_id", "text")
     with work_tables(docs.sparkSession) as store:
         texts = store(_sign(docs, similarity), "signatures")
@@ -116,8 +134,8 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     bands = text_function(keys, "array<long>")("text")
     return (
-        docs.select("doc_id", _digest().alias("digest"), bands.alias("bands"))
-        .groupBy("digest")
+        docs.withColumns({"digest": _digest(), "text_key": _text_key(), "bands": bands})
+        .groupBy("digest", "text_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
@@ -135,8 +153,9 @@ def _crowded_buckets(texts: DataFrame) -> DataFrame:
 
 def _bags(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     units = text_function(partial(bag_units, shingle_words=similarity.shingle_words), "array<long>")
+    likely, _ = _sifted(docs, wanted)
     return (
-        _distinct_texts(docs)
+        _distinct_texts(likely)
         .join(wanted.select("digest", "node").hint("merge"), "digest")
         .select("node", units("row.text").alias("units"))
     )
@@ -263,6 +282,7 @@ def _describe_classes(texts: DataFrame) -> DataFrame:
     )
     return join_groups(texts, classes, ["label"]).select(
         "digest",
+        "text_key",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
         (F.col("digest") == F.col("first.digest")).alias("is_first"),

@@ -12,8 +12,9 @@ import pytest
 from tallyhouse.llm import near_dedup, queries
 from tallyhouse.llm.bag_minhash import Bags, band_keys, signatures
 from tallyhouse.llm.near_dedup import classify_near_duplicates, drop_near_duplicates
+from tallyhouse.operators import key_filter
 from tests.llm import corpus
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 
 def bag_of(text):
@@ -106,6 +107,20 @@ def test_odd_rows_have_defined_classes_and_one_of_each_stays(spark, draw):
     corpus.assert_columns_pass_through(kept)
 
 
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(1 << 21, 80), (1, 700)])
+def test_only_contested_texts_are_shuffled_and_a_full_filter_loses_nothing(
+    spark, draw, monkeypatch, filter_words, most_shuffled
+):
+    monkeypatch.setattr(key_filter, "_BLOOM_WORDS", filter_words)
+    texts = [corpus.prose(draw, 100) for _ in range(600)]
+    copies = [*texts[:5], *(edited(draw, text, 1) for text in texts[5:10])]
+
+    kept = drop_near_duplicates(corpus.documents(spark, list(enumerate(texts + copies))))
+
+    assert rows(kept, "doc_id", "text") == list(enumerate(texts))
+    assert shuffled_rows(kept) <= most_shuffled
+
+
 def test_no_documents_give_no_classes(spark):
     assert rows(classify_near_duplicates(corpus.documents(spark, []))) == []
 

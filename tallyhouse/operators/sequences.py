@@ -7,7 +7,7 @@ group's segments through one or two rows apiece. The result equals that of a pla
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -110,10 +110,30 @@ def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -
     The built-in `median` holds all distinct values of a group in one task's memory. Here they
     are split into segments that each span about 0.1% of their magnitude.
     """
-    number = F.col(value)
-    distinct = frame.filter(number.isNotNull()).groupBy(*keys, value).count()
-    segment = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)
-    placed = with_position(distinct, keys, [value], segment, weight=F.col("count"))
+    placed = _placed_values(frame, keys, value)
     last, size = F.col("position"), F.col("group_size")
     holds_a_middle_value = (last * 2 >= size) & ((last - F.col("count")) * 2 <= size)
     return placed.filter(holds_a_middle_value).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def exact_percentiles(
+    frame: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Give each group's smallest value that at least so many percent of its values do not exceed.
+
+    `percents` names a column for each. Values are split, and nulls left out, as by `exact_median`.
+    """
+    reach, size = F.col("position") * 100, F.col("group_size")
+    percentiles = (
+        F.min(F.when(reach >= size * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return _placed_values(frame, keys, value).groupBy(*keys).agg(*percentiles)
+
+
+def _placed_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Give each distinct value its `count`, its last `position`, and the `group_size`."""
+    number = F.col(value)
+    distinct = frame.filter(number.isNotNull()).groupBy(*keys, value).count()
+    segment = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)
+    return with_position(distinct, keys, [value], segment, weight=F.col("count"))

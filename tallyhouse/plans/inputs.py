@@ -11,6 +11,7 @@ from tallyhouse.sources import ux
 from tallyhouse.sources.documents import COLLECTIONS, typed_table
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.tasks import current_statuses, current_tasks
+from tallyhouse.sync.task_history import SPELLS, extend_status_history
 from tallyhouse.sync.tasks import TASKS
 from tallyhouse.warehouse.store import Warehouse
 
@@ -30,6 +31,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return ux.table_rows(ux.parse(landing.read("report_payloads")), name)
     if name == TASKS:
         return current_tasks(landing.read("task_payloads"))
+    if name == SPELLS:
+        extend_status_history(synced := Warehouse.temporary(spark), landing.read("task_payloads"))
+        return synced.read(name)
     return landing.read(name)
 
 

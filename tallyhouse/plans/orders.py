@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.plans.inputs import table, tables, task_statuses
-from tallyhouse.reports import catalogue, orders
+from tallyhouse.plans.inputs import AS_OF, table, tables, task_statuses
+from tallyhouse.reports import catalogue, orders, workflow
 from tallyhouse.sources.task_titles import ORDER_FIELDS, with_order_fields
 from tallyhouse.sync.history import HISTORY
+from tallyhouse.sync.task_history import SPELLS
 from tallyhouse.warehouse.store import Warehouse
 
 _ORDERS_AND_TASKS = ("purchase_orders", "order_tasks")
@@ -52,6 +55,18 @@ def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.fulfilment_funnel(task_statuses(spark, data_dir))
 
 
+def task_status_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the longest waits in each status, and where tasks usually go next."""
+    return workflow.status_waits(table(spark, data_dir, SPELLS))
+
+
+def task_daily_flow(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 90
+) -> DataFrame:
+    """The tasks that enter, leave and wait in each status per day, to show where work piles up."""
+    return workflow.daily_flow(table(spark, data_dir, SPELLS), as_of, days)
+
+
 def history_lookup(
     spark: SparkSession, data_dir: str, domain: str = "frontpage.example"
 ) -> DataFrame:

@@ -21,11 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.frames import KEY, keyed_texts
-from tallyhouse.llm.tokens import ENCODING_BYTES, ID_TYPE, load_encoder
+from tallyhouse.llm.tokens import ID_TYPE, load_encoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 _PIECES_PER_BATCH = 1_000
+# Encoding takes over ten times the size of its texts, beside the windows that a task holds open.
+_TEXT_PER_SLICE = 8 << 20
 # The low bits of a sequence id count within a partition, the high ones name the partition.
 _SEQUENCE_BITS = 32
 
@@ -66,10 +68,12 @@ def pack_documents(
     encoder = load_encoder(tokenizer_path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for part in slices(batches, ENCODING_BYTES):
+        for part in slices(batches, _TEXT_PER_SLICE):
             encoded = encoder.encode(part["text"], end_id)
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids), 0, ids)
+            # Spark reuses its workers, and Arrow would keep the freed pages through later jobs.
+            pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Packer(capacity, min_gap, max_open).pack(documents(batches))

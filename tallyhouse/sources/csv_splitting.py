@@ -77,7 +77,8 @@ def _write_pieces(lines: DataFrame, separator: str, path: str) -> bool:
     verdict = Observation()
     ordered = checked.observe(verdict, F.bool_and("is_sound").alias("is_sound"))
     ordered = ordered.sortWithinPartitions("piece", "start", "number").select("piece", "value")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(path)
+    # A piece is read whole by one task, so compressing it costs no parallelism.
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(path, compression="gzip")
     return verdict.get["is_sound"]
 
 

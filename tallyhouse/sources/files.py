@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +28,8 @@ _ROW_IN_TASK = (1 << 33) - 1
 # Spark's default format stops at milliseconds.
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_DIALECT = {"ignoreNullFields": "false", "timestampFormat": _EXACT_TIME}
+# Writer options for large text data. A gzip file is read by one task, so it is kept short.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 1 << 16}
 
 
 def read_csv(
@@ -56,9 +60,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema, multiLine=holds_arrays, mode="FAILFAST")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files with a header into a new folder."""
-    frame.write.options(**_CSV_DIALECT).csv(
+def write_csv(frame: DataFrame, path: str, **options: Any) -> None:
+    """Write UTF-8 CSV files with a header into a new folder; `options` go to Spark's writer."""
+    frame.write.options(**_CSV_DIALECT).options(**options).csv(
         path,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -91,6 +95,20 @@ def read_csv_arrays(spark: SparkSession, path: str, width: int) -> DataFrame:
     return read_csv(spark, path, columns, maxColumns=width + 1).select(F.array("*"))
 
 
-def write_json(frame: DataFrame, path: str) -> None:
+def write_json(frame: DataFrame, path: str, **options: Any) -> None:
     """Write UTF-8 JSON Lines files that keep null fields into a new folder."""
-    frame.write.options(**JSON_DIALECT).json(path)
+    frame.write.options(**JSON_DIALECT).options(**options).json(path)
+
+
+def write_json_arrays(frame: DataFrame, path: str, rows_per_file: int, **options: Any) -> None:
+    """Write files that each hold one JSON array into a new folder, without a shuffle."""
+
+    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = chain.from_iterable(batch["record"].to_pylist() for batch in batches)
+        while some := list(islice(records, rows_per_file)):
+            yield pa.record_batch({"array": [b"[\n" + b",\n".join(some) + b"\n]"]})
+
+    record = F.to_json(F.struct("*"), JSON_DIALECT).cast("binary").alias("record")
+    arrays = frame.select(record).mapInArrow(as_arrays, "array binary")
+    writer = arrays.select(F.col("array").cast("string")).write.options(**options)
+    writer.option("maxRecordsPerFile", 1).text(path)

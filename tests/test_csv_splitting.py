@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import filesystem
 from tallyhouse.sources.files import read_csv
 from tallyhouse.warehouse.loads import load_csv
 from tests.support import data_files, rows
@@ -65,3 +66,10 @@ def test_a_folder_may_mix_large_small_and_compressed_files(spark, tmp_path):
     (tmp_path / "small.csv").write_text('n,the; text\n-1,"a\nb"')
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"n,the; text\n-2,c\n"))
     assert rows(read_csv(spark, str(tmp_path))) == [(-2, "c"), (-1, "a\nb"), *records]
+
+
+def test_the_pieces_of_a_split_file_take_far_less_room_than_the_file(spark, tmp_path):
+    records = write(path := tmp_path / "in.csv", ONE_LINE + SEVERAL_LINES)
+    result = read_csv(spark, str(path))
+    copied = sum(filesystem.size(spark, piece) for piece in result.inputFiles())
+    assert rows(result) == records and copied < path.stat().st_size / 2

@@ -3,6 +3,9 @@
 How many hash tables a recall takes depends on the data: few where vectors form clusters, many where
 they are close to random. So a bounded number of *probes* get their exact neighbours from one scan,
 and rounds of further tables improve all lists until those of the probes are good enough.
+
+Every table shuffles all vectors. Where small buckets would take ever more tables, the buckets are
+widened instead, as far as a task can hold them, so the shuffles stay in proportion to the data.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from tallyhouse.operators.neighbours import (
     BUCKET_SIZE,
     SCORE_STEPS,
     best_neighbours,
+    hash_bits,
     nearest_approximate,
     nearest_exact,
     usable_vectors,
@@ -29,6 +33,8 @@ PROBES = 512
 MAX_TABLES = 1_024
 # A round shuffles the vectors once per table, so its tables bound the disk that it needs.
 _LEAST_ROUND, _GREATEST_ROUND = 8, 32
+# Buckets are widened up to this many components in all: 16,384 vectors of 64.
+_BUCKET_COMPONENTS = 1 << 20
 # The probes must beat the target by so many standard errors, to speak for all vectors.
 _MARGIN = 3
 
@@ -60,21 +66,30 @@ def nearest_at_recall(
     if not 0 <= recall < 1:
         raise ValueError(f"Recall must be from 0 to under 1, not {recall}; see nearest_exact.")
     usable = usable_vectors(vectors, size)
+    count = usable.count()
     with (
         materialized(_scores_to_reach(usable, limit, probes), "probes") as bars,
         succession("neighbours") as store,
     ):
-        lists, tables, more = None, 0, _LEAST_ROUND
+        # All tables so far are `worth` so many with buckets of the present size.
+        lists, tables, worth, more = None, 0, 0.0, _LEAST_ROUND
         while True:
             more = min(more, max_tables - tables)
             found = nearest_approximate(usable, size, limit, bucket_size, seed=tables, tables=more)
             lists = store(found if lists is None else best_neighbours(lists.union(found), limit))
-            tables += more
+            tables, worth = tables + more, worth + more
             measured, error = _measure(lists, bars)
             assured = max(0.0, measured - _MARGIN * error)
             if assured >= recall or tables >= max_tables:
                 break
-            more = _further_tables(tables, assured, recall)
+            while (
+                (more := _further_tables(worth, assured, recall)) > _GREATEST_ROUND
+                and 2 * bucket_size * size <= _BUCKET_COMPONENTS
+                and (bits := hash_bits(count, bucket_size)) > 1
+            ):
+                worth *= _agreement_per_bit(worth, assured, bits)
+                bucket_size *= 2
+            more = min(max(more, _LEAST_ROUND), _GREATEST_ROUND)
         if assured < recall:
             warnings.warn(f"{tables} tables assure a recall of only {assured:.3f}.", stacklevel=2)
         return MeasuredNeighbours(materialize(lists, "neighbours"), measured, tables)
@@ -101,7 +116,13 @@ def _measure(lists: DataFrame, bars: DataFrame) -> tuple[float, float]:
     return 1.0 if mean is None else mean, error or 0.0
 
 
-def _further_tables(tables: int, reached: float, target: float) -> int:
+def _further_tables(tables: float, reached: float, target: float) -> int:
     """Misses fall almost geometrically with the tables; a fifth more allows for the hard pairs."""
     needed = 1.2 * tables * math.log1p(-target) / math.log1p(-max(reached, 0.01))
-    return min(max(math.ceil(needed) - tables, _LEAST_ROUND), _GREATEST_ROUND)
+    return math.ceil(needed - tables)
+
+
+def _agreement_per_bit(tables: float, reached: float, bits: int) -> float:
+    """Estimate the chance that one bit of a hash keeps a vector with an exact neighbour."""
+    per_table = 1 - (1 - max(reached, 0.01)) ** (1 / tables)
+    return per_table ** (1 / bits)

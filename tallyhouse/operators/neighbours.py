@@ -5,6 +5,7 @@ few matches leave the task. Pairs are never emitted as rows.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import in_tiles, join_groups
 from tallyhouse.operators.ranking import first_per_group, top_per_group
+from tallyhouse.scratch import materialize_counted
 
 # Scores are compared to nine decimals, so that float noise never decides between equal ones.
 SCORE_STEPS = 10**9
@@ -28,6 +30,8 @@ _OVERFULL = 4
 _FINE_BITS = 20
 # Vectors are also dealt out by id, in groups so large that each finds enough candidates.
 _SPARE_CANDIDATES = 64
+# A bucket is searched for so many of its vectors at once, by the maxima of so many stripes.
+_SCREENED_ROWS, _STRIPES = 48, 256
 
 
 def nearest_exact(
@@ -113,7 +117,7 @@ def nearest_approximate(
     """
     usable = usable_vectors(vectors, size)
     count = usable.count()
-    bits = math.ceil(math.log2(max(2, count // bucket_size)))
+    bits = hash_bits(count, bucket_size)
 
     groups = max(1, count // (_SPARE_CANDIDATES + limit))
     by_id = F.shiftleft(F.pmod(F.xxhash64("id"), F.lit(groups)), _FINE_BITS)
@@ -131,27 +135,35 @@ def nearest_approximate(
         .filter(F.col("size") >= _OVERFULL * bucket_size)
         .drop("bucket")
     )
-    place = F.col("before") + F.pmod(F.xxhash64("id", "table"), alike)
-    shard = F.floor(place / F.col("size") * F.floor(F.col("size") / bucket_size))
+    # Unless its size is known beforehand, joining this shuffles all vectors a second time.
+    overfull, has_overfull = materialize_counted(overfull, "overfull")
+    shard = F.lit(0)
+    if has_overfull:
+        placed = join_groups(placed, overfull, ["table", "hash"], "left")
+        place = F.col("before") + F.pmod(F.xxhash64("id", "table"), alike)
+        shard = F.floor(place / F.col("size") * F.floor(F.col("size") / bucket_size))
 
     def best_in_bucket(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        matrix = _matrix(members)
-        rows, columns, scores = _best_matches(matrix, matrix, limit, skip_diagonal=True)
+        rows, columns, scores = _best_others(_matrix(members), limit)
         ids = members["id"]
         pairs = {"id": ids.take(rows), "neighbour_id": ids.take(columns)}
         return pa.table({**pairs, "score": _steps(scores) / SCORE_STEPS})
 
     id_type = usable.schema["id"].dataType.simpleString()
     candidates = (
-        join_groups(placed, overfull, ["table", "hash"], "left")
-        .withColumn("shard", shard)
+        placed.select("id", "vector", "table", "bucket", shard.alias("shard"))
         .groupBy("table", "bucket", "shard")
         .applyInArrow(best_in_bucket, f"id {id_type}, neighbour_id {id_type}, score double")
     )
     return best_neighbours(candidates, limit)
 
 
+def hash_bits(count: int, bucket_size: int) -> int:
+    """Give the length of a hash that parts so many vectors into buckets of at most that size."""
+    return math.ceil(math.log2(max(2, count // bucket_size)))
+
+
 def usable_vectors(vectors: DataFrame, size: int) -> DataFrame:
     """Keep `id` and `vector` of the rows that have `size` finite components, not all zero."""
     squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
@@ -202,12 +214,37 @@ def _steps(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * SCORE_STEPS).astype(np.int64)
 
 
+def _best_others(matrix: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """Return (row, other row, cosine) of pairs that include each non-zero vector's best.
+
+    Single precision rules out the pairs that are clearly too far, and the rest are scored exactly.
+    Memory follows the number of vectors, not of their pairs.
+    """
+    copies = defaultdict(list)
+    for row, vector in enumerate(matrix):
+        copies[vector.tobytes()].append(row)
+    # Earlier rows win ties, so later copies of a vector are nobody's best.
+    offered = np.sort([row for rows in copies.values() for row in rows[: limit + 1]])
+    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    others = np.ascontiguousarray(units[offered].T)
+    slack = 4 * (matrix.shape[1] + 2) * np.finfo(np.float32).eps
+    stripes = min(len(offered), max(_STRIPES, limit + 1))
+    striped, last = len(offered) // stripes * stripes, -min(limit + 1, stripes)
+    found = []
+    for first in range(0, len(matrix), _SCREENED_ROWS):
+        asking = slice(first, first + _SCREENED_ROWS)
+        rough = units[asking] @ others
+        maxima = rough[:, :striped].reshape(len(rough), -1, stripes).max(axis=1)
+        bar = np.partition(maxima, last, axis=1)[:, [last]] - slack
+        close = offered[(rough >= bar).any(axis=0)]
+        rows, columns, scores = _best_matches(matrix[asking], matrix[close], limit + 1)
+        rows, columns = rows + first, close[columns]
+        found.append([part[rows != columns] for part in (rows, columns, scores)])
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _best_matches(
-    queries: np.ndarray,
-    items: np.ndarray,
-    limit: int,
-    skip_diagonal: bool = False,
-    rivals: np.ndarray | None = None,
+    queries: np.ndarray, items: np.ndarray, limit: int, rivals: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return (query row, item row, cosine) of each query's best items; earlier items win ties.
 
@@ -215,14 +252,12 @@ def _best_matches(
     """
     query_norms, item_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1)
     asking, offered = np.flatnonzero(query_norms > 0), np.flatnonzero(item_norms > 0)
-    kept = min(limit, len(offered) - skip_diagonal)
+    kept = min(limit, len(offered))
     if kept <= 0 or not len(asking):
         return asking[:0], offered[:0], np.empty(0)
     scores = queries[asking] @ items[offered].T / np.outer(query_norms[asking], item_norms[offered])
     # One integer per pair that sorts by score descending, then by the item's position.
     order = np.arange(len(offered)) - _steps(scores) * len(offered)
-    if skip_diagonal:
-        np.fill_diagonal(order, np.iinfo(np.int64).max)
     if rivals is not None:
         changes = np.flatnonzero(rivals[offered][1:] != rivals[offered][:-1]) + 1
         order = np.minimum.reduceat(order, np.append(0, changes), axis=1)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.operators.neighbour_recall import nearest_at_recall
-from tests.support import frame, rows
+from tallyhouse.operators.neighbours import _best_others, nearest_approximate
+from tests.support import executed_plan, frame, rows
 
 
 def vectors_of(spark, vectors):
@@ -55,3 +56,32 @@ def test_a_lone_usable_vector_has_no_neighbours_to_miss(spark):
 def test_certainty_cannot_be_asked_of_a_sample(spark):
     with pytest.raises(ValueError, match="nearest_exact"):
         nearest_at_recall(vectors_of(spark, []), 2, 5, recall=1)
+
+
+def test_hard_vectors_get_wider_buckets_instead_of_ever_more_tables(spark):
+    matrix = np.random.default_rng(2).normal(size=(2_000, 64))
+    found = nearest_at_recall(vectors_of(spark, matrix.tolist()), 64, 5, bucket_size=8)
+    assert found.tables <= 56 and true_recall(matrix, found.lists) >= 0.9
+
+
+def test_vectors_pass_no_join_where_no_bucket_is_overfull(spark, as_if_large):
+    vectors = vectors_of(spark, np.random.default_rng(3).normal(size=(100, 8)).tolist())
+    found = nearest_approximate(vectors, 8, 5)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert executed_plan(found).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("count", [1, 2, 6, 700])
+def test_screening_a_bucket_loses_no_best_pair_among_copies_and_near_ties(count):
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(count, 16))
+    matrix[::3] = matrix[0]
+    matrix[1::3] = matrix[0] + 1e-4 * matrix[1::3]
+    norms = np.linalg.norm(matrix, axis=1)
+    steps = np.rint(matrix @ matrix.T / np.outer(norms, norms) * 1e9) - 3e9 * np.eye(count)
+    best = np.argsort(-steps, axis=1, kind="stable")[:, : min(5, count - 1)]
+
+    pairs = set(zip(*_best_others(matrix, 5)[:2]))
+
+    assert pairs >= {(row, other) for row, others in enumerate(best) for other in others}
+    assert len(pairs) <= 6 * count and all(row != other for row, other in pairs)

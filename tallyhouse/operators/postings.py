@@ -4,7 +4,7 @@ A posting is one non-zero entry of an item's vector. A search reads only the pos
 components that its queries have, and each of them once, however many queries share it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.slices import row_slices
 from tallyhouse.operators.neighbours import nearest_exact
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.scratch import cached, materialize, materialize_counted
@@ -24,7 +25,6 @@ EVERY_ITEM = -1
 def postings_of(items: DataFrame, keys: Sequence[str], vector: Column) -> DataFrame:
     """Give the `keys` of each item with every `POSTING` of its vector; null has none."""
 
-    @F.arrow_udf(f"array<struct<{POSTING}>>")
     def non_zero(vectors: pa.Array) -> pa.Array:
         sizes = vectors.value_lengths().fill_null(0).to_numpy()
         ends, values = np.cumsum(sizes), vectors.flatten().to_numpy()
@@ -36,10 +36,17 @@ def postings_of(items: DataFrame, keys: Sequence[str], vector: Column) -> DataFr
         offsets = pa.array(np.searchsorted(owners, np.arange(len(vectors) + 1)), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
+    @F.arrow_udf(f"array<struct<{POSTING}>>")
+    def non_zero_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for rows in row_slices(vectors.value_lengths().fill_null(0).to_numpy()):
+                yield non_zero(vectors[rows])
+
     entries = F.col("_entries")
     listed = entries[0].withField("component", F.lit(EVERY_ITEM))
     complete = F.when(F.size(entries) > 0, F.array_append(entries, listed))
-    return items.select(*keys, non_zero(vector).alias("_entries")).select(*keys, F.inline(complete))
+    with_entries = items.select(*keys, non_zero_in_slices(vector).alias("_entries"))
+    return with_entries.select(*keys, F.inline(complete))
 
 
 def nearest_by_postings(

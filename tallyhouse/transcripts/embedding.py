@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.slices import row_slices
 from tallyhouse.functions.text import empty_to_null, or_empty, words
 
 VECTOR_SIZE = 1536
@@ -46,7 +47,6 @@ def hashing_embedder(size: int = VECTOR_SIZE) -> Embedder:
     gets the zero vector, which searches ignore.
     """
 
-    @F.arrow_udf("array<float>")
     def count_words(texts: pa.Array) -> pa.Array:
         coded = pc.list_flatten(texts).dictionary_encode()
         digests = (hashlib.md5(word.encode()).hexdigest() for word in coded.dictionary.to_pylist())
@@ -56,8 +56,14 @@ def hashing_embedder(size: int = VECTOR_SIZE) -> Embedder:
         np.add.at(counts, (owners, components[coded.indices.to_numpy()]), 1)
         return pa.FixedSizeListArray.from_arrays(counts.ravel(), size).cast(pa.list_(pa.float32()))
 
+    @F.arrow_udf("array<float>")
+    def count_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in row_slices(texts.value_lengths().fill_null(0).to_numpy() + size):
+                yield count_words(texts[rows])
+
     def embed(text: Column) -> Column:
-        return count_words(words(or_empty(text)))
+        return count_in_slices(words(or_empty(text)))
 
     return Embedder(f"hashing-{size}", embed, is_sparse=True)
 

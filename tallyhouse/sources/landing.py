@@ -2,6 +2,7 @@
 
 JSON has no statistics to skip files by. An extractor should therefore sort a log's files into
 subfolders like `event_month=2025-05-01`, and an incremental sync will not open the old ones.
+`land_log` writes that layout, in compressed files.
 """
 
 from __future__ import annotations
@@ -14,11 +15,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.session import configure
+from tallyhouse.sources.files import COMPRESSED, JSON_DIALECT
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 
 EVENT_MONTH = "event_month"
 
 
+def land_log(rows: DataFrame, root: str, name: str, time_column: str) -> None:
+    """Add rows of a log to a landing folder, as compressed JSON Lines in month folders."""
+    dated = rows.withColumn(EVENT_MONTH, F.trunc(time_column, "month"))
+    writer = dated.write.options(**JSON_DIALECT, **COMPRESSED).partitionBy(EVENT_MONTH)
+    writer.json(f"{root}/{name}.jsonl", mode="append")
+
+
 def from_month_of(rows: DataFrame, moment: datetime) -> DataFrame:
     """Skip the month folders before a moment, if the rows were landed in such folders."""
     if EVENT_MONTH not in rows.columns:

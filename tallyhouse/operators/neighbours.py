@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.slices import row_slices
 from tallyhouse.operators.joins import in_tiles, join_groups
 from tallyhouse.operators.ranking import first_per_group, top_per_group
 from tallyhouse.scratch import materialize_counted
@@ -255,13 +256,17 @@ def _best_matches(
     kept = min(limit, len(offered))
     if kept <= 0 or not len(asking):
         return asking[:0], offered[:0], np.empty(0)
-    scores = queries[asking] @ items[offered].T / np.outer(query_norms[asking], item_norms[offered])
-    # One integer per pair that sorts by score descending, then by the item's position.
-    order = np.arange(len(offered)) - _steps(scores) * len(offered)
+    items, item_norms = items[offered], item_norms[offered]
     if rivals is not None:
-        changes = np.flatnonzero(rivals[offered][1:] != rivals[offered][:-1]) + 1
-        order = np.minimum.reduceat(order, np.append(0, changes), axis=1)
-        kept = min(kept, order.shape[1])
-    best = np.partition(order, kept - 1, axis=1)[:, :kept] % len(offered)
-    best_scores = np.take_along_axis(scores, best, axis=1)
+        firsts = np.append(0, np.flatnonzero(rivals[offered][1:] != rivals[offered][:-1]) + 1)
+        kept = min(kept, len(firsts))
+    best, best_scores = np.empty((len(asking), kept), np.int64), np.empty((len(asking), kept))
+    for rows in row_slices(np.full(len(asking), len(offered))):
+        scores = queries[asking[rows]] @ items.T / np.outer(query_norms[asking[rows]], item_norms)
+        # One integer per pair that sorts by score descending, then by the item's position.
+        order = np.arange(len(offered)) - _steps(scores) * len(offered)
+        if rivals is not None:
+            order = np.minimum.reduceat(order, firsts, axis=1)
+        best[rows] = np.partition(order, kept - 1, axis=1)[:, :kept] % len(offered)
+        best_scores[rows] = np.take_along_axis(scores, best[rows], axis=1)
     return np.repeat(asking, kept), offered[best].ravel(), best_scores.ravel()

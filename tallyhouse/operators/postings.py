@@ -102,7 +102,6 @@ def _narrow_vectors(
 ) -> DataFrame:
     """Rebuild vectors on just some components. One more entry keeps their length."""
 
-    @F.arrow_udf("array<double>")
     def scatter(entries: pa.Array, squared_norms: pa.Array) -> pa.Array:
         flat, matrix = entries.flatten(), np.zeros((len(entries), len(components) + 1))
         columns = np.searchsorted(components, flat.field("component").to_numpy())
@@ -112,5 +111,12 @@ def _narrow_vectors(
         vectors = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
         return vectors.cast(pa.list_(pa.float64()))
 
+    @F.arrow_udf("array<double>")
+    def scatter_in_slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for entries, squared_norms in batches:
+            for rows in row_slices(np.full(len(entries), len(components) + 1)):
+                yield scatter(entries[rows], squared_norms[rows])
+
     entries = F.collect_list(F.struct("component", "weight"))
-    return postings.groupBy(*keys).agg(scatter(entries, F.max("squared_norm")).alias("vector"))
+    vector = scatter_in_slices(entries, F.max("squared_norm"))
+    return postings.groupBy(*keys).agg(vector.alias("vector"))

@@ -3,10 +3,14 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given, whatever these are named. No documents in means no
 rows out.
+
+The stages that run Python lower the session's size of Arrow batches, and `run` sets it back.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +22,17 @@ from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.scratch import materialize, succession
 
+# A batch of texts is held several times outside the heap, by the JVM and by its Python worker.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the quality model accepts, also those exactly at its threshold.
 
     Null and blank texts never are. Very long texts are scored whole, and repeated rows alike.
     """
+    _limit_batches(spark)
     scored = score_quality(_numbered(docs), queries.quality_model(docs, sf_dir))
     return _named_like(docs, scored.filter(F.col("score") >= queries.MIN_QUALITY))
 
@@ -48,6 +57,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts are compared whole, however long, as this stage receives them. Null and empty ones form
     one group, and a null id comes last.
     """
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -65,6 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A very long text fills several sequences, and repeated rows are each packed.
     """
+    _limit_batches(spark)
     return queries.pack(docs)
 
 
@@ -81,12 +92,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, each writing the Parquet that the next reads."""
     docs = queries.read_table(spark, sf_dir)
     *filters, (name, last) = STAGES
-    with succession("documents") as store:
+    with succession("documents") as store, ExitStack() as settings:
+        settings.callback(spark.conf.set, _BATCH_SETTING, spark.conf.get(_BATCH_SETTING))
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Name the other columns by their place, so that no result of an operator replaces one."""
     names = enumerate(docs.columns)

@@ -38,16 +38,22 @@ def text_function(
     """
 
     def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [
-                kernel(texts[rows].fill_null(""), *(other[rows] for other in others))
-                for rows in _row_ranges(texts, size)
-            ]
-        )
+        results = [
+            kernel(texts[rows].fill_null(""), *(other[rows] for other in others))
+            for rows in _row_ranges(texts, size)
+        ]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, return_type)
 
 
+def release_memory() -> None:
+    """Hand back the pages that Arrow and NumPy have freed; a reused worker would keep them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.batches import slices
+from tallyhouse.llm.batches import release_memory, slices
 from tallyhouse.llm.frames import KEY, keyed_texts
 from tallyhouse.llm.tokens import ID_TYPE, load_encoder
 
@@ -72,14 +72,14 @@ def pack_documents(
             encoded = encoder.encode(part["text"], end_id)
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids), 0, ids)
-            # Spark reuses its workers, and Arrow would keep the freed pages through later jobs.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Packer(capacity, min_gap, max_open).pack(documents(batches))
         rows = _piece_rows(windows, TaskContext.get().partitionId() << _SEQUENCE_BITS)
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PIECES)
+        release_memory()
 
     return keyed_texts(docs).sortWithinPartitions(KEY).mapInArrow(pack, from_arrow_schema(_PIECES))
 
